@@ -1,0 +1,237 @@
+"""Gradient boosting over a table of any size, in a fixed number of passes.
+
+Choosing every split from statistics of the whole table takes one Spark job per tree level: six
+thousand scans for a thousand trees. Here the rows are hashed into blocks of bounded size, each of
+which resembles the whole table, and the trees are added in a few instalments:
+
+1. Some blocks, other ones each time, propose the splits of the instalment's trees.
+2. Every block sends its rows through those trees, in order, and reports the residual total and
+   the row count of each leaf. Spark adds the reports up.
+3. The sums set the leaf values and gains, which therefore rest on all rows.
+
+One pass does step 2 for one instalment and step 1 for the next. A pass depends only on the
+checkpointed blocks and on the trees so far, so a lost task is simply run again, and the model is
+the same for any number of executors and any order of the rows.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelfcast.layout import Layout
+from shelfcast.models.trees import NODE, Block, Ensemble, TreeSettings, as_matrix, finish, leaves
+from shelfcast.operators.frames import task_count
+from shelfcast.sources.storage import checkpoint
+
+INSTALMENTS = 8
+PROPOSERS = 8
+MIN_BLOCK_ROWS = 256
+MAX_BLOCK_ROWS = 100_000
+
+# Trees are broadcast, so their settings may allow for no more nodes than this: about 500 MB.
+MAX_NODES = 2**24
+
+# Decimal sums do not depend on the order in which the blocks report.
+EXACT = "decimal(38,12)"
+
+SHAPE_FIELDS = ("depth", "feature", "threshold", "left")
+NODE_REPORTS = (
+    "run int, tree int, node int, depth int, feature int, threshold float, left int, "
+    "total double, count double"
+)
+
+
+@dataclass(frozen=True)
+class Blocks:
+    """Rows without gaps, packed for training: `frame` has one row per block."""
+
+    frame: DataFrame
+    n_blocks: int
+    n_rows: int
+    target_mean: float
+
+    @classmethod
+    def pack(cls, rows: DataFrame, layout: Layout, features: Sequence[str]) -> Blocks:
+        target = F.col(layout.target).cast("double")
+        n_rows, total = rows.agg(F.count("*"), F.sum(target.cast(EXACT))).first()
+        enough_to_share = min(PROPOSERS, n_rows // MIN_BLOCK_ROWS)
+        n_blocks = max(math.ceil(n_rows / MAX_BLOCK_ROWS), enough_to_share, 1)
+        n_tasks = min(n_blocks, task_count(rows.sparkSession))
+        order = F.xxhash64(*layout.row_key)
+        block = F.pmod(order, F.lit(n_blocks))
+        keyed = rows.select(
+            (block % n_tasks).cast("int").alias("task"),
+            block.alias("block"),
+            order.alias("order"),
+            target.alias("target"),
+            *[F.col(name).cast("float").alias(f"x{i}") for i, name in enumerate(features)],
+        )
+        groups = keyed.repartitionById(n_tasks, "task").groupBy("task", "block")
+        frame = groups.applyInArrow(_pack_block, "block long, target binary, matrix binary")
+        return cls(checkpoint(frame), n_blocks, n_rows, float(total / n_rows) if n_rows else 0.0)
+
+    def summarize(
+        self,
+        report: Callable[..., Iterable[pa.RecordBatch]],
+        shared: object,
+        schema: str,
+        by: Sequence[str],
+        totals: Sequence[Column],
+    ) -> pa.Table:
+        """One pass: aggregate what `report(shared, block, matrix, target)` says of each block."""
+        broadcast = self.frame.sparkSession.sparkContext.broadcast(shared)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for block, targets, cells in zip(*batch.columns, strict=True):
+                    target = np.frombuffer(targets.as_py())
+                    matrix = np.frombuffer(cells.as_py(), np.float32).reshape(-1, len(target))
+                    yield from report(broadcast.value, block.as_py(), matrix, target)
+
+        try:
+            summary = self.frame.mapInArrow(run, schema).groupBy(*by).agg(*totals).toArrow()
+        finally:
+            broadcast.destroy()
+        return summary.sort_by([(name, "ascending") for name in by])
+
+
+def node_bound(settings: TreeSettings) -> int:
+    """The most nodes that a model with these settings can have."""
+    return settings.n_estimators * (2 ** (settings.max_depth + 1) - 1)
+
+
+def grow(blocks: Blocks, runs: Sequence[TreeSettings]) -> Iterator[list[Ensemble]]:
+    """Train one model per entry of `runs` in the same passes. Yields them after each instalment."""
+    if sum(map(node_bound, runs)) > MAX_NODES:
+        raise ValueError(f"These settings allow for more than {MAX_NODES:,} tree nodes")
+    totals = [F.max(name).alias(name) for name in SHAPE_FIELDS]
+    totals += [_exact_sum("total").alias("total"), F.sum("count").alias("count")]
+    base, n_blocks = blocks.target_mean, blocks.n_blocks
+
+    def report(shared, number, matrix, target):
+        instalment, all_finished, all_proposed = shared
+        for run, (settings, trees, shapes) in enumerate(zip(runs, all_finished, all_proposed)):
+            block = Block(matrix, target - Ensemble(base, trees).predict(matrix), number)
+            nodes = _work_on(block, n_blocks, instalment, len(trees), shapes, settings)
+            yield from _node_reports(run, list(nodes))
+
+    finished: list[list[np.ndarray]] = [[] for _ in runs]
+    proposed: list[list[np.ndarray]] = [[] for _ in runs]
+    for instalment in range(INSTALMENTS + 1):
+        shared = instalment, finished, proposed
+        nodes = blocks.summarize(report, shared, NODE_REPORTS, ["run", "tree", "node"], totals)
+        n_measured = [len(trees) + len(shapes) for trees, shapes in zip(finished, proposed)]
+        proposed = [[] for _ in runs]
+        for run, tree_no, shape, leaf_totals, leaf_counts in _each_tree(nodes):
+            if tree_no < n_measured[run]:
+                finished[run].append(finish(shape, leaf_totals, leaf_counts, runs[run]))
+            else:
+                proposed[run].append(shape)
+        if instalment:
+            yield [Ensemble(base, tuple(trees)) for trees in finished]
+
+
+def error_curve(blocks: Blocks, ensemble: Ensemble, skip: int = 0) -> list[float]:
+    """The root mean squared error after each tree, leaving out the first `skip` trees."""
+    base = ensemble.base
+
+    def report(trees, _, matrix, target):
+        residual, squares = target - Ensemble(base, trees[:skip]).predict(matrix), []
+        for tree in trees[skip:]:
+            residual -= tree["value"].take(leaves(tree, matrix))
+            squares.append(np.square(residual).sum())
+        yield _numbered(squares)
+
+    return [math.sqrt(mean) for mean in _mean_per_row(blocks, report, ensemble.trees)]
+
+
+def mean_absolute_errors(blocks: Blocks, ensembles: Sequence[Ensemble]) -> list[float]:
+    """The mean absolute error of each model."""
+
+    def report(models, _, matrix, target):
+        predictions = (Ensemble(base, trees).predict(matrix) for base, trees in models)
+        yield _numbered([np.abs(target - prediction).sum() for prediction in predictions])
+
+    return _mean_per_row(blocks, report, [(model.base, model.trees) for model in ensembles])
+
+
+def _exact_sum(name: str) -> Column:
+    return F.sum(F.col(name).cast(EXACT)).cast("double")
+
+
+def _numbered(totals: Sequence[float]) -> pa.RecordBatch:
+    return pa.record_batch({"item": np.arange(len(totals)), "total": np.array(totals, float)})
+
+
+def _mean_per_row(blocks: Blocks, report: Callable, shared: object) -> list[float]:
+    mean = (_exact_sum("total") / blocks.n_rows).alias("mean")
+    summary = blocks.summarize(report, shared, "item long, total double", ["item"], [mean])
+    return summary["mean"].to_pylist()
+
+
+def _pack_block(rows: pa.Table) -> pa.Table:
+    _, block, _, target, *features = rows.sort_by("order").columns
+    matrix = as_matrix([feature.to_numpy() for feature in features])
+    packed = {"target": [target.to_numpy().tobytes()], "matrix": [matrix.tobytes()]}
+    return pa.table({"block": block[:1], **packed})
+
+
+def _work_on(
+    block: Block,
+    n_blocks: int,
+    instalment: int,
+    n_finished: int,
+    proposed: Sequence[np.ndarray],
+    settings: TreeSettings,
+) -> Iterator[tuple]:
+    """Measure the proposed trees on a block; then, if it is the block's turn, propose more."""
+    # With its share of the penalties, the block's residual shrinks as fast as the table's.
+    own = replace(
+        settings, reg_alpha=settings.reg_alpha / n_blocks, reg_lambda=settings.reg_lambda / n_blocks
+    )
+    for tree_no, shape in enumerate(proposed, n_finished):
+        yield tree_no, shape, *block.absorb(shape, tree_no, own)
+
+    # A proposer grows every n-th tree, so each of its steps stands for n steps of the model.
+    n_proposers = min(PROPOSERS, n_blocks)
+    turn = (block.number - instalment * n_proposers) % n_blocks
+    end = math.ceil(settings.n_estimators * min(instalment + 1, INSTALMENTS) / INSTALMENTS)
+    numbers = range(n_finished + len(proposed) + turn, end, n_proposers)
+    if turn < n_proposers and numbers:
+        faster = replace(settings, learning_rate=1 - (1 - settings.learning_rate) ** n_proposers)
+        for tree_no, shape in zip(numbers, block.boost(numbers, faster), strict=True):
+            yield tree_no, shape, np.zeros(len(shape)), np.zeros(len(shape))
+
+
+def _node_reports(run: int, trees: Sequence[tuple]) -> Iterator[pa.RecordBatch]:
+    if trees:
+        numbers, shapes, totals, counts = zip(*trees, strict=True)
+        nodes, sizes = np.concatenate(shapes), [len(shape) for shape in shapes]
+        yield pa.record_batch(
+            {
+                "run": np.full(len(nodes), run, np.int32),
+                "tree": np.repeat(np.array(numbers, np.int32), sizes),
+                "node": np.concatenate([np.arange(size, dtype=np.int32) for size in sizes]),
+                **{name: nodes[name].copy() for name in SHAPE_FIELDS},
+                "total": np.concatenate(totals),
+                "count": np.concatenate(counts),
+            }
+        )
+
+
+def _each_tree(reports: pa.Table) -> Iterator[tuple]:
+    columns = {name: reports[name].to_numpy() for name in reports.column_names}
+    nodes = np.zeros(len(reports), NODE)
+    for name in SHAPE_FIELDS:
+        nodes[name] = columns[name]
+    starts = np.flatnonzero(columns["node"] == 0)
+    for start, end in zip(starts, [*starts[1:], len(nodes)]):
+        measures = columns["total"][start:end], columns["count"][start:end]
+        yield columns["run"][start], columns["tree"][start], nodes[start:end], *measures

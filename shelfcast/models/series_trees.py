@@ -1,0 +1,71 @@
+"""Boosted trees with a model of its own for every series and fold.
+
+A series is small, so each model is grown tree by tree in the task that holds the series. For one
+model over many series, see `shelfcast.models.boosted`.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import asdict
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfcast.layout import Layout
+from shelfcast.models import search
+from shelfcast.models.boosted import SEARCH_SPACE, BoostedTrees
+from shelfcast.models.custom import TabularForecaster
+from shelfcast.models.trees import Block, Ensemble, TreeSettings, as_matrix
+from shelfcast.operators.backtest import backtest
+from shelfcast.operators.evaluation import score
+from shelfcast.operators.features import complete_rows
+from shelfcast.operators.folds import hold_out
+from shelfcast.operators.frames import spread
+
+
+class SeriesTrees(TabularForecaster):
+    """Predicts each series from the named features, having learned from that series alone."""
+
+    name = BoostedTrees.name
+
+    def __init__(self, features: Sequence[str], settings: TreeSettings = TreeSettings()):
+        super().__init__(_Regressor, features, asdict(settings))
+
+    def predict_folds(self, split: DataFrame, layout: Layout) -> DataFrame:
+        """A fit takes long enough for the folds of one series to be worth separate tasks."""
+        return super().predict_folds(spread(split, [*layout.keys, "fold"]), layout)
+
+    def tune(self, history: DataFrame, layout: Layout, n_trials: int = 30) -> DataFrame:
+        """Score `n_trials` settings per series on its last fifth, having trained on the rest.
+
+        Returns one row per series and `trial`; `is_best` marks the one with the lowest `mae`.
+        """
+        trials = search.trial_array(SEARCH_SPACE, n_trials, self.settings["seed"])
+        split = hold_out(complete_rows(history, layout, self.features), layout)
+        attempts = split.select("*", F.posexplode(trials).alias("fold", "settings"))
+        scores = score(backtest(attempts, layout, self).outcome, by=[*layout.keys, "fold"])
+        tried = scores.withColumn("settings", trials[F.col("fold")]).select(
+            *layout.keys,
+            F.col("fold").alias("trial"),
+            "settings.*",
+            F.col("n").alias("n_validation"),
+            "mae",
+        )
+        return search.mark_best(tried, layout.keys)
+
+
+class _Regressor:
+    def __init__(self, **settings):
+        self.settings = TreeSettings(**settings)
+
+    def fit(self, features: pd.DataFrame, values: pd.Series) -> None:
+        target = values.to_numpy(float)
+        block = Block(as_matrix(features.T), target - target.mean())
+        trees = block.boost(range(self.settings.n_estimators), self.settings)
+        self.ensemble = Ensemble(target.mean(), tuple(trees))
+        self.feature_importances_ = self.ensemble.importance(features.shape[1])
+
+    def predict(self, features: pd.DataFrame):
+        return self.ensemble.predict(as_matrix(features.T))

@@ -1,0 +1,219 @@
+"""Regression trees on one block of rows, inside a task.
+
+Splits and leaves follow the penalised squared-error objective of Chen and Guestrin (KDD 2016).
+A matrix here has one row per feature and one column per observation.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+
+# A tree is an array of nodes, level by level. The right child follows the left one. A leaf is
+# its own left child and has an infinite threshold, so a row that reaches it stays there.
+NODE = np.dtype(
+    [
+        ("depth", "i4"),
+        ("feature", "i4"),
+        ("threshold", "f4"),
+        ("left", "i4"),
+        ("value", "f8"),
+        ("gain", "f8"),
+    ]
+)
+
+# Candidate thresholds per feature: quantiles where rows are dense, and even steps to resolve the
+# long tail of best sellers.
+QUANTILE_CUTS = 47
+EVEN_CUTS = 16
+BINS = QUANTILE_CUTS + EVEN_CUTS + 1
+
+MAX_DEPTH = 16
+SMALLEST_GAIN = 1e-9
+
+
+@dataclass(frozen=True)
+class TreeSettings:
+    """`subsample` and `colsample` are the shares of rows and features that each tree sees.
+
+    A leaf holds at least `min_child_weight` rows and a split gains more than `gamma`.
+    `reg_alpha` and `reg_lambda` penalise the absolute and the squared leaf values.
+    """
+
+    n_estimators: int = 1000
+    max_depth: int = 6
+    learning_rate: float = 0.01
+    subsample: float = 0.8
+    colsample: float = 0.8
+    min_child_weight: int = 1
+    gamma: float = 0.0
+    reg_alpha: float = 0.0
+    reg_lambda: float = 1.0
+    seed: int = 42
+
+    def __post_init__(self):
+        if self.n_estimators < 1 or not 1 <= self.max_depth <= MAX_DEPTH:
+            raise ValueError(f"There must be at least one tree, of depth 1 to {MAX_DEPTH}")
+        if not all(0 < rate <= 1 for rate in (self.learning_rate, self.subsample, self.colsample)):
+            raise ValueError("learning_rate, subsample and colsample must be above 0 and at most 1")
+        if min(self.min_child_weight, self.gamma, self.reg_alpha, self.reg_lambda, self.seed) < 0:
+            raise ValueError("Penalties, min_child_weight and the seed cannot be negative")
+
+
+@dataclass(frozen=True)
+class Ensemble:
+    """A prediction is `base` plus the value of the leaf reached in each tree."""
+
+    base: float
+    trees: Sequence[np.ndarray]
+
+    def predict(self, matrix: np.ndarray) -> np.ndarray:
+        prediction = np.full(matrix.shape[1], self.base)
+        for tree in self.trees:
+            prediction += tree["value"].take(leaves(tree, matrix))
+        return prediction
+
+    def importance(self, n_features: int) -> np.ndarray:
+        """Each feature's share of the gains of all splits; all 0 if no tree splits."""
+        gains = sum(np.bincount(tree["feature"], tree["gain"], n_features) for tree in self.trees)
+        return gains / (gains.sum() or 1.0)
+
+
+def as_matrix(features) -> np.ndarray:
+    return np.ascontiguousarray(features, dtype=np.float32)
+
+
+def leaves(tree: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """The leaf that each observation reaches."""
+    n = matrix.shape[1]
+    offsets, left = tree["feature"].astype(np.intp) * n, tree["left"].astype(np.intp)
+    thresholds, cells, observation = tree["threshold"].copy(), matrix.ravel(), np.arange(n)
+    node = left[0] + (matrix[tree["feature"][0]] > thresholds[0])
+    for _ in range(tree["depth"][-1] - 1):
+        goes_right = cells.take(offsets.take(node) + observation) > thresholds.take(node)
+        node = left.take(node) + goes_right
+    return node
+
+
+def leaf_values(totals: np.ndarray, counts: np.ndarray, settings: TreeSettings) -> np.ndarray:
+    """Per node, the penalised mean residual times the learning rate; 0 where there are no rows."""
+    shrunk = np.sign(totals) * np.maximum(np.abs(totals) - settings.reg_alpha, 0.0)
+    return settings.learning_rate * shrunk / np.maximum(counts + settings.reg_lambda, 1.0)
+
+
+def finish(
+    shape: np.ndarray, totals: np.ndarray, counts: np.ndarray, settings: TreeSettings
+) -> np.ndarray:
+    """The tree with leaf values, and each split's reduction of the squared error as its gain."""
+    tree, totals, counts = shape.copy(), totals.copy(), counts.astype(float)
+    tree["value"] = leaf_values(totals, counts, settings)
+    is_split = tree["left"] != np.arange(len(tree))
+    for depth in reversed(range(tree["depth"][-1])):
+        parent = np.flatnonzero(is_split & (tree["depth"] == depth))
+        left = tree["left"][parent]
+        totals[parent] = totals[left] + totals[left + 1]
+        counts[parent] = counts[left] + counts[left + 1]
+    means, left = totals / np.maximum(counts, 1), tree["left"][is_split]
+    balance = counts[left] * counts[left + 1] / np.maximum(counts[is_split], 1)
+    tree["gain"][is_split] = balance * (means[left] - means[left + 1]) ** 2
+    return tree
+
+
+class Block:
+    """Observations, and the part of their targets that the trees so far leave unexplained.
+
+    The rows and features that a tree sees depend only on the seed, the tree's number and the
+    block's number, so a task that is run again gives the same result.
+    """
+
+    def __init__(self, matrix: np.ndarray, residual: np.ndarray, number: int = 0):
+        self.matrix = matrix
+        self.residual = residual
+        self.number = number
+
+    def absorb(
+        self, shape: np.ndarray, tree_no: int, settings: TreeSettings
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Fit a tree's leaves and take them off the residual. Returns totals and counts by node."""
+        rows, _ = self._sample(tree_no, settings)
+        leaf = leaves(shape, self.matrix)
+        totals = np.bincount(leaf, self.residual * rows, len(shape))
+        counts = np.bincount(leaf, rows, len(shape))
+        self.residual = self.residual - leaf_values(totals, counts, settings).take(leaf)
+        return totals, counts
+
+    def boost(self, tree_numbers: Iterable[int], settings: TreeSettings) -> Iterator[np.ndarray]:
+        """Grow and absorb one tree after another."""
+        dense = np.quantile(self.matrix, np.linspace(0, 1, QUANTILE_CUTS + 2)[1:-1], axis=1)
+        even = np.linspace(self.matrix.min(1), self.matrix.max(1), EVEN_CUTS, endpoint=False)
+        cuts = np.sort(np.vstack([dense, even]).T.astype(np.float32))
+        bins = np.array(list(map(np.searchsorted, cuts, self.matrix)), dtype=np.uint8)
+        for tree_no in tree_numbers:
+            rows, features = self._sample(tree_no, settings)
+            seen = bins[features].compress(rows, axis=1).T
+            shape = _grow(seen, self.residual[rows], cuts[features], settings)
+            shape["feature"] = features[shape["feature"]]
+            yield finish(shape, *self.absorb(shape, tree_no, settings), settings)
+
+    def _sample(self, tree_no: int, settings: TreeSettings) -> tuple[np.ndarray, np.ndarray]:
+        random = np.random.default_rng([settings.seed, tree_no, self.number])
+        width, n = self.matrix.shape
+        features = random.permutation(width)[: max(1, round(width * settings.colsample))]
+        return random.random(n, dtype=np.float32) < settings.subsample, features
+
+
+def _grow(
+    bins: np.ndarray, residual: np.ndarray, cuts: np.ndarray, settings: TreeSettings
+) -> np.ndarray:
+    """Choose the splits of one tree, for all nodes of a level at once."""
+    n, width = bins.shape
+    cells, stride = np.ascontiguousarray(bins) + np.arange(width) * BINS, width * BINS
+
+    def running_sums(rows: np.ndarray, slots: np.ndarray, n_slots: int) -> np.ndarray:
+        """The total residual and the count up to each bin, by [kind, slot, feature, bin]."""
+        index = (cells[rows] + slots[:, None] * stride).ravel()
+        totals = np.bincount(index, np.repeat(residual[rows], width), n_slots * stride)
+        sums = np.stack([totals, np.bincount(index, minlength=len(totals))], dtype=float)
+        return sums.reshape(2, n_slots, width, BINS).cumsum(axis=3)
+
+    def quality(sums: np.ndarray) -> np.ndarray:
+        totals, counts = sums
+        if settings.reg_alpha:
+            totals = np.maximum(np.abs(totals) - settings.reg_alpha, 0.0)
+        return totals * totals / (counts + (settings.reg_lambda or 1e-12))
+
+    tree = np.zeros(min(2 ** (settings.max_depth + 1), 2 * n + 1), NODE)
+    tree["threshold"], tree["left"] = np.inf, np.arange(len(tree))
+    rows, slots = np.arange(n), np.zeros(n, np.intp)
+    first, size, below = 0, 1, running_sums(rows, slots, 1)
+    for depth in range(1, settings.max_depth + 1):
+        whole = below[:, :, :1, -1:]
+        above = whole - below
+        merit = quality(below) + quality(above)
+        merit *= np.minimum(below[1], above[1]) >= max(settings.min_child_weight, 1)
+        feature, cut = np.divmod(merit.reshape(size - first, -1).argmax(axis=1), BINS)
+        gain = merit[np.arange(size - first), feature, cut] - quality(whole).ravel()
+        is_split = gain > max(settings.gamma, SMALLEST_GAIN)
+        split = np.flatnonzero(is_split)
+        tree["feature"][first + split] = feature[split]
+        tree["threshold"][first + split] = cuts[feature[split], cut[split]]
+        tree["left"][first + split] = size + 2 * np.arange(len(split))
+        first, size = size, size + 2 * len(split)
+        tree["depth"][first:size] = depth
+        if depth == settings.max_depth or not len(split):
+            break
+
+        rows, slots = rows[is_split[slots]], slots[is_split[slots]]
+        goes_right = bins[rows, feature[slots]] > cut[slots]
+        pair = (np.cumsum(is_split) - 1)[slots]
+        # Only the smaller child is counted; its sibling is what remains of the parent.
+        right_is_smaller = 2 * np.bincount(pair, goes_right) < np.bincount(pair)
+        counted = goes_right == right_is_smaller[pair]
+        smaller = running_sums(rows[counted], pair[counted], len(split))
+        place = 2 * np.arange(len(split)) + right_is_smaller
+        children = np.empty((2, 2 * len(split), width, BINS))
+        children[:, place], children[:, place ^ 1] = smaller, below[:, split] - smaller
+        below, slots = children, 2 * pair + goes_right
+    return tree[:size]
