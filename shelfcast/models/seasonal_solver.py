@@ -27,7 +27,11 @@ TOLERANCE = 1e-3
 
 @dataclass(frozen=True)
 class SeasonalSettings:
-    """A larger prior scale lets that part of the model follow the data more closely."""
+    """A larger prior scale lets that part of the model follow the data more closely.
+
+    A season is left out for a series whose history spans fewer than `min_cycles` of its periods.
+    A few months cannot settle a yearly pattern, so set it to 1 or 2 when histories may be short.
+    """
 
     yearly_seasonality: bool = True
     weekly_seasonality: bool = True
@@ -37,6 +41,7 @@ class SeasonalSettings:
     seasonality_prior_scale: float = 10.0
     holidays_prior_scale: float = 10.0
     n_changepoints: int = 25
+    min_cycles: float = 0.0
 
     def __post_init__(self):
         if self.seasonality_mode not in MODES:
@@ -61,10 +66,10 @@ def fit_curve(
     ramps = np.maximum(days[:, None] - np.r_[days[0], changepoints], 0.0) / span
     trend_basis = np.column_stack([np.ones(len(days)), ramps])
 
-    parts = {
-        name: _waves(days, period, order if getattr(settings, f"{name}_seasonality") else 0)
-        for name, (period, order) in SEASONS.items()
-    }
+    parts = {}
+    for name, (period, order) in SEASONS.items():
+        is_used = getattr(settings, f"{name}_seasonality") and span >= settings.min_cycles * period
+        parts[name] = _waves(days, period, order if is_used else 0)
     parts["effects"] = effects
     effect_basis = np.hstack(list(parts.values()))
     priors = np.full(effect_basis.shape[1], float(settings.seasonality_prior_scale))

@@ -123,7 +123,11 @@ GROUP BY ALL
 # Correlations among all columns of the enclosing statement's `measures`.
 PAIRWISE_CORRELATIONS = """
 WITH cells AS MATERIALIZED (
-    SELECT * FROM (SELECT row_number() OVER () AS row_id, COLUMNS(*)::DOUBLE FROM measures)
+    SELECT *
+    FROM (
+        SELECT row_number() OVER () AS row_id, COLUMNS(*)::DOUBLE FROM measures
+        UNION ALL BY NAME SELECT 0 AS row_id
+    )
     UNPIVOT INCLUDE NULLS (value FOR name IN (COLUMNS(* EXCLUDE row_id)))
 )
 SELECT a.name AS column_a, b.name AS column_b, count(a.value + b.value) AS n,
