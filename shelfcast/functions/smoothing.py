@@ -1,7 +1,4 @@
-"""Statistics and exponential averages of an array of observations.
-
-Batch features and streaming features are both built from these, so they cannot drift apart.
-"""
+"""Statistics and exponential averages of an array of observations."""
 
 from __future__ import annotations
 
@@ -10,6 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+PIECE_LENGTH = 16
+
 
 def _total(values: Column, term: Callable[[Column], Column]) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + term(value.cast("double")))
@@ -58,25 +57,49 @@ def _no_level(spans: Sequence[int]) -> Column:
 
 def _absorb(state: Column, value: Column, spans: Sequence[int]) -> Column:
     """The levels after one more observation. A null leaves them as they are, but ages them."""
-    levels = []
-    for span in spans:
-        rate, level = 2 / (span + 1), state[f"ema_{span}"]
-        weight = F.pow(F.lit(1 - rate), state["age"])
-        blended = (weight * level + rate * value) / (weight + rate)
-        levels.append(F.coalesce(blended, level, value.cast("double")).alias(f"ema_{span}"))
-    age = F.when(value.isNull(), state["age"] + 1).otherwise(1)
-    return F.struct(age.alias("age"), *levels)
+
+    def blended(age: int | Column) -> Column:
+        levels = []
+        for span in spans:
+            name, rate = f"ema_{span}", 2 / (span + 1)
+            weight = (1 - rate) ** age
+            level = (weight * state[name] + rate * value) / (weight + rate)
+            levels.append(F.coalesce(level, value).alias(name))
+        return F.struct(F.lit(1).alias("age"), *levels)
+
+    # The usual case gets a branch of its own, in which the weights are constants.
+    age = state["age"]
+    aged = state.withField("age", age + 1)
+    return F.when(value.isNull(), aged).when(age == 1, blended(1)).otherwise(blended(age))
 
 
 def final_levels(values: Column, spans: Sequence[int]) -> Column:
     """A struct whose field `ema_<span>` is the exponential average after all the values."""
+    values = values.cast("array<double>")
     return F.aggregate(values, _no_level(spans), lambda state, value: _absorb(state, value, spans))
 
 
 def running_levels(values: Column, spans: Sequence[int]) -> Column:
-    """For each value, the struct of exponential averages just before it."""
+    """For each value, the struct of exponential averages just before it.
+
+    Appending to an array copies it, so the results are built in short pieces and joined once.
+    """
 
     def extend(states: Column, value: Column) -> Column:
-        return F.concat(states, F.array(_absorb(F.element_at(states, -1), value, spans)))
+        latest = F.array(F.element_at(states, -1))
+        return F.concat(states, F.transform(latest, lambda state: _absorb(state, value, spans)))
+
+    def add_piece(pieces: Column, piece: Column) -> Column:
+        states = F.aggregate(piece, F.slice(F.element_at(pieces, -1), -1, 1), extend)
+        return F.concat(pieces, F.array(F.slice(states, 2, PIECE_LENGTH)))
+
+    def cut(whole: Column) -> Column:
+        def piece_from(start: Column) -> Column:
+            positions = F.sequence(start, start + PIECE_LENGTH - 1)
+            return F.transform(positions, lambda position: F.get(whole, position))
+
+        return F.transform(F.sequence(F.lit(0), F.size(whole), F.lit(PIECE_LENGTH)), piece_from)
 
-    return F.slice(F.aggregate(values, F.array(_no_level(spans)), extend), 1, F.size(values))
+    inputs = F.transform(F.array(values.cast("array<double>")), cut)[0]
+    pieces = F.aggregate(inputs, F.array(F.array(_no_level(spans))), add_piece)
+    return F.slice(F.flatten(pieces), 1, F.size(values))

@@ -1 +1 @@
-"""Lazy transformations from DataFrames to DataFrames."""
+"""Transformations from DataFrames to DataFrames."""

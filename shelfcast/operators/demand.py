@@ -61,7 +61,7 @@ def capped_demand(lines: DataFrame, multiplier: float = 1.5) -> DataFrame:
 
 def total_series(daily: DataFrame, layout: Layout = PRODUCT_DEMAND) -> DataFrame:
     """All series summed into one, with the columns `date` and `total_demand`."""
-    by_date = with_values(daily, layout.date).groupBy(F.col(layout.date).alias("date"))
+    by_date = daily.groupBy(F.col(layout.date).alias("date"))
     return by_date.agg(F.sum(layout.target).alias("total_demand"))
 
 
@@ -70,15 +70,14 @@ def daily_totals(lines: DataFrame) -> DataFrame:
 
     A line without a product counts in `n_lines` only.
     """
-    units = F.when(F.isnotnull("stockcode"), F.col("quantity"))
+    units = F.when(F.isnotnull("stockcode") & F.isnotnull("invoicedate"), F.col("quantity"))
     return (
-        with_values(lines, "invoicedate")
-        .groupBy(F.col("invoicedate").cast("date").alias("date"))
+        lines.groupBy(F.col("invoicedate").cast("date").alias("date"))
         .agg(
             F.sum(units).alias("total_demand"),
             F.sum(units * F.col("price")).alias("revenue"),
             F.count_distinct("stockcode").alias("active_skus"),
             F.count("*").alias("n_lines"),
         )
-        .where(F.col("active_skus") > 0)
+        .where(F.isnotnull("total_demand"))
     )

@@ -17,7 +17,10 @@ from shelfcast.functions.dates import CALENDAR_FIELDS, calendar_fields
 from shelfcast.functions.smoothing import SORTED_ARRAY_STATISTICS, final_levels, running_levels
 from shelfcast.functions.values import named
 from shelfcast.layout import Layout
-from shelfcast.operators.frames import attach, nulls_for_nans, spread, with_values
+from shelfcast.operators.frames import nulls_for_nans, spread, with_values
+
+# Over a window, these are several times faster than folding the window's array.
+WINDOW_AGGREGATES = {"mean": F.avg, "std": F.stddev_samp}
 
 
 @dataclass(frozen=True)
@@ -60,10 +63,20 @@ class FeatureSpec:
         return max((*self.lags, *rolling, 1 if self.ema_spans else 0))
 
 
-def add_features(df: DataFrame, layout: Layout, spec: FeatureSpec = FeatureSpec()) -> DataFrame:
-    """Add all the features of `spec` after the existing columns."""
+def add_features(
+    df: DataFrame, layout: Layout, spec: FeatureSpec = FeatureSpec(), since: Column | None = None
+) -> DataFrame:
+    """Add all the features of `spec` after the existing columns.
+
+    With `since`, a series is returned only from the first row on for which that is true, and its
+    windows are not computed for the rows before.
+    """
     rows = add_emas(spread(df, layout.keys), layout, spec.ema_spans)
+    if since is not None:
+        rows = _from_first(rows, layout, since, lead_in=spec.reach)
     rows = add_rolling(add_lags(rows, layout, spec.lags), layout, spec.windows, spec.statistics)
+    if since is not None:
+        rows = _from_first(rows, layout, since, lead_in=0)
     if spec.calendar:
         rows = add_calendar(rows, layout.date)
     return rows.select(*map(named, df.columns), *spec.names)
@@ -78,7 +91,7 @@ def add_lags(df: DataFrame, layout: Layout, lags: Sequence[int] = FeatureSpec.la
     """Add `lag_<k>`, the value k rows earlier in the series."""
     ordered = layout.in_date_order()
     earlier = {f"lag_{lag}": F.lag(layout.target, lag).over(ordered) for lag in lags}
-    return nulls_for_nans(df).withColumns(earlier)
+    return nulls_for_nans(df, layout.target).withColumns(earlier)
 
 
 def add_rolling(
@@ -90,7 +103,15 @@ def add_rolling(
     """Add `rolling_<statistic>_<n>` over the values in up to n preceding rows."""
     frames = {size: layout.in_date_order().rowsBetween(-size, -1) for size in windows}
     recent = {size: F.collect_list(layout.target).over(frame) for size, frame in frames.items()}
-    return _summarize_windows(nulls_for_nans(df), recent, statistics)
+    compiled = {
+        f"rolling_{name}_{size}": aggregate(layout.target).over(frame)
+        for size, frame in frames.items()
+        for name, aggregate in WINDOW_AGGREGATES.items()
+        if name in statistics
+    }
+    rows = _summarize_windows(nulls_for_nans(df, layout.target), recent, statistics, compiled)
+    names = [f"rolling_{name}_{size}" for size in windows for name in statistics]
+    return rows.select(*map(named, df.columns), *names)
 
 
 def add_emas(
@@ -104,7 +125,7 @@ def add_emas(
         return df
     others = [named(name) for name in df.columns if name not in layout.row_key]
     days = F.sort_array(F.collect_list(F.struct(layout.date, *others)))
-    series = nulls_for_nans(df).groupBy(*layout.keys).agg(days.alias("_day"))
+    series = nulls_for_nans(df, layout.target).groupBy(*layout.keys).agg(days.alias("_day"))
     levels = running_levels(F.col("_day")[layout.target], spans).alias("_level")
     rows = series.select(*layout.keys, F.inline(F.arrays_zip("_day", levels)))
     flat = rows.select(*layout.keys, "_day.*", "_level")
@@ -123,7 +144,7 @@ def add_moving_averages(
         frame = layout.in_date_order().rowsBetween(1 - size, 0)
         is_full = F.count(layout.target).over(frame) == size
         averages[f"rolling_{size}"] = F.when(is_full, F.avg(layout.target).over(frame))
-    return nulls_for_nans(df).withColumns(averages)
+    return nulls_for_nans(df, layout.target).withColumns(averages)
 
 
 def gather_series(df: DataFrame, layout: Layout) -> DataFrame:
@@ -147,9 +168,10 @@ def add_next_features(series: DataFrame, spec: FeatureSpec = FeatureSpec()) -> D
     added |= {f"ema_{span}": F.col("_levels")[f"ema_{span}"] for span in spec.ema_spans}
     if spec.calendar:
         added |= calendar_fields(F.date_add("last_date", 1))
-    rows = series.withColumn("_levels", final_levels(values, spec.ema_spans)).withColumns(added)
+    levelled = series.withColumn("_levels", final_levels(values, spec.ema_spans))
     recent = {size: F.array_compact(F.slice(F.reverse(values), 1, size)) for size in spec.windows}
-    return _summarize_windows(rows, recent, spec.statistics).select(*series.columns, *spec.names)
+    rows = _summarize_windows(levelled, recent, spec.statistics, added)
+    return rows.select(*series.columns, *spec.names)
 
 
 def complete_rows(features: DataFrame, layout: Layout, names: Sequence[str]) -> DataFrame:
@@ -170,35 +192,40 @@ def add_time_split(
     """
     if min(validation_pct, test_pct) < 0 or validation_pct + test_pct > 100:
         raise ValueError("The validation and test shares must be percentages that fit in 100")
-    calendar = df.select(date).distinct().select(
-        date,
-        F.row_number().over(Window.orderBy(date)).cast("long").alias("nth"),
-        F.count("*").over(Window.partitionBy()).alias("total"),
-    )
+    day = F.col(date).cast("date")
+    # The calendar bounds this list. As constants, the cuts cost nothing in later steps.
+    dates = df.agg(F.sort_array(F.collect_set(day))).first()[0]
 
-    def last_date_of_first(percent: int) -> Column:
-        return F.max(F.when(100 * F.col("nth") <= percent * F.col("total"), F.col(date)))
+    def is_among_first(percent: int) -> Column:
+        n_dates = len(dates) * percent // 100
+        return day <= dates[n_dates - 1] if n_dates else F.lit(False)
 
-    cuts = calendar.agg(
-        last_date_of_first(100 - test_pct - validation_pct).alias("_train_end"),
-        last_date_of_first(100 - test_pct).alias("_validation_end"),
-    )
     split = (
-        F.when(F.col(date) <= F.col("_train_end"), "train")
-        .when(F.col(date) <= F.col("_validation_end"), "validation")
+        F.when(is_among_first(100 - test_pct - validation_pct), "train")
+        .when(is_among_first(100 - test_pct), "validation")
         .otherwise("test")
     )
-    return attach(df, cuts, ()).withColumn("split", split).drop(*cuts.columns)
+    return df.withColumn("split", split)
+
+
+def _from_first(df: DataFrame, layout: Layout, condition: Column, lead_in: int) -> DataFrame:
+    """Each series from `lead_in` rows before the first row that meets the condition."""
+    frame = layout.in_date_order().rowsBetween(Window.unboundedPreceding, lead_in)
+    return df.withColumn("_kept", F.max(condition).over(frame)).where("_kept").drop("_kept")
 
 
 def _summarize_windows(
-    df: DataFrame, recent: dict[int, Column], statistics: Sequence[str]
+    df: DataFrame, recent: dict[int, Column], statistics: Sequence[str], given: dict[str, Column]
 ) -> DataFrame:
-    """Add the statistics of each window's values. One sort serves median, minimum and maximum."""
+    """Add the `given` columns, and the statistics not among them from each window's values.
+
+    One sort of a window serves its median, minimum and maximum.
+    """
     ordered = {f"_recent_{size}": F.sort_array(values) for size, values in recent.items()}
     summaries = {
         f"rolling_{name}_{size}": SORTED_ARRAY_STATISTICS[name](F.col(f"_recent_{size}"))
         for size in recent
         for name in statistics
+        if f"rolling_{name}_{size}" not in given
     }
-    return df.withColumns(ordered).withColumns(summaries).drop(*ordered)
+    return df.withColumns(ordered | given).withColumns(summaries).drop(*ordered)

@@ -59,7 +59,9 @@ class WalkForward:
         dates = with_values(df, date).select(date).distinct()
         # The settings bound this table: it holds no date after the last fold's test window.
         calendar = self._assign(dates, Layout((), date, date))
-        return df.join(F.broadcast(calendar), date)
+        # Unlike the join, this filter can move ahead of the shuffles that produce `df`.
+        covered = df.where(F.col(date) <= calendar.agg(F.max(date)).scalar())
+        return covered.join(F.broadcast(calendar), date)
 
     def _cut(self, fold: Column) -> Column:
         return self.initial + fold * self.step

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,16 +33,17 @@ def floating_columns(df: DataFrame) -> list[str]:
     return [name for name, dtype in df.dtypes if dtype in ("float", "double")]
 
 
-def nulls_for_nans(df: DataFrame) -> DataFrame:
-    """Leave null as the only way in which a value can be missing."""
-    return df.withColumns({name: nan_to_null(named(name)) for name in floating_columns(df)})
+def nulls_for_nans(df: DataFrame, *columns: str) -> DataFrame:
+    """Leave null as the only way in which the columns, by default all, can lack a value."""
+    names = [name for name in floating_columns(df) if not columns or name in columns]
+    return df.withColumns({name: nan_to_null(named(name)) for name in names}) if names else df
 
 
 def with_values(df: DataFrame, *columns: str) -> DataFrame:
     """Rows in which none of the columns is null or NaN, by filters that reach the scan."""
     checks = [named(name).isNotNull() for name in columns]
     checks += [~F.isnan(named(name)) for name in floating_columns(df) if name in columns]
-    return df.where(reduce(lambda left, right: left & right, checks, F.lit(True)))
+    return df.where(reduce(and_, checks, F.lit(True)))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -92,5 +94,5 @@ def repeat_rows(df: DataFrame, count: str) -> DataFrame:
     starts = F.sequence(F.lit(0).cast("long"), F.col(count) - 1, F.lit(COPIES_PER_PIECE))
     pieces = df.where(F.col(count) > 0).withColumn("_start", F.explode(starts))
     size = F.least(F.col(count) - F.col("_start"), F.lit(COPIES_PER_PIECE)).cast("int")
-    copies = spread(pieces, pieces.columns).withColumn("_copy", F.explode(F.array_repeat(size, size)))
-    return copies.drop(count, "_start", "_copy")
+    copy = F.explode(F.array_repeat(size, size))
+    return spread(pieces, pieces.columns).withColumn("_copy", copy).drop(count, "_start", "_copy")

@@ -68,6 +68,6 @@ def naive_backtest(
     settings: Settings = Settings(),
 ) -> DataFrame:
     """Score the baseline of the main job, and store its predictions beside their actuals."""
-    result = best_sellers_baseline(inputs.daily(spark, data_dir), settings)
+    result = best_sellers_baseline(inputs.staged_units(spark, data_dir), settings)
     scores = result.stored(TableFolder(spark, output_dir)).overall()
     return scores.select(F.lit(SeasonalNaive.name).alias("model"), "*")

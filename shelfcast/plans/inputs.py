@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.layout import STORE_SALES
+from shelfcast.layout import PRODUCT_DEMAND, STORE_SALES
 from shelfcast.operators.cleaning import clean_lines
 from shelfcast.operators.demand import daily_demand
 from shelfcast.operators.frames import nulls_for_nans, with_values
+from shelfcast.sources.storage import materialize
 from shelfcast.sources.tables import read_table
 
 
@@ -24,6 +25,11 @@ def daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_demand(clean(spark, data_dir))
 
 
+def staged_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units per product and day, computed once for a job that reads them several times."""
+    return materialize(daily(spark, data_dir).select(*PRODUCT_DEMAND.columns))
+
+
 def store_sales(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
     """One row per store, item and day, with its sales and the `extra` columns.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,8 +38,7 @@ class SalesTables:
     @classmethod
     def lazy(cls, spark: SparkSession, data_dir: str) -> SalesTables:
         clean = inputs.clean(spark, data_dir)
-        daily = demand.daily_demand(clean)
-        return cls(clean, daily, demand.total_series(daily))
+        return cls(clean, demand.daily_demand(clean), demand.daily_totals(clean))
 
     @classmethod
     def stored(cls, clean: DataFrame, output: TableFolder) -> SalesTables:
@@ -142,7 +141,10 @@ def clipped_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot figures for demand per day and per product-day."""
-    return boxes(SalesTables.lazy(spark, data_dir).value_counts("total_demand", "daily_demand"))
+    tables = SalesTables.lazy(spark, data_dir)
+    # Summing the totals from the daily rows lets both measures share one roll-up.
+    tables = replace(tables, totals=demand.total_series(tables.daily))
+    return boxes(tables.value_counts("total_demand", "daily_demand"))
 
 
 def daily_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

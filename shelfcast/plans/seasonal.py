@@ -116,7 +116,7 @@ def seasonal_trend_backtest(
     Also stores the metrics per product, the products that are too short, and any failed folds.
     """
     output = TableFolder(spark, output_dir)
-    daily = materialize(inputs.daily(spark, data_dir).select(*PRODUCT_DEMAND.columns))
+    daily = inputs.staged_units(spark, data_dir)
     split = settings.seasonal_folds.split(daily, PRODUCT_DEMAND)
     result = backtest(split, PRODUCT_DEMAND, SeasonalTrend(settings.seasonal)).stored(output)
     lengths = daily.groupBy("stockcode").agg(F.count("*").alias("n_rows"))

@@ -49,7 +49,8 @@ def _with_copies(random, rows):
 def _invoice_lines(random):
     # 02:30 on 12 March 2023 does not exist in the session's time zone.
     lines = [("1", "A1", "mug", 2, datetime(2023, 3, 12, 2, 30), 1.5, "12", "North"), (None,) * 8]
-    lines += [("2", "once", None, None, datetime(2023, 1, 5), gap, None, None) for gap in (None, NAN)]
+    for gap in (None, NAN):
+        lines.append(("2", "once", None, None, datetime(2023, 1, 5), gap, None, None))
     lines.append(("3", None, "no product that day", 4, datetime(2024, 2, 29), 1.0, "12", "North"))
     lines.append(("4", "A1", "bulk order", 200_000, datetime(2023, 1, 9), 0.5, "13", "North"))
     for offset in range(230):

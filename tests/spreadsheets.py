@@ -26,11 +26,10 @@ def workbook(sheets):
         tabs.append(f'<sheet name={quoteattr(name)} sheetId="{number}" r:id="r{number}"/>')
         links.append(f'<Relationship Id="r{number}" Type="{LINKS}/worksheet" Target="{part}"/>')
     links.append(f'<Relationship Id="s" Type="{LINKS}/sharedStrings" Target="/xl/strings.xml"/>')
+    listing = f"<sheets>{''.join(tabs)}</sheets>"
     parts |= {
         "xl/strings.xml": f'<sst xmlns="{MAIN}">{"".join(strings)}</sst>',
-        "xl/workbook.xml": (
-            f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}"><sheets>{"".join(tabs)}</sheets></workbook>'
-        ),
+        "xl/workbook.xml": f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}">{listing}</workbook>',
         "xl/_rels/workbook.xml.rels": (
             f'<Relationships xmlns="{PACKAGE}">{"".join(links)}</Relationships>'
         ),

@@ -96,7 +96,8 @@ def test_each_fold_gets_a_fresh_model_and_a_failure_stops_only_that_fold(spark):
             return self.level + dates.dt.day / 100
 
     df = series_table(spark, a=range(7), b=[0, 0, 0, -1, 0, 2, 0])
-    result = backtest(TWO_FOLDS.split(df, SERIES), SERIES, SeriesForecaster(LastValue, {"markup": 10}))
+    model = SeriesForecaster(LastValue, {"markup": 10})
+    result = backtest(TWO_FOLDS.split(df, SERIES), SERIES, model)
     predictions = column(result.predictions, "prediction", "sku", "fold", "date")
     assert predictions == pytest.approx([13.05, 13.06, 13.07, 15.07, 12.07])
     assert_rows(result.failures, [("b", 0, "ArithmeticError: negative sales")])

@@ -45,7 +45,8 @@ def by_brute_force(x, residual, settings, depth):
         return quality(residual[left]) + quality(residual[~left]) - quality(residual)
 
     splits = [values <= cut for values in x for cut in np.unique(values)]
-    splits = [left for left in splits if min(left.sum(), (~left).sum()) >= settings.min_child_weight]
+    smallest = settings.min_child_weight
+    splits = [left for left in splits if smallest <= left.sum() <= len(left) - smallest]
     values = np.full(len(residual), pull(residual) / (len(residual) + settings.reg_lambda))
     if not depth or not splits or merit(best := max(splits, key=merit)) <= settings.gamma:
         return values, 0.0
@@ -58,7 +59,13 @@ def by_brute_force(x, residual, settings, depth):
 
 @pytest.mark.parametrize(
     "penalties",
-    [{}, {"reg_lambda": 0}, {"reg_alpha": 2, "reg_lambda": 5}, {"gamma": 4}, {"min_child_weight": 15}],
+    [
+        {},
+        {"reg_lambda": 0},
+        {"reg_alpha": 2, "reg_lambda": 5},
+        {"gamma": 4},
+        {"min_child_weight": 15},
+    ],
 )
 def test_trees_equal_a_brute_force_search(penalties):
     random = np.random.default_rng(0)
@@ -73,7 +80,8 @@ def test_trees_equal_a_brute_force_search(penalties):
 
 
 def test_a_tree_may_see_no_rows_at_all():
-    trees = list(Block(as_matrix([[1.0]]), np.ones(1)).boost(range(20), TreeSettings(subsample=0.5)))
+    block = Block(as_matrix([[1.0]]), np.ones(1))
+    trees = list(block.boost(range(20), TreeSettings(subsample=0.5)))
     assert {len(tree) for tree in trees} == {1}
     assert {tree["value"][0] > 0 for tree in trees} == {True, False}
 
@@ -121,7 +129,7 @@ def test_leaf_values_rest_on_all_rows(train, monkeypatch):
     assert len(leaves) == 4 and all(value == pytest.approx(mean) for value, mean in leaves)
 
 
-def test_the_model_does_not_depend_on_row_order_and_survives_storage(model, train, held_out, output):
+def test_neither_row_order_nor_storage_changes_the_model(model, train, held_out, output):
     shuffled = train.repartition(5).sortWithinPartitions("noise")
     BoostedTrees(FEATURES, QUICK).fit(shuffled, ROWS).save(output.table("m"))
     loaded = BoostedTrees.load(output.table("m"))
@@ -173,10 +181,12 @@ def test_a_trial_scores_what_a_fit_with_its_settings_scores(train, held_out, mon
     monkeypatch.setitem(SEARCH_SPACE, "max_depth", lambda position: 3)
     monkeypatch.setattr(boosting_passes, "MAX_NODES", 7 * 15)
     trials = BoostedTrees(FEATURES).tune(train, held_out, ROWS, n_trials=3)
-    assert_rows(trials.select("trial", "n_train", "n_validation"), [(n, 6000, 1000) for n in range(3)])
+    sizes = trials.select("trial", "n_train", "n_validation")
+    assert_rows(sizes, [(n, 6000, 1000) for n in range(3)])
     (best,) = winners(trials, SEARCH_SPACE).collect()
     refitted = BoostedTrees(FEATURES, TreeSettings(**best.asDict())).fit(train, ROWS)
-    assert score(refitted.predict(held_out), "y").first().mae == pytest.approx(column(trials, "mae")[0])
+    error = score(refitted.predict(held_out), "y").first().mae
+    assert error == pytest.approx(min(column(trials, "mae")))
 
 
 def test_each_recursive_step_sees_the_features_of_the_extended_series(spark):
@@ -188,7 +198,8 @@ def test_each_recursive_step_sees_the_features_of_the_extended_series(spark):
     steps = forecast_recursively(model, history, SERIES, 8, spec)
     assert_rows(steps.groupBy("sku").count(), [("a", 8), ("b", 8)])
     extended = history.union(steps.select("sku", "date", "forecast"))
-    expected = model.predict(add_features(extended, SERIES, spec)).join(steps, SERIES.row_key, "semi")
+    predicted = model.predict(add_features(extended, SERIES, spec))
+    expected = predicted.join(steps, SERIES.row_key, "semi")
     rows = expected.select("sku", "date", "prediction", *spec.names).collect()
     assert_rows(steps.drop("horizon"), [(*row[:2], *map(float, row[2:])) for row in rows])
 
@@ -207,7 +218,8 @@ def test_trees_per_series_learn_from_their_own_series(spark):
     model = SeriesTrees(["month", "is_weekend"], replace(QUICK, colsample=1))
     result = backtest(WalkForward(2, 56, 14, 14).split(df, SERIES), SERIES, model)
     assert max(column(result.by_series(), "mae")) < 0.05
-    assert column(model.importance(result).where("importance > 0.99"), "feature") == ["is_weekend"] * 2
+    decisive = model.importance(result).where("importance > 0.99")
+    assert column(decisive, "feature") == ["is_weekend"] * 2
 
 
 def test_misuse(train, output):

@@ -113,8 +113,8 @@ def test_the_copies_of_one_line_are_shared_between_tasks(table, monkeypatch):
 
 
 def test_union_aligns_by_name(table):
-    frames_by_name = [table([(1, "x")], "a int, b string"), table([("y", 2.0)], "b string, c double")]
-    assert_rows(frames.union_all(frames_by_name), [(1, "x", None), (None, "y", 2.0)])
+    parts = [table([(1, "x")], "a int, b string"), table([("y", 2.0)], "b string, c double")]
+    assert_rows(frames.union_all(parts), [(1, "x", None), (None, "y", 2.0)])
 
 
 def test_daily_demand_finds_its_columns(table):

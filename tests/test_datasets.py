@@ -38,7 +38,8 @@ def test_files_from_elsewhere(spark, tmp_path):
     for name in ("windows", "sheets", "reordered"):
         (tmp_path / name).mkdir()
     header = ",".join(HEADER)
-    (tmp_path / "windows/a.csv").write_text(f"{header}\r\n1,A,,2,2023-01-02 08:00:00,1.5,,North\r\n")
+    content = f"{header}\r\n1,A,,2,2023-01-02 08:00:00,1.5,,North\r\n"
+    (tmp_path / "windows/a.csv").write_text(content)
     (tmp_path / "sheets/a.xlsx").write_bytes(workbook({"S": [["Country"], ["South"]]}))
     (tmp_path / "reordered/a.csv").write_text(",".join(reversed(HEADER)) + "\r\n,,,,,,,\r\n")
     formats = {"windows": "csv", "sheets": "xlsx", "reordered": "csv"}

@@ -11,7 +11,8 @@ from shelfcast.sources.tables import literal_table
 from tests.support import NAN, assert_rows, column
 
 FRACTIONS = {"least": 0.0, "q1": 0.25, "median": 0.5, "p99": 0.99, "most": 1.0}
-VALUES = st.floats(-1e12, 1e12) | st.floats(1000, 1000.1) | st.sampled_from([0.0, 1.0, -1.0, 5e-324])
+REPEATED = st.sampled_from([0.0, 1.0, -1.0, 5e-324])
+VALUES = st.floats(-1e12, 1e12) | st.floats(1000, 1000.1) | REPEATED
 
 
 @settings(max_examples=6, deadline=None, database=None, phases=[Phase.generate])
@@ -75,7 +76,7 @@ def test_histograms_equal_numpy(table):
     assert_rows(distributions.histogram(df, "x", ["g"]), expected)
 
 
-@pytest.mark.parametrize("values", [[5.0], [1.0, 100.0], [-40.0, *[10.0, 11.0, 12.0] * 5, 90.0, 95.0]])
+@pytest.mark.parametrize("values", [[5], [1, 100], [-40, *[10, 11, 12] * 5, 90, 95]])
 def test_box_and_histogram_of_clipped_values(table, values):
     counts = value_counts(table(zip(values), "x double"), "x")
     limit = np.quantile(values, 0.99)

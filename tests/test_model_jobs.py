@@ -51,7 +51,8 @@ def error_ratio(rows, actual, prediction, baseline):
 def test_seasonal_fit(run, series, output):
     rows = run(seasonal.seasonal_trend_fit, output.path).merge(series)
     assert len(rows) == series.query("n >= 100")["n"].sum()
-    np.testing.assert_allclose(rows["fitted"], rows.eval("trend * (1 + weekly + yearly)"), atol=1e-9)
+    composed = rows.eval("trend * (1 + weekly + yearly)")
+    np.testing.assert_allclose(rows["fitted"], composed, atol=1e-9)
     assert error_ratio(rows, "sales", "fitted", "level") <= 0.75
     assert set(column(output.read("skipped_series"), "status")) == {"too_short"}
 

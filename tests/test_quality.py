@@ -96,5 +96,6 @@ def test_estimated_activity(spark, data_dir):
         for period, lines in clean.groupby(clean["invoicedate"].dt.strftime(pattern)):
             n_lines, *counts = estimates.pop((grain, period))
             assert n_lines == len(lines)
-            assert all(map(is_near, counts, lines[["stockcode", "customer_id", "invoice"]].nunique()))
+            exact = lines[["stockcode", "customer_id", "invoice"]].nunique()
+            assert all(map(is_near, counts, exact))
     assert not estimates

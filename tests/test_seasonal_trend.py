@@ -45,7 +45,8 @@ def test_forecast_and_band_on_held_out_days(spark):
     found, later = in_order(model.forecast(30)), PLANTED[730:]
     assert list(found["date"]) == [day(n) for n in range(730, 760)]
     assert np.abs(found["forecast"] - later).mean() < 2.5
-    assert 0.6 <= ((found["forecast_lower"] <= later) & (later <= found["forecast_upper"])).mean() < 1
+    covered = (found["forecast_lower"] <= later) & (later <= found["forecast_upper"])
+    assert 0.6 <= covered.mean() < 1
     width = found["forecast_upper"] - found["forecast_lower"]
     assert 0 < width[0] < width[28]
 
@@ -78,7 +79,8 @@ def test_tiny_series_are_fitted(n):
 
 def test_seasons_can_be_switched_off_or_made_to_wait_for_history():
     def sizes(**settings):
-        curve = fit_curve(T[:90] * 1.0, PLANTED[:90], np.empty((90, 0)), SeasonalSettings(**settings))
+        days, no_effects = np.arange(90.0), np.empty((90, 0))
+        curve = fit_curve(days, PLANTED[:90], no_effects, SeasonalSettings(**settings))
         return [len(curve[name]) for name in ("weekly", "yearly", "changepoints")]
 
     assert sizes() == [6, 20, 25]
@@ -93,7 +95,8 @@ def test_hourly_data_of_a_single_series(table):
     rows = [(start + timedelta(hours=int(hour)), value) for hour, value in zip(hours, values)]
     settings = SeasonalSettings(yearly_seasonality=False, daily_seasonality=True)
     history = table(rows, "date timestamp_ntz, y double")
-    found = in_order(SeasonalTrend(settings).fit(history, Layout((), "date", "y")).forecast(24, "hour"))
+    model = SeasonalTrend(settings).fit(history, Layout((), "date", "y"))
+    found = in_order(model.forecast(24, "hour"))
     assert found["date"][0] == datetime(2023, 3, 15)
     np.testing.assert_allclose(found["forecast"], values[:24], rtol=0.01)
 
@@ -128,7 +131,8 @@ def test_regressors(spark, table):
     model = SeasonalTrend(regressors=["offer", "price", "not_a_column"], min_history=5)
     model.fit(table([*rows, ("brief", day(0), 1, 1.0, 1.0)], schema), SERIES)
 
-    plan = [("a", 0, 0.1), ("a", 1, 0.1), ("a", 1, 99.0), ("a", 1, NAN), ("brief", 1, 1.0), ("z", 1, 1.0)]
+    plan = [("a", 0, 0.1), ("a", 1, 0.1), ("a", 1, 99.0)]
+    plan += [("a", 1, NAN), ("brief", 1, 1.0), ("z", 1, 1.0)]
     days = table([(sku, day(760), offer, price, None) for sku, offer, price in plan], schema)
     without, with_offer, dearer = model.predict(days).orderBy("offer", "price").collect()
     lift = with_offer.prediction - without.prediction
@@ -176,7 +180,8 @@ def test_the_winner_of_a_search_can_be_fitted_again(spark, output):
 
     is_past, tuned = F.col("date") < day(608), winners(trials, SEARCH_SPACE, ["sku"])
     model = SeasonalTrend().fit(history.where(is_past), SERIES, tuned)
-    assert score(model.predict(history.where(~is_past)), "y").first().mae == pytest.approx(best["a"].mae)
+    error = score(model.predict(history.where(~is_past)), "y").first().mae
+    assert error == pytest.approx(best["a"].mae)
     assert model.models.where("sku = 'short'").first().settings.changepoint_prior_scale == 0.05
 
 

@@ -77,8 +77,9 @@ def test_experiment_log_nests_runs_and_keeps_earlier_ones(table, output):
     second = log.record({}, [model])
     ExperimentLog(output.table("log"), "another").record({}, [model])
 
+    shown = ["run_name", "name", "text_value", "number_value", "parent_run_id"]
     assert_rows(
-        log.entries(first).select("run_name", "name", "text_value", "number_value", "parent_run_id"),
+        log.entries(first).select(*shown),
         [
             ("parent", "folds.n", "2", None, None),
             ("parent", "m_mae", None, 1.5, None),

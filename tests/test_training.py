@@ -69,7 +69,8 @@ def test_the_winners_of_the_searches_are_adopted_and_logged(spark, awkward_dir,
     assert column(comparison, "status") == ["ok", "ok"]
     for row in comparison.collect():
         winner = output.folder(row.model).read("trials").where("is_best").first().asDict()
-        adopted = {name: value for name, value in json.loads(row.settings).items() if name in winner}
+        in_force = json.loads(row.settings)
+        adopted = {name: value for name, value in in_force.items() if name in winner}
         assert len(adopted) >= 4 and adopted.items() <= winner.items()
         assert winner["n_validation"] == 18
         entries = output.read("experiment_log").where(f"run_name = '{row.model}'")

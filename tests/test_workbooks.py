@@ -70,7 +70,7 @@ def test_sheets_are_aligned_by_their_headers(load):
 
 
 def test_kinds_of_cell(load):
-    runs = '<r><t>a </t></r><r><t>b_x000D_</t></r><rPh><t>hint</t></rPh>'
+    runs = "<r><t>a </t></r><r><t>b_x000D_</t></r><rPh><t>hint</t></rPh>"
     row = [
         Markup("><v>1.2345678E7</v>"),
         Markup('t="str"><f>A2</f><v>from formula</v>'),
@@ -125,7 +125,8 @@ def test_resolved_columns(spark, tmp_path):
 
 
 def test_demand_ignores_repeated_uploads_and_reruns(spark, tmp_path, output):
-    content = workbook({"A": [HEADER, LINE, ["C1", *LINE[1:]]], "B": [HEADER, LINE, [7, *LINE[1:]]]})
+    cancelled, another = ["C1", *LINE[1:]], [7, *LINE[1:]]
+    content = workbook({"A": [HEADER, LINE, cancelled], "B": [HEADER, LINE, another]})
     uploads = [(1, "a", content), (2, "a", content), (3, "b", b"")]
     data_dir = write_tables(tmp_path, workbooks=uploads)
     for _ in range(2):
