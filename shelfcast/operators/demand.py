@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.fields import field_columns
-from shelfcast.functions.values import named
+from shelfcast.functions.values import clamp, named
 from shelfcast.layout import PRODUCT_DEMAND, Layout
 from shelfcast.operators.cleaning import parse_dates
-from shelfcast.operators.frames import with_values
-from shelfcast.operators.outliers import cap
+from shelfcast.operators.frames import attach, with_values
+from shelfcast.operators.outliers import iqr_fences
+from shelfcast.operators.quantiles import exact_quantiles
 
 SALE_FIELDS = ("invoice", "invoicedate", "stockcode", "quantity", "price")
 
@@ -47,14 +48,22 @@ def daily_demand(lines: DataFrame, **columns: str) -> DataFrame:
 
 
 def capped_demand(lines: DataFrame, multiplier: float = 1.5) -> DataFrame:
-    """Daily demand beside what it is when each line is capped at its product's fences."""
+    """Daily demand beside what it is when each line is capped at its product's fences.
+
+    Lines of equal product, day and quantity are counted first, so the join with the fences sees
+    a few rows per day even of a product that has most of the lines.
+    """
+    by, quantity, weight = ["stockcode"], F.col("quantity"), F.col("weight")
+    counted = sales(lines).groupBy("date", *by, quantity).agg(F.count("*").alias("weight"))
+    quartiles = exact_quantiles(counted, "quantity", {"q1": 0.25, "q3": 0.75}, by, weight)
+    capped = clamp(quantity, *iqr_fences(F.col("q1"), F.col("q3"), multiplier).values())
     return (
-        cap(sales(lines), "quantity", "iqr", multiplier, by=["stockcode"])
-        .groupBy("date", "stockcode")
+        attach(counted, quartiles, by)
+        .groupBy("date", *by)
         .agg(
-            F.sum("quantity").alias("daily_demand"),
-            F.sum("capped_quantity").alias("capped_demand"),
-            F.count_if("was_capped").alias("n_capped"),
+            F.sum(weight * quantity).alias("daily_demand"),
+            F.sum(weight * capped).alias("capped_demand"),
+            F.sum(F.when(capped != quantity, weight).otherwise(0)).alias("n_capped"),
         )
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.layout import Layout
 from shelfcast.operators.distributions import histogram
-from shelfcast.operators.frames import attach, nulls_for_nans, with_values
+from shelfcast.operators.frames import attach, nulls_for_nans, with_group_totals, with_values
 
 BOUNDS = ("forecast_lower", "forecast_upper")
 
@@ -33,11 +33,10 @@ def residual_sequence(
     `chart` names the columns that separate charts, such as the model. Its largest value is
     aggregated and joined back, as one model may hold most of the rows.
     """
-    pairs = residuals(df, actual, prediction)
     largest = F.max(F.greatest(actual, prediction)).cast("double").alias("axis_max")
-    position = F.row_number().over(Window.partitionBy(*chart, *series).orderBy(*order)) - 1
-    numbered = pairs.withColumn("position", position.cast("long"))
-    return attach(numbered, pairs.groupBy(*chart).agg(largest), chart)
+    pairs = with_group_totals(residuals(df, actual, prediction), chart, largest)
+    nth = F.row_number().over(Window.partitionBy(*chart, *series).orderBy(*order)).cast("long")
+    return pairs.select(*df.columns, "residual", (nth - 1).alias("position"), "axis_max")
 
 
 def error_histogram(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.values import named
-from shelfcast.operators.frames import attach, with_values
+from shelfcast.operators.frames import attach, with_group_totals, with_values
 from shelfcast.operators.outliers import iqr_fences
 from shelfcast.operators.quantiles import interpolate, neighbours
 
@@ -20,8 +20,9 @@ from shelfcast.operators.quantiles import interpolate, neighbours
 def histogram(df: DataFrame, column: str, by: Sequence[str] = (), bins: int = 50) -> DataFrame:
     """Per group, equal bins from its smallest to its largest value, empty ones included."""
     values = with_values(df, column).select(*by, named(column).cast("double").alias("value"))
-    ranges = values.groupBy(*by).agg(F.min("value").alias("_min"), F.max("value").alias("_max"))
-    return _count_bins(attach(values, ranges, by).withColumn("weight", F.lit(1)), by, bins)
+    extremes = F.min("value").alias("_min"), F.max("value").alias("_max")
+    ranged = with_group_totals(values, by, *extremes)
+    return _count_bins(ranged.withColumn("weight", F.lit(1)), by, bins)
 
 
 def clipped_histogram(

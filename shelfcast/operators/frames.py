@@ -13,6 +13,7 @@ from pyspark.sql.types import NumericType
 
 from shelfcast.fields import normalize_name
 from shelfcast.functions.values import named, nan_to_null
+from shelfcast.sources.storage import materialize
 
 COPIES_PER_PIECE = 100_000
 
@@ -72,6 +73,16 @@ def attach(df: DataFrame, summary: DataFrame, by: Sequence[str], how: str = "lef
     return df.join(summary.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
 
 
+def with_group_totals(df: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Add aggregates of each row's group, where a window would put a large group in one task.
+
+    The aggregates are stored before the join is planned. Spark then knows their size, and if it
+    is small broadcasts them and does not shuffle `df` at all.
+    """
+    totals = df.groupBy(*by).agg(*aggregates)
+    return attach(df, materialize(totals) if by else totals, by)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a step that is heavy on computation should be divided into."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

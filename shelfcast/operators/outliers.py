@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.values import clamp, named, nan_to_null
-from shelfcast.operators.frames import attach, stack
+from shelfcast.operators.frames import attach, stack, with_group_totals
 from shelfcast.operators.quantiles import exact_quantiles
 
 # Estimated quantiles are off by at most one part in this many of the rows.
@@ -128,4 +128,4 @@ def _with_moments(df: DataFrame, column: str, by: Sequence[str], bounded: bool)
         statistics = [statistic.over(Window.partitionBy(*by)) for statistic in statistics]
     mean, deviation, smallest, largest = statistics
     moments = [mean.alias("_mean"), F.when(smallest < largest, deviation).alias("_std")]
-    return df.select("*", *moments) if bounded else attach(df, df.groupBy(*by).agg(*moments), by)
+    return df.select("*", *moments) if bounded else with_group_totals(df, by, *moments)

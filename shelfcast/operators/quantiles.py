@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,23 +22,32 @@ RANGES_PER_DOUBLING = 4096
 SMALLEST_EXPONENT = -1075
 
 
-def value_counts(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
-    """Per group, each `value` of a column as a double, with its number of rows as `weight`."""
-    values = df.select(*by, nan_to_null(named(column).cast("double")).alias("value"))
+def value_counts(
+    df: DataFrame, column: str, by: Sequence[str] = (), weight: Column | int = 1
+) -> DataFrame:
+    """Per group, each `value` of a column as a double, with its number of rows as `weight`.
+
+    Pass a `weight` if a row of `df` already stands for several.
+    """
+    value = nan_to_null(named(column).cast("double"))
     # Dropping nulls after counting leaves the plan of `df` as it is, so that Spark can share its
     # shuffles with other readers.
-    counts = values.groupBy(*by, "value").agg(F.count("value").alias("weight"))
-    return counts.where(F.col("weight") > 0)
+    total = F.sum(F.when(value.isNotNull(), weight)).alias("weight")
+    return df.groupBy(*by, value.alias("value")).agg(total).where(F.col("weight") > 0)
 
 
 def exact_quantiles(
-    df: DataFrame, column: str, fractions: Mapping[str, float], by: Sequence[str] = ()
+    df: DataFrame,
+    column: str,
+    fractions: Mapping[str, float],
+    by: Sequence[str] = (),
+    weight: Column | int = 1,
 ) -> DataFrame:
     """Per group, the number of values `n` and one named column per fraction.
 
     The fraction f lies at position f * (n - 1) of the sorted values, linearly interpolated.
     """
-    found = neighbours(value_counts(df, column, by), fractions, by)
+    found = neighbours(value_counts(df, column, by, weight), fractions, by)
     return found.withColumns({name: interpolate(F.col(name)) for name in fractions})
 
 
@@ -61,7 +71,7 @@ def neighbours(
     )
     start, end = F.col("_start"), F.col("_start") + F.col("_size")
     hits = [(F.ceil(at) >= start) & (F.floor(at) < end) for at in positions.values()]
-    wanted = ranges.where(reduce(lambda left, right: left | right, hits))
+    wanted = ranges.where(reduce(or_, hits))
 
     within_range = Window.partitionBy(*by, "_range").orderBy("value")
     ranked = attach(counts, wanted, [*by, "_range"], "inner").withColumn(

@@ -31,6 +31,36 @@ def rejected_lines(spark: SparkSession, data_dir: str, output_dir: str | None =
     return TableFolder(spark, output_dir).write("rejected_lines", rejected)
 
 
+def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw lines with only their repeats removed."""
+    return _standardized(spark, data_dir).distinct()
+
+
+def drop_cancelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw lines with only the cancellations removed."""
+    return cleaning.drop_invalid(_standardized(spark, data_dir), ["cancelled"])
+
+
+def drop_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw lines with only the negative quantities removed."""
+    return cleaning.drop_invalid(_standardized(spark, data_dir), ["return"])
+
+
+def drop_bad_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw lines with only the prices of zero or less removed."""
+    return cleaning.drop_invalid(_standardized(spark, data_dir), ["invalid_price"])
+
+
+def drop_bad_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw lines with only the quantities of zero or less removed."""
+    return cleaning.drop_invalid(_standardized(spark, data_dir), ["invalid_quantity"])
+
+
+def fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All raw lines, with their gaps filled."""
+    return cleaning.fill_missing(_standardized(spark, data_dir))
+
+
 def outliers_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the clean lines whose quantity lies outside the interquartile fences of all lines."""
     lines = inputs.clean(spark, data_dir).select(*LINE_IDENTITY, "quantity")
@@ -58,3 +88,7 @@ def cap_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
 def capped_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily demand that one-off bulk orders cannot dominate."""
     return capped_demand(inputs.clean(spark, data_dir))
+
+
+def _standardized(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.standardize(inputs.raw_lines(spark, data_dir))

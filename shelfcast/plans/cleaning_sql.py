@@ -2,6 +2,20 @@
 
 from shelfcast.plans.inputs_sql import CLEAN_LINES, RAW_LINES, STORE_SALES
 
+DISTINCT_LINES = f"SELECT DISTINCT * FROM ({RAW_LINES})"
+UNCANCELLED_LINES = f"SELECT * FROM ({RAW_LINES}) WHERE (invoice LIKE 'C%') IS NOT TRUE"
+UNRETURNED_LINES = f"SELECT * FROM ({RAW_LINES}) WHERE (quantity < 0) IS NOT TRUE"
+VALID_PRICE_LINES = f"SELECT * FROM ({RAW_LINES}) WHERE (price <= 0) IS NOT TRUE"
+VALID_QUANTITY_LINES = f"SELECT * FROM ({RAW_LINES}) WHERE (quantity <= 0) IS NOT TRUE"
+
+FILLED_LINES = f"""
+SELECT * REPLACE (
+    coalesce(description, 'unknown') AS description, coalesce(quantity, 0) AS quantity,
+    coalesce(price, 0) AS price, coalesce(customer_id, 'unknown') AS customer_id
+)
+FROM ({RAW_LINES})
+"""
+
 JUDGED_LINES = f"""
 SELECT *,
        CASE WHEN row_number() OVER (PARTITION BY invoice, stockcode, description, quantity,

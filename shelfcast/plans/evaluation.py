@@ -34,6 +34,13 @@ EXAMPLE_METRICS = STANDARD_METRICS.register(max_error=max_error, pinball_90=pinb
 )
 
 
+def all_metrics(
+    spark: SparkSession, data_dir: str, metrics: MetricSet = STANDARD_METRICS
+) -> DataFrame:
+    """One row with the errors of all predictions together."""
+    return evaluation.score(_pairs(spark, data_dir), *PAIR, metrics=metrics)
+
+
 def comparison_table(
     spark: SparkSession, data_dir: str, metrics: MetricSet = STANDARD_METRICS
 ) -> DataFrame:

@@ -9,6 +9,8 @@ SELECT *, CASE WHEN NOT isnan(y_true + y_pred) THEN y_true END AS y,
 FROM scored_pairs
 """
 
+OVERALL_METRICS = f"SELECT {METRICS} FROM ({PAIRS})"
+
 MODEL_METRICS = f"SELECT model, {METRICS} FROM ({PAIRS}) GROUP BY model"
 
 SERIES_METRICS = f"SELECT model, store, item_nbr, {METRICS} FROM ({PAIRS}) GROUP BY 1, 2, 3"

@@ -75,10 +75,11 @@ class SalesTables:
 
 def histograms(counts: DataFrame) -> DataFrame:
     """The clipped histograms of prices and of daily totals, from their value counts."""
-    return union_all(
-        distributions.clipped_histogram(counts.where(F.col("measure") == name), share, ["measure"])
-        for name, share in CLIP_FRACTIONS.items()
-    )
+    parts = []
+    for name, fraction in CLIP_FRACTIONS.items():
+        bins = distributions.clipped_histogram(counts.where(F.col("measure") == name), fraction)
+        parts.append(bins.select(F.lit(name).alias("measure"), "*"))
+    return union_all(parts)
 
 
 def boxes(counts: DataFrame) -> DataFrame:
@@ -134,6 +135,11 @@ def keep_top_series(spark: SparkSession, data_dir: str, n: int = 10) -> DataFram
     return best.withColumn("position", F.row_number().over(PRODUCT_DEMAND.in_date_order()) - 1)
 
 
+def best_seller_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily history of the product with the most demand."""
+    return ranking.top_series(inputs.daily(spark, data_dir), PRODUCT_DEMAND, 1).drop("rank")
+
+
 def clipped_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifty-bin distributions of unit price and total daily demand, without their long tails."""
     return histograms(SalesTables.lazy(spark, data_dir).value_counts(*CLIP_FRACTIONS))

@@ -71,6 +71,8 @@ FROM ({DAILY_DEMAND}) AS daily JOIN ({TOP_SKUS}) USING (stockcode)
 WHERE rank <= 10
 """
 
+BEST_SELLER_SERIES = f"SELECT * EXCLUDE (rank, position) FROM ({TOP_SERIES}) WHERE rank = 1"
+
 # Fifty bins per `chart` over the `value` column of the enclosing statement's `charted`.
 BINNING = """
 SELECT chart, bin::INT AS bin, lo + bin * (hi - lo) / 50 AS bin_low,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,9 @@ from shelfcast.layout import PRODUCT_DEMAND, STORE_SALES
 from shelfcast.models.search import winners
 from shelfcast.models.seasonal_trend import SEARCH_SPACE, SeasonalTrend
 from shelfcast.operators.backtest import backtest
+from shelfcast.operators.diagnostics import check_intervals
 from shelfcast.operators.folds import hold_out
+from shelfcast.operators.incremental import earliest_wins
 from shelfcast.plans import inputs
 from shelfcast.settings import Settings
 from shelfcast.sources.storage import materialize
@@ -46,6 +50,16 @@ def seasonal_trend_forecast(
     return model.forecast(horizon, frequency)
 
 
+def seasonal_trend_band_check(
+    spark: SparkSession, data_dir: str, horizon: int = 30, settings: Settings = Settings()
+) -> DataFrame:
+    """Set each forecast beside the sales that were delivered later, and say if its band held."""
+    forecasts = seasonal_trend_forecast(spark, data_dir, horizon, settings=settings)
+    delivered = earliest_wins(read_table(spark, data_dir, "store_day_updates"), STORE_SALES)
+    actuals = delivered.withColumnRenamed(STORE_SALES.date, "date")
+    return check_intervals(forecasts, actuals, replace(STORE_SALES, date="date"))
+
+
 def seasonal_trend_score(
     spark: SparkSession,
     data_dir: str,
@@ -105,6 +119,26 @@ def seasonal_trend_tune(
     return trials
 
 
+def seasonal_trend_tuned_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    horizon: int = 30,
+    settings: Settings = Settings(),
+) -> DataFrame:
+    """Forecast every store series with its own best settings, and store the forecasts.
+
+    A search is costly and its winners age slowly, so one is run only if `output_dir` does not
+    yet hold any. Run `seasonal_trend_tune` on the same folder to renew them.
+    """
+    output = TableFolder(spark, output_dir)
+    if not output.table("best_settings").exists():
+        seasonal_trend_tune(spark, data_dir, output.path, settings)
+    history = inputs.observed_sales(spark, data_dir)
+    model = _new_model(settings).fit(history, STORE_SALES, output.read("best_settings"))
+    return output.write("forecasts", model.forecast(horizon))
+
+
 def seasonal_trend_backtest(
     spark: SparkSession,
     data_dir: str,

@@ -77,6 +77,8 @@ def _line_feed(random, lines):
         )
         received = when + timedelta(hours=24, seconds=random.choice([-1, 0, 1]))
         feed.append((random.choice([1, 2, 7]), received, *line[:4], *typed, line[7]))
+    for placeholder in ("0001-01-01", "1582-10-10", "9999-12-31"):
+        feed.append((2, times[0], "5", "A1", "mug", 1, placeholder, 1.0, 12.0, "North"))
     return _with_copies(random, feed)
 
 

@@ -18,6 +18,12 @@ def spark():
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        # The tables are tiny: compile quickly, and keep memory pages and shuffle files few.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
+        "spark.buffer.pageSize": "1m",
+        "spark.shuffle.sort.bypassMergeThreshold": "0",
     }
     session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("ERROR")

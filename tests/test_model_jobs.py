@@ -1,5 +1,8 @@
 """The jobs with learned models, at their default settings, judged on days they never saw."""
 
+from concurrent.futures import ThreadPoolExecutor
+from inspect import signature
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -8,10 +11,29 @@ from shelfcast.plans import seasonal, trees
 from shelfcast.plans.inputs_sql import DAILY_DEMAND
 from shelfcast.plans.maintenance_sql import MERGED_HISTORY
 from shelfcast.settings import Settings
+from shelfcast.sources.stored import TableFolder
 from tests.support import column, run_sql
 
 KEYS = ["store", "item_nbr"]
 
+JOBS = [
+    trees.gbt_fit,
+    trees.gbt_score,
+    trees.gbt_importance,
+    trees.gbt_early_stopping,
+    trees.gbt_recursive_forecast,
+    trees.gbt_backtest,
+    seasonal.seasonal_trend_fit,
+    seasonal.seasonal_trend_forecast,
+    seasonal.seasonal_trend_band_check,
+    seasonal.seasonal_trend_score,
+    seasonal.seasonal_trend_holidays,
+    seasonal.seasonal_trend_regressors,
+    seasonal.seasonal_trend_tune,
+    seasonal.seasonal_trend_tuned_forecast,
+    seasonal.seasonal_trend_backtest,
+]
+
 
 @pytest.fixture(scope="module")
 def sales(larger_sample_dir):
@@ -35,12 +57,24 @@ def daily(larger_sample_dir):
     return run_sql(DAILY_DEMAND, larger_sample_dir).to_pandas().sort_values("date")
 
 
-@pytest.fixture
-def run(spark, larger_sample_dir):
-    def to_pandas(job, *arguments):
-        return job(spark, larger_sample_dir, *arguments).toArrow().to_pandas()
+@pytest.fixture(scope="module")
+def outputs(spark, tmp_path_factory):
+    """Holds a folder of stored tables per job."""
+    return TableFolder(spark, str(tmp_path_factory.mktemp("outputs")))
+
+
+@pytest.fixture(scope="module")
+def run(spark, larger_sample_dir, outputs):
+    """Gives a job's result. They all run side by side, as none of them fills the machine."""
+
+    def to_pandas(job):
+        folder = outputs.folder(job.__name__).path
+        options = {"output_dir": folder} if "output_dir" in signature(job).parameters else {}
+        return job(spark, larger_sample_dir, **options).toArrow().to_pandas()
 
-    return to_pandas
+    with ThreadPoolExecutor(4) as pool:
+        started = {job: pool.submit(to_pandas, job) for job in JOBS}
+        yield lambda job: started[job].result()
 
 
 def error_ratio(rows, actual, prediction, baseline):
@@ -48,8 +82,9 @@ def error_ratio(rows, actual, prediction, baseline):
     return errors[prediction] / errors[baseline]
 
 
-def test_seasonal_fit(run, series, output):
-    rows = run(seasonal.seasonal_trend_fit, output.path).merge(series)
+def test_seasonal_fit(run, series, outputs):
+    output = outputs.folder("seasonal_trend_fit")
+    rows = run(seasonal.seasonal_trend_fit).merge(series)
     assert len(rows) == series.query("n >= 100")["n"].sum()
     composed = rows.eval("trend * (1 + weekly + yearly)")
     np.testing.assert_allclose(rows["fitted"], composed, atol=1e-9)
@@ -66,6 +101,16 @@ def test_seasonal_forecast(run, series, sales):
     assert 0.6 <= judged.eval("forecast_lower <= sales <= forecast_upper").mean() <= 0.95
 
 
+def test_bands_are_checked_against_delivered_sales(run, sales):
+    later = sales[[*KEYS, "sale_date", "sales"]].rename(columns={"sale_date": "date"})
+    expected = run(seasonal.seasonal_trend_forecast).merge(later, how="left")
+    rows = run(seasonal.seasonal_trend_band_check).merge(expected)
+    assert len(rows) == len(expected) and rows["actual"].equals(rows["sales"])
+    assert rows["covered"].isna().equals(rows["sales"].isna())
+    known = rows.dropna()
+    assert list(known["covered"]) == list(known.eval("forecast_lower <= sales <= forecast_upper"))
+
+
 def test_seasonal_score(run, series):
     rows = run(seasonal.seasonal_trend_score).merge(series)
     assert len(rows) == series.query("n >= 100").eval("n - 4 * n // 5").sum()
@@ -79,8 +124,9 @@ def test_holidays_improve_holiday_predictions(run, series):
     assert rows.query("n >= 600 and n_holidays > 0").eval(closer).mean() >= 0.55
 
 
-def test_offers_raise_planned_days(run, series, sales, output, larger_sample_dir):
-    rows = run(seasonal.seasonal_trend_regressors, output.path).merge(series)
+def test_offers_raise_planned_days(run, series, sales, outputs, larger_sample_dir):
+    output = outputs.folder("seasonal_trend_regressors")
+    rows = run(seasonal.seasonal_trend_regressors).merge(series)
     planned = run_sql("SELECT DISTINCT * FROM promo_plan", larger_sample_dir)
     assert len(rows) + output.read("days_left_out").count() == len(planned)
     assert (rows.query("n >= 600 and is_promotion > 0")["regressor_effect"] > 0).mean() >= 0.8
@@ -88,8 +134,9 @@ def test_offers_raise_planned_days(run, series, sales, output, larger_sample_dir
     assert error_ratio(judged, "sales", "forecast", "level") <= 0.85
 
 
-def test_seasonal_search(run, series, output):
-    trials = run(seasonal.seasonal_trend_tune, output.path)
+def test_seasonal_search(run, series, outputs):
+    output = outputs.folder("seasonal_trend_tune")
+    trials = run(seasonal.seasonal_trend_tune)
     n_series = (series["n"] >= 100).sum()
     assert len(trials) == 20 * n_series and np.isfinite(trials["mae"]).all()
     lowest = trials.sort_values(["mae", "trial"]).groupby(KEYS).head(1)
@@ -97,8 +144,22 @@ def test_seasonal_search(run, series, output):
     assert output.read("best_settings").count() == n_series
 
 
-def test_seasonal_backtest(run, daily, output):
-    rows = run(seasonal.seasonal_trend_backtest, output.path)
+def test_tuned_forecasts_reuse_the_stored_winners(
+    spark, larger_sample_dir, run, series, sales, outputs
+):
+    output = outputs.folder("seasonal_trend_tuned_forecast")
+    rows = run(seasonal.seasonal_trend_tuned_forecast)
+    judged = rows.merge(series.query("n >= 600")).merge(sales.rename(columns={"sale_date": "date"}))
+    assert error_ratio(judged, "sales", "forecast", "level") <= 0.9
+    assert len(rows.merge(run(seasonal.seasonal_trend_forecast))) < len(rows) / 2
+    again = seasonal.seasonal_trend_tuned_forecast(spark, larger_sample_dir, output.path)
+    assert len(rows.merge(again.toArrow().to_pandas())) == len(rows)
+    assert not output.table("trials").superseded()
+
+
+def test_seasonal_backtest(run, daily, outputs):
+    output = outputs.folder("seasonal_trend_backtest")
+    rows = run(seasonal.seasonal_trend_backtest)
     products = daily.groupby("stockcode")["date"]
     is_tested = products.cumcount().isin([*range(90, 104), *range(120, 134)])
     tested = daily[is_tested & (products.transform("size") >= 100)]
@@ -124,8 +185,9 @@ def test_tree_importance(run):
     assert ranked["rank"]["day_of_week"] < ranked["rank"].filter(like="is_month").min()
 
 
-def test_tree_early_stopping(run, output):
-    (row,) = run(trees.gbt_early_stopping, output.path).itertuples()
+def test_tree_early_stopping(run, outputs):
+    output = outputs.folder("gbt_early_stopping")
+    (row,) = run(trees.gbt_early_stopping).itertuples()
     assert len(row.validation_curve) == row.rounds_run == min(row.best_round + 50, 1000)
     assert row.best_round == row.validation_curve.argmin() + 1
     assert row.best_rmse <= 0.7 * row.validation_curve[0]
@@ -148,9 +210,10 @@ def test_recursive_forecast(run, series, sales):
     assert error_ratio(judged, "sales", "forecast", "latest") <= 0.85
 
 
-def test_best_seller_backtest(run, daily, output):
+def test_best_seller_backtest(run, daily, outputs):
+    output = outputs.folder("gbt_backtest")
     best = daily[daily["stockcode"] == daily.groupby("stockcode")["daily_demand"].sum().idxmax()]
-    rows = run(trees.gbt_backtest, output.path).sort_values("date")
+    rows = run(trees.gbt_backtest).sort_values("date")
     assert len(rows) == 28
     for fold, predicted in rows.groupby("fold"):
         cut = 56 + 90 + 30 * fold
