@@ -8,7 +8,7 @@ per pair with a few matrix products, and Spark merges the tasks' moments.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import product
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +38,7 @@ def correlations(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
     parts = values.mapInArrow(lambda batches: _task_moments(batches, columns), MOMENTS)
     every_pair = literal_table(
         df.sparkSession,
-        [(a, b, 0) for a, b in product(columns, repeat=2)],
+        [(a, b, 0) for a, b in combinations_with_replacement(columns, 2)],
         "column_a string, column_b string, n long",
     )
 
@@ -53,7 +53,7 @@ def correlations(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
 
     both_vary = (F.min("min_a") < F.max("max_a")) & (F.min("min_b") < F.max("max_b"))
     ratio = F.try_divide(moment("a", "b"), F.sqrt(moment("a", "a") * moment("b", "b")))
-    return (
+    merged = (
         union_all([parts, every_pair])
         .withColumns({"offset_a": offset("a"), "offset_b": offset("b")})
         .groupBy("column_a", "column_b")
@@ -62,6 +62,9 @@ def correlations(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
             F.when(both_vary, clamp(ratio, F.lit(-1.0), F.lit(1.0))).alias("correlation"),
         )
     )
+    swapped = F.struct(F.col("column_b").alias("column_a"), F.col("column_a").alias("column_b"))
+    both_orders = F.array_distinct(F.array(F.struct("column_a", "column_b"), swapped))
+    return merged.select(F.inline(both_orders), "n", "correlation")
 
 
 def _task_moments(
@@ -87,7 +90,7 @@ def _task_moments(
             smallest[:, b] = np.fmin(smallest[:, b], np.fmin.reduce(shared, axis=1))
             largest[:, b] = np.fmax(largest[:, b], np.fmax.reduce(shared, axis=1))
 
-    a, b = np.nonzero(n)
+    a, b = np.nonzero(np.triu(n))
     if len(a):
         yield pa.record_batch(
             {

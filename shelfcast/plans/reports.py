@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from shelfcast.layout import TOTAL_DEMAND
 from shelfcast.operators import distributions, profiles, quality
 from shelfcast.operators.backtest import Backtest
 from shelfcast.operators.correlation import correlations
-from shelfcast.operators.diagnostics import residuals
+from shelfcast.operators.diagnostics import error_histogram, residuals
 from shelfcast.operators.frames import attach, stack, union_all
 from shelfcast.operators.quantiles import value_counts
 from shelfcast.plans import inputs
@@ -35,8 +36,8 @@ CHART_AXES = {
 BOX_FIGURES = ("q1", "median", "q3", "whisker_low", "whisker_high")
 
 
-def standard_report(tables: SalesTables, backtests: Mapping[str, Backtest]) -> dict[str, DataFrame]:
-    """The tables of the standard report by name, with actual against forecast per backtest."""
+def sales_charts(tables: SalesTables) -> dict[str, DataFrame]:
+    """The part of the standard report that describes the sales, by table name."""
     counts = value_counts(tables.totals, "total_demand")
     return {
         "daily_sales_trend": tables.totals.select(*TOTAL_DEMAND.columns),
@@ -46,13 +47,18 @@ def standard_report(tables: SalesTables, backtests: Mapping[str, Backtest]) -> d
         "monthly_seasonality": profiles.month_profile(tables.totals),
         "top_skus": tables.top_skus(),
         "country_distribution": tables.top_countries(),
-        **{
-            f"{name}_actual_vs_forecast": residuals(result.predictions)
-            for name, result in backtests.items()
-        },
     }
 
 
+def forecast_charts(backtests: Mapping[str, Backtest]) -> dict[str, DataFrame]:
+    """The part that sets each model's forecasts against the actuals, and bins its residuals."""
+    charts = {}
+    for name, result in backtests.items():
+        charts[f"{name}_actual_vs_forecast"] = residuals(result.predictions)
+        charts[f"{name}_residuals"] = error_histogram(result.predictions, "actual", "prediction")
+    return charts
+
+
 def report_bundle(
     spark: SparkSession,
     data_dir: str,
@@ -62,8 +68,9 @@ def report_bundle(
     """Store the standard report, and return its figures as one row per `report` and `item`."""
     output = TableFolder(spark, output_dir)
     tables = SalesTables.stored(inputs.clean(spark, data_dir), output)
-    baseline = best_sellers_baseline(tables.daily, settings)
-    report = output.folder("report").write_all(standard_report(tables, {"naive": baseline}))
+    baseline = best_sellers_baseline(tables.daily, settings).stored(output)
+    parts = sales_charts(tables) | forecast_charts({"naive": baseline})
+    report = output.folder("report").write_all(parts)
 
     box = stack({name: F.col(name) for name in BOX_FIGURES}, "item", "value")
     charts = {"sales_box": report["sales_box"].select(box)}
@@ -102,8 +109,7 @@ def exploratory_report(
             }
         )
 
-    parts = [check_quality, describe_distributions, describe_sales]
-    run_concurrently(spark, lambda part: part(), parts)
+    run_concurrently(spark, call, [check_quality, describe_distributions, describe_sales])
     return output.write("headline", _headline(raw, output))
 
 

@@ -48,7 +48,8 @@ def gbt_fit(
     if _lacks(matrix, "train"):
         return literal_table(spark, [], SPLIT_ERRORS)
     model = _train_and_store(_part(matrix, "train"), settings, TableFolder(spark, output_dir))
-    baseline = mae(F.col("sales"), F.col("lag_7")).alias("baseline_mae")
+    last_week = F.col("lag_7") if "lag_7" in matrix.columns else F.lit(None)
+    baseline = mae(F.col("sales"), last_week).alias("baseline_mae")
     errors = score(model.predict(matrix), "sales", by=["split"], extra=[baseline])
     return errors.select("split", "n", "baseline_mae", "mae", "rmse")
 

@@ -1,14 +1,15 @@
 """Invoice lines from uploaded spreadsheets.
 
-An upload is a row of `workbook_id`, `file_name` and `content`. A zip archive cannot be split, so
-the unit of parallel work is one upload. Python only unpacks cells; Spark gives them their types.
+An upload is a row of `workbook_id`, `file_name` and `content`. A zip archive cannot be split, but
+inflating it is cheap beside parsing it. So one task cuts an upload's sheets into pieces, and Spark
+spreads the pieces over all tasks. Python only unpacks cells; Spark gives them their types.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,24 +21,37 @@ from shelfcast.fields import LINE_FIELDS, locate_fields, normalize_name
 from shelfcast.functions.parsing import parse_time, serial_to_time
 from shelfcast.operators.frames import spread
 from shelfcast.sources import storage
-from shelfcast.sources.xlsx import DAMAGE, Workbook
+from shelfcast.sources.xlsx import DAMAGE, Piece, Workbook
 
-ROWS_PER_BATCH = 10_000
+PIECE_BYTES = 2**20
+HEADER_BYTES = 2**12
 
-# One record per line, with its cells in the order of the line fields, and one per upload, with
-# the outcome.
-RECORDS = pa.schema(
+# What is known of an upload once it is cut, and of a piece once it is unpacked.
+OUTCOME = pa.struct(
+    {"file_name": pa.string(), "n_sheets": pa.int32(), "n_rows": pa.int64(), "error": pa.string()}
+)
+
+# Each record of these two is either an outcome, or a piece or line. Lists follow the line fields.
+PIECES = pa.schema(
+    {
+        "workbook_id": pa.int64(),
+        "outcome": OUTCOME,
+        "sheet_name": pa.string(),
+        "positions": pa.list_(pa.int32()),
+        "xml": pa.binary(),
+        "strings": pa.map_(pa.int64(), pa.string()),
+        "rows_before": pa.int64(),
+        "is_last": pa.bool_(),
+    }
+)
+LINES = pa.schema(
     {
         "workbook_id": pa.int64(),
+        "outcome": OUTCOME,
         "sheet_name": pa.string(),
         "row_no": pa.int32(),
         "texts": pa.list_(pa.string()),
         "numbers": pa.list_(pa.string()),
-        "file_name": pa.string(),
-        "status": pa.string(),
-        "n_sheets": pa.int32(),
-        "n_rows": pa.int64(),
-        "error": pa.string(),
     }
 )
 
@@ -80,15 +94,26 @@ def read_uploads(spark: SparkSession, path: str) -> DataFrame:
 
 def load_workbooks(uploads: DataFrame) -> WorkbookLoad:
     """Unpack every upload once. A damaged one gives no lines and does not stop the others."""
-    uploads = spread(uploads.select("workbook_id", "file_name", "content"), ["workbook_id"])
-    records = storage.materialize(uploads.mapInArrow(_unpack, from_arrow_schema(RECORDS)))
-    lines = records.where(F.col("status").isNull()).select(
-        "workbook_id", "sheet_name", "row_no", *[_typed(name).alias(name) for name in LINE_FIELDS]
+    files = uploads.select("workbook_id", "file_name", "content")
+    pieces = files.mapInArrow(partial(_cut, size=PIECE_BYTES), from_arrow_schema(PIECES))
+    pieces = spread(pieces, ["workbook_id", "sheet_name", "rows_before"])
+    records = storage.materialize(pieces.mapInArrow(_unpack, from_arrow_schema(LINES)))
+
+    outcomes = records.where(F.isnotnull("outcome")).select("workbook_id", "outcome.*")
+    is_whole = F.count("error") == 0
+    ledger = outcomes.groupBy("workbook_id").agg(
+        F.max("file_name").alias("file_name"),
+        F.when(is_whole, "loaded").otherwise("damaged").alias("status"),
+        F.when(is_whole, F.max("n_sheets")).otherwise(0).alias("n_sheets"),
+        F.when(is_whole, F.sum("n_rows")).otherwise(0).alias("n_rows"),
+        F.min("error").alias("error"),
     )
-    ledger = records.where(F.col("status").isNotNull()).select(
-        "workbook_id", "file_name", "status", "n_sheets", "n_rows", "error"
+    lines = records.where(F.isnull("outcome")).select(
+        "workbook_id", "sheet_name", "row_no", *[_typed(name).alias(name) for name in LINE_FIELDS]
     )
-    return WorkbookLoad(lines, ledger)
+    # An upload loads whole or not at all. Stored, this list has a size that Spark can check.
+    damaged = storage.materialize(outcomes.where(F.isnotnull("error")).select("workbook_id"))
+    return WorkbookLoad(lines.join(damaged, "workbook_id", "left_anti"), ledger)
 
 
 def resolve_headers(uploads: DataFrame) -> DataFrame:
@@ -110,47 +135,66 @@ def _typed(field: str) -> Column:
     return F.coalesce(text, whole_number.cast("string"))
 
 
-def _each_upload(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for position in range(batch.num_rows):
             yield batch.slice(position, 1).to_pylist()[0]
 
 
-def _line_records(workbook_id: int, workbook: Workbook) -> Iterator[dict]:
+def _piece_records(workbook: Workbook, size: int) -> Iterator[dict]:
     for sheet_name in workbook.sheet_names:
-        headers, rows = workbook.read(sheet_name)
-        positions = list(map(locate_fields(headers).get, LINE_FIELDS))
-        for row in rows:
-            yield {
-                "workbook_id": workbook_id,
-                "sheet_name": sheet_name,
-                "row_no": row.number,
-                "texts": list(map(row.texts.get, positions)),
-                "numbers": list(map(row.numbers.get, positions)),
-            }
+        for piece in workbook.pieces(sheet_name, size):
+            if not piece.rows_before:
+                positions = list(map(locate_fields(piece.headers()).get, LINE_FIELDS))
+            yield {"sheet_name": sheet_name, "positions": positions, **piece._asdict()}
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for upload in _each_upload(batches):
-        # Lines are held back until the file has been read to its end: it loads whole or not at all.
-        lines = []
+def _cut(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    for upload in _one_by_one(batches):
+        key = {"workbook_id": upload["workbook_id"]}
+        outcome = {"file_name": upload["file_name"], "n_rows": 0}
         try:
-            workbook = Workbook(upload.pop("content"))
-            records = _line_records(upload["workbook_id"], workbook)
-            while chunk := list(islice(records, ROWS_PER_BATCH)):
-                lines.append(pa.RecordBatch.from_pylist(chunk, RECORDS))
-            outcome = {"status": "loaded", "n_sheets": len(workbook.sheet_names)}
+            workbook = Workbook(upload["content"])
+            outcome["n_sheets"] = len(workbook.sheet_names)
+            for record in _piece_records(workbook, size):
+                yield pa.RecordBatch.from_pylist([key | record], PIECES)
         except DAMAGE as error:
-            lines = []
-            outcome = {"status": "damaged", "n_sheets": 0, "error": describe(error)}
-        yield from lines
-        outcome["n_rows"] = sum(map(len, lines))
-        yield pa.RecordBatch.from_pylist([upload | outcome], RECORDS)
+            outcome["error"] = describe(error)
+        yield pa.RecordBatch.from_pylist([key | {"outcome": outcome}], PIECES)
+
+
+def _line_records(record: dict) -> list[dict]:
+    piece = Piece(record["xml"], dict(record["strings"]), record["rows_before"], record["is_last"])
+    return [
+        {
+            "workbook_id": record["workbook_id"],
+            "sheet_name": record["sheet_name"],
+            "row_no": row.number,
+            "texts": list(map(row.texts.get, record["positions"])),
+            "numbers": list(map(row.numbers.get, record["positions"])),
+        }
+        for row in piece.rows()
+        if row.number > 1
+    ]
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for record in _one_by_one(batches):
+        key, outcome = {"workbook_id": record["workbook_id"]}, record["outcome"]
+        if outcome is None:
+            try:
+                lines = pa.RecordBatch.from_pylist(_line_records(record), LINES)
+            except DAMAGE as error:
+                outcome = {"error": describe(error)}
+            else:
+                outcome = {"n_rows": len(lines)}
+                yield lines
+        yield pa.RecordBatch.from_pylist([key | {"outcome": outcome}], LINES)
 
 
 def _header_records(workbook_id: int, workbook: Workbook) -> Iterator[dict]:
     for sheet_name in workbook.sheet_names:
-        headers, _ = workbook.read(sheet_name)
+        headers = next(workbook.pieces(sheet_name, HEADER_BYTES)).headers()
         positions = locate_fields(headers)
         for field in LINE_FIELDS:
             record = {"workbook_id": workbook_id, "sheet_name": sheet_name, "field": field}
@@ -162,7 +206,7 @@ def _header_records(workbook_id: int, workbook: Workbook) -> Iterator[dict]:
 
 
 def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for upload in _each_upload(batches):
+    for upload in _one_by_one(batches):
         try:
             records = list(_header_records(upload["workbook_id"], Workbook(upload["content"])))
         except DAMAGE:

@@ -1,4 +1,4 @@
-"""Unpacking the cells of one .xlsx file, inside a task. Giving them types is left to Spark."""
+"""Cutting the sheets of an .xlsx file into pieces, and unpacking the cells of one piece."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
-from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
+from xml.etree.ElementTree import Element, ParseError, XMLPullParser, fromstring
 
 # What reading a cut-off, corrupted or foreign file can raise.
 DAMAGE = (
@@ -19,13 +19,18 @@ DAMAGE = (
     EOFError,
     LookupError,
     OSError,
+    OverflowError,
     RuntimeError,
     ValueError,
 )
 
+ROW_START = re.compile(rb"<(?:\w+:)?row[\s/>]")
+
 # Characters that XML cannot carry are written as _xHHHH_.
 ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
 
+PARSED_AT_ONCE = 2048
+
 
 class Row(NamedTuple):
     """A sheet's row: its number, and its text and number cells by column position from 0."""
@@ -35,40 +40,18 @@ class Row(NamedTuple):
     numbers: dict[int, str]
 
 
-class Workbook:
-    """The sheets of a workbook, in tab order."""
+class Piece(NamedTuple):
+    """Consecutive rows of a sheet, with the shared strings that are needed to read them."""
 
-    def __init__(self, content: bytes | None):
-        self._archive = zipfile.ZipFile(io.BytesIO(content or b""))
-        links = fromstring(self._archive.read("xl/_rels/workbook.xml.rels"))
-        parts = {link.attrib["Id"]: _part_name(link.attrib["Target"]) for link in links}
-        self._sheets = {}
-        for sheet in fromstring(self._archive.read("xl/workbook.xml")).iterfind("{*}sheets/*"):
-            attributes = {_local(name): value for name, value in sheet.items()}
-            self._sheets[attributes["name"]] = parts[attributes["id"]]
-        self._strings = [
-            _text(item)
-            for link in links
-            if link.attrib["Type"].endswith("/sharedStrings")
-            for item in self._elements(parts[link.attrib["Id"]], "si")
-        ]
+    xml: bytes
+    strings: dict[int, str]
+    rows_before: int
+    is_last: bool
 
-    @property
-    def sheet_names(self) -> list[str]:
-        return list(self._sheets)
-
-    def read(self, sheet_name: str) -> tuple[list[str], Iterator[Row]]:
-        """The headers in row 1 of a sheet, and the rows below it that have cells."""
-        rows = self._rows(self._sheets[sheet_name])
-        first = next(rows, None)
-        if first is None or first.number != 1:
-            return [], self._rows(self._sheets[sheet_name])
-        width = max(first.texts, default=-1) + 1
-        return [first.texts.get(position, "") for position in range(width)], rows
-
-    def _rows(self, part: str) -> Iterator[Row]:
-        number = 0
-        for element in self._elements(part, "row"):
+    def rows(self) -> Iterator[Row]:
+        """The rows that have cells."""
+        number = self.rows_before
+        for element in _elements(self.xml, "row", self.is_last):
             number = int(element.get("r", number + 1))
             row, position = Row(number, {}, {}), -1
             for cell in element:
@@ -79,22 +62,77 @@ class Workbook:
             if len(element):
                 yield row
 
+    def headers(self) -> list[str]:
+        """The texts of row 1, if this piece has it."""
+        first = next(self.rows(), None)
+        texts = first.texts if first and first.number == 1 else {}
+        return [texts.get(position, "") for position in range(max(texts, default=-1) + 1)]
+
     def _value(self, cell: Element, kind: str) -> str | None:
         for child in cell:
             if child.tag.endswith("}is"):
                 return _text(child)
             if child.tag.endswith("}v") and child.text and kind != "e":
-                return self._strings[int(child.text)] if kind == "s" else child.text
+                return self.strings[int(child.text)] if kind == "s" else child.text
         return None
 
-    def _elements(self, part: str, name: str) -> Iterator[Element]:
-        """The named elements of a part, parsed one at a time."""
-        suffix = "}" + name
-        with self._archive.open(part) as stream:
-            for _, element in iterparse(stream):
-                if element.tag.endswith(suffix):
-                    yield element
-                    element.clear()
+
+class Workbook:
+    """The sheets of a workbook, in tab order."""
+
+    def __init__(self, content: bytes | None):
+        self._archive = zipfile.ZipFile(io.BytesIO(content or b""))
+        links = fromstring(self._archive.read("xl/_rels/workbook.xml.rels"))
+        parts = {link.attrib["Id"]: _part_name(link.attrib["Target"]) for link in links}
+        self._sheets = {}
+        for sheet in fromstring(self._archive.read("xl/workbook.xml")).iterfind("{*}sheets/*"):
+            attributes = {_local(name): value for name, value in sheet.items()}
+            self._sheets[attributes["name"]] = parts[attributes["id"]]
+        self._strings = {
+            index: _text(item)
+            for link in links
+            if link.attrib["Type"].endswith("/sharedStrings")
+            for index, item in enumerate(_elements(self._archive.read(parts[link.get("Id")]), "si"))
+        }
+
+    @property
+    def sheet_names(self) -> list[str]:
+        return list(self._sheets)
+
+    def pieces(self, sheet_name: str, size: int) -> Iterator[Piece]:
+        """A sheet in one or more pieces of about `size` bytes, cut between rows but not parsed."""
+        opening, pending, rows_before = b"", b"", 0
+        with self._archive.open(self._sheets[sheet_name]) as stream:
+            while more := stream.read(size):
+                starts = [match.start() for match in ROW_START.finditer(pending)]
+                if len(starts) > 1:
+                    yield self._piece(opening + pending[: starts[-1]], rows_before, is_last=False)
+                    opening = opening or pending[: starts[0]]
+                    pending, rows_before = pending[starts[-1] :], rows_before + len(starts) - 1
+                pending += more
+        yield self._piece(opening + pending, rows_before, is_last=True)
+
+    def _piece(self, xml: bytes, rows_before: int, is_last: bool) -> Piece:
+        """Any whole number between tags may be the index of a string, so all those go along."""
+        if is_last and not rows_before:
+            return Piece(xml, self._strings, rows_before, is_last)
+        indexes = map(int, set(re.findall(rb">\s*(\d{1,10})\s*<", xml)))
+        strings = {index: self._strings[index] for index in indexes if index in self._strings}
+        return Piece(xml, strings, rows_before, is_last)
+
+
+def _elements(xml: bytes, name: str, is_complete: bool = True) -> Iterator[Element]:
+    """The named elements of a document or of its beginning, parsed a few at a time."""
+    parser, suffix = XMLPullParser(), "}" + name
+    for start in range(0, len(xml), PARSED_AT_ONCE):
+        parser.feed(xml[start : start + PARSED_AT_ONCE])
+        parser.flush()
+        for _, element in parser.read_events():
+            if element.tag.endswith(suffix):
+                yield element
+                element.clear()
+    if is_complete:
+        parser.close()
 
 
 def _local(name: str) -> str:

@@ -44,8 +44,11 @@ def monitor_errors(
 
     `forecasts` is at rest and holds one `forecast` per `model`, series and date.
     """
-    observed = with_values(days.select(*layout.columns), layout.target)
     issued = with_values(forecasts.select("model", *layout.row_key, "forecast"), "forecast")
+    # A day outside the forecast period can form no pair, so it need not be remembered.
+    first, last = issued.agg(F.min(layout.date), F.max(layout.date)).first()
+    in_period = days.where(F.col(layout.date).between(first, last))
+    observed = with_values(in_period.select(*layout.columns), layout.target)
     pairs = first_arrivals(observed, layout.row_key).join(issued, layout.row_key)
     weekly = pairs.withColumn("week_start", week_start(F.col(layout.date)))
     keys = ["model", "week_start"]

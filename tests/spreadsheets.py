@@ -10,7 +10,7 @@ PACKAGE = "http://schemas.openxmlformats.org/package/2006/relationships"
 
 
 class Markup(str):
-    """A cell given as the XML that follows its address, such as `t="e"><v>#N/A</v>`."""
+    """The XML of a whole sheet, or of a cell after its address, such as `t="e"><v>#N/A</v>`."""
 
 
 def workbook(sheets):
@@ -20,9 +20,8 @@ def workbook(sheets):
     """
     strings, tabs, links, parts = [], [], [], {}
     for number, (name, rows) in zip(range(len(sheets), 0, -1), sheets.items(), strict=True):
-        body = "".join(_row(n, row, strings) for n, row in enumerate(rows, 1) if row is not None)
         part = f"worksheets/sheet{number}.xml"
-        parts[f"xl/{part}"] = f'<worksheet xmlns="{MAIN}"><sheetData>{body}</sheetData></worksheet>'
+        parts[f"xl/{part}"] = rows if isinstance(rows, Markup) else _sheet(rows, strings)
         tabs.append(f'<sheet name={quoteattr(name)} sheetId="{number}" r:id="r{number}"/>')
         links.append(f'<Relationship Id="r{number}" Type="{LINKS}/worksheet" Target="{part}"/>')
     links.append(f'<Relationship Id="s" Type="{LINKS}/sharedStrings" Target="/xl/strings.xml"/>')
@@ -41,6 +40,11 @@ def workbook(sheets):
     return content.getvalue()
 
 
+def _sheet(rows, strings):
+    body = "".join(_row(n, row, strings) for n, row in enumerate(rows, 1) if row is not None)
+    return f'<worksheet xmlns="{MAIN}"><sheetData>{body}</sheetData></worksheet>'
+
+
 def _row(number, values, strings):
     cells = []
     for position, value in enumerate(values):

@@ -36,6 +36,7 @@ def test_the_main_job(spark, awkward_dir, output):
     for model, n, mae, *others in scores.collect():
         assert_rows(score(output.folder(model).read("predictions")), [(n, mae, *others)])
         assert output.folder("report").read(f"{model}_actual_vs_forecast").count() == n
+        assert sum(column(output.folder("report").read(f"{model}_residuals"), "n")) == n
         assert logged[f"{model}_mae"] == mae
     assert set(column(log.where("parent_run_id IS NOT NULL"), "run_name")) == set(MODELS)
     assert output.folder("boosted_trees").read("feature_importance").count() == 38

@@ -6,18 +6,22 @@ import pytest
 from shelfcast.errors import IngestionError
 from shelfcast.fields import LINE_FIELDS
 from shelfcast.plans import ingestion
+from shelfcast.sources import workbooks
 from shelfcast.sources.datasets import HEADER
 from shelfcast.sources.tables import SCHEMAS
 from shelfcast.sources.workbooks import load_workbooks, read_uploads
-from tests.spreadsheets import Markup, workbook
+from tests.spreadsheets import MAIN, Markup, workbook
 from tests.support import assert_rows, column, write_tables
 
 LINE = [1001, "A1", "mug", 2, 45000.5, 1.25, 12, "North"]
 TYPED = ("1001", "A1", "mug", 2, datetime(2023, 3, 15, 12), 1.25, "12", "North")
 
 
-@pytest.fixture
-def load(table):
+@pytest.fixture(params=["usual pieces", "tiny pieces"])
+def load(request, table, monkeypatch):
+    if request.param == "tiny pieces":
+        monkeypatch.setattr(workbooks, "PIECE_BYTES", 50)
+
     def run(*contents):
         uploads = [(number, f"{number}.xlsx", content) for number, content in enumerate(contents)]
         return load_workbooks(table(uploads, SCHEMAS["workbooks"]))
@@ -95,6 +99,14 @@ def test_damaged_uploads_are_reported_and_load_no_lines(load):
     assert all(column(result.damaged, "error"))
 
 
+def test_a_sheet_with_prefixed_tags_and_without_addresses(load):
+    header = '<x:row><x:c/><x:c t="inlineStr"><x:is><x:t>Qty</x:t></x:is></x:c></x:row><x:row/>'
+    body = "".join(f"<x:row><x:c/><x:c><x:v>{n}</x:v></x:c></x:row>" for n in range(3, 30))
+    xml = f'<x:worksheet xmlns:x="{MAIN}"><x:sheetData>{header}{body}</x:sheetData></x:worksheet>'
+    lines = load(workbook({"Bare": Markup(xml)})).lines
+    assert_rows(lines.select("row_no", "quantity"), [(n, n) for n in range(3, 30)])
+
+
 def test_folder_of_files(spark, tmp_path):
     (tmp_path / "branch").mkdir()
     for name in ("a.xlsx", "branch/b.XLSX"):
