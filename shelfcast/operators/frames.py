@@ -13,6 +13,7 @@ from pyspark.sql.types import NumericType
 
 from shelfcast.fields import normalize_name
 from shelfcast.functions.values import named, nan_to_null
+from shelfcast.session import is_single_machine
 from shelfcast.sources.storage import materialize
 
 COPIES_PER_PIECE = 100_000
@@ -85,8 +86,11 @@ def with_group_totals(df: DataFrame, by: Sequence[str], *aggregates: Column) ->
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks a step that is heavy on computation should be divided into."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    if is_single_machine(spark):
+        return cores
+    # A cluster may still be growing, so its present cores are only a lower bound.
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -42,6 +42,10 @@ def build_session(
     return builder.config(map={**SESSION_OPTIONS, **(options or {})}).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def run_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
