@@ -92,8 +92,12 @@ def leaves(tree: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     thresholds, cells, observation = tree["threshold"].copy(), matrix.ravel(), np.arange(n)
     node = left[0] + (matrix[tree["feature"][0]] > thresholds[0])
     for _ in range(tree["depth"][-1] - 1):
-        goes_right = cells.take(offsets.take(node) + observation) > thresholds.take(node)
-        node = left.take(node) + goes_right
+        # No index is out of range; 'wrap' is merely the fastest mode of `take`.
+        cell = offsets.take(node, mode="wrap")
+        cell += observation
+        goes_right = cells.take(cell, mode="wrap") > thresholds.take(node, mode="wrap")
+        node = left.take(node, mode="wrap")
+        node += goes_right
     return node
 
 
