@@ -156,7 +156,7 @@ class Block:
         bins = np.array(list(map(np.searchsorted, cuts, self.matrix)), dtype=np.uint8)
         for tree_no in tree_numbers:
             rows, features = self._sample(tree_no, settings)
-            seen = bins[features].compress(rows, axis=1).T
+            seen = bins[features].compress(rows, axis=1)
             shape = _grow(seen, self.residual[rows], cuts[features], settings)
             shape["feature"] = features[shape["feature"]]
             yield finish(shape, *self.absorb(shape, tree_no, settings), settings)
@@ -171,53 +171,79 @@ class Block:
 def _grow(
     bins: np.ndarray, residual: np.ndarray, cuts: np.ndarray, settings: TreeSettings
 ) -> np.ndarray:
-    """Choose the splits of one tree, for all nodes of a level at once."""
-    n, width = bins.shape
-    cells, stride = np.ascontiguousarray(bins) + np.arange(width) * BINS, width * BINS
-
-    def running_sums(rows: np.ndarray, slots: np.ndarray, n_slots: int) -> np.ndarray:
-        """The total residual and the count up to each bin, by [kind, slot, feature, bin]."""
-        index = (cells[rows] + slots[:, None] * stride).ravel()
-        totals = np.bincount(index, np.repeat(residual[rows], width), n_slots * stride)
-        sums = np.stack([totals, np.bincount(index, minlength=len(totals))], dtype=float)
-        return sums.reshape(2, n_slots, width, BINS).cumsum(axis=3)
-
-    def quality(sums: np.ndarray) -> np.ndarray:
-        totals, counts = sums
-        if settings.reg_alpha:
-            totals = np.maximum(np.abs(totals) - settings.reg_alpha, 0.0)
-        return totals * totals / (counts + (settings.reg_lambda or 1e-12))
+    """Choose the splits of one tree, for all nodes of a level at once.
 
+    `nodes` are those of the level that may still be split, and a row's slot is the position of
+    its node among them.
+    """
+    n = len(residual)
     tree = np.zeros(min(2 ** (settings.max_depth + 1), 2 * n + 1), NODE)
     tree["threshold"], tree["left"] = np.inf, np.arange(len(tree))
-    rows, slots = np.arange(n), np.zeros(n, np.intp)
-    first, size, below = 0, 1, running_sums(rows, slots, 1)
+    rows, slots, nodes, size = np.arange(n), np.zeros(n, np.intp), np.arange(1), 1
+    below = _running_sums(bins, residual, slots, 1)
     for depth in range(1, settings.max_depth + 1):
-        whole = below[:, :, :1, -1:]
-        above = whole - below
-        merit = quality(below) + quality(above)
-        merit *= np.minimum(below[1], above[1]) >= max(settings.min_child_weight, 1)
-        feature, cut = np.divmod(merit.reshape(size - first, -1).argmax(axis=1), BINS)
-        gain = merit[np.arange(size - first), feature, cut] - quality(whole).ravel()
-        is_split = gain > max(settings.gamma, SMALLEST_GAIN)
+        feature, cut, is_split = _best_splits(below, settings)
         split = np.flatnonzero(is_split)
-        tree["feature"][first + split] = feature[split]
-        tree["threshold"][first + split] = cuts[feature[split], cut[split]]
-        tree["left"][first + split] = size + 2 * np.arange(len(split))
+        tree["feature"][nodes[split]] = feature[split]
+        tree["threshold"][nodes[split]] = cuts[feature[split], cut[split]]
+        tree["left"][nodes[split]] = size + 2 * np.arange(len(split))
+        tree["depth"][size : size + 2 * len(split)] = depth
         first, size = size, size + 2 * len(split)
-        tree["depth"][first:size] = depth
         if depth == settings.max_depth or not len(split):
             break
 
         rows, slots = rows[is_split[slots]], slots[is_split[slots]]
-        goes_right = bins[rows, feature[slots]] > cut[slots]
-        pair = (np.cumsum(is_split) - 1)[slots]
-        # Only the smaller child is counted; its sibling is what remains of the parent.
-        right_is_smaller = 2 * np.bincount(pair, goes_right) < np.bincount(pair)
-        counted = goes_right == right_is_smaller[pair]
-        smaller = running_sums(rows[counted], pair[counted], len(split))
-        place = 2 * np.arange(len(split)) + right_is_smaller
-        children = np.empty((2, 2 * len(split), width, BINS))
-        children[:, place], children[:, place ^ 1] = smaller, below[:, split] - smaller
-        below, slots = children, 2 * pair + goes_right
+        child = 2 * (np.cumsum(is_split) - 1)[slots] + (bins[feature[slots], rows] > cut[slots])
+        sizes = np.bincount(child)
+        # Only the smaller child of each split is counted; the other is the rest of the parent.
+        smaller = 2 * np.arange(len(split)) + (sizes[1::2] < sizes[::2])
+        is_counted = child == smaller[child // 2]
+        counted, pair = rows[is_counted], child[is_counted] // 2
+        part = _running_sums(bins.take(counted, axis=1), residual[counted], pair, len(split))
+
+        children = np.concatenate([smaller, smaller ^ 1])
+        is_open = sizes[children] >= 2 * max(settings.min_child_weight, 1)
+        if not is_open.any():
+            break
+        small, large = np.split(is_open, 2)
+        below = np.concatenate([part[small], below[split[large]] - part[large]])
+        slot_of = np.full(len(children), -1)
+        slot_of[children[is_open]] = np.arange(len(below))
+        nodes, slots = first + children[is_open], slot_of[child]
+        rows, slots = rows[slots >= 0], slots[slots >= 0]
     return tree[:size]
+
+
+def _running_sums(
+    bins: np.ndarray, residual: np.ndarray, slots: np.ndarray, n_slots: int
+) -> np.ndarray:
+    """By slot, feature and bin, the residual total and the count of the rows up to that bin.
+
+    The two are the real and the imaginary part, so that one operation serves both.
+    """
+    width = len(bins)
+    index = np.add.outer(np.arange(width) * BINS, slots * (width * BINS))
+    index += bins
+    sums = np.zeros((n_slots, width, BINS), complex)
+    np.add.at(sums.reshape(-1), index.ravel(), np.tile(residual + 1j, width))
+    return sums.cumsum(axis=2)
+
+
+def _best_splits(
+    below: np.ndarray, settings: TreeSettings
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """From running sums: each slot's best feature and bin, and whether that split gains enough."""
+
+    def quality(sums: np.ndarray) -> np.ndarray:
+        totals = sums.real
+        if settings.reg_alpha:
+            totals = np.maximum(np.abs(totals) - settings.reg_alpha, 0.0)
+        return totals * totals / (sums.imag + (settings.reg_lambda or 1e-12))
+
+    whole = below[:, :1, -1:]
+    above = whole - below
+    merit = quality(below) + quality(above)
+    merit *= np.minimum(below.imag, above.imag) >= max(settings.min_child_weight, 1)
+    feature, cut = np.divmod(merit.reshape(len(below), -1).argmax(axis=1), BINS)
+    gain = merit[np.arange(len(below)), feature, cut] - quality(whole).ravel()
+    return feature, cut, gain > max(settings.gamma, SMALLEST_GAIN)
