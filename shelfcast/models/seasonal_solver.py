@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# Per seasonality, its period in days and its number of harmonics.
+# Per seasonality, its period in days and its largest number of harmonics.
 SEASONS = {"weekly": (7.0, 3), "yearly": (365.25, 10), "daily": (1.0, 4)}
 MODES = ("additive", "multiplicative")
 
@@ -69,6 +69,8 @@ def fit_curve(
     parts = {}
     for name, (period, order) in SEASONS.items():
         is_used = getattr(settings, f"{name}_seasonality") and span >= settings.min_cycles * period
+        if name == "yearly":
+            order = min(order, _resolvable_harmonics(days, period))
         parts[name] = _waves(days, period, order if is_used else 0)
     parts["effects"] = effects
     effect_basis = np.hstack(list(parts.values()))
@@ -96,6 +98,17 @@ def _changepoints(days: np.ndarray, wanted: int) -> np.ndarray:
     return days[np.linspace(0, last, min(wanted, last) + 1).round().astype(int)[1:]]
 
 
+def _resolvable_harmonics(days: np.ndarray, period: float) -> int:
+    """How many harmonics the days pin down, but at least the first.
+
+    A wave that fits half its length into a part of the cycle that was never observed is free to
+    swing there, which is exactly where a short history is asked for forecasts.
+    """
+    phases = np.sort(days % period)
+    unobserved = np.diff(phases, append=phases[0] + period).max()
+    return max(int(period / (2 * unobserved)), 1)
+
+
 def _waves(days: np.ndarray, period: float, order: int) -> np.ndarray:
     """The sine and the cosine of each harmonic, alternating."""
     term = np.arange(2 * order)

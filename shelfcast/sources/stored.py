@@ -71,6 +71,8 @@ class StoredTable:
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], label: str = "") -> None:
         """Insert rows, replacing stored ones with the same keys. Keys are unique and not null."""
+        if not keys:
+            raise ValueError("An upsert needs key columns")
         self._write(rows, "upsert", label, keys=keys)
         if len(self._live()) > MAX_PENDING_UPDATES:
             self.replace(self.read())
@@ -88,6 +90,14 @@ class StoredTable:
         untouched = base.join(updates.select(*keys), keys, "left_anti")
         return newest.unionByName(untouched).drop("commit_id")
 
+    def written_by(self, label: str) -> DataFrame:
+        """The rows of the write with this label, whatever has become of them since."""
+        commits = [commit for commit in self._commits() if commit.label == label]
+        if not commits:
+            raise IngestionError(f"No write labelled {label!r} at {self.path}")
+        schema = StructType.fromJson(self._about(commits[-1])["schema"])
+        return self._scan(commits[-1:], schema).drop("commit_id")
+
     def properties(self) -> dict:
         """The properties given with the latest write."""
         return self._about(self._live()[-1])["properties"]

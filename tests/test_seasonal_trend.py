@@ -79,8 +79,8 @@ def test_tiny_series_are_fitted(n):
 
 def test_seasons_can_be_switched_off_or_made_to_wait_for_history():
     def sizes(**settings):
-        days, no_effects = np.arange(90.0), np.empty((90, 0))
-        curve = fit_curve(days, PLANTED[:90], no_effects, SeasonalSettings(**settings))
+        days, no_effects = np.arange(360.0), np.empty((360, 0))
+        curve = fit_curve(days, PLANTED[:360], no_effects, SeasonalSettings(**settings))
         return [len(curve[name]) for name in ("weekly", "yearly", "changepoints")]
 
     assert sizes() == [6, 20, 25]
@@ -88,6 +88,14 @@ def test_seasons_can_be_switched_off_or_made_to_wait_for_history():
     assert sizes(min_cycles=1) == [6, 0, 25]
 
 
+def test_a_history_of_some_months_does_not_extrapolate_wildly(spark):
+    history = series_table(spark, **{str(n): PLANTED[:n] for n in (90, 200, 300)})
+    model = SeasonalTrend().fit(history, SERIES)
+    assert column(model.models.select(F.size("curve.yearly").alias("terms")), "terms") == [2, 2, 4]
+    for row in model.forecast(14).collect():
+        assert row.forecast == pytest.approx(PLANTED[(row.date - day(0)).days], rel=0.1)
+
+
 def test_hourly_data_of_a_single_series(table):
     hours = np.arange(24 * 14)
     values = 50 + 10 * np.sin(2 * np.pi * hours / 24)

@@ -47,6 +47,7 @@ def test_upserts_replace_by_key_and_are_folded_together(table, output, monkeypat
         assert_rows(output.read("t"), list(expected.items()))
     assert len(current.superseded()) == 4
     assert current.has("step-0") and not current.has("step")
+    assert_rows(current.written_by("step-0"), [(0, "0"), (1, "new")])
 
 
 def test_misuse_is_an_error(table, output):
