@@ -61,8 +61,9 @@ class Blocks:
     def pack(cls, rows: DataFrame, layout: Layout, features: Sequence[str]) -> Blocks:
         target = F.col(layout.target).cast("double")
         n_rows, total = rows.agg(F.count("*"), F.sum(target.cast(EXACT))).first()
-        enough_to_share = min(PROPOSERS, n_rows // MIN_BLOCK_ROWS)
-        n_blocks = max(math.ceil(n_rows / MAX_BLOCK_ROWS), enough_to_share, 1)
+        # Whole teams of proposers divide evenly among tasks. Only a tiny table gets fewer blocks.
+        n_teams = math.ceil(n_rows / (PROPOSERS * MAX_BLOCK_ROWS))
+        n_blocks = max(min(n_teams * PROPOSERS, n_rows // MIN_BLOCK_ROWS), 1)
         n_tasks = min(n_blocks, task_count(rows.sparkSession))
         order = F.xxhash64(*layout.row_key)
         block = F.pmod(order, F.lit(n_blocks))

@@ -72,7 +72,11 @@ class SeasonalTrend:
     def fit(
         self, history: DataFrame, layout: Layout, tuned: DataFrame | None = None
     ) -> SeasonalTrend:
-        """Fit every series. Those in `tuned`, the winners of a search, use their own settings."""
+        """Fit every series. Those in `tuned`, the winners of a search, use their own settings.
+
+        Like any DataFrame, the fits run when a result is needed. To use them more than once,
+        `save` and `load` them.
+        """
         series = self._gather(history, layout)
         if tuned is not None:
             own = tuned.select(*layout.keys, F.struct(*SEARCH_SPACE).alias("_own"))
