@@ -19,8 +19,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from shelfcast.errors import describe
 from shelfcast.fields import LINE_FIELDS, locate_fields, normalize_name
 from shelfcast.functions.parsing import parse_time, serial_to_time
-from shelfcast.operators.frames import spread
+from shelfcast.operators.frames import spread, union_all
 from shelfcast.sources import storage
+from shelfcast.sources.tables import literal_table
 from shelfcast.sources.xlsx import DAMAGE, Piece, Workbook
 
 PIECE_BYTES = 2**20
@@ -87,9 +88,11 @@ def read_uploads(spark: SparkSession, path: str) -> DataFrame:
     files = reader.options(pathGlobFilter="*.[xX][lL][sS][xX]", recursiveFileLookup=True).load(
         storage.require(spark, str(path))
     )
-    return files.select(
-        F.xxhash64("path").alias("workbook_id"), F.col("path").alias("file_name"), "content"
-    )
+    found = files.select(F.input_file_name().alias("file_name"), "content")
+    # Spark lists files of zero bytes but gives no row for them. They are damaged uploads too.
+    listed = literal_table(spark, zip(files.inputFiles()), "file_name string")
+    empty = listed.join(found.select("file_name"), "file_name", "left_anti")
+    return union_all([found, empty]).select(F.xxhash64("file_name").alias("workbook_id"), "*")
 
 
 def load_workbooks(uploads: DataFrame) -> WorkbookLoad:

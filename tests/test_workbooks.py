@@ -109,12 +109,13 @@ def test_a_sheet_with_prefixed_tags_and_without_addresses(load):
 
 def test_folder_of_files(spark, tmp_path):
     (tmp_path / "branch").mkdir()
-    for name in ("a.xlsx", "branch/b.XLSX"):
+    for name in ("a.xlsx", "branch/b 100%.XLSX"):
         (tmp_path / name).write_bytes(workbook({"Sheet": [HEADER, LINE]}))
+    (tmp_path / "empty.xlsx").touch()
     (tmp_path / "notes.txt").write_text("not a workbook")
     result = load_workbooks(read_uploads(spark, str(tmp_path)))
     assert_rows(result.lines.select(*LINE_FIELDS), [TYPED, TYPED])
-    assert result.damaged.isEmpty()
+    assert column(result.damaged, "file_name") == [(tmp_path / "empty.xlsx").as_uri()]
     assert read_uploads(spark, str(tmp_path / "a.xlsx")).count() == 1
     with pytest.raises(IngestionError, match="absent.xlsx"):
         read_uploads(spark, str(tmp_path / "absent.xlsx"))
