@@ -36,10 +36,11 @@ BYTE_CLASSES = tokens.byte_classes(
     tokens.PUNCTUATION_BYTES.translate(None, MASK_BYTES),
 )
 
+# Among equally good splits the trees take the first, so the one that no length dilutes leads.
 FEATURES = (
-    "lexicon_density",
-    "weighted_lexicon_density",
     "densest_passage",
+    "weighted_lexicon_density",
+    "lexicon_density",
     "strongest_term",
     "second_person_density",
     "second_person_proximity",
