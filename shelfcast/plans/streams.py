@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.layout import STORE_SALES
+from shelfcast.operators.incremental import DemandTable
 from shelfcast.plans.evaluation import latest_forecasts
 from shelfcast.sources.storage import materialize
 from shelfcast.sources.stored import TableFolder
@@ -49,7 +50,7 @@ def stream_daily_demand(
     """Maintain the daily demand per product from raw invoice lines."""
     output, lines = TableFolder(spark, output_dir), stream_table(spark, data_dir, "invoice_lines")
     invoices.maintain_demand(lines, output).awaitTermination()
-    return output.read("daily_demand")
+    return DemandTable(output).read()
 
 
 def stream_next_features(

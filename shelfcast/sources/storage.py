@@ -21,12 +21,26 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         if not is_single_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="shelfcast-")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfcast-"))
+        root = context.getCheckpointDir()
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def output_root(spark: SparkSession) -> str:
+    """Where results go that were given no folder, as named by `spark.shelfcast.output.dir`.
+
+    Unlike intermediate results they are meant to last. Without the setting, a cluster keeps them
+    in its warehouse, and a single machine beside its intermediate results.
+    """
+    if root := spark.conf.get("spark.shelfcast.output.dir", None):
+        return root.rstrip("/")
+    if is_single_machine(spark):
+        return f"{shared_root(spark)}/shelfcast-outputs"
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/shelfcast-outputs"
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path under the shared folder that nothing else uses."""
     return f"{shared_root(spark)}/shelfcast/{purpose}-{uuid.uuid4().hex}"
@@ -71,13 +85,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small new file. It is an error if the file exists."""
+    """Write a small new file, which appears whole or not at all. It is an error if it exists."""
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, False)
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    stream = file_system.create(draft, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise FileExistsError(f"Another job has written {path}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -1,13 +1,15 @@
 """Parquet tables that can be replaced, appended to and updated without a half-written state.
 
-Each write goes to a folder of its own and counts only once its marker exists:
+Each write goes to a folder of its own, and counts once a numbered commit lists it:
 
-    <table>/commit_id=<id>/part-*.parquet
-    <table>/_commits/<id>
+    <table>/_writes/commit_id=<id>/part-*.parquet
+    <table>/_commits/<number>    the writes that make up the table from then on
+    <table>/_labels/<label>      the number of the commit that has this label
 
-A job that stops midway therefore leaves the table as it was, and an update costs as much as the
-rows it changes. Nothing is ever deleted; `StoredTable.superseded` lists what may be expired.
-Any number of jobs may append at once, but only one at a time may replace or update a table.
+A job that stops midway therefore leaves the table as it was. Readers that know nothing of commits
+see no data at all rather than old rows beside new ones; `StoredTable.folders` tells them where to
+look. Nothing is ever deleted; `StoredTable.superseded` lists what may be expired. Only one job at
+a time may write to a table.
 """
 
 from __future__ import annotations
@@ -15,7 +17,9 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,110 +30,198 @@ from shelfcast.errors import IngestionError
 from shelfcast.session import run_concurrently
 from shelfcast.sources import storage
 
-# Updates are merged when the table is read; after this many they are folded into a full copy.
-MAX_PENDING_UPDATES = 50
+# This many writes of one level in a partition are merged into one of the next level. The folders
+# of a partition, and the times that a row is rewritten, grow with the logarithm of its writes.
+WRITES_PER_MERGE = 8
+
+
+class _Part(NamedTuple):
+    """The files of one write in one partition, and how many merges they have been through."""
+
+    write: str
+    partition: str
+    level: int
 
 
 class _Commit(NamedTuple):
-    number: str
-    kind: str
-    token: str
-    label: str
+    """A state of the table. `whole` names the writes of which no part has been merged away."""
 
-    @property
-    def id(self) -> str:
-        return "-".join(self)
+    label: str
+    kind: str
+    write: str
+    schema: dict
+    keys: list[str]
+    properties: dict
+    parts: list[_Part]
+    whole: list[str]
 
 
 class StoredTable:
-    """One table at `path`.
+    """One table at `path`, with a folder per value of `partition_by` and files in `sort_by` order.
 
     A `label` names the delivery that a write stems from, so that a job which is run again can
     tell what it has already applied.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.partition_by = list(partition_by)
+        self.sort_by = list(sort_by)
 
     def exists(self) -> bool:
-        return bool(self._commits())
+        return storage.exists(self.spark, self._commit_path(0))
 
     def has(self, label: str) -> bool:
         """Whether a write with this label was completed."""
-        return any(commit.label == label for commit in self._commits())
+        return self._labelled(label) is not None
 
     def replace(self, rows: DataFrame, properties: Mapping | None = None) -> None:
         """Make `rows` the whole table. `properties` are JSON values that describe them."""
-        self._write(rows, "full", "", properties=properties)
+        self._commit(rows, "full", "", properties=properties)
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add rows, unless rows with this label were added before."""
         if not self.has(label):
-            self._write(rows, "append", label)
+            self._commit(rows, "append", label)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], label: str = "") -> None:
-        """Insert rows, replacing stored ones with the same keys. Keys are unique and not null."""
+        """Insert rows, replacing stored ones with the same keys.
+
+        Keys are unique and not null, and a key always lies in the same partition.
+        """
         if not keys:
             raise ValueError("An upsert needs key columns")
-        self._write(rows, "upsert", label, keys=keys)
-        if len(self._live()) > MAX_PENDING_UPDATES:
-            self.replace(self.read())
+        self._commit(rows, "upsert", label, keys=keys)
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
-        commits = self._live()
-        about = self._about(commits[-1])
-        schema, keys = StructType.fromJson(about["schema"]), about["keys"]
-        if not keys or len(commits) == 1:
-            return self._scan(commits, schema).drop("commit_id")
-        base, updates = self._scan(commits[:1], schema), self._scan(commits[1:], schema)
-        age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("commit_id")))
-        newest = updates.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
-        untouched = base.join(updates.select(*keys), keys, "left_anti")
-        return newest.unionByName(untouched).drop("commit_id")
+        latest = self._latest()
+        return self._current_rows(latest, latest.parts)
 
     def written_by(self, label: str) -> DataFrame:
         """The rows of the write with this label, whatever has become of them since."""
-        commits = [commit for commit in self._commits() if commit.label == label]
-        if not commits:
+        if not (commit := self._labelled(label)):
             raise IngestionError(f"No write labelled {label!r} at {self.path}")
-        schema = StructType.fromJson(self._about(commits[-1])["schema"])
-        return self._scan(commits[-1:], schema).drop("commit_id")
+        return self._scan(commit, [self._folder(commit.write)]).drop("commit_id")
 
     def properties(self) -> dict:
         """The properties given with the latest write."""
-        return self._about(self._live()[-1])["properties"]
+        return self._latest().properties
+
+    def folders(self) -> list[str]:
+        """The plain Parquet folders that hold the table now, for other tools.
+
+        A replaced table has one. After upserts, a key's current row is that in its last folder.
+        """
+        latest = self._latest()
+        return self._folders(latest, latest.parts) or [self._folder(latest.write)]
 
     def superseded(self) -> list[str]:
         """Folders that the current table no longer needs."""
-        return [self._folder(commit) for commit in self._commits()[: -len(self._live())]]
+        latest = self._latest()
+        needed = {latest.write, *(part.write for part in latest.parts)}
+        names = storage.list_names(self.spark, f"{self.path}/_writes")
+        writes = (name.removeprefix("commit_id=") for name in names)
+        return [self._folder(write) for write in writes if write not in needed]
 
-    def _commits(self) -> list[_Commit]:
-        names = storage.list_names(self.spark, f"{self.path}/_commits")
-        return [_Commit(*name.split("-", 3)) for name in names]
+    def _commit_path(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:08d}"
 
-    def _live(self) -> list[_Commit]:
-        """The latest full copy and everything after it."""
-        commits = self._commits()
-        if not commits:
-            raise IngestionError(f"No stored table at {self.path}")
-        full = [position for position, commit in enumerate(commits) if commit.kind == "full"]
-        return commits[max(full, default=0) :]
+    def _label_path(self, label: str) -> str:
+        if not re.fullmatch(r"[A-Za-z0-9_-]+", label):
+            raise ValueError(f"A label may hold only letters, digits, '_' and '-': {label!r}")
+        return f"{self.path}/_labels/{label}"
 
-    def _folder(self, commit: _Commit) -> str:
-        return f"{self.path}/commit_id={commit.id}"
+    def _folder(self, write: str) -> str:
+        return f"{self.path}/_writes/commit_id={write}"
 
-    def _about(self, commit: _Commit) -> dict:
-        return json.loads(storage.read_text(self.spark, f"{self._folder(commit)}/_about.json"))
+    def _n_commits(self) -> int:
+        """Found by doubling and bisection, so that no folder is ever listed."""
 
-    def _scan(self, commits: Sequence[_Commit], schema: StructType) -> DataFrame:
-        schema = StructType(list(schema)).add("commit_id", "string").toNullable()
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, commits)).to(schema)
+        def is_absent(number: int) -> bool:
+            return not storage.exists(self.spark, self._commit_path(number))
 
-    def _write(
+        bound = next(2**power - 1 for power in count() if is_absent(2**power - 1))
+        return bisect_left(range(bound), True, (bound + 1) // 2, key=is_absent)
+
+    def _load(self, number: int) -> _Commit:
+        commit = _Commit(**json.loads(storage.read_text(self.spark, self._commit_path(number))))
+        return commit._replace(parts=[_Part(*part) for part in commit.parts])
+
+    def _latest(self) -> _Commit:
+        if not (n_commits := self._n_commits()):
+            raise IngestionError(f"No stored table at {self.path}")
+        return self._load(n_commits - 1)
+
+    def _labelled(self, label: str) -> _Commit | None:
+        if storage.exists(self.spark, marker := self._label_path(label)):
+            return self._load(int(storage.read_text(self.spark, marker)))
+        return latest if self.exists() and (latest := self._latest()).label == label else None
+
+    def _folders(self, commit: _Commit, parts: Sequence[_Part]) -> list[str]:
+        """As few folders as hold exactly these parts."""
+        whole = set(commit.whole) - {part.write for part in set(commit.parts) - set(parts)}
+        places = {(part.write, "" if part.write in whole else part.partition) for part in parts}
+        return [f"{self._folder(write)}/{below}".rstrip("/") for write, below in sorted(places)]
+
+    def _scan(self, commit: _Commit, folders: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(commit.schema).add("commit_id", "string").toNullable()
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/_writes")
+        return reader.parquet(*folders).to(schema)
+
+    def _current_rows(self, commit: _Commit, parts: Sequence[_Part]) -> DataFrame:
+        oldest = {part.partition: part for part in reversed(parts)}
+        later = [part for part in parts if part != oldest[part.partition]]
+        if not (commit.keys and later):
+            return self._scan(commit, self._folders(commit, parts)).drop("commit_id")
+        base = self._scan(commit, self._folders(commit, [*oldest.values()]))
+        updates = self._scan(commit, self._folders(commit, later))
+        # With the partition among the keys, a filter on it reaches the scans.
+        keys = list(dict.fromkeys([*self.partition_by, *commit.keys]))
+        age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("commit_id")))
+        newest = updates.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+        untouched = base.join(updates.select(*keys), keys, "left_anti")
+        return newest.unionByName(untouched).drop("commit_id")
+
+    def _write(self, commit: _Commit, rows: DataFrame, write: str, level: int) -> _Commit:
+        """Write the rows, and return the state that includes them."""
+        if self.partition_by:
+            rows = rows.hint("rebalance", *self.partition_by)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        rows.write.partitionBy(*self.partition_by).parquet(self._folder(write))
+        partitions = [""]
+        if self.partition_by:
+            names = storage.list_names(self.spark, self._folder(write))
+            partitions = [name for name in names if "=" in name]
+        added = [_Part(write, partition, level) for partition in partitions]
+        return commit._replace(parts=commit.parts + added, whole=commit.whole + [write] * any(added))
+
+    def _merge_crowded(self, commit: _Commit) -> _Commit:
+        """Merge level by level in the partitions that have gathered enough writes."""
+        for level in count():
+            peers: dict[str, list[_Part]] = {}
+            for part in commit.parts:
+                if part.level == level:
+                    peers.setdefault(part.partition, []).append(part)
+            due = [part for own in peers.values() if len(own) >= WRITES_PER_MERGE for part in own]
+            if not due:
+                return commit
+            rest = commit._replace(
+                parts=sorted(set(commit.parts) - set(due)),
+                whole=sorted(set(commit.whole) - {part.write for part in due}),
+            )
+            merged = self._current_rows(commit, due)
+            commit = self._write(rest, merged, f"{commit.write}-merged{level + 1}", level + 1)
+
+    def _commit(
         self,
         rows: DataFrame,
         kind: str,
@@ -137,34 +229,43 @@ class StoredTable:
         keys: Sequence[str] = (),
         properties: Mapping | None = None,
     ) -> None:
-        if not re.fullmatch(r"[A-Za-z0-9_-]*", label):
-            raise ValueError(f"A label may hold only letters, digits, '_' and '-': {label!r}")
-        earlier = self._commits()
-        if earlier and {kind, earlier[-1].kind} == {"append", "upsert"}:
-            raise ValueError(f"Appends and upserts cannot be mixed in {self.path}")
-        commit = _Commit(f"{len(earlier):08d}", kind, uuid.uuid4().hex[:12], label)
-        about = {"schema": rows.schema.jsonValue(), "keys": [*keys], "properties": properties or {}}
-        rows.write.partitionBy(*self.partition_by).parquet(self._folder(commit))
-        storage.create_text(self.spark, f"{self._folder(commit)}/_about.json", json.dumps(about))
-        storage.create_text(self.spark, f"{self.path}/_commits/{commit.id}", "")
+        if label:
+            self._label_path(label)
+        number, kept = self._n_commits(), ([], [])
+        if number:
+            previous = self._load(number - 1)
+            if {kind, previous.kind} == {"append", "upsert"}:
+                raise ValueError(f"Appends and upserts cannot be mixed in {self.path}")
+            # A label is marked when its commit stops being the latest, so one file completes each.
+            if previous.label and not storage.exists(self.spark, self._label_path(previous.label)):
+                storage.create_text(self.spark, self._label_path(previous.label), str(number - 1))
+            if kind != "full":
+                kept = previous.parts, previous.whole
+        write = f"{number:08d}-{uuid.uuid4().hex[:12]}"
+        about = rows.schema.jsonValue(), list(keys), dict(properties or {})
+        commit = self._write(_Commit(label, kind, write, *about, *kept), rows, write, 0)
+        text = json.dumps(self._merge_crowded(commit)._asdict())
+        storage.create_text(self.spark, self._commit_path(number), text)
 
 
 class TableFolder:
     """A folder of named tables, such as the outputs of one job.
 
     The folder is created by the first write. Without a path, a new one is taken under the
-    session's shared folder.
+    session's `storage.output_root`.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
-        self.path = str(path).rstrip("/") if path else storage.new_folder(spark, "output")
+        self.path = str(path or f"{storage.output_root(spark)}/run-{uuid.uuid4().hex}").rstrip("/")
 
     def folder(self, name: str) -> TableFolder:
         return TableFolder(self.spark, f"{self.path}/{name}")
 
-    def table(self, name: str, partition_by: Sequence[str] = ()) -> StoredTable:
-        return StoredTable(self.spark, f"{self.path}/{name}", partition_by)
+    def table(
+        self, name: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+    ) -> StoredTable:
+        return StoredTable(self.spark, f"{self.path}/{name}", partition_by, sort_by)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()

@@ -2,6 +2,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from shelfcast.errors import IngestionError
@@ -21,6 +22,25 @@ def test_replace_keeps_earlier_readers_and_deletes_nothing(table, output):
     assert Path(old).is_dir()
 
 
+def test_a_plain_read_never_doubles_rows(spark, table, output):
+    for _ in range(2):
+        output.write("t", table([(1, "a")], PAIRS))
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(output.table("t").path)
+    assert_rows(spark.read.parquet(*output.table("t").folders()), [(1, "a")])
+
+
+def test_listing_and_scans_stay_small_after_many_appends(spark, output, monkeypatch):
+    log = output.table("t")
+    for number in range(200):
+        log.append(spark.range(number, number + 1, numPartitions=1), f"batch-{number}")
+    exists, probes = storage.exists, []
+    monkeypatch.setattr(storage, "exists", lambda *place: probes.append(place) or exists(*place))
+    monkeypatch.delattr(storage, "list_names")
+    assert column(log.read(), "id") == list(range(200)) and len(probes) <= 17
+    assert len(log.folders()) == 4 and log.has("batch-7") and not log.has("batch-200")
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(table, output):
     output.write("t", table([(1, "a")], PAIRS))
     with pytest.raises(Exception, match="stopped"):
@@ -38,7 +58,7 @@ def test_an_append_is_applied_once(table, output):
 
 
 def test_upserts_replace_by_key_and_are_folded_together(table, output, monkeypatch):
-    monkeypatch.setattr(stored, "MAX_PENDING_UPDATES", 3)
+    monkeypatch.setattr(stored, "WRITES_PER_MERGE", 4)
     current, expected = output.table("t"), {}
     for step in range(5):
         changes = {0: None if step % 2 else str(step), step + 1: "new"}
@@ -70,6 +90,15 @@ def test_the_shared_folder_comes_from_the_session():
         storage.shared_root(cluster(None))
 
 
+def test_outputs_have_a_root_of_their_own():
+    def cluster(**conf):
+        conf = {"spark.checkpoint.dir": "/scratch", "spark.sql.warehouse.dir": "/house", **conf}
+        return SimpleNamespace(sparkContext=SimpleNamespace(master="yarn"), conf=conf)
+
+    assert storage.output_root(cluster()) == "/house/shelfcast-outputs"
+    assert storage.output_root(cluster(**{"spark.shelfcast.output.dir": "/kept/"})) == "/kept"
+
+
 def test_experiment_log_nests_runs_and_keeps_earlier_ones(table, output):
     log = ExperimentLog(output.table("log"), "trial")
     model = ModelRun("m", {"depth": 3}, table([(1.5, None)], "mae double, bias double"))
