@@ -5,11 +5,14 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from shelfcast.errors import IngestionError
-from shelfcast.fields import LINE_FIELDS
+from shelfcast.fields import LINE_FIELDS, normalize_name
+from shelfcast.functions.parsing import number_to_id, parse_time
+from shelfcast.functions.values import named, nan_to_null
 from shelfcast.operators.frames import normalize_names, nulls_for_nans
 from shelfcast.sources import storage
 from shelfcast.sources.tables import SCHEMAS
@@ -56,15 +59,19 @@ class DatasetCatalog:
         self.formats = dict(formats)
         self._dialect = {**CSV_DIALECT, "lineSep": line_ending}
 
+    def locate(self, name: str) -> str:
+        """The dataset's folder. An unknown or missing dataset is an error that names it."""
+        return storage.require(self.spark, self._path(name))
+
     def load(self, name: str) -> DataFrame:
         """The dataset's raw lines, with declared types and normalised column names."""
-        path = storage.require(self.spark, self._path(name))
+        path = self.locate(name)
         if self.formats[name] == "xlsx":
             return load_workbooks(read_uploads(self.spark, path)).lines.select(*LINE_FIELDS)
+        if self.formats[name] == "parquet":
+            return _as_raw_lines(self.spark.read.option("mergeSchema", True).parquet(path), path)
         types = [field.dataType for field in StructType.fromDDL(SCHEMAS["invoice_lines"])]
         reader = self.spark.read.schema(StructType(list(map(StructField, HEADER, types))))
-        if self.formats[name] == "parquet":
-            return nulls_for_nans(normalize_names(reader.parquet(path)))
         # With the default marker for null, Spark would read a quoted empty string as null too.
         lines = reader.options(**self._dialect).csv(
             path, nullValue=uuid.uuid4().hex, multiLine=True, enforceSchema=False, mode="FAILFAST"
@@ -90,3 +97,23 @@ class DatasetCatalog:
         if name not in self.formats:
             raise IngestionError(f"Unknown dataset {name!r}; known are {sorted(self.formats)}")
         return f"{self.root}/{name}"
+
+
+def _as_raw_lines(stored: DataFrame, path: str) -> DataFrame:
+    """The line fields in their declared types, however each file spells and types them."""
+
+    def converted(name: str, dtype: str, wanted: str) -> Column:
+        if dtype in ("float", "double"):
+            value = nan_to_null(named(name))
+            return number_to_id(value) if wanted == "string" else value.cast(wanted)
+        is_time_as_text = (dtype, wanted) == ("string", "timestamp_ntz")
+        return parse_time(named(name)) if is_time_as_text else named(name).cast(wanted)
+
+    columns = []
+    for field in StructType.fromDDL(SCHEMAS["invoice_lines"]):
+        spellings = [typed for typed in stored.dtypes if normalize_name(typed[0]) == field.name]
+        if not spellings:
+            raise IngestionError(f"No column {field.name!r} among {stored.columns} in {path}")
+        values = (converted(*typed, field.dataType.simpleString()) for typed in spellings)
+        columns.append(F.coalesce(*values).alias(field.name))
+    return stored.select(*columns)

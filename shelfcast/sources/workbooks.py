@@ -1,8 +1,9 @@
 """Invoice lines from uploaded spreadsheets.
 
 An upload is a row of `workbook_id`, `file_name` and `content`. A zip archive cannot be split, but
-inflating it is cheap beside parsing it. So one task cuts an upload's sheets into pieces, and Spark
-spreads the pieces over all tasks. Python only unpacks cells; Spark gives them their types.
+inflating it is cheap beside parsing it. So uploads are spread while still compressed, and a task
+parses the first piece of each sheet itself. Only the further pieces of large sheets are spread
+again. Python only unpacks cells; Spark gives them their types.
 """
 
 from __future__ import annotations
@@ -21,7 +22,6 @@ from shelfcast.fields import LINE_FIELDS, locate_fields, normalize_name
 from shelfcast.functions.parsing import parse_time, serial_to_time
 from shelfcast.operators.frames import spread, union_all
 from shelfcast.sources import storage
-from shelfcast.sources.tables import literal_table
 from shelfcast.sources.xlsx import DAMAGE, Piece, Workbook
 
 PIECE_BYTES = 2**20
@@ -32,12 +32,9 @@ OUTCOME = pa.struct(
     {"file_name": pa.string(), "n_sheets": pa.int32(), "n_rows": pa.int64(), "error": pa.string()}
 )
 
-# Each record of these two is either an outcome, or a piece or line. Lists follow the line fields.
-PIECES = pa.schema(
+# A record is an outcome, a line, or a piece that awaits parsing. Lists follow the line fields.
+PIECE = pa.struct(
     {
-        "workbook_id": pa.int64(),
-        "outcome": OUTCOME,
-        "sheet_name": pa.string(),
         "positions": pa.list_(pa.int32()),
         "xml": pa.binary(),
         "strings": pa.map_(pa.int64(), pa.string()),
@@ -45,7 +42,7 @@ PIECES = pa.schema(
         "is_last": pa.bool_(),
     }
 )
-LINES = pa.schema(
+RECORDS = pa.schema(
     {
         "workbook_id": pa.int64(),
         "outcome": OUTCOME,
@@ -53,6 +50,7 @@ LINES = pa.schema(
         "row_no": pa.int32(),
         "texts": pa.list_(pa.string()),
         "numbers": pa.list_(pa.string()),
+        "piece": PIECE,
     }
 )
 
@@ -90,17 +88,19 @@ def read_uploads(spark: SparkSession, path: str) -> DataFrame:
     )
     found = files.select(F.input_file_name().alias("file_name"), "content")
     # Spark lists files of zero bytes but gives no row for them. They are damaged uploads too.
-    listed = literal_table(spark, zip(files.inputFiles()), "file_name string")
-    empty = listed.join(found.select("file_name"), "file_name", "left_anti")
+    empty = _listed_files(files).join(found.select("file_name"), "file_name", "left_anti")
     return union_all([found, empty]).select(F.xxhash64("file_name").alias("workbook_id"), "*")
 
 
 def load_workbooks(uploads: DataFrame) -> WorkbookLoad:
     """Unpack every upload once. A damaged one gives no lines and does not stop the others."""
-    files = uploads.select("workbook_id", "file_name", "content")
-    pieces = files.mapInArrow(partial(_cut, size=PIECE_BYTES), from_arrow_schema(PIECES))
-    pieces = spread(pieces, ["workbook_id", "sheet_name", "rows_before"])
-    records = storage.materialize(pieces.mapInArrow(_unpack, from_arrow_schema(LINES)))
+    schema = from_arrow_schema(RECORDS)
+    files = spread(uploads.select("workbook_id", "file_name", "content"), ["workbook_id"])
+    records = storage.materialize(files.mapInArrow(partial(_cut, size=PIECE_BYTES), schema))
+    pieces = records.where(F.isnotnull("piece.rows_before"))
+    if not pieces.isEmpty():
+        pieces = spread(pieces, ["workbook_id", "sheet_name", "piece.rows_before"])
+        records = records.union(storage.materialize(pieces.mapInArrow(_unpack_all, schema)))
 
     outcomes = records.where(F.isnotnull("outcome")).select("workbook_id", "outcome.*")
     is_whole = F.count("error") == 0
@@ -111,7 +111,7 @@ def load_workbooks(uploads: DataFrame) -> WorkbookLoad:
         F.when(is_whole, F.sum("n_rows")).otherwise(0).alias("n_rows"),
         F.min("error").alias("error"),
     )
-    lines = records.where(F.isnull("outcome")).select(
+    lines = records.where(F.isnotnull("row_no")).select(
         "workbook_id", "sheet_name", "row_no", *[_typed(name).alias(name) for name in LINE_FIELDS]
     )
     # An upload loads whole or not at all. Stored, this list has a size that Spark can check.
@@ -125,6 +125,14 @@ def resolve_headers(uploads: DataFrame) -> DataFrame:
     return uploads.mapInArrow(_resolve, from_arrow_schema(RESOLVED_COLUMNS))
 
 
+def _listed_files(files: DataFrame) -> DataFrame:
+    """The names in a scan's own file index, as a table, without copying them out of the JVM."""
+    spark, jvm = files.sparkSession, files.sparkSession._jvm
+    names = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(names, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("file_name")
+
+
 def _typed(field: str) -> Column:
     position = LINE_FIELDS.index(field)
     text, number = F.get("texts", position), F.get("numbers", position)
@@ -149,7 +157,7 @@ def _piece_records(workbook: Workbook, size: int) -> Iterator[dict]:
         for piece in workbook.pieces(sheet_name, size):
             if not piece.rows_before:
                 positions = list(map(locate_fields(piece.headers()).get, LINE_FIELDS))
-            yield {"sheet_name": sheet_name, "positions": positions, **piece._asdict()}
+            yield {"sheet_name": sheet_name, "piece": {"positions": positions, **piece._asdict()}}
 
 
 def _cut(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -160,39 +168,44 @@ def _cut(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatc
             workbook = Workbook(upload["content"])
             outcome["n_sheets"] = len(workbook.sheet_names)
             for record in _piece_records(workbook, size):
-                yield pa.RecordBatch.from_pylist([key | record], PIECES)
+                if record["piece"]["rows_before"]:
+                    yield pa.RecordBatch.from_pylist([key | record], RECORDS)
+                else:
+                    yield _unpack(key | record)
         except DAMAGE as error:
             outcome["error"] = describe(error)
-        yield pa.RecordBatch.from_pylist([key | {"outcome": outcome}], PIECES)
+        yield pa.RecordBatch.from_pylist([key | {"outcome": outcome}], RECORDS)
 
 
 def _line_records(record: dict) -> list[dict]:
-    piece = Piece(record["xml"], dict(record["strings"]), record["rows_before"], record["is_last"])
+    fields, positions = record["piece"], record["piece"]["positions"]
+    piece = Piece(fields["xml"], dict(fields["strings"]), fields["rows_before"], fields["is_last"])
     return [
         {
             "workbook_id": record["workbook_id"],
             "sheet_name": record["sheet_name"],
             "row_no": row.number,
-            "texts": list(map(row.texts.get, record["positions"])),
-            "numbers": list(map(row.numbers.get, record["positions"])),
+            "texts": list(map(row.texts.get, positions)),
+            "numbers": list(map(row.numbers.get, positions)),
         }
         for row in piece.rows()
         if row.number > 1
     ]
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for record in _one_by_one(batches):
-        key, outcome = {"workbook_id": record["workbook_id"]}, record["outcome"]
-        if outcome is None:
-            try:
-                lines = pa.RecordBatch.from_pylist(_line_records(record), LINES)
-            except DAMAGE as error:
-                outcome = {"error": describe(error)}
-            else:
-                outcome = {"n_rows": len(lines)}
-                yield lines
-        yield pa.RecordBatch.from_pylist([key | {"outcome": outcome}], LINES)
+def _unpack(record: dict) -> pa.RecordBatch:
+    """The lines of a piece, and its outcome."""
+    key = {"workbook_id": record["workbook_id"]}
+    try:
+        lines = _line_records(record)
+        counted = key | {"outcome": {"n_rows": len(lines)}}
+        return pa.RecordBatch.from_pylist([*lines, counted], RECORDS)
+    except DAMAGE as error:
+        return pa.RecordBatch.from_pylist([key | {"outcome": {"error": describe(error)}}], RECORDS)
+
+
+def _unpack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return map(_unpack, _one_by_one(batches))
 
 
 def _header_records(workbook_id: int, workbook: Workbook) -> Iterator[dict]:

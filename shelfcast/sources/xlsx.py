@@ -58,7 +58,7 @@ class Piece(NamedTuple):
                 position = _column_position(cell.get("r")) if cell.get("r") else position + 1
                 kind = cell.get("t", "n")
                 if value := self._value(cell, kind):
-                    (row.numbers if kind in ("n", "b") else row.texts)[position] = value
+                    (row.numbers if kind == "n" else row.texts)[position] = value
             if len(element):
                 yield row
 
@@ -73,6 +73,8 @@ class Piece(NamedTuple):
             if child.tag.endswith("}is"):
                 return _text(child)
             if child.tag.endswith("}v") and child.text and kind != "e":
+                if kind == "b":
+                    return "TRUE" if child.text.strip() in ("1", "true") else "FALSE"
                 return self.strings[int(child.text)] if kind == "s" else child.text
         return None
 

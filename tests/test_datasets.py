@@ -51,6 +51,19 @@ def test_files_from_elsewhere(spark, tmp_path):
         catalog.load("reordered").collect()
 
 
+def test_parquet_columns_are_found_under_any_spelling(spark, table, tmp_path):
+    line = ("1", "A", "mug", 2, datetime(2023, 1, 2, 8), 1.5, "13085", "North")
+    lines = table([line], SCHEMAS["invoice_lines"])
+    lines.write.parquet(f"{tmp_path}/mixed")
+    as_exported = lines.withColumn("customer_id", lines["customer_id"].cast("double")).toDF(*HEADER)
+    as_exported.write.mode("append").parquet(f"{tmp_path}/mixed")
+    lines.drop("country").write.parquet(f"{tmp_path}/partial")
+    catalog = DatasetCatalog(spark, str(tmp_path), dict.fromkeys(["mixed", "partial"], "parquet"))
+    assert_rows(catalog.load("mixed"), [line, line])
+    with pytest.raises(IngestionError, match="country"):
+        catalog.load("partial")
+
+
 def test_unknown_and_missing_datasets(spark, tmp_path):
     catalog = DatasetCatalog(spark, str(tmp_path), {"sales": "csv"})
     with pytest.raises(IngestionError, match="Unknown dataset 'other'"):

@@ -107,6 +107,12 @@ def test_a_sheet_with_prefixed_tags_and_without_addresses(load):
     assert_rows(lines.select("row_no", "quantity"), [(n, n) for n in range(3, 30)])
 
 
+def test_a_boolean_cell_is_no_amount(load):
+    yes = Markup('t="b"><v>1</v>')
+    lines = load(workbook({"S": [["Quantity", "Price", "InvoiceDate", "Description"], [yes] * 4]})).lines
+    assert_rows(lines.select("quantity", "price", "invoicedate", "description"), [(None,) * 3 + ("TRUE",)])
+
+
 def test_folder_of_files(spark, tmp_path):
     (tmp_path / "branch").mkdir()
     for name in ("a.xlsx", "branch/b 100%.XLSX"):
