@@ -23,6 +23,16 @@ CALENDAR_FIELDS: dict[str, Callable[[Column], Column]] = {
     "is_month_end": lambda date: (date == F.last_day(date)).cast("int"),
 }
 
+WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
+PLAIN_STEPS = ("hour", "day", "week", "month", "year")
+PERIOD_MONTHS = {"month": 1, "quarter": 3, "year": 12}
+FREQUENCIES = (
+    *PLAIN_STEPS,
+    "business_day",
+    "weekly",
+    *(f"{period}_{edge}" for period in PERIOD_MONTHS for edge in ("start", "end")),
+)
+
 
 def calendar_fields(date: Column) -> dict[str, Column]:
     """The ten integer fields that describe a date, by name."""
@@ -46,6 +56,31 @@ def week_start(date: Column) -> Column:
     return F.date_sub(date, F.weekday(date))
 
 
+def nth_after(last: Column, step: Column, frequency: str, weekday: str = "sunday") -> Column:
+    """The `step`th date of a frequency strictly after `last`, counting from 1.
+
+    The plain steps count from `last` itself. The others follow the calendar: Monday to Friday,
+    every `weekday`, or the first or last day of each month, quarter or year.
+    """
+    if frequency not in FREQUENCIES:
+        raise ValueError(f"Unknown frequency {frequency!r}; choose from {FREQUENCIES}")
+    if weekday not in WEEKDAYS:
+        raise ValueError(f"Unknown weekday {weekday!r}; choose from {WEEKDAYS}")
+    if frequency in PLAIN_STEPS:
+        start = last.cast("timestamp_ntz") if frequency == "hour" else last
+        return start + F.make_interval(**{f"{frequency}s": step})
+    last = last.cast("date")
+    if frequency == "business_day":
+        worked = F.least(F.weekday(last), F.lit(4)) + step
+        return F.date_add(week_start(last), (worked + 2 * F.floor(worked / 5)).cast("int"))
+    if frequency == "weekly":
+        return F.date_add(F.next_day(last, weekday), 7 * (step - 1))
+    period, edge = frequency.split("_")
+    if edge == "start":
+        return F.add_months(F.trunc(last, period), PERIOD_MONTHS[period] * step)
+    return F.date_sub(nth_after(F.date_add(last, 1), step, f"{period}_start"), 1)
+
+
 def steps_ahead(horizon: int) -> Column:
     """The array of the numbers from 1 to `horizon`."""
     if horizon < 1:

@@ -76,7 +76,7 @@ def add_components(
     weighted = F.zip_with(centred, curve["regressor_weights"], lambda value, weight: value * weight)
     parts = {
         "trend": curve["level"] + curve["slope"] * (today - curve["first_day"]) + _sum(bends),
-        **{name: _season(curve[name], today, period) for name, (period, _) in SEASONS.items()},
+        **{name: _season(curve[name], today, period) for name, period in SEASONS.items()},
         "_holiday": _sum(in_force),
         "_regressor": _sum(weighted),
     }

@@ -11,8 +11,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# Per seasonality, its period in days and its largest number of harmonics.
-SEASONS = {"weekly": (7.0, 3), "yearly": (365.25, 10), "daily": (1.0, 4)}
+# The period of each seasonality, in days.
+SEASONS = {"weekly": 7.0, "yearly": 365.25, "daily": 1.0}
 MODES = ("additive", "multiplicative")
 
 # Changepoints lie in this first share of the history. The scales refer to time running from 0 to
@@ -29,8 +29,11 @@ TOLERANCE = 1e-3
 class SeasonalSettings:
     """A larger prior scale lets that part of the model follow the data more closely.
 
-    A season is left out for a series whose history spans fewer than `min_cycles` of its periods.
-    A few months cannot settle a yearly pattern, so set it to 1 or 2 when histories may be short.
+    Each season has as many harmonics as its order says, for every series alike. The one yearly
+    wave of the default is safe on a few months of history; whole years can bear about ten. Where
+    long and short histories are mixed, two rules can be switched on: `min_cycles` leaves out a
+    season of which a series spans fewer periods, and `limit_yearly_order` keeps only the yearly
+    harmonics that a series' days pin down.
     """
 
     yearly_seasonality: bool = True
@@ -41,14 +44,19 @@ class SeasonalSettings:
     seasonality_prior_scale: float = 10.0
     holidays_prior_scale: float = 10.0
     n_changepoints: int = 25
+    yearly_order: int = 1
+    weekly_order: int = 3
+    daily_order: int = 4
     min_cycles: float = 0.0
+    limit_yearly_order: bool = False
 
     def __post_init__(self):
         if self.seasonality_mode not in MODES:
             raise ValueError(f"Unknown mode {self.seasonality_mode!r}; choose from {MODES}")
         scales = [value for name, value in vars(self).items() if name.endswith("_scale")]
-        if min(scales) <= 0 or self.n_changepoints < 0:
-            raise ValueError("Prior scales must be positive, and n_changepoints at least 0")
+        orders = [getattr(self, f"{name}_order") for name in SEASONS]
+        if min(scales + orders) <= 0 or self.n_changepoints < 0:
+            raise ValueError("Prior scales and orders must be positive, n_changepoints at least 0")
 
 
 def fit_curve(
@@ -67,9 +75,10 @@ def fit_curve(
     trend_basis = np.column_stack([np.ones(len(days)), ramps])
 
     parts = {}
-    for name, (period, order) in SEASONS.items():
+    for name, period in SEASONS.items():
+        order = getattr(settings, f"{name}_order")
         is_used = getattr(settings, f"{name}_seasonality") and span >= settings.min_cycles * period
-        if name == "yearly":
+        if name == "yearly" and settings.limit_yearly_order:
             order = min(order, _resolvable_harmonics(days, period))
         parts[name] = _waves(days, period, order if is_used else 0)
     parts["effects"] = effects

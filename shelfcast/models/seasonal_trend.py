@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.errors import NotFittedError
-from shelfcast.functions.dates import day_number, steps_ahead
+from shelfcast.functions.dates import day_number, nth_after, steps_ahead
 from shelfcast.functions.values import all_present, literal_struct
 from shelfcast.layout import Layout
 from shelfcast.models import search
@@ -24,7 +24,7 @@ from shelfcast.models.seasonal_solver import MODES, SeasonalSettings
 from shelfcast.operators.backtest import outcome_columns
 from shelfcast.operators.evaluation import score
 from shelfcast.operators.folds import hold_out
-from shelfcast.operators.frames import attach, nulls_for_nans, spread, with_values
+from shelfcast.operators.frames import attach, nulls_for_nans, spread, stack, with_values
 from shelfcast.sources.stored import StoredTable
 
 SEARCH_SPACE = {
@@ -34,8 +34,6 @@ SEARCH_SPACE = {
     "seasonality_mode": search.one_of(*MODES),
 }
 
-FREQUENCIES = ("hour", "day", "week", "month", "year")
-
 
 class _Fit(NamedTuple):
     models: DataFrame
@@ -132,30 +130,45 @@ class SeasonalTrend:
         """
         return self._with_models(days).where(F.isnotnull("reason")).drop("_model")
 
-    def forecast(self, horizon: int, frequency: str = "day", coverage: float = 0.8) -> DataFrame:
-        """`horizon` steps after each series' last date, with a band meant to hold `coverage`."""
+    def forecast(
+        self, horizon: int, frequency: str = "day", coverage: float = 0.8, weekday: str = "sunday"
+    ) -> DataFrame:
+        """`horizon` steps after each series' last date, with a band meant to hold `coverage`.
+
+        For the frequencies and the `weekday`, see `shelfcast.functions.dates.nth_after`.
+        """
+        rows = self.forecast_calendars(horizon, [frequency], coverage, weekday)
+        return rows.drop("frequency", "step").withColumn("model", F.lit(self.name))
+
+    def forecast_calendars(
+        self,
+        horizon: int,
+        frequencies: Sequence[str],
+        coverage: float = 0.8,
+        weekday: str = "sunday",
+    ) -> DataFrame:
+        """Like `forecast`, per `frequency` and `step`, from one fit. Values are for single days."""
         models, layout, regressors = self._require_fit()
         if regressors:
             raise ValueError(f"Future values of {regressors} are needed; pass them to predict")
-        if frequency not in FREQUENCIES:
-            raise ValueError(f"Unknown frequency {frequency!r}; choose from {FREQUENCIES}")
+        last, step = F.col("last_date"), F.col("step")
+        dates = {name: nth_after(last, step, name, weekday) for name in frequencies}
         steps = models.where(F.col("status") == "ok").select(
-            *layout.keys, "last_date", _model(), F.explode(steps_ahead(horizon)).alias("_step")
+            *layout.keys, last, _model(), F.explode(steps_ahead(horizon)).alias("step")
         )
-        if frequency == "hour":
-            steps = steps.withColumn("last_date", F.col("last_date").cast("timestamp_ntz"))
-        date = F.col("last_date") + F.make_interval(**{f"{frequency}s": F.col("_step")})
-        rows = self._evaluate(steps.withColumn(layout.date, date), layout, regressors)
+        days = steps.select("*", stack(dates, "frequency", layout.date))
+        rows = self._evaluate(days, layout, regressors)
         day = day_number(F.col(layout.date))
         deviation = forecast_deviation(F.col("_model.curve"), day, F.col("trend_factor"))
         reach = NormalDist().inv_cdf((1 + coverage) / 2) * deviation
         return rows.select(
             *layout.keys,
+            "frequency",
+            "step",
             F.col(layout.date).alias("date"),
             F.col("prediction").alias("forecast"),
             (F.col("prediction") - reach).alias("forecast_lower"),
             (F.col("prediction") + reach).alias("forecast_upper"),
-            F.lit(self.name).alias("model"),
         )
 
     def predict_folds(self, split: DataFrame, layout: Layout) -> DataFrame:

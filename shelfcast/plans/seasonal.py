@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from shelfcast.sources.stored import TableFolder
 from shelfcast.sources.tables import read_table
 
 REGRESSORS = ("is_promotion", "unit_price")
+PLANNING_CALENDARS = ("business_day", "weekly", "month_start", "month_end", "quarter_end")
 
 
 def seasonal_trend_fit(
@@ -50,6 +52,19 @@ def seasonal_trend_forecast(
     return model.forecast(horizon, frequency)
 
 
+def seasonal_trend_calendar_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    horizon: int = 12,
+    frequencies: Sequence[str] = PLANNING_CALENDARS,
+    weekday: str = "sunday",
+    settings: Settings = Settings(),
+) -> DataFrame:
+    """Forecast every store series on the next days of each planning calendar, with a band."""
+    model = _new_model(settings).fit(inputs.observed_sales(spark, data_dir), STORE_SALES)
+    return model.forecast_calendars(horizon, frequencies, weekday=weekday)
+
+
 def seasonal_trend_band_check(
     spark: SparkSession, data_dir: str, horizon: int = 30, settings: Settings = Settings()
 ) -> DataFrame:

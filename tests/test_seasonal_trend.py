@@ -1,10 +1,12 @@
 from datetime import date, datetime, timedelta
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.errors import NotFittedError
+from shelfcast.functions.dates import nth_after
 from shelfcast.layout import Layout
 from shelfcast.models.search import winners
 from shelfcast.models.seasonal_solver import SeasonalSettings, fit_curve
@@ -83,15 +85,24 @@ def test_seasons_can_be_switched_off_or_made_to_wait_for_history():
         curve = fit_curve(days, PLANTED[:360], no_effects, SeasonalSettings(**settings))
         return [len(curve[name]) for name in ("weekly", "yearly", "changepoints")]
 
-    assert sizes() == [6, 20, 25]
-    assert sizes(weekly_seasonality=False, n_changepoints=0) == [0, 20, 0]
+    assert sizes(yearly_order=10) == [6, 20, 25]
+    assert sizes(yearly_order=10, weekly_seasonality=False, n_changepoints=0) == [0, 20, 0]
     assert sizes(min_cycles=1) == [6, 0, 25]
 
 
-def test_a_history_of_some_months_does_not_extrapolate_wildly(spark):
+def test_every_series_gets_the_stored_yearly_order(spark):
+    history = series_table(spark, short=PLANTED[:90], long=PLANTED[:700])
+    models = SeasonalTrend().fit(history, SERIES).models
+    orders = models.selectExpr("size(curve.yearly) / 2", "double(settings.yearly_order)")
+    assert_rows(orders, [(float(SeasonalSettings.yearly_order),) * 2] * 2)
+
+
+def test_a_limited_order_keeps_some_months_from_extrapolating_wildly(spark):
     history = series_table(spark, **{str(n): PLANTED[:n] for n in (90, 200, 300)})
-    model = SeasonalTrend().fit(history, SERIES)
-    assert column(model.models.select(F.size("curve.yearly").alias("terms")), "terms") == [2, 2, 4]
+    terms = F.size("curve.yearly").alias("terms")
+    model = SeasonalTrend(SeasonalSettings(yearly_order=10, limit_yearly_order=True))
+    model.fit(history, SERIES)
+    assert column(model.models.select(terms), "terms") == [2, 2, 4]
     for row in model.forecast(14).collect():
         assert row.forecast == pytest.approx(PLANTED[(row.date - day(0)).days], rel=0.1)
 
@@ -115,6 +126,17 @@ def test_steps_of_weeks_and_months(spark):
     assert column(model.forecast(2, "month"), "date") == [date(2023, 2, 28), date(2023, 3, 31)]
 
 
+def test_planning_calendars_equal_those_of_pandas(spark):
+    offsets = {"business_day": "B", "weekly": "W-WED", "month_start": "MS", "month_end": "ME"}
+    offsets |= {"quarter_start": "QS", "quarter_end": "QE", "year_start": "YS", "year_end": "YE"}
+    starts = series_table(spark, a=dict.fromkeys(range(355, 460), 0))
+    steps = starts.withColumn("step", F.explode(F.lit([1, 2, 5, 6, 12])))
+    dates = [nth_after(F.col("date"), F.col("step"), name, "wednesday") for name in offsets]
+    for last, step, *found in steps.select("date", "step", *dates).collect():
+        after = last + timedelta(days=1)
+        assert found == [pd.date_range(after, None, step, code)[-1].date() for code in offsets.values()]
+
+
 def test_holiday_effects(spark, table, output):
     fairs, rests = T % 45 == 10, T % 61 == 5
     calendar = [(day(n), "fair") for n in T[fairs]] * 2 + [(day(n), "rest") for n in T[rests]]
