@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import Protocol
 
@@ -11,9 +12,13 @@ from pyspark.sql import functions as F
 from shelfcast.functions.metrics import STANDARD_METRICS, MetricSet
 from shelfcast.layout import Layout
 from shelfcast.operators.evaluation import score
-from shelfcast.operators.folds import fold_bounds
+from shelfcast.operators.folds import BOUNDS, fold_bounds
+from shelfcast.sources.storage import materialize
 from shelfcast.sources.stored import TableFolder
 
+# Adds columns to a split without looking across a cut; see `transform_sides` and `apply_to_sides`.
+FeatureStep = Callable[[DataFrame, Layout], DataFrame]
+
 
 class Forecaster(Protocol):
     """What a backtest needs from a model."""
@@ -68,8 +73,14 @@ class Backtest:
         return failed.select(*self.layout.keys, "fold", "error").distinct()
 
     def by_fold(self, metrics: MetricSet = STANDARD_METRICS) -> DataFrame:
-        """The bounds and metrics of each fold of each series."""
+        """The bounds and metrics of each fold of each series.
+
+        If the split was made `with_bounds`, they come from the outcome alone.
+        """
         keys = [*self.layout.keys, "fold"]
+        if set(BOUNDS) <= set(self.outcome.columns):
+            succeeded = self.outcome.where(F.isnull("error"))
+            return score(succeeded, by=[*keys, *BOUNDS], metrics=metrics)
         bounds = fold_bounds(self.split, self.layout.keys, self.layout.date)
         scores = score(self.predictions, by=keys, metrics=metrics)
         return bounds.drop("n_train", "n_test").join(scores, keys)
@@ -84,6 +95,18 @@ class Backtest:
         return score(self.predictions, metrics=metrics)
 
 
-def backtest(split: DataFrame, layout: Layout, forecaster: Forecaster) -> Backtest:
-    """Backtest a forecaster on a split made by `WalkForward`."""
-    return Backtest(layout, split, forecaster.predict_folds(split, layout))
+def backtest(
+    split: DataFrame, layout: Layout, forecaster: Forecaster, step: FeatureStep | None = None
+) -> Backtest:
+    """Backtest a forecaster on a split made by `WalkForward`.
+
+    A feature `step` runs once, before the fits. The forecaster sees the columns that it adds, and
+    the outcome has them beside each prediction.
+    """
+    stepped = materialize(step(split, layout)) if step else split
+    carried = [name for name in BOUNDS if name in stepped.columns]
+    outcome = forecaster.predict_folds(stepped, layout.with_keys(*carried))
+    if added := [name for name in stepped.columns if name not in split.columns]:
+        key = [*layout.keys, "fold", layout.date]
+        outcome = outcome.join(stepped.where(~F.col("is_train")).select(*key, *added), key)
+    return Backtest(layout, stepped, outcome)

@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 from shelfcast.layout import Layout
 from shelfcast.operators.frames import spread, with_values
 
+BOUNDS = ("train_start", "train_end", "test_start", "test_end")
+
 
 @dataclass(frozen=True)
 class WalkForward:
@@ -102,15 +104,20 @@ def fold_bounds(
 
     Pass no keys for a shared calendar. With `list_dates`, the dates themselves are added.
     """
-    bounds, sizes, lists = [], [], []
+    bounds, sizes, lists = [bound.alias(name) for name, bound in _bounds(date).items()], [], []
     for side, on_side in {"train": F.col("is_train"), "test": ~F.col("is_train")}.items():
         day, position = F.when(on_side, F.col(date)), F.when(on_side, F.col("position"))
-        bounds += [F.min(day).alias(f"{side}_start"), F.max(day).alias(f"{side}_end")]
         sizes.append(_span(position).alias(f"n_{side}"))
         lists.append(F.sort_array(F.collect_set(day)).alias(f"{side}_dates"))
     return split.groupBy(*keys, "fold").agg(*bounds, *sizes, *(lists if list_dates else []))
 
 
+def with_bounds(split: DataFrame, layout: Layout) -> DataFrame:
+    """Give each row the `BOUNDS` of its fold, so that a backtest carries them to its outcome."""
+    fold = layout.with_keys("fold").whole_series()
+    return split.withColumns({name: each.over(fold) for name, each in _bounds(layout.date).items()})
+
+
 def role() -> Column:
     """The side of a split's row in words: 'train' or 'test'."""
     return F.when(F.col("is_train"), "train").otherwise("test").alias("role")
@@ -162,5 +169,10 @@ def apply_to_sides(
     return split.groupBy(*layout.keys, "fold", "is_train").applyInPandas(apply, schema)
 
 
+def _bounds(date: str) -> dict[str, Column]:
+    days = (F.when(on_side, F.col(date)) for on_side in (F.col("is_train"), ~F.col("is_train")))
+    return dict(zip(BOUNDS, (end(day) for day in days for end in (F.min, F.max)), strict=True))
+
+
 def _span(position: Column) -> Column:
     return (F.max(position) - F.min(position) + 1).cast("long")

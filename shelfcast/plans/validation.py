@@ -3,20 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.layout import PRODUCT_DEMAND, STORE_SALES
+from shelfcast.layout import PRODUCT_DEMAND, STORE_SALES, Layout
 from shelfcast.models.custom import SeriesForecaster, TabularForecaster
 from shelfcast.models.naive import SeasonalNaive
-from shelfcast.operators.backtest import Forecaster, backtest
+from shelfcast.operators.backtest import FeatureStep, Forecaster, backtest
 from shelfcast.operators.evaluation import score
-from shelfcast.operators.features import add_calendar
-from shelfcast.operators.folds import WalkForward, apply_to_sides, fold_bounds, role, segments
-from shelfcast.operators.frames import union_all
+from shelfcast.operators.features import add_calendar, add_lags
+from shelfcast.operators.folds import (
+    BOUNDS,
+    WalkForward,
+    apply_to_sides,
+    fold_bounds,
+    role,
+    segments,
+    transform_sides,
+    with_bounds,
+)
+from shelfcast.operators.frames import union_all, with_values
 from shelfcast.plans import inputs
 from shelfcast.settings import Settings
 from shelfcast.sources.stored import TableFolder
@@ -45,6 +55,23 @@ class GroupMean:
         return features[self.feature].map(self.means)
 
 
+class StraightLine:
+    """An example of a tabular model: the least-squares line on its one feature."""
+
+    def __init__(self, zero_within: float = 1e-9):
+        self.zero_within = zero_within
+
+    def fit(self, features: pd.DataFrame, values: pd.Series) -> None:
+        x, y = features.iloc[:, 0].to_numpy(float), values.to_numpy(float)
+        self.centre, self.level = x.mean(), y.mean()
+        apart = x - self.centre
+        self.slope = apart @ (y - self.level) / (apart @ apart) if np.ptp(x) else 0.0
+
+    def predict(self, features: pd.DataFrame) -> np.ndarray:
+        line = self.level + self.slope * (features.iloc[:, 0].to_numpy(float) - self.centre)
+        return np.where(np.abs(line) <= self.zero_within, 0.0, line)
+
+
 EXAMPLE_FORECASTERS = {
     "train_mean": SeriesForecaster(TrainMean),
     "weekday_mean": TabularForecaster(GroupMean, ["day_of_week"], {"feature": "day_of_week"}),
@@ -56,6 +83,11 @@ def lag_and_mean(side: pd.DataFrame, is_train: bool) -> pd.DataFrame:
     return side.assign(lag_1=side["sales"].astype("Int64").shift(), side_mean=side["sales"].mean())
 
 
+def previous_value(side: DataFrame, layout: Layout, is_train: bool) -> DataFrame:
+    """An example of a feature step on DataFrames. The first row of each side has no `lag_1`."""
+    return add_lags(side, layout, [1])
+
+
 def walk_forward_folds(
     spark: SparkSession, data_dir: str, folds: WalkForward = WalkForward()
 ) -> DataFrame:
@@ -90,7 +122,7 @@ def backtest_by_fold(
 
     The predictions are stored beside their actuals.
     """
-    split = _store_split(spark, data_dir, folds)
+    split = with_bounds(_store_split(spark, data_dir, folds), STORE_SALES)
     result = backtest(split, STORE_SALES, forecaster or SeasonalNaive(period=7))
     return result.stored(TableFolder(spark, output_dir)).by_fold()
 
@@ -132,5 +164,28 @@ def fold_feature_hook(
     return stepped.drop("position")
 
 
+def feature_step_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    step: FeatureStep = partial(transform_sides, step=previous_value),
+    forecaster: Forecaster = TabularForecaster(StraightLine, ["lag_1"]),
+    folds: WalkForward = WalkForward(),
+) -> DataFrame:
+    """Run the user's feature step and forecaster on each fold of every store series, and score it.
+
+    `n_fitted` counts the training rows that have all of the step's columns. The predictions are
+    stored beside their actuals and those columns.
+    """
+    output, key = TableFolder(spark, output_dir), [*STORE_SALES.keys, "fold", *BOUNDS]
+    split = with_bounds(_store_split(spark, data_dir, folds), STORE_SALES)
+    result = backtest(split, STORE_SALES, forecaster, step).stored(output)
+    output.write("failed_folds", result.failures)
+    added = result.split.drop(*split.columns).columns
+    fitted = with_values(result.split.where(F.col("is_train")), *added)
+    sizes = fitted.groupBy(*key).agg(F.count("*").alias("n_fitted"))
+    return sizes.join(result.by_fold(), key).where(F.col("n") > 0)
+
+
 def _store_split(spark: SparkSession, data_dir: str, folds: WalkForward) -> DataFrame:
     return folds.split(inputs.observed_sales(spark, data_dir), STORE_SALES)

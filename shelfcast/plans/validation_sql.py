@@ -73,3 +73,26 @@ SELECT *, lag(sales) OVER (side ORDER BY sale_date) AS lag_1, avg(sales) OVER si
 FROM ({STORE_SPLIT})
 WINDOW side AS (PARTITION BY store, item_nbr, fold, is_train)
 """
+
+LINE_ON_LAG_ACCURACY = f"""
+WITH usable AS (SELECT * FROM ({SIDE_FEATURES}) WHERE lag_1 IS NOT NULL),
+lines AS (
+    SELECT store, item_nbr, fold, count(*) AS n_fitted, avg(sales) AS level, avg(lag_1) AS centre,
+           CASE WHEN min(lag_1) < max(lag_1) THEN regr_slope(sales, lag_1) ELSE 0 END AS slope
+    FROM usable WHERE is_train
+    GROUP BY ALL
+),
+pairs AS (
+    SELECT *, sales::DOUBLE AS y, level + slope * (lag_1 - centre) AS line,
+           CASE WHEN abs(line) <= 1e-9 THEN 0 ELSE line END AS p
+    FROM usable JOIN lines USING (store, item_nbr, fold)
+    WHERE NOT is_train
+)
+SELECT * EXCLUDE (n_train, n_test)
+FROM ({STORE_FOLDS})
+JOIN (
+    SELECT store, item_nbr, fold, n_fitted, {METRICS}
+    FROM pairs
+    GROUP BY store, item_nbr, fold, n_fitted
+) USING (store, item_nbr, fold)
+"""

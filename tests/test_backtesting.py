@@ -1,3 +1,5 @@
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from shelfcast.operators import folds
 from shelfcast.operators.backtest import backtest
 from shelfcast.operators.features import add_lags
 from shelfcast.operators.folds import WalkForward
-from shelfcast.plans.validation import GroupMean
+from shelfcast.plans.validation import GroupMean, StraightLine, previous_value
 from tests.support import SERIES, assert_rows, assert_same_table, column, day, series_table
 
 TWO_FOLDS = WalkForward(n_folds=2, initial=4, horizon=3, step=2)
@@ -110,3 +112,15 @@ def test_tabular_predictions_stay_with_their_rows(spark):
     result = backtest(WalkForward(1, 4, 3, 1).split(df, SERIES), SERIES, model)
     assert column(result.predictions, "prediction", "date") == [None, 5, None]
     assert_rows(result.by_fold().select("n", "mae"), [(1, 2.0)])
+
+
+def test_a_feature_step_feeds_the_model_and_no_value_crosses_the_cut(spark):
+    def outcome(values):
+        split = WalkForward(1, 4, 3).split(series_table(spark, a=values), SERIES)
+        step = partial(folds.transform_sides, step=previous_value)
+        result = backtest(split, SERIES, TabularForecaster(StraightLine, ["lag_1"]), step)
+        return result.outcome.select("date", "lag_1", "prediction")
+
+    expected = [(day(4), None, None), (day(5), 100.0, 200.0), (day(6), 7.0, 14.0)]
+    assert_rows(outcome([1, 2, 4, 8, 100, 7, 50]), expected)
+    assert_rows(outcome([3, 6, 12, 24, 100, 7, -9]), expected)
