@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.fields import field_columns
@@ -12,6 +12,7 @@ from shelfcast.operators.cleaning import parse_dates
 from shelfcast.operators.frames import attach, with_values
 from shelfcast.operators.outliers import iqr_fences
 from shelfcast.operators.quantiles import exact_quantiles
+from shelfcast.sources.storage import materialize
 
 SALE_FIELDS = ("invoice", "invoicedate", "stockcode", "quantity", "price")
 
@@ -35,15 +36,29 @@ def daily_demand(lines: DataFrame, **columns: str) -> DataFrame:
     Every stage aggregates before it shuffles, and invoices are made distinct under their own
     number, so a product with a third of all lines is spread over all tasks.
     """
+    return sales(lines, **columns).groupBy("date", "stockcode").agg(*_demand_measures())
+
+
+def roll_up(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """`daily_demand`, `daily_totals` and the `quantity` per `country`, from one pass over lines.
+
+    Only the sums are staged, so a report does not need a copy of the lines.
+    """
+    date, has_product = F.col("invoicedate").cast("date").alias("date"), F.isnotnull("stockcode")
+    by_day = lines.groupBy(date, "stockcode").agg(*_demand_measures(), F.count("*").alias("n_lines"))
+    by_country = lines.groupBy("country").agg(F.sum("quantity").alias("quantity"))
+    sums = materialize(union_all([by_day, by_country]))
+    days = with_values(sums, "date").select(*by_day.columns)
+    totals = days.groupBy("date").agg(
+        F.sum(F.when(has_product, F.col("daily_demand"))).alias("total_demand"),
+        F.sum(F.when(has_product, F.col("revenue"))).alias("revenue"),
+        F.count("stockcode").alias("active_skus"),
+        F.sum("n_lines").alias("n_lines"),
+    )
     return (
-        sales(lines, **columns)
-        .groupBy("date", "stockcode")
-        .agg(
-            F.sum("quantity").alias("daily_demand"),
-            F.sum(F.col("quantity") * F.col("price")).alias("revenue"),
-            F.count_distinct("invoice").alias("num_transactions"),
-            F.avg("price").alias("avg_price"),
-        )
+        days.where(has_product).drop("n_lines"),
+        with_values(totals, "total_demand"),
+        sums.where(F.isnull("n_lines")).select(*by_country.columns),
     )
 
 
@@ -55,7 +70,9 @@ def capped_demand(lines: DataFrame, multiplier: float = 1.5) -> DataFrame:
     """
     by, quantity, weight = ["stockcode"], F.col("quantity"), F.col("weight")
     counted = sales(lines).groupBy("date", *by, quantity).agg(F.count("*").alias("weight"))
+    counted = materialize(counted)
     quartiles = exact_quantiles(counted, "quantity", {"q1": 0.25, "q3": 0.75}, by, weight)
+    quartiles = materialize(quartiles)
     capped = clamp(quantity, *iqr_fences(F.col("q1"), F.col("q3"), multiplier).values())
     return (
         attach(counted, quartiles, by)
@@ -90,3 +107,12 @@ def daily_totals(lines: DataFrame) -> DataFrame:
         )
         .where(F.isnotnull("total_demand"))
     )
+
+
+def _demand_measures() -> list[Column]:
+    return [
+        F.sum("quantity").alias("daily_demand"),
+        F.sum(F.col("quantity") * F.col("price")).alias("revenue"),
+        F.count_distinct("invoice").alias("num_transactions"),
+        F.avg("price").alias("avg_price"),
+    ]

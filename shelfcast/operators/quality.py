@@ -18,6 +18,7 @@ from shelfcast.functions.values import named
 from shelfcast.operators.cleaning import broken_rules, parse_dates
 from shelfcast.operators.frames import attach, nulls_for_nans, stack
 from shelfcast.operators.quantiles import exact_quantiles
+from shelfcast.sources.storage import materialize
 
 
 def missing_values(df: DataFrame) -> DataFrame:
@@ -77,17 +78,38 @@ def check_rules(lines: DataFrame) -> DataFrame:
 
 
 def report(df: DataFrame) -> DataFrame:
-    """Shape, columns, gaps, repeats and quantity statistics, as `section`, `item` and `value`."""
+    """Shape, columns, gaps, repeats and quantity statistics, as `section`, `item` and `value`.
+
+    The table is read once: equal rows are counted, and the counts are summed per quantity.
+    """
     df = nulls_for_nans(df)
     quantity = field_columns(df.columns).get("quantity")
-    totals = [
-        F.count("*").alias("rows"),
-        F.array(*[F.count_if(named(name).isNull()) for name in df.columns]).alias("gaps"),
-    ]
-    if quantity:
-        moments = {"mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}
-        totals += [moment(named(quantity)).alias(name) for name, moment in moments.items()]
-    figures = attach(df.agg(*totals), df.distinct().agg(F.count("*").alias("distinct_rows")), ())
+    value, weight = F.col("value"), F.col("weight")
+    equal_rows = df.groupBy(*map(named, df.columns)).agg(F.count("*").alias("_copies"))
+    missing = [F.when(named(name).isNull(), F.col("_copies")) for name in df.columns]
+    by_value = (named(quantity) if quantity else F.lit(None)).cast("double").alias("value")
+    counts = materialize(
+        equal_rows.groupBy(by_value).agg(
+            F.sum("_copies").alias("weight"),
+            F.count("*").alias("distinct_rows"),
+            F.array(*map(F.sum, missing)).alias("gaps"),
+        )
+    )
+    n_values = F.sum(F.when(value.isNotNull(), weight))
+    mean = F.try_divide(F.sum(weight * value), n_values)
+    squares = F.sum(weight * (value - F.col("centre")) ** 2)
+    moments = {
+        "mean": mean,
+        "std": F.sqrt(F.try_divide(squares, n_values - 1)),
+        "min": F.min(value),
+        "max": F.max(value),
+    }
+    figures = attach(counts, counts.agg(mean.alias("centre")), ()).agg(
+        F.zeroifnull(F.sum(weight)).alias("rows"),
+        F.zeroifnull(F.sum("distinct_rows")).alias("distinct_rows"),
+        F.array(*[F.sum(F.col("gaps")[n]) for n in range(len(df.columns))]).alias("gaps"),
+        *[moment.alias(name) for name, moment in moments.items()],
+    )
 
     rows = F.col("rows")
     gaps = {name: F.col("gaps")[position] for position, name in enumerate(df.columns)}
@@ -99,7 +121,8 @@ def report(df: DataFrame) -> DataFrame:
         "duplicates": {"rows": rows - F.col("distinct_rows")},
     }
     if quantity:
-        figures = attach(figures, exact_quantiles(df, quantity, {"median": 0.5}), ())
+        median = exact_quantiles(counts, "value", {"median": 0.5}, weight=weight)
+        figures = attach(figures, median, ())
         sections["quantity"] = {name: F.col(name) for name in ("median", *moments)}
     entries = [
         F.struct(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,7 +86,8 @@ def exploratory_report(
 ) -> DataFrame:
     """Store every table of the exploratory analysis, and return its headline figures."""
     output, raw = TableFolder(spark, output_dir), inputs.raw_lines(spark, data_dir)
-    tables = SalesTables.stored(inputs.clean(spark, data_dir), output)
+    clean = output.write("clean_lines", inputs.clean(spark, data_dir))
+    tables = replace(SalesTables.stored(clean, output), clean=clean)
 
     def check_quality() -> None:
         quality_report(spark, data_dir, output.path)

@@ -12,6 +12,7 @@ from shelfcast.operators import demand, distributions, profiles, ranking
 from shelfcast.operators.correlation import correlations
 from shelfcast.operators.features import add_moving_averages
 from shelfcast.operators.frames import union_all
+from shelfcast.operators.patterns import classify_demand
 from shelfcast.operators.quantiles import value_counts
 from shelfcast.plans import inputs
 from shelfcast.sources.storage import materialize
@@ -28,25 +29,26 @@ CLIP_FRACTIONS = {"price": 0.95, "total_demand": 0.99}
 class SalesTables:
     """Clean lines, demand per product and day, and totals per day, with what derives from them.
 
-    A single job uses the three lazily. A report stores them once and derives many tables.
+    A single job uses them lazily. A report stores them once and derives many tables. `countries`
+    has a `quantity` per `country`, in any number of rows.
     """
 
-    clean: DataFrame
     daily: DataFrame
     totals: DataFrame
+    countries: DataFrame
+    clean: DataFrame | None = None
 
     @classmethod
     def lazy(cls, spark: SparkSession, data_dir: str) -> SalesTables:
         clean = inputs.clean(spark, data_dir)
-        return cls(clean, demand.daily_demand(clean), demand.daily_totals(clean))
+        return cls(demand.daily_demand(clean), demand.daily_totals(clean), clean, clean)
 
     @classmethod
     def stored(cls, clean: DataFrame, output: TableFolder) -> SalesTables:
-        clean = output.write("clean_lines", clean)
-        derived = output.write_all(
-            {"daily_demand": demand.daily_demand(clean), "daily_totals": demand.daily_totals(clean)}
-        )
-        return cls(clean, derived["daily_demand"], derived["daily_totals"])
+        """Store the daily tables. The lines are read once and are not kept."""
+        daily, totals, countries = demand.roll_up(clean)
+        derived = output.write_all({"daily_demand": daily, "daily_totals": totals})
+        return cls(derived["daily_demand"], derived["daily_totals"], countries)
 
     def preview(self) -> DataFrame:
         return self.daily.orderBy(*PRODUCT_DEMAND.row_key).limit(PREVIEW_ROWS)
@@ -61,7 +63,7 @@ class SalesTables:
 
     def top_countries(self) -> DataFrame:
         return ranking.top_by_total(
-            self.clean, ["country"], "quantity", TOP_LIST_LENGTH, "total_quantity"
+            self.countries, ["country"], "quantity", TOP_LIST_LENGTH, "total_quantity"
         )
 
     def value_counts(self, *measures: str) -> DataFrame:
@@ -167,3 +169,8 @@ def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def promotion_holiday_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average daily store sales with and without a promotion, and on and off holidays."""
     return profiles.flag_effects(inputs.store_sales(spark, data_dir, "is_promotion", "is_holiday"))
+
+
+def demand_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classify every product's demand as smooth, erratic, intermittent or lumpy."""
+    return classify_demand(inputs.staged_units(spark, data_dir), PRODUCT_DEMAND)

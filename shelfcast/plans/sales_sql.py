@@ -154,3 +154,28 @@ FROM (VALUES ('promotion', true), ('promotion', false), ('holiday', true), ('hol
 LEFT JOIN flagged USING (factor, active)
 GROUP BY ALL
 """
+
+DEMAND_PATTERNS = f"""
+WITH daily AS ({DAILY_DEMAND}),
+calendar AS (SELECT DISTINCT date FROM daily),
+products AS (
+    SELECT stockcode, min(date) AS first_date, max(date) FILTER (size > 0) AS last_demand,
+           count(size) AS demand_days, var_pop(size) / avg(size) ^ 2 AS cv2
+    FROM (SELECT *, CASE WHEN daily_demand > 0 THEN daily_demand END AS size FROM daily)
+    GROUP BY stockcode
+),
+counted AS (
+    SELECT *, (SELECT count(*) FROM calendar WHERE date >= first_date) AS n_days,
+           (SELECT count(*) FROM calendar WHERE date > last_demand) AS later_days
+    FROM products
+)
+SELECT stockcode, n_days, demand_days, n_days - demand_days AS zero_days,
+       CASE WHEN demand_days > 0 THEN later_days END AS idle_days,
+       n_days / nullif(demand_days, 0) AS mean_interval, cv2,
+       CASE WHEN demand_days = 0 THEN 'none'
+            WHEN round(mean_interval, 6) < 1.32 AND round(cv2, 6) < 0.49 THEN 'smooth'
+            WHEN round(mean_interval, 6) < 1.32 THEN 'erratic'
+            WHEN round(cv2, 6) < 0.49 THEN 'intermittent'
+            ELSE 'lumpy' END AS pattern
+FROM counted
+"""

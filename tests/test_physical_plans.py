@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators import cleaning, demand, outliers
+from shelfcast.operators import quality as profiling
 from shelfcast.plans import baseline, evaluation, features, ingestion, quality, sales, validation
 from shelfcast.plans import cleaning as cleaning_jobs
+from shelfcast.sources.tables import read_table
 from tests.support import executed_plan
 
 # Per job, how often it may scan its input and how often it may shuffle.
@@ -19,6 +21,7 @@ BUDGETS = {
     features.rolling_features: (1, 2),
     features.ema_features: (1, 2),
     validation.walk_forward_folds: (1, 2),
+    validation.backtest_by_fold: (1, 1),
     baseline.asof_lookup: (1, 2),
     cleaning_jobs.cap_iqr: (1, 2),
     cleaning_jobs.cap_zscore: (1, 2),
@@ -26,7 +29,7 @@ BUDGETS = {
     baseline.naive_forecast: (1, 3),
     sales.top_skus: (1, 3),
     cleaning_jobs.outliers_iqr: (1, 6),
-    cleaning_jobs.capped_daily_demand: (1, 9),
+    cleaning_jobs.capped_daily_demand: (2, 1),
 }
 
 
@@ -73,6 +76,17 @@ def test_scans_and_shuffles(spark, sample_dir, job):
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", " ".join(ran))
 
 
+@pytest.mark.parametrize(
+    ("module", "run"),
+    [(profiling, profiling.report), (demand, lambda raw: demand.roll_up(cleaning.clean_lines(raw)))],
+)
+def test_reports_read_the_lines_once(spark, sample_dir, monkeypatch, module, run):
+    staged = []
+    monkeypatch.setattr(module, "materialize", lambda df: staged.append(df) or df)
+    run(read_table(spark, sample_dir, "invoice_lines"))
+    assert [sum(name.startswith("Scan") for name in operators(df)) for df in staged] == [1]
+
+
 def test_rules_and_column_choices_reach_the_scan(spark, sample_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": 2000})
     pushed = executed_plan(sales.top_skus(spark, sample_dir)).partition("PushedFilters")[2]
