@@ -36,7 +36,9 @@ MIN_ASSIGNED_LENGTH = 12
 MIN_WEAK_LENGTH = 4
 
 BASE_RULES = (
-    Rule("assign", rf"(?i)(password|passwd|secret|token|api_?key){ASSIGNED}([A-Za-z0-9+/_.=-]+)", 2),
+    Rule(
+        "assign", rf"(?i)(password|passwd|secret|token|api_?key){ASSIGNED}([A-Za-z0-9+/_.=-]+)", 2
+    ),
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
@@ -136,7 +138,7 @@ def redact_secrets(
 
 
 def _matches(text: Column, number: int) -> Column:
-    """Per match of a rule: how far its end lies beyond the previous one's, and its span's length."""
+    """Per match of a rule: how far it ends beyond the previous one, and its span's length."""
     rule = RULES[number]
     pattern = F.lit(rule.pattern)
     pieces = F.arrays_zip(
@@ -182,7 +184,7 @@ def _candidates(texts: DataFrame) -> DataFrame:
 
 
 def _linked(weak: DataFrame, parts: DataFrame, reach: int) -> DataFrame:
-    """The weak candidates that a part vouches for: an interval join on bins of `reach` characters."""
+    """The weak candidates that a part vouches for, by an interval join on bins of `reach`."""
 
     def bins(margin: int) -> Column:
         low, high = F.col("start") - margin, F.col("end") + margin

@@ -45,7 +45,7 @@ def find_contamination(
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. A
     window is `window_words` consecutive words of an item, or all of a shorter item. The struct has
     `n_words`; the word `spans` where windows occur; `n_hit`, the words inside them; the `item_ids`
-    concerned, sorted as strings; and `contaminated`, if at least one word in `words_per_hit` is hit.
+    concerned, sorted as strings; and `contaminated`, if one word in `words_per_hit` is hit.
 
     Null texts have no words. An item without an id hits like any other, but is not listed.
     """
@@ -160,7 +160,7 @@ def _search(texts: pa.Array, item_ids: pa.Array, vocabulary: pa.Array, windows:
             ends.append(places + length)
             seen, _ = arrays.count_distinct(owners[places] << 32 | found)
             found = seen & 0xFFFFFFFF
-            for row, item in arrays.expand_in_portions(item_offsets[found], item_offsets[found + 1]):
+            for row, item in arrays.expand_in_portions(*item_offsets[[found, found + 1]]):
                 uses.append(arrays.count_distinct(seen[row] - found[row] + items[item])[0])
 
     starts, ends = np.concatenate(starts), np.concatenate(ends)

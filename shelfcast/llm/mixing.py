@@ -123,7 +123,7 @@ def mix_sources(
     other columns are ignored.
     """
     if budget < 0 or min(max_epochs, block_tokens, shard_blocks) < 1:
-        raise ValueError("The budget cannot be negative; epochs, blocks and shards must be positive")
+        raise ValueError("Epochs, blocks and shards must be positive, and the budget not negative")
     source = named(source_col).cast("string")
     texts = rows.identified(docs, id_col, text=rows.text_of(text_col), source=source)
     size = F.regexp_count("text", F.lit(TOKEN)).cast("long")
@@ -184,7 +184,8 @@ def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
 
 def _targets(sizes: DataFrame, weights, budget: float, max_epochs: int) -> DataFrame:
     """One row per source. Its windows run over those rows, not over the documents."""
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
+    figures = F.sum("size").alias("source_size"), F.count("*").alias("n")
+    totals = sizes.groupBy("source").agg(*figures)
     rank = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))).cast("long") - 1
     weighed = totals.withColumn("rank", rank).withColumn("weight", _weight(weights))
     weight, cap = F.col("weight"), F.col("source_size") * max_epochs
@@ -241,8 +242,8 @@ def _draw_slots(sources: DataFrame, block_tokens: int, shard_blocks: int, seed:
     n_draws, part = F.col("n_draws"), F.col("part")
     n_parts = F.least(n_draws, F.lit(n_tasks))
     phase = F.pmod(F.xxhash64("rank", F.lit(seed)), F.lit(n_tasks))
-    parts = sources.where(n_draws > 0).withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
-    shares = parts.select(
+    drawn = sources.where(n_draws > 0)
+    shares = drawn.withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1))).select(
         _quotient(part * n_tasks + phase, n_parts).alias("task"),
         "rank",
         "source_size",
@@ -268,7 +269,7 @@ def _fill_shards(shares: pa.Table, n_shards: int, block_tokens: int, seed: int)
 
     ranks, sizes, quotas = ranks[source], sizes[source], quotas[source]
     epochs, places = np.divmod(draws, -(-sizes // block_tokens))
-    # The short block stays at the end of each epoch, so that a draw's place tells the tokens before.
+    # The short block stays last in each epoch, so a draw's place tells the tokens before it.
     blocks, is_full = places.copy(), places < sizes // block_tokens
     keys = arrays.scramble(arrays.scramble(ranks + (seed << 32)) + epochs.astype(np.uint64))
     blocks[is_full] = permute(places[is_full], sizes[is_full] // block_tokens, keys[is_full])

@@ -124,8 +124,8 @@ def dense_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     running = np.append(0, np.cumsum(weights))
     in_passage = running[np.searchsorted(hit_places, hit_places + PASSAGE_WORDS)] - running[:-1]
 
-    pronoun_terms = hash_words(SECOND_PERSON)
-    pronouns = np.flatnonzero(Lexicon(pronoun_terms, np.ones(len(pronoun_terms))).weigh(words.whole))
+    terms = hash_words(SECOND_PERSON)
+    pronouns = np.flatnonzero(Lexicon(terms, np.ones(len(terms))).weigh(words.whole))
     around = [hit_places - NEAR_WORDS, hit_places + NEAR_WORDS + 1]
     before, after = np.searchsorted(places(pronouns), around)
 

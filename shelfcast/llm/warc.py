@@ -84,8 +84,8 @@ class WebArchive:
         def written(entries: DataFrame) -> DataFrame:
             absent = [name for name in _Entry._fields if name not in entries.columns]
             entries = entries.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
-            captures = entries.select(*_Entry._fields).mapInArrow(write, from_arrow_schema(CAPTURES))
-            return storage.materialize(captures)
+            entries = entries.select(*_Entry._fields)
+            return storage.materialize(entries.mapInArrow(write, from_arrow_schema(CAPTURES)))
 
         payload, identity = rows.text_of(html_col).cast("binary"), ["page_id", "digest"]
         entries = pages.select(

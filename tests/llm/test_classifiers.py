@@ -19,7 +19,7 @@ from tests.support import assert_rows, column
 
 EXAMPLES = "id long, text string, label double"
 LABELS = "doc_id long, good int"
-ODD = [(1, None), (2, ""), (None, "?!"), (3, prose(60, 1)), (3, prose(60, 1)), (4, prose(300_000, 2))]
+ODD = [(1, None), (2, ""), (None, "?!"), *[(3, prose(60, 1))] * 2, (4, prose(300_000, 2))]
 
 
 def insulting(seed):
@@ -30,11 +30,13 @@ def insulting(seed):
 
 
 def junk(seed):
-    return [" | ".join(words(60, seed)), " ".join(f"{word} " * 6 for word in words(10, seed))][seed % 2]
+    if seed % 2:
+        return " ".join(f"{word} " * 6 for word in words(10, seed))
+    return " | ".join(words(60, seed))
 
 
 def test_examples_are_bounded_and_ignore_unusable_labels(table):
-    docs = table([*((n, f"text {n}") for n in range(6)), (0, "text 0"), (None, "x"), (6, None)], DOCS)
+    docs = table([(n, f"text {n}") for n in [*range(6), 0, None]] + [(6, None)], DOCS)
     labels = [(0, 1), (1, 0), (1, 1), (2, None), (3, 7), (4, 0), (6, 0), (None, 1), (99, 1)]
     expected = [(0, "text 0", 1.0), (1, "text 1", 1.0), (4, "text 4", 0.0), (6, "", 0.0)]
     assert_rows(training_examples(docs, table(labels, LABELS), "good"), expected)
@@ -64,7 +66,8 @@ def test_the_update_equals_the_published_rule():
 def test_a_text_has_the_same_features_in_any_batch():
     texts = ["", "you moron!", "moron", "moron $", "x", "!", prose(30, 1)]
     lexicon = Lexicon(hash_words(["moron"]), np.ones(1))
-    dense, sparse = dense_features(pa.array(texts), lexicon), ngram_features(pa.array(texts), FtrlSettings())
+    dense = dense_features(pa.array(texts), lexicon)
+    sparse = ngram_features(pa.array(texts), FtrlSettings())
     for number, text in enumerate(texts):
         np.testing.assert_array_equal(dense_features(pa.array([text]), lexicon)[0], dense[number])
         alone = ngram_features(pa.array([text]), FtrlSettings())
@@ -105,7 +108,8 @@ def test_quality_is_learned_across_shards(table):
 @pytest.fixture(scope="module")
 def toxicity(spark):
     examples = [(n, prose(80, n), 0) if n % 4 else (n, insulting(n), 1) for n in range(300)]
-    return ToxicityClassifier.fit(literal_table(spark, examples, EXAMPLES), ToxicitySettings(n_trees=5))
+    settings = ToxicitySettings(n_trees=5)
+    return ToxicityClassifier.fit(literal_table(spark, examples, EXAMPLES), settings)
 
 
 def test_toxicity_learns_new_insults_and_sees_through_disguises(toxicity, table):

@@ -47,7 +47,7 @@ def test_a_long_chain_and_a_hub_across_partitions(spark, table):
         found = components.connected_components(links)
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    expected = [(node, -20) for node in range(-19, 100)] + [(n, 200) for n in [*range(201, 260), 900]]
+    expected = [(n, -20) for n in range(-19, 100)] + [(n, 200) for n in [*range(201, 260), 900]]
     assert_rows(found, expected)
 
 
@@ -64,6 +64,6 @@ def test_any_two_rows_of_a_crowded_cell_meet_in_exactly_one_tile(table):
 
 
 def test_rows_that_share_an_id_leave_the_last(table):
-    given_rows = [(1, "a", 0), (1, "b", 1), (1, None, 2), (2, "c", 3), (None, "d", 4), (None, "d", 4)]
+    given_rows = [(1, "a", 0), (1, "b", 1), (1, None, 2), (2, "c", 3), *[(None, "d", 4)] * 2]
     df = table(given_rows, "k long, text string, repeated_id int")
     assert_rows(rows.one_per_id(df, "k", "text"), [(1, "b", 1), *given_rows[3:]])

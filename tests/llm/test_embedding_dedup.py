@@ -51,7 +51,8 @@ def test_recall_just_above_the_threshold_and_nothing_just_below(table):
 def test_the_count_rejects_nearly_all_unrelated_pairs():
     search = Search.calibrated(1e8, 0.95, 0.999, 24, 42)
     projections = unit(np.random.default_rng(3).normal(size=(400, 64))) @ search.lines(64)
-    assert (count_collisions(projections, search.half_window) >= search.min_collisions).mean() < 0.01
+    counts = count_collisions(projections, search.half_window)
+    assert (counts >= search.min_collisions).mean() < 0.01
 
 
 def test_odd_vectors(table):

@@ -41,7 +41,8 @@ def test_matches_equal_brute_force_containment(table, banding):
 
 
 def test_every_standard_template_finds_its_own_license_alone(table):
-    texts = [f"{prose(n, n)}\n{each.text}. {prose(9, n)}" for n, each in enumerate(STANDARD_TEMPLATES)]
+    notices = enumerate(template.text for template in STANDARD_TEMPLATES)
+    texts = [f"{prose(n, n)}\n{notice}. {prose(9, n)}" for n, notice in notices]
     for row in find_licenses(table(enumerate(texts), DOCS)).collect():
         assert names(row) == [STANDARD_TEMPLATES[row.doc_id].license]
 

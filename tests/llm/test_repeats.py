@@ -12,6 +12,8 @@ from shelfcast.llm.repeats import remove_repeats
 from tests.llm.support import DOCS, prose, run_sql, with_clashing_columns
 from tests.support import assert_rows
 
+SHORT_TEXTS = st.text("ab\0é", min_size=1, max_size=9)
+
 
 def by_brute_force(texts, width=50):
     """Per id: the bytes, the removed runs and the kept bytes."""
@@ -31,11 +33,12 @@ def by_brute_force(texts, width=50):
 
 
 def collected(result):
-    return {key: (n, list(map(tuple, runs)), bytes(kept)) for key, n, runs, kept in result.collect()}
+    rows = result.collect()
+    return {key: (n, list(map(tuple, runs)), bytes(kept)) for key, n, runs, kept in rows}
 
 
 @settings(max_examples=60, deadline=None)
-@given(st.lists(st.text("ab\0é", min_size=1, max_size=9), min_size=1, max_size=8), st.integers(1, 40))
+@given(st.lists(SHORT_TEXTS, min_size=1, max_size=8), st.integers(1, 40))
 def test_the_transform_equals_a_plain_sort_of_all_suffixes(tmp_path_factory, texts, chunk_entries):
     strings, folder = [text.encode() for text in texts], tmp_path_factory.mktemp("steps")
     lengths, scratch = np.array(list(map(len, strings))), files.open_folder(f"file:{folder}")

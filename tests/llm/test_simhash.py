@@ -30,7 +30,7 @@ def test_classes_equal_a_comparison_of_all_pairs(table):
     texts = [None, "", " \t\n", "One", "oNE", "one two", "É a b", "é a b", "a b c\x1fd\x0be"]
     for seed in range(6):
         original = words(300, seed)
-        texts += [" ".join([*original[:cut], "new", *original[cut + 1 :]]) for cut in range(0, 99, 9)]
+        texts += [" ".join([*original[:n], "new", *original[n + 1 :]]) for n in range(0, 99, 9)]
     docs = table(enumerate([*texts, texts[-1]], -3), DOCS)
     prints = {row.doc_id: plain_fingerprint(row.text) for row in docs.collect()}
     roots = plain_classes(prints)

@@ -81,7 +81,7 @@ def test_lookups(archive, table):
     def ids(locations):
         return column(archive.read(locations), "page_id")
 
-    urls = [("HTTPS://www.hot.example.com:443#top",), ("http://hot.example.com/",), ("zzz",), (None,)]
+    urls = zip(["HTTPS://www.hot.example.com:443#top", "http://hot.example.com/", "zzz", None])
     assert ids(archive.find(table(urls, "url string"))) == sorted([*range(40), 0, 39, 102])
     assert ids(archive.find(table([ROWS[3], ROWS[-2]], PAGES), id_col="page_id")) == [3, 104]
     domains = table([("example.org",), ("s1.example.org",)], "domain string")
