@@ -23,7 +23,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each SimHash class, once. Empty texts are one class; null ids stay."""
+    """Keep the smallest id of each class, once. Empty texts are one class; null ids stay."""
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
