@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,7 @@ SEED_LEXICON = (
 
 N_FOLDS = 5
 CALIBRATION_FOLD = 0
+VOTES_PER_EXAMPLE = 3
 EXAMPLES_PER_PARTITION = 20_000
 
 
@@ -53,7 +55,7 @@ class ToxicitySettings:
     seed_support: int = 10
     min_support: int = 3
     min_precision: float = 0.8
-    lexicon_size: int = 5000
+    max_terms: int = 50_000
     n_trees: int = 20
     max_depth: int = 3
     learning_rate: float = 0.3
@@ -128,27 +130,65 @@ class ToxicityClassifier:
 
 def _learn_lexicons(folded: DataFrame, settings: ToxicitySettings) -> list[Lexicon]:
     """The lexicon without each fold in turn, and then that of all folds."""
+    learned = _candidate_terms(folded, settings).toArrow().sort_by("term")
+    candidates = Lexicon(learned["term"].to_numpy(), learned["odds"].to_numpy())
+    vote = partial(_vote_for_terms, candidates=candidates)
+    votes = folded.where("label = 1").mapInArrow(vote, "row long, fold long").distinct().toArrow()
+    voters = np.zeros((len(learned), N_FOLDS + 1), int)
+    voters[votes["row"].to_numpy(), votes["fold"].to_numpy()] = 1
+    is_chosen = voters.sum(axis=1, keepdims=True) > voters
+
+    seeds = hash_words(settings.seed_lexicon)
+    terms, row = np.unique(np.append(candidates.terms, seeds), return_inverse=True)
+    support = np.zeros((len(terms), N_FOLDS + 1))
+    support[row[: len(learned)]] = np.reshape(learned["n"].to_pylist(), voters.shape) * is_chosen
+    support[row[len(learned) :]] += settings.seed_support
+    used = support.any(axis=1)
+    # Whole eighths add up exactly, so a text's features do not depend on the texts around it.
+    return [Lexicon(terms[used], np.round(8 * np.sqrt(column)) / 8) for column in support[used].T]
+
+
+def _candidate_terms(folded: DataFrame, settings: ToxicitySettings) -> DataFrame:
+    """Each `term` with its `odds` of being toxic, and its support `n` for each lexicon, or 0."""
     counts = folded.mapInArrow(_count_terms, "term long, cell long, n long")
     cells = [F.sum(F.when(F.col("cell") == k, F.col("n")).otherwise(0)) for k in range(2 * N_FOLDS)]
     tallies = counts.groupBy("term").agg(F.array(*cells).alias("cells"))
 
-    def weight_without(fold: int) -> Column:
+    def examples_without(fold: int) -> list[Column]:
         others = [2 * other for other in range(N_FOLDS) if other != fold]
-        clean, toxic = (sum(F.col("cells")[cell + label] for cell in others) for label in (0, 1))
+        return [sum(F.col("cells")[cell + label] for cell in others) for label in (0, 1)]
+
+    def support_without(fold: int) -> Column:
+        clean, toxic = examples_without(fold)
         is_precise = toxic >= settings.min_precision * (toxic + clean)
         return F.when(is_precise & (toxic >= settings.min_support), toxic).otherwise(0)
 
-    weighed = tallies.select("term", F.array(*map(weight_without, range(N_FOLDS + 1))).alias("n"))
-    strongest = weighed.where(F.array_max("n") > 0).orderBy(F.array_max("n").desc(), "term")
-    learned = strongest.limit(settings.lexicon_size).toArrow()
+    clean, toxic = examples_without(N_FOLDS)
+    supports = F.array(*map(support_without, range(N_FOLDS + 1))).alias("n")
+    terms = tallies.select("term", (toxic / (clean + 1)).alias("odds"), supports)
+    strongest_first = terms.where(F.array_max("n") > 0).orderBy(F.desc("odds"), "term")
+    return strongest_first.limit(settings.max_terms)
 
-    seeds = hash_words(settings.seed_lexicon)
-    terms, row = np.unique(np.append(learned["term"].to_numpy(), seeds), return_inverse=True)
-    support = np.zeros((len(terms), N_FOLDS + 1))
-    support[row[: len(learned)]] = np.reshape(learned["n"].to_pylist(), (-1, N_FOLDS + 1))
-    support[row[len(learned) :]] += settings.seed_support
-    # Whole eighths add up exactly, so a text's features do not depend on the texts around it.
-    return [Lexicon(terms, np.round(8 * np.sqrt(column)) / 8) for column in support.T]
+
+def _vote_for_terms(
+    batches: Iterator[pa.RecordBatch], candidates: Lexicon
+) -> Iterator[pa.RecordBatch]:
+    """The rows of each example's strongest candidates, with its fold.
+
+    Near copies of one toxic text make all its rare words candidates. They get no votes, because
+    they only ever stand beside stronger ones.
+    """
+    for batch in batches:
+        for block in tokens.text_blocks(batch["text"]):
+            words = read_words(batch["text"][block])
+            by_stem = candidates.weigh(words.stems) >= candidates.weigh(words.whole)
+            terms = np.where(by_stem, words.stems, words.whole)
+            found = arrays.find_sorted(candidates.terms, terms)
+            owners, found = np.unique([words.owners[found >= 0], found[found >= 0]], axis=1)
+            found = found[np.lexsort([-candidates.weights[found], owners])]
+            is_top = np.arange(len(owners)) - np.searchsorted(owners, owners) < VOTES_PER_EXAMPLE
+            folds = batch["fold"][block].take(owners[is_top])
+            yield pa.record_batch({"row": found[is_top], "fold": folds})
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

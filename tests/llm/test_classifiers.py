@@ -121,6 +121,15 @@ def test_toxicity_learns_new_insults_and_sees_through_disguises(toxicity, table)
     assert (np.diff(toxicity.calibration.predictions.toArray()) >= 0).all()
 
 
+def test_near_copies_of_a_toxic_text_do_not_taint_its_other_words(table):
+    rare = " ".join(f"{word}ish" for word in words(40, 7))
+    examples = [(n, prose(80, n), 0) if n % 4 else (n, insulting(n), 1) for n in range(200)]
+    examples += [(n, f"{rare} zorblat grumpf snarkle {prose(3, n)}", 1) for n in range(200, 300)]
+    model = ToxicityClassifier.fit(table(examples, EXAMPLES), ToxicitySettings(n_trees=2))
+    docs = table([(1, rare), (2, insulting(900))], DOCS)
+    assert column(model.drop_toxic(docs), "doc_id") == [1]
+
+
 def test_dropping_toxic_rows_leaves_the_others_unchanged(toxicity, table):
     docs = table([*ODD, (5, insulting(5))], DOCS)
     docs = with_clashing_columns(docs, "toxicity", "score", "features", "prediction", "probability")
