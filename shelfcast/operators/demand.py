@@ -9,7 +9,7 @@ from shelfcast.fields import field_columns
 from shelfcast.functions.values import clamp, named
 from shelfcast.layout import PRODUCT_DEMAND, Layout
 from shelfcast.operators.cleaning import parse_dates
-from shelfcast.operators.frames import attach, with_values
+from shelfcast.operators.frames import attach, union_all, with_values
 from shelfcast.operators.outliers import iqr_fences
 from shelfcast.operators.quantiles import exact_quantiles
 from shelfcast.sources.storage import materialize
@@ -45,7 +45,9 @@ def roll_up(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     Only the sums are staged, so a report does not need a copy of the lines.
     """
     date, has_product = F.col("invoicedate").cast("date").alias("date"), F.isnotnull("stockcode")
-    by_day = lines.groupBy(date, "stockcode").agg(*_demand_measures(), F.count("*").alias("n_lines"))
+    # Under a fresh name the key leaves both plans of the lines alike, so they share one shuffle.
+    product, n_lines = F.col("stockcode").alias("stockcode"), F.count("*").alias("n_lines")
+    by_day = lines.groupBy(date, product).agg(*_demand_measures(), n_lines)
     by_country = lines.groupBy("country").agg(F.sum("quantity").alias("quantity"))
     sums = materialize(union_all([by_day, by_country]))
     days = with_values(sums, "date").select(*by_day.columns)

@@ -202,7 +202,8 @@ class StoredTable:
             names = storage.list_names(self.spark, self._folder(write))
             partitions = [name for name in names if "=" in name]
         added = [_Part(write, partition, level) for partition in partitions]
-        return commit._replace(parts=commit.parts + added, whole=commit.whole + [write] * any(added))
+        whole = [*commit.whole, write] if added else commit.whole
+        return commit._replace(parts=commit.parts + added, whole=whole)
 
     def _merge_crowded(self, commit: _Commit) -> _Commit:
         """Merge level by level in the partitions that have gathered enough writes."""

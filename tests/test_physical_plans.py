@@ -78,7 +78,10 @@ def test_scans_and_shuffles(spark, sample_dir, job):
 
 @pytest.mark.parametrize(
     ("module", "run"),
-    [(profiling, profiling.report), (demand, lambda raw: demand.roll_up(cleaning.clean_lines(raw)))],
+    [
+        (profiling, profiling.report),
+        (demand, lambda raw: demand.roll_up(cleaning.clean_lines(raw))),
+    ],
 )
 def test_reports_read_the_lines_once(spark, sample_dir, monkeypatch, module, run):
     staged = []

@@ -134,7 +134,8 @@ def test_planning_calendars_equal_those_of_pandas(spark):
     dates = [nth_after(F.col("date"), F.col("step"), name, "wednesday") for name in offsets]
     for last, step, *found in steps.select("date", "step", *dates).collect():
         after = last + timedelta(days=1)
-        assert found == [pd.date_range(after, None, step, code)[-1].date() for code in offsets.values()]
+        ranges = (pd.date_range(after, periods=step, freq=code) for code in offsets.values())
+        assert found == [days[-1].date() for days in ranges]
 
 
 def test_holiday_effects(spark, table, output):

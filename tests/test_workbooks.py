@@ -109,8 +109,9 @@ def test_a_sheet_with_prefixed_tags_and_without_addresses(load):
 
 def test_a_boolean_cell_is_no_amount(load):
     yes = Markup('t="b"><v>1</v>')
-    lines = load(workbook({"S": [["Quantity", "Price", "InvoiceDate", "Description"], [yes] * 4]})).lines
-    assert_rows(lines.select("quantity", "price", "invoicedate", "description"), [(None,) * 3 + ("TRUE",)])
+    fields = ["quantity", "price", "invoicedate", "description"]
+    lines = load(workbook({"S": [fields, [yes] * 4]})).lines
+    assert_rows(lines.select(*fields), [(None, None, None, "TRUE")])
 
 
 def test_folder_of_files(spark, tmp_path):
