@@ -17,6 +17,7 @@ from shelfcast.plans import (
     features,
     ingestion,
     maintenance,
+    planning,
     quality,
     reports,
     sales,
@@ -32,6 +33,7 @@ from shelfcast.sources.stored import TableFolder
 
 JOB_MODULES = (
     training,
+    planning,
     reports,
     ingestion,
     cleaning,
@@ -62,7 +64,7 @@ def jobs() -> dict[str, Callable]:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Store a job's result as the table `result`. Returns 1 if a model failed, and else 0."""
+    """Store a job's result as the table `result`. Returns 1 if a model or fold failed, else 0."""
     parser = _parser()
     arguments = parser.parse_args(argv)
     job = jobs()[arguments.job]
@@ -72,18 +74,28 @@ def main(argv: Sequence[str] | None = None) -> int:
             parser.error(f"{arguments.job} takes no settings file")
         values = yaml.safe_load(arguments.settings.read_text()) or {}
         options["settings"] = override(Settings(), values)
+    if arguments.dataset:
+        if "dataset" not in accepted:
+            parser.error(f"{arguments.job} takes no dataset")
+        options["dataset"] = arguments.dataset
 
     spark = build_session(arguments.master)
     output = TableFolder(spark, arguments.output)
     if "output_dir" in accepted:
         options["output_dir"] = output.path
+    failures = output.table("failed_folds")
+    earlier_failures = failures.exists() and failures.folders()
     try:
         result = output.write("result", job(spark, arguments.data, **options))
     except IngestionError as error:
         parser.error(str(error))
     result.show()
     print(f"Tables are in {output.path}")
-    return int("status" in result.columns and not result.where("status = 'failed'").isEmpty())
+    print("The result as plain Parquet:", *output.table("result").folders())
+    if not failures.exists() or failures.folders() == earlier_failures or failures.read().isEmpty():
+        return 0
+    failures.read().show(truncate=False)
+    return 1
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -94,7 +106,8 @@ def _parser() -> argparse.ArgumentParser:
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     parser.add_argument("job", choices=jobs(), metavar="job", help="one of the jobs listed below")
-    parser.add_argument("--data", required=True, help="folder of the input tables")
+    parser.add_argument("--data", required=True, help="folder of the input tables or .xlsx files")
+    parser.add_argument("--dataset", help="name of a dataset of the settings, below that folder")
     parser.add_argument("--output", help="folder for the results; by default a new one")
     parser.add_argument("--settings", type=Path, help="YAML file of settings to change")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")

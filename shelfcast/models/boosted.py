@@ -1,38 +1,43 @@
-"""One boosted-tree model pooled over all series."""
+"""One boosted-tree model pooled over all series, trained and applied by MLlib.
+
+Every level of every tree is a Spark aggregation over the training rows, and predictions are made
+in the JVM. MLlib fits its first tree to the target itself, and each later one to what is left.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+import uuid
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
-import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.errors import NotFittedError, describe
+from shelfcast.functions.values import all_present, named, nan_to_null
 from shelfcast.layout import Layout
-from shelfcast.models import boosting_passes as passes
 from shelfcast.models import search
-from shelfcast.models.trees import NODE, Ensemble, TreeSettings, as_matrix
 from shelfcast.operators.backtest import outcome_columns
+from shelfcast.operators.evaluation import score
 from shelfcast.operators.features import complete_rows
 from shelfcast.operators.frames import union_all
 from shelfcast.session import run_concurrently
+from shelfcast.sources.storage import checkpoint
 from shelfcast.sources.stored import StoredTable
 from shelfcast.sources.tables import literal_table
 
+# A trial costs as much as it has trees, so every doubling of their number gets the same time.
 SEARCH_SPACE = {
-    "n_estimators": search.logarithmic(100, 2000, int),
+    "n_estimators": search.harmonic(100, 2000),
     "max_depth": search.one_of(*range(3, 13)),
     "learning_rate": search.logarithmic(0.001, 0.1),
     "subsample": search.uniform(0.5, 1.0),
     "colsample": search.uniform(0.3, 1.0),
     "min_child_weight": search.one_of(*range(1, 11)),
     "gamma": search.uniform(0.0, 5.0),
-    "reg_alpha": search.uniform(0.0, 10.0),
-    "reg_lambda": search.uniform(0.0, 10.0),
 }
 
 TRIALS = (
@@ -41,10 +46,68 @@ TRIALS = (
     "n_train bigint, n_validation bigint, mae double, is_best boolean"
 )
 
+MAX_DEPTH = 16
+
+# A split that gains less than this per row follows nothing but rounding errors.
+ROUNDING_GAIN = 1e-10
+
+# MLlib draws its samples per partition, so their number follows the rows and not the cluster:
+# small ones until there are a few, and large ones from then on.
+SMALL_PARTITION_ROWS = 10_000
+LARGE_PARTITION_ROWS = 500_000
+FEW_PARTITIONS = 8
+
+
+@dataclass(frozen=True)
+class TreeSettings:
+    """`subsample` is the share of rows that a tree sees, and `colsample` of features a split does.
+
+    A leaf holds at least `min_child_weight` rows. A split of all rows must remove `gamma` of
+    squared error, and a split of fewer rows their share of that. A feature is cut at up to
+    `max_bins` quantiles. The learner has no leaf penalties, so to ask for one is an error.
+    """
+
+    n_estimators: int = 1000
+    max_depth: int = 6
+    learning_rate: float = 0.01
+    subsample: float = 0.8
+    colsample: float = 0.8
+    min_child_weight: int = 1
+    gamma: float = 0.0
+    reg_alpha: float | None = None
+    reg_lambda: float | None = None
+    max_bins: int = 32
+    seed: int = 42
+
+    def __post_init__(self):
+        if self.n_estimators < 1 or not 1 <= self.max_depth <= MAX_DEPTH:
+            raise ValueError(f"There must be at least one tree, of depth 1 to {MAX_DEPTH}")
+        if not all(0 < rate <= 1 for rate in (self.learning_rate, self.subsample, self.colsample)):
+            raise ValueError("learning_rate, subsample and colsample must be above 0 and at most 1")
+        if self.min_child_weight < 1 or self.max_bins < 2 or min(self.gamma, self.seed) < 0:
+            raise ValueError("A leaf needs a row and a feature two bins; nothing may be negative")
+        if self.reg_alpha or self.reg_lambda:
+            raise ValueError("The learner cannot honour reg_alpha or reg_lambda")
+
+    def estimator(self, n_rows: int) -> GBTRegressor:
+        """MLlib's trees fit twice the residual, which halves the step and quadruples the gains."""
+        return GBTRegressor(
+            featuresCol="_features",
+            maxIter=self.n_estimators,
+            maxDepth=self.max_depth,
+            stepSize=self.learning_rate / 2,
+            subsamplingRate=self.subsample,
+            featureSubsetStrategy=str(float(self.colsample)),
+            minInstancesPerNode=self.min_child_weight,
+            minInfoGain=max(4 * self.gamma / (n_rows * self.subsample), ROUNDING_GAIN),
+            maxBins=self.max_bins,
+            seed=self.seed,
+        )
+
 
 @dataclass(frozen=True)
 class Stopping:
-    """How training with early stopping went. Boosting rounds count from 1; each adds one tree."""
+    """Where the validation error ended the boosting. Rounds count from 1; each adds one tree."""
 
     n_train: int
     n_validation: int
@@ -69,13 +132,17 @@ class BoostedTrees:
         self.features = list(features)
         self.settings = settings
         self.stopping: Stopping | None = None
-        self._ensemble: Ensemble | None = None
+        self._ensemble: GBTRegressionModel | None = None
 
     def params(self) -> dict:
         return asdict(self.settings)
 
     @property
-    def ensemble(self) -> Ensemble:
+    def is_fitted(self) -> bool:
+        return self._ensemble is not None
+
+    @property
+    def ensemble(self) -> GBTRegressionModel:
         if self._ensemble is None:
             raise NotFittedError("Fit or load the boosted trees first")
         return self._ensemble
@@ -89,27 +156,23 @@ class BoostedTrees:
     ) -> BoostedTrees:
         """Train on `train`.
 
-        With `validation`, training ends once `patience` trees bring no lower error on it, the
-        trees after the best one are dropped, and `stopping` tells how it went.
+        With `validation`, boosting ends once `patience` trees bring no lower error on it, the model
+        is the one of the best round, and `stopping` tells how it went. MLlib has no patience and
+        cannot resume, so it grows all trees first; no tree depends on those after it.
         """
-        blocks = self._pack(train, layout)
-        growing = (model for (model,) in passes.grow(blocks, [self.settings]))
+        examples, n_train = self._examples(train, layout)
+        self._ensemble, self.stopping = self.settings.estimator(n_train).fit(examples), None
         if validation is None:
-            *_, self._ensemble = growing
-            self.stopping = None
             return self
 
-        watched, curve = self._pack(validation, layout), []
-        for model in growing:
-            curve += passes.error_curve(watched, model, skip=len(curve))
-            best = best_size(curve, patience)
-            if len(curve) >= best + patience:
-                break
+        watched, n_validation = self._examples(validation, layout)
+        curve = list(map(math.sqrt, self.ensemble.evaluateEachIteration(watched, "squared")))
+        best = best_size(curve, patience)
         curve = curve[: best + patience]
-        self._ensemble = replace(model, trees=model.trees[:best])
+        self._ensemble = _first_trees(train.sparkSession, self.ensemble, best)
         self.stopping = Stopping(
-            n_train=blocks.n_rows,
-            n_validation=watched.n_rows,
+            n_train=n_train,
+            n_validation=n_validation,
             max_rounds=self.settings.n_estimators,
             rounds_run=len(curve),
             best_round=best,
@@ -120,70 +183,48 @@ class BoostedTrees:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the `prediction` for each row. Nothing is shuffled."""
-        base, trees = self.ensemble.base, self.broadcast_trees(rows.sparkSession)
-
-        def evaluate(*features: pa.Array) -> pa.Array:
-            matrix = as_matrix([feature.to_numpy(zero_copy_only=False) for feature in features])
-            predictions = Ensemble(base, trees.value).predict(matrix)
-            return pa.array(predictions, mask=np.isnan(matrix).any(axis=0))
-
-        features = [F.col(name).cast("float") for name in self.features]
-        return rows.withColumn("prediction", F.arrow_udf(evaluate, "double")(*features))
-
-    def broadcast_trees(self, spark: SparkSession) -> Broadcast:
-        """Send the trees to the executors. Their size depends on the settings, not on the data."""
-        if sum(map(len, self.ensemble.trees)) > passes.MAX_NODES:
-            raise ValueError(f"A model of more than {passes.MAX_NODES:,} nodes is not broadcast")
-        return spark.sparkContext.broadcast(self.ensemble.trees)
-
-    def nodes(self, spark: SparkSession) -> DataFrame:
-        """The model as a table with one row per `tree` and `node`."""
-        trees = self.ensemble.trees
-        nodes, sizes = np.concatenate(trees), [len(tree) for tree in trees]
-        columns = {
-            "tree": np.repeat(np.arange(len(trees)), sizes),
-            "node": np.concatenate([np.arange(size) for size in sizes]),
-            **{name: nodes[name].copy() for name in NODE.names},
-        }
-        return spark.createDataFrame(pa.table(columns))
+        assembled = rows.drop("prediction").withColumn("_features", self._vector())
+        is_complete = all_present(nan_to_null(named(name).cast("double")) for name in self.features)
+        predicted = self.ensemble.transform(assembled).drop("_features")
+        return predicted.withColumn("prediction", F.when(is_complete, F.col("prediction")))
 
     def importance(self, spark: SparkSession) -> DataFrame:
         """Each feature's share of the squared error that all splits remove, and its `rank`."""
-        rows = zip(self.features, self.ensemble.importance(len(self.features)), strict=True)
-        return rank_features(literal_table(spark, rows, "feature string, importance double"))
+        shares = zip(self.features, self.ensemble.featureImportances.toArray(), strict=True)
+        rank = F.row_number().over(Window.orderBy(F.desc("importance"), "feature"))
+        table = literal_table(spark, shares, "feature string, importance double")
+        return table.withColumn("rank", rank)
 
     def save(self, table: StoredTable) -> None:
-        """Store the model with its feature names and settings."""
-        about = {"base": self.ensemble.base, "features": self.features, "settings": self.params()}
-        table.replace(self.nodes(table.spark), about)
+        """Store the model with its feature names and settings. The table's rows rank the former."""
+        folder = f"_trees-{uuid.uuid4().hex[:12]}"
+        self.ensemble.write().session(table.spark).save(f"{table.path}/{folder}")
+        about = {"trees": folder, "features": self.features, "settings": self.params()}
+        table.replace(self.importance(table.spark), about)
 
     @classmethod
     def load(cls, table: StoredTable) -> BoostedTrees:
         if not table.exists():
             raise NotFittedError(f"No model is stored at {table.path}")
         about = table.properties()
-        stored = table.read().toArrow().sort_by([("tree", "ascending"), ("node", "ascending")])
-        nodes = np.zeros(len(stored), NODE)
-        for name in NODE.names:
-            nodes[name] = stored[name].to_numpy()
-        roots = np.flatnonzero(stored["node"].to_numpy() == 0)
         model = cls(about["features"], TreeSettings(**about["settings"]))
-        model._ensemble = Ensemble(about["base"], tuple(np.split(nodes, roots[1:])))
+        reader = GBTRegressionModel.read().session(table.spark)
+        model._ensemble = reader.load(f"{table.path}/{about['trees']}")
         return model
 
     def predict_folds(self, split: DataFrame, layout: Layout) -> DataFrame:
-        """One pooled model per fold.
+        """One pooled model per fold. This model becomes the last fit that succeeded.
 
-        The split must follow a shared calendar, or the future of one series would inform the
+        Several series must follow a shared calendar, or the future of one would inform the
         forecast of another.
         """
-        tests = split.where(~F.col("is_train"))
+        tests, fits = split.where(~F.col("is_train")), {}
 
         def outcome(fold: int) -> DataFrame:
             in_fold = F.col("fold") == fold
             try:
                 fresh = BoostedTrees(self.features, self.settings)
-                fresh.fit(split.where(in_fold & F.col("is_train")), layout)
+                fits[fold] = fresh.fit(split.where(in_fold & F.col("is_train")), layout)
             except Exception as error:
                 failed = outcome_columns(layout, F.lit(None), F.lit(describe(error)))
                 return tests.where(in_fold).select(*failed)
@@ -191,36 +232,51 @@ class BoostedTrees:
             return predicted.select(*outcome_columns(layout, F.col("prediction")))
 
         folds = tests.agg(F.sort_array(F.collect_set("fold"))).first()[0]
-        if not folds:
-            return tests.select(*outcome_columns(layout, F.lit(None)))
-        return union_all(run_concurrently(split.sparkSession, outcome, folds))
+        outcomes = run_concurrently(split.sparkSession, outcome, folds)
+        self._ensemble = fits[max(fits)].ensemble if fits else None
+        return union_all(outcomes or [tests.select(*outcome_columns(layout, F.lit(None)))])
 
     def tune(
         self, train: DataFrame, validation: DataFrame, layout: Layout, n_trials: int = 30
     ) -> DataFrame:
         """Train with `n_trials` settings, and mark the lowest validation `mae` as `is_best`.
 
-        Trials share their passes over the data, as many at a time as may be broadcast.
+        Trials run side by side, the longest first.
         """
-        blocks, watched = self._pack(train, layout), self._pack(validation, layout)
+        examples, n_train = self._examples(train, layout)
+        watched, n_validation = self._examples(validation, layout)
         trials = search.draw_trials(SEARCH_SPACE, n_trials, self.settings.seed)
-        errors = []
-        for runs in _in_waves([replace(self.settings, **trial) for trial in trials]):
-            *_, models = passes.grow(blocks, runs)
-            errors += passes.mean_absolute_errors(watched, models)
-        best = errors.index(min(errors))
+        runs = [replace(self.settings, **trial) for trial in trials]
+
+        def error_of(settings: TreeSettings) -> tuple[TreeSettings, float]:
+            predicted = settings.estimator(n_train).fit(examples).transform(watched)
+            return settings, score(predicted, "label").first()["mae"]
+
+        longest_first = sorted(runs, key=lambda run: -run.n_estimators * run.max_depth)
+        errors = dict(run_concurrently(train.sparkSession, error_of, longest_first))
+        best = min(runs, key=errors.get)
         rows = [
-            (number, *trial.values(), blocks.n_rows, watched.n_rows, errors[number], number == best)
-            for number, trial in enumerate(trials)
+            (number, *trial.values(), None, None, n_train, n_validation, errors[run], run is best)
+            for number, (trial, run) in enumerate(zip(trials, runs, strict=True))
         ]
         return literal_table(train.sparkSession, rows, TRIALS)
 
-    def _pack(self, rows: DataFrame, layout: Layout) -> passes.Blocks:
+    def _vector(self) -> Column:
+        values = (F.coalesce(named(name).cast("double"), F.lit(math.nan)) for name in self.features)
+        return array_to_vector(F.array(*values))
+
+    def _examples(self, rows: DataFrame, layout: Layout) -> tuple[DataFrame, int]:
+        """The complete rows and their number, in partitions and an order that their keys fix."""
         complete = complete_rows(rows, layout, self.features)
-        blocks = passes.Blocks.pack(complete, layout, self.features)
-        if not blocks.n_rows:
+        label = named(layout.target).cast("double").alias("label")
+        examples = complete.select(*layout.row_key, label, self._vector().alias("_features"))
+        if not (n_rows := examples.count()):
             raise ValueError("There are no rows in which the target and all features are present")
-        return blocks
+        n_small = min(math.ceil(n_rows / SMALL_PARTITION_ROWS), FEW_PARTITIONS)
+        n_partitions = max(n_small, math.ceil(n_rows / LARGE_PARTITION_ROWS))
+        dealt = examples.repartition(n_partitions, *layout.row_key)
+        ordered = dealt.sortWithinPartitions(*layout.row_key).select("label", "_features")
+        return checkpoint(ordered), n_rows
 
 
 def best_size(curve: Sequence[float], patience: int) -> int:
@@ -234,17 +290,9 @@ def best_size(curve: Sequence[float], patience: int) -> int:
     return best
 
 
-def rank_features(importance: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Number each model's features by descending `importance`."""
-    order = Window.partitionBy(*by).orderBy(F.desc("importance"), "feature")
-    return importance.withColumn("rank", F.row_number().over(order))
-
-
-def _in_waves(runs: Sequence[TreeSettings]) -> Iterator[list[TreeSettings]]:
-    wave: list[TreeSettings] = []
-    for settings in runs:
-        if wave and sum(map(passes.node_bound, [*wave, settings])) > passes.MAX_NODES:
-            yield wave
-            wave = []
-        wave.append(settings)
-    yield wave
+def _first_trees(spark: SparkSession, model: GBTRegressionModel, size: int) -> GBTRegressionModel:
+    """The model as it was at `size` trees. Only the Java class has a constructor for this."""
+    whole, kind = model._java_obj, spark._jvm.org.apache.spark.ml.regression.GBTRegressionModel
+    parts = whole.trees()[:size], whole.treeWeights()[:size]
+    shortened = GBTRegressionModel(kind(whole.uid(), *parts, whole.numFeatures()))
+    return shortened.setFeaturesCol(model.getFeaturesCol())

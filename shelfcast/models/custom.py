@@ -33,10 +33,8 @@ class _PerSeriesForecaster(ABC):
         return dict(self.settings)
 
     def predict_folds(self, split: DataFrame, layout: Layout) -> DataFrame:
-        """A struct column `settings`, if the split has one, overrides settings fold by fold."""
         kept = [*layout.keys, "fold", layout.date, layout.target]
-        overrides = ["settings"] if "settings" in split.columns else []
-        rows = split.select(*dict.fromkeys([*kept, *self.features, *overrides, "is_train"]))
+        rows = split.select(*dict.fromkeys([*kept, *self.features, "is_train"]))
         schema = StructType([*rows.select(*kept).schema, *StructType.fromDDL(RESULTS)])
 
         def run(fold: pa.Table) -> pa.Table:
@@ -52,10 +50,9 @@ class _PerSeriesForecaster(ABC):
         rows = rows.to_pandas(date_as_object=False, use_threads=False)
         tested = fold.select(kept).filter(~is_train)
         n = len(tested)
-        overrides = fold["settings"][0].as_py() if "settings" in fold.column_names else None
         predictions, failure, importances = np.full(n, np.nan), None, None
         try:
-            model = self.model_class(**(self.settings | (overrides or {})))
+            model = self.model_class(**self.settings)
             values = self._fit_predict(model, rows[is_train], rows[~is_train], layout)
             predictions = np.asarray(values, dtype=float).reshape(n)
             importances = getattr(model, "feature_importances_", None)

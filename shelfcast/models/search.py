@@ -23,8 +23,13 @@ def uniform(low: float, high: float) -> Range:
     return lambda position: low + position * (high - low)
 
 
-def logarithmic(low: float, high: float, kind: Callable = float) -> Range:
-    return lambda position: kind(low * (high / low) ** position)
+def logarithmic(low: float, high: float) -> Range:
+    return lambda position: low * (high / low) ** position
+
+
+def harmonic(low: int, high: int) -> Range:
+    """Whole numbers whose reciprocals are evenly spread, so that a doubling halves the trials."""
+    return lambda position: round(1 / uniform(1 / low, 1 / high)(position))
 
 
 def one_of(*options) -> Range:

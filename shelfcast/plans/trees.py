@@ -1,18 +1,20 @@
-"""Boosted trees: one model pooled over the store series, and a backtest on the best seller."""
+"""Boosted trees: one model pooled over the store series, and a backtest on the best seller.
+
+A job on the store series whose `output_dir` holds the winner of `gbt_tune` trains with it.
+"""
 
 from __future__ import annotations
 
-from dataclasses import astuple
+from dataclasses import astuple, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.metrics import mae
 from shelfcast.layout import PRODUCT_DEMAND, STORE_SALES
-from shelfcast.models.boosted import SEARCH_SPACE, TRIALS, BoostedTrees, rank_features
+from shelfcast.models.boosted import SEARCH_SPACE, TRIALS, BoostedTrees
 from shelfcast.models.recursive import forecast_recursively
 from shelfcast.models.search import winners
-from shelfcast.models.series_trees import SeriesTrees
 from shelfcast.operators.backtest import Backtest, backtest
 from shelfcast.operators.evaluation import score
 from shelfcast.operators.features import add_features, complete_rows
@@ -20,6 +22,7 @@ from shelfcast.operators.ranking import top_series
 from shelfcast.plans import inputs
 from shelfcast.plans.features import model_matrix
 from shelfcast.settings import Settings
+from shelfcast.sources.storage import materialize
 from shelfcast.sources.stored import TableFolder
 from shelfcast.sources.tables import literal_table
 
@@ -71,13 +74,17 @@ def gbt_score(
 
 
 def gbt_importance(
-    spark: SparkSession, data_dir: str, settings: Settings = Settings()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Rank the features by how much the pooled model gains from them."""
     matrix = model_matrix(spark, data_dir, settings.features)
     if _lacks(matrix, "train"):
         return literal_table(spark, [], IMPORTANCE)
-    model = _new_model(settings).fit(_part(matrix, "train"), STORE_SALES)
+    model = pooled_model(settings, TableFolder(spark, output_dir))
+    model.fit(_part(matrix, "train"), STORE_SALES)
     return model.importance(spark).withColumn("in_top_20", F.col("rank") <= 20)
 
 
@@ -93,8 +100,9 @@ def gbt_early_stopping(
     if _lacks(matrix, "train", "validation"):
         return literal_table(spark, [], STOPPING)
     train, validation = _part(matrix, "train"), _part(matrix, "validation")
-    model = _new_model(settings).fit(train, STORE_SALES, validation, patience)
-    model.save(TableFolder(spark, output_dir).table("tree_model"))
+    output = TableFolder(spark, output_dir)
+    model = pooled_model(settings, output).fit(train, STORE_SALES, validation, patience)
+    model.save(output.table("tree_model"))
     return literal_table(spark, [astuple(model.stopping)], STOPPING)
 
 
@@ -109,38 +117,62 @@ def gbt_tune(
     if _lacks(matrix, "train", "validation"):
         return literal_table(spark, [], TRIALS)
     train, validation = _part(matrix, "train"), _part(matrix, "validation")
-    trials = _new_model(settings).tune(train, validation, STORE_SALES, settings.tree_trials)
-    tables = {"trials": trials, "best_settings": winners(trials, SEARCH_SPACE)}
-    return TableFolder(spark, output_dir).write_all(tables)["trials"]
+    model = BoostedTrees(settings.features.names, settings.trees)
+    trials = model.tune(train, validation, STORE_SALES, settings.tree_trials)
+    tables = {"tree_trials": trials, "best_tree_settings": winners(trials, SEARCH_SPACE)}
+    return TableFolder(spark, output_dir).write_all(tables)["tree_trials"]
 
 
 def gbt_recursive_forecast(
-    spark: SparkSession, data_dir: str, horizon: int = 30, settings: Settings = Settings()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    horizon: int = 30,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Train on all complete rows and forecast every store series day after day."""
-    matrix = model_matrix(spark, data_dir, settings.features)
-    if matrix.isEmpty():
-        return literal_table(spark, [], FORECASTS)
-    model = _new_model(settings).fit(matrix, STORE_SALES)
-    history = inputs.store_sales(spark, data_dir)
-    steps = forecast_recursively(model, history, STORE_SALES, horizon, settings.features)
+    history, output = inputs.store_sales(spark, data_dir), TableFolder(spark, output_dir)
+    steps = recursive_forecast(history, horizon, settings, output)
     shown = [name for name in ("lag_1", "rolling_mean_7") if name in steps.columns]
     return steps.select(*STORE_SALES.keys, "horizon", "date", "forecast", *shown)
 
 
+def recursive_forecast(
+    history: DataFrame, horizon: int, settings: Settings, output: TableFolder
+) -> DataFrame:
+    """The forecasts of a pooled model that learned from these store days; none if it cannot."""
+    spec = settings.features
+    matrix = complete_rows(
+        materialize(add_features(history, STORE_SALES, spec)), STORE_SALES, spec.names
+    )
+    if matrix.isEmpty():
+        return literal_table(history.sparkSession, [], FORECASTS)
+    model = pooled_model(settings, output).fit(matrix, STORE_SALES)
+    return forecast_recursively(model, history, STORE_SALES, horizon, spec)
+
+
+def pooled_model(settings: Settings, output: TableFolder) -> BoostedTrees:
+    """An untrained model, with the winner of a search stored in `output` laid over the settings."""
+    stored = output.table("best_tree_settings")
+    winner = stored.read().first().asDict() if stored.exists() else {}
+    return BoostedTrees(settings.features.names, replace(settings.trees, **winner))
+
+
 def tree_inputs(daily: DataFrame, settings: Settings) -> DataFrame:
     """The complete feature rows of the products in `daily`."""
     demand = daily.select(*PRODUCT_DEMAND.columns)
-    features = add_features(demand, PRODUCT_DEMAND, settings.features)
+    features = materialize(add_features(demand, PRODUCT_DEMAND, settings.features))
     return complete_rows(features, PRODUCT_DEMAND, settings.features.names)
 
 
-def backtest_product_trees(daily: DataFrame, settings: Settings, output: TableFolder) -> Backtest:
-    """Backtest trees on each product in `daily`; store the predictions and feature importance."""
-    model = SeriesTrees(settings.features.names, settings.trees)
-    split = settings.tree_folds.split(tree_inputs(daily, settings), PRODUCT_DEMAND)
+def backtest_product_trees(rows: DataFrame, settings: Settings, output: TableFolder) -> Backtest:
+    """Backtest trees on one product's `tree_inputs`; store predictions and the last importance."""
+    model = BoostedTrees(settings.features.names, settings.trees)
+    split = settings.tree_folds.split(rows, PRODUCT_DEMAND)
     result = backtest(split, PRODUCT_DEMAND, model).stored(output)
-    output.write("feature_importance", rank_features(model.importance(result), ["stockcode"]))
+    unranked = literal_table(output.spark, [], IMPORTANCE).drop("in_top_20")
+    ranked = model.importance(output.spark) if model.is_fitted else unranked
+    output.write("feature_importance", ranked)
     return result
 
 
@@ -149,12 +181,11 @@ def gbt_backtest(
     data_dir: str,
     output_dir: str | None = None,
     settings: Settings = Settings(),
-    n_products: int = 1,
 ) -> DataFrame:
     """Backtest trees on the best seller, and store their metrics and feature importance."""
     output = TableFolder(spark, output_dir)
-    best = top_series(inputs.daily(spark, data_dir), PRODUCT_DEMAND, n_products)
-    result = backtest_product_trees(best, settings, output)
+    best = top_series(inputs.daily(spark, data_dir), PRODUCT_DEMAND, 1)
+    result = backtest_product_trees(tree_inputs(best, settings), settings, output)
     output.write_all({"product_metrics": result.by_series(), "failed_folds": result.failures})
     return result.predictions
 
@@ -167,11 +198,7 @@ def _lacks(matrix: DataFrame, *splits: str) -> bool:
     return not set(splits) <= set(matrix.agg(F.collect_set("split")).first()[0])
 
 
-def _new_model(settings: Settings) -> BoostedTrees:
-    return BoostedTrees(settings.features.names, settings.trees)
-
-
 def _train_and_store(train: DataFrame, settings: Settings, output: TableFolder) -> BoostedTrees:
-    model = _new_model(settings).fit(train, STORE_SALES)
+    model = pooled_model(settings, output).fit(train, STORE_SALES)
     model.save(output.table("tree_model"))
     return model

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, fields, is_dataclass, replace
+from dataclasses import dataclass, field, fields, is_dataclass, replace
 from typing import TypeVar
 
 from shelfcast.functions.metrics import STANDARD_METRICS
+from shelfcast.models.boosted import TreeSettings
 from shelfcast.models.seasonal_solver import SeasonalSettings
-from shelfcast.models.trees import TreeSettings
 from shelfcast.operators.features import FeatureSpec
 from shelfcast.operators.folds import WalkForward
 
@@ -20,6 +20,8 @@ MODELS = ("naive_seasonal", "seasonal_trend", "boosted_trees")
 @dataclass(frozen=True)
 class Settings:
     experiment: str = "demand_forecasting"
+    # The named datasets below a data folder, and the format of each: csv, parquet or xlsx.
+    datasets: Mapping[str, str] = field(default_factory=dict)
     models: Sequence[str] = MODELS
     metrics: Sequence[str] = tuple(STANDARD_METRICS.names)
     features: FeatureSpec = FeatureSpec()
@@ -37,8 +39,9 @@ class Settings:
     min_tree_train: int = 50
     min_tree_test: int = 10
 
-    # Whether to search the learned models' settings first, and how many combinations to try.
-    tune: bool = False
+    # Whether to search the settings of both learned models first, or of those named, and how many
+    # combinations to try.
+    tune: bool | Sequence[str] = False
     seasonal_trials: int = 20
     tree_trials: int = 30
 
@@ -47,6 +50,11 @@ class Settings:
             raise ValueError(f"Enable one or more of {MODELS}, not {list(self.models)}")
         if not self.metrics:
             raise ValueError("Choose at least one metric")
+        if not isinstance(self.tune, bool) and set(self.tune) - set(MODELS[1:]):
+            raise ValueError(f"Only {MODELS[1:]} can be tuned, not {list(self.tune)}")
+
+    def tunes(self, model: str) -> bool:
+        return self.tune if isinstance(self.tune, bool) else model in self.tune
 
     @property
     def seasonal_folds(self) -> WalkForward:
@@ -61,7 +69,7 @@ class Settings:
 
 def override(settings: Section, values: Mapping) -> Section:
     """The settings with nested `values`, as read from a YAML file, laid over them."""
-    if unknown := set(values) - {field.name for field in fields(settings)}:
+    if unknown := set(values) - {each.name for each in fields(settings)}:
         raise ValueError(f"{type(settings).__name__} has no settings named {sorted(unknown)}")
     changes = {}
     for name, value in values.items():

@@ -7,21 +7,18 @@ from pyspark.sql import functions as F
 
 from shelfcast.errors import NotFittedError
 from shelfcast.layout import Layout
-from shelfcast.models import boosting_passes
-from shelfcast.models.boosted import SEARCH_SPACE, BoostedTrees, best_size
+from shelfcast.models.boosted import SEARCH_SPACE, BoostedTrees, TreeSettings, best_size
 from shelfcast.models.recursive import forecast_recursively
 from shelfcast.models.search import draw_trials, winners
-from shelfcast.models.series_trees import SeriesTrees
-from shelfcast.models.trees import Block, Ensemble, TreeSettings, as_matrix
 from shelfcast.operators.backtest import backtest
 from shelfcast.operators.evaluation import score
 from shelfcast.operators.features import FeatureSpec, add_calendar, add_features
 from shelfcast.operators.folds import WalkForward
-from tests.support import SERIES, assert_rows, column, series_table
+from tests.support import SERIES, assert_rows, column, executed_plan, series_table
 
 ROWS = Layout((), "id", "y")
 FEATURES = ["strong", "weak", "noise", "constant"]
-QUICK = TreeSettings(n_estimators=96, max_depth=3, learning_rate=0.1)
+QUICK = TreeSettings(n_estimators=16, max_depth=3, learning_rate=0.4)
 TINY = TreeSettings(n_estimators=4, max_depth=3, learning_rate=0.8, colsample=1)
 
 
@@ -33,57 +30,54 @@ def planted(n, seed):
 
 
 def by_brute_force(x, residual, settings, depth):
-    """Each row's leaf value, and the total gain, found by trying every split at every node."""
+    """Each row's leaf value, found by trying every split at every node."""
 
-    def pull(rows):
-        return np.sign(rows.sum()) * max(abs(rows.sum()) - settings.reg_alpha, 0)
-
-    def quality(rows):
-        return pull(rows) ** 2 / (len(rows) + settings.reg_lambda)
-
-    def merit(left):
-        return quality(residual[left]) + quality(residual[~left]) - quality(residual)
+    def removed(left):
+        sides = (residual[left], residual[~left])
+        return residual.var() * len(residual) - sum(side.var() * len(side) for side in sides)
 
     splits = [values <= cut for values in x for cut in np.unique(values)]
     smallest = settings.min_child_weight
     splits = [left for left in splits if smallest <= left.sum() <= len(left) - smallest]
-    values = np.full(len(residual), pull(residual) / (len(residual) + settings.reg_lambda))
-    if not depth or not splits or merit(best := max(splits, key=merit)) <= settings.gamma:
-        return values, 0.0
-    gain = residual.var() * len(residual)
-    for side in (best, ~best):
-        values[side], deeper = by_brute_force(x[:, side], residual[side], settings, depth - 1)
-        gain += deeper - residual[side].var() * side.sum()
-    return values, gain
+    values = np.full(len(residual), residual.mean())
+    if depth and splits:
+        best = max(splits, key=removed)
+        for side in (best, ~best):
+            values[side] = by_brute_force(x[:, side], residual[side], settings, depth - 1)
+    return values
+
+
+@pytest.mark.parametrize("min_child_weight", [1, 4000])
+def test_trees_equal_a_brute_force_search_over_all_rows(spark, min_child_weight):
+    random = np.random.default_rng(0)
+    x = random.integers(0, 8, (4, 25_000))
+    y = x[0] * (x[1] > 3) + random.normal(size=25_000)
+    settings = replace(TINY, learning_rate=0.3, subsample=1, min_child_weight=min_child_weight)
+    expected = by_brute_force(x, y, settings, settings.max_depth)
+    for _ in range(settings.n_estimators - 1):
+        expected += 0.3 * by_brute_force(x, y - expected, settings, settings.max_depth)
+    rows = spark.createDataFrame(pd.DataFrame(x.T, columns=FEATURES).assign(id=range(len(y)), y=y))
+    predicted = BoostedTrees(FEATURES, settings).fit(rows, ROWS).predict(rows)
+    np.testing.assert_allclose(column(predicted, "prediction", "id"), expected, atol=1e-9)
 
 
 @pytest.mark.parametrize(
-    "penalties",
+    ("n_rows", "step", "limits", "expected"),
     [
-        {},
-        {"reg_lambda": 0},
-        {"reg_alpha": 2, "reg_lambda": 5},
-        {"gamma": 4},
-        {"min_child_weight": 15},
+        (511, 10, {"min_child_weight": 200}, [0, 10]),
+        (512, 10, {"min_child_weight": 200}, [0, 10]),
+        (2048, 10, {"min_child_weight": 200}, [0, 10]),
+        (398, 10, {"min_child_weight": 200}, [5, 5]),
+        (2048, 0.2, {"gamma": 5}, [0, 0.2]),
+        (2048, 0.2, {"gamma": 20.4}, [0, 0.2]),
+        (2048, 0.2, {"gamma": 20.5}, [0.1, 0.1]),
     ],
 )
-def test_trees_equal_a_brute_force_search(penalties):
-    random = np.random.default_rng(0)
-    x = random.integers(0, 8, (4, 120))
-    residual = x[0] * (x[1] > 3) + random.normal(size=120)
-    settings = TreeSettings(max_depth=4, learning_rate=0.3, subsample=1, colsample=1, **penalties)
-    for tree in Block(as_matrix(x), residual).boost(range(3), settings):
-        values, gain = by_brute_force(x, residual, settings, settings.max_depth)
-        np.testing.assert_allclose(Ensemble(0.0, [tree]).predict(as_matrix(x)), 0.3 * values)
-        assert tree["gain"].sum() == pytest.approx(gain)
-        residual = residual - 0.3 * values
-
-
-def test_a_tree_may_see_no_rows_at_all():
-    block = Block(as_matrix([[1.0]]), np.ones(1))
-    trees = list(block.boost(range(20), TreeSettings(subsample=0.5)))
-    assert {len(tree) for tree in trees} == {1}
-    assert {tree["value"][0] > 0 for tree in trees} == {True, False}
+def test_limits_mean_the_same_at_every_size(spark, n_rows, step, limits, expected):
+    rows = spark.range(n_rows).selectExpr("id", "id % 2 AS x", f"double(id % 2 * {step}) AS y")
+    settings = TreeSettings(n_estimators=2, max_depth=1, learning_rate=1, subsample=1, **limits)
+    predicted = BoostedTrees(["x"], settings).fit(rows, ROWS).predict(rows.where("id < 2"))
+    assert column(predicted, "prediction", "id") == pytest.approx(expected)
 
 
 @pytest.fixture(scope="module")
@@ -101,32 +95,10 @@ def model(train):
     return BoostedTrees(FEATURES, QUICK).fit(train, ROWS)
 
 
-@pytest.fixture(scope="module")
-def tree_by_tree_rmse():
-    """The held-out error of boosting with every split chosen from all training rows."""
-    rows, later = planted(6000, 1), planted(1000, 2)
-    block = Block(as_matrix(rows[FEATURES].T), (rows["y"] - rows["y"].mean()).to_numpy())
-    ensemble = Ensemble(rows["y"].mean(), list(block.boost(range(QUICK.n_estimators), QUICK)))
-    return np.sqrt(np.mean((ensemble.predict(as_matrix(later[FEATURES].T)) - later["y"]) ** 2))
-
-
-def test_boosting_in_passes_is_as_accurate_as_tree_by_tree(model, held_out, tree_by_tree_rmse):
-    assert len(model.ensemble.trees) == QUICK.n_estimators
-    assert score(model.predict(held_out), "y").first().rmse < 1.03 * tree_by_tree_rmse
-
-
-def test_more_blocks_than_proposers(train, held_out, tree_by_tree_rmse, monkeypatch):
-    monkeypatch.setattr(boosting_passes, "MAX_BLOCK_ROWS", 300)
-    model = BoostedTrees(FEATURES, QUICK).fit(train, ROWS)
-    assert score(model.predict(held_out), "y").first().rmse < 1.05 * tree_by_tree_rmse
-
-
-def test_leaf_values_rest_on_all_rows(train, monkeypatch):
-    monkeypatch.setattr(boosting_passes, "MAX_BLOCK_ROWS", 300)
-    single = TreeSettings(n_estimators=1, max_depth=2, learning_rate=1, subsample=1, reg_lambda=0)
-    predicted = BoostedTrees(FEATURES, single).fit(train, ROWS).predict(train)
-    leaves = predicted.groupBy("prediction").avg("y").collect()
-    assert len(leaves) == 4 and all(value == pytest.approx(mean) for value, mean in leaves)
+def test_a_planted_signal_is_learned_and_predicted_without_python(model, held_out):
+    assert model.ensemble.getNumTrees == QUICK.n_estimators
+    assert score(model.predict(held_out), "y").first().rmse < 0.65
+    assert "Python" not in executed_plan(model.predict(held_out))
 
 
 def test_neither_row_order_nor_storage_changes_the_model(model, train, held_out, output):
@@ -159,27 +131,28 @@ def test_patience(curve, best):
     assert best_size(curve, patience=2) == best
 
 
-def test_early_stopping_keeps_the_best_trees(model, train, held_out):
-    damped = held_out.withColumn("y", F.col("y") * 0.7 + 1.7)
-    stopped = BoostedTrees(FEATURES, QUICK).fit(train, ROWS, damped, patience=10)
-    stopping, kept = stopped.stopping, stopped.ensemble.trees
-    assert stopping.rounds_run == len(stopping.validation_curve) == len(kept) + 10 < 96
-    assert stopping.best_rmse == min(stopping.validation_curve)
-    assert score(stopped.predict(damped), "y").first().rmse == pytest.approx(stopping.best_rmse)
-    assert all(map(np.array_equal, kept, model.ensemble.trees))
+def test_early_stopping_keeps_the_best_trees(train, held_out, output):
+    early = BoostedTrees(FEATURES, replace(QUICK, n_estimators=5)).fit(train, ROWS)
+    watched = early.predict(held_out).withColumn("y", F.col("prediction"))
+    stopped = BoostedTrees(FEATURES, QUICK).fit(train, ROWS, watched, patience=4)
+    stopping = stopped.stopping
+    assert (stopping.best_round, stopping.rounds_run, len(stopping.validation_curve)) == (5, 9, 9)
+    assert stopping.best_rmse == min(stopping.validation_curve) == pytest.approx(0)
+    stopped.save(output.table("m"))
+    loaded = BoostedTrees.load(output.table("m"))
+    assert score(loaded.predict(watched), "y").first().rmse == pytest.approx(0)
 
 
 def test_trials_cover_the_whole_ranges():
     trials = pd.DataFrame(draw_trials(SEARCH_SPACE, 30))
     assert set(trials["max_depth"]) == set(range(3, 13))
-    assert 100 <= trials["n_estimators"].min() < 115 and 1800 < trials["n_estimators"].max() <= 2000
+    assert 100 <= trials["n_estimators"].min() < 115 and 1200 < trials["n_estimators"].max() <= 2000
     assert trials["learning_rate"].between(0.001, 0.1).all() and not trials.duplicated().any()
 
 
 def test_a_trial_scores_what_a_fit_with_its_settings_scores(train, held_out, monkeypatch):
     monkeypatch.setitem(SEARCH_SPACE, "n_estimators", lambda position: 2 + int(3 * position))
     monkeypatch.setitem(SEARCH_SPACE, "max_depth", lambda position: 3)
-    monkeypatch.setattr(boosting_passes, "MAX_NODES", 7 * 15)
     trials = BoostedTrees(FEATURES).tune(train, held_out, ROWS, n_trials=3)
     sizes = trials.select("trial", "n_train", "n_validation")
     assert_rows(sizes, [(n, 6000, 1000) for n in range(3)])
@@ -212,14 +185,12 @@ def test_a_failed_pooled_fold_does_not_stop_the_other(spark):
     assert_rows(result.predictions.select("fold", "prediction"), [(1, 4.0), (1, 4.0)])
 
 
-def test_trees_per_series_learn_from_their_own_series(spark):
-    weekends = np.array([9, 1, 1, 1, 1, 1, 9] * 12)
-    df = add_calendar(series_table(spark, a=weekends, b=10 - weekends), "date")
-    model = SeriesTrees(["month", "is_weekend"], replace(QUICK, colsample=1))
+def test_a_backtest_leaves_the_last_fit(spark):
+    df = add_calendar(series_table(spark, a=[9, 1, 1, 1, 1, 1, 9] * 12), "date")
+    model = BoostedTrees(["month", "is_weekend"], TINY)
     result = backtest(WalkForward(2, 56, 14, 14).split(df, SERIES), SERIES, model)
-    assert max(column(result.by_series(), "mae")) < 0.05
-    decisive = model.importance(result).where("importance > 0.99")
-    assert column(decisive, "feature") == ["is_weekend"] * 2
+    assert result.overall().first().mae < 0.05
+    assert column(model.importance(spark).where("importance > 0.99"), "feature") == ["is_weekend"]
 
 
 def test_misuse(train, output):
@@ -229,5 +200,5 @@ def test_misuse(train, output):
         BoostedTrees.load(output.table("absent"))
     with pytest.raises(ValueError, match="subsample"):
         TreeSettings(subsample=0)
-    with pytest.raises(ValueError, match="nodes"):
-        BoostedTrees(FEATURES, TreeSettings(max_depth=16)).fit(train, ROWS)
+    with pytest.raises(ValueError, match="cannot honour"):
+        TreeSettings(reg_lambda=1)

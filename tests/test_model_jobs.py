@@ -1,22 +1,33 @@
-"""The jobs with learned models, at their default settings, judged on days they never saw."""
+"""The jobs with learned models, judged on days they never saw.
 
+They run at their default settings, except that a thousand trees take minutes per fit. Fewer trees
+with larger steps stand in for them, under the same bounds, unless TEST_ALL_TREES is set.
+"""
+
+import os
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from inspect import signature
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from shelfcast.plans import seasonal, trees
+from shelfcast.models.boosted import BoostedTrees, TreeSettings
+from shelfcast.plans import features, planning, seasonal, training, trees
 from shelfcast.plans.inputs_sql import DAILY_DEMAND
 from shelfcast.plans.maintenance_sql import MERGED_HISTORY
-from shelfcast.settings import Settings
+from shelfcast.settings import MODELS, Settings
 from shelfcast.sources.stored import TableFolder
 from tests.support import column, run_sql
 
 KEYS = ["store", "item_nbr"]
+ALL_TREES = "TEST_ALL_TREES" in os.environ
+SETTINGS = Settings() if ALL_TREES else Settings(trees=TreeSettings(25, learning_rate=0.2))
 
 JOBS = [
+    planning.best_model_forecast,
+    training.model_leaderboard,
     trees.gbt_fit,
     trees.gbt_score,
     trees.gbt_importance,
@@ -25,6 +36,7 @@ JOBS = [
     trees.gbt_backtest,
     seasonal.seasonal_trend_fit,
     seasonal.seasonal_trend_forecast,
+    seasonal.seasonal_trend_calendar_forecast,
     seasonal.seasonal_trend_band_check,
     seasonal.seasonal_trend_score,
     seasonal.seasonal_trend_holidays,
@@ -70,7 +82,7 @@ def run(spark, larger_sample_dir, outputs):
     def to_pandas(job):
         folder = outputs.folder(job.__name__).path
         options = {"output_dir": folder} if "output_dir" in signature(job).parameters else {}
-        return job(spark, larger_sample_dir, **options).toArrow().to_pandas()
+        return job(spark, larger_sample_dir, settings=SETTINGS, **options).toArrow().to_pandas()
 
     with ThreadPoolExecutor(4) as pool:
         started = {job: pool.submit(to_pandas, job) for job in JOBS}
@@ -101,6 +113,14 @@ def test_seasonal_forecast(run, series, sales):
     assert 0.6 <= judged.eval("forecast_lower <= sales <= forecast_upper").mean() <= 0.95
 
 
+def test_calendar_forecasts_agree_with_the_daily_one(run, series):
+    rows = run(seasonal.seasonal_trend_calendar_forecast)
+    assert len(rows) == 60 * (series["n"] >= 100).sum()
+    assert rows.eval("forecast_lower <= forecast <= forecast_upper").all()
+    soon = rows.query("frequency == 'business_day' or frequency == 'weekly' and step <= 4")
+    assert len(soon.merge(run(seasonal.seasonal_trend_forecast))) == len(soon)
+
+
 def test_bands_are_checked_against_delivered_sales(run, sales):
     later = sales[[*KEYS, "sale_date", "sales"]].rename(columns={"sale_date": "date"})
     expected = run(seasonal.seasonal_trend_forecast).merge(later, how="left")
@@ -142,6 +162,8 @@ def test_seasonal_search(run, series, outputs):
     lowest = trials.sort_values(["mae", "trial"]).groupby(KEYS).head(1)
     assert lowest["is_best"].all() and trials["is_best"].sum() == n_series
     assert output.read("best_settings").count() == n_series
+    held_out = run(seasonal.seasonal_trend_score).merge(series.query("n >= 600")).merge(lowest)
+    assert held_out["mae"].mean() <= 0.95 * held_out.eval("abs(actual - early_level)").mean()
 
 
 def test_tuned_forecasts_reuse_the_stored_winners(
@@ -185,20 +207,64 @@ def test_tree_importance(run):
     assert ranked["rank"]["day_of_week"] < ranked["rank"].filter(like="is_month").min()
 
 
-def test_tree_early_stopping(run, outputs):
+def test_tree_early_stopping(spark, larger_sample_dir, run, outputs):
     output = outputs.folder("gbt_early_stopping")
     (row,) = run(trees.gbt_early_stopping).itertuples()
-    assert len(row.validation_curve) == row.rounds_run == min(row.best_round + 50, 1000)
+    assert len(row.validation_curve) == row.rounds_run == min(row.best_round + 50, row.max_rounds)
     assert row.best_round == row.validation_curve.argmin() + 1
-    assert row.best_rmse <= 0.7 * row.validation_curve[0]
-    assert output.read("tree_model").where("node = 0").count() == row.best_round
+    sold = features.model_matrix(spark, larger_sample_dir).toArrow().to_pandas().groupby("split")
+    gaps = sold.get_group("validation")["sales"] - sold.get_group("train")["sales"].mean()
+    assert row.best_rmse <= 0.7 * np.sqrt((gaps**2).mean())
+    assert BoostedTrees.load(output.table("tree_model")).ensemble.getNumTrees == row.best_round
+
+
+def test_a_later_fit_adopts_the_winning_trees(spark, larger_sample_dir, output, request):
+    if not ALL_TREES:
+        request.getfixturevalue("short_trials")
+    trials = trees.gbt_tune(spark, larger_sample_dir, output.path)
+    assert column(trials, "trial") == list(range(30))
+    assert column(trials, "is_best", "mae", "trial") == [True] + [False] * 29
+    refitted = trees.gbt_fit(spark, larger_sample_dir, output.path)
+    errors = refitted.where("split = 'validation'").first()
+    assert errors.mae == pytest.approx(min(column(trials, "mae")))
+    assert errors.mae <= 0.85 * errors.baseline_mae
+
+
+def test_trees_hold_their_own_on_the_leaderboard(run):
+    board = run(training.model_leaderboard).set_index("model")
+    assert board["n"].nunique() == 1
+    assert board["mae"]["boosted_trees"] <= 1.1 * board["mae"]["naive_seasonal"]
+
+
+def test_each_series_gets_the_forecast_of_its_best_model(run, series, sales, outputs):
+    rows = run(planning.best_model_forecast)
+    assert len(rows) == 30 * len(series) and rows["model"].nunique() == 3
+    errors = rows[list(planning.ERROR_COLUMNS.values())].fillna(np.inf).to_numpy()
+    assert list(rows["model"]) == [MODELS[place] for place in errors.argmin(axis=1)]
+    issued = rows[[*KEYS, "date", "forecast"]]
+    jobs = [seasonal.seasonal_trend_forecast, trees.gbt_recursive_forecast]
+    for model, job in zip(MODELS[1:], jobs, strict=True):
+        assert len(issued[rows["model"] == model].merge(run(job))) == (rows["model"] == model).sum()
+
+    history = sales.query("batch_no == 0")
+    cut = history["sale_date"].max() - timedelta(days=30)
+    trial = outputs.folder("best_model_forecast").read("held_out_forecasts").toArrow().to_pandas()
+    scored = trial.dropna().query("model == 'naive_seasonal'")
+    assert (scored["date"] > cut).all()
+    assert list(scored["forecast"]) == week_earlier(scored, history[history["sale_date"] <= cut])
+    assert len(scored) == rows.drop_duplicates(KEYS)["n_scored"].sum()
+
+    judged = rows.merge(series.query("n >= 600")).merge(sales.rename(columns={"sale_date": "date"}))
+    judged["naive"] = week_earlier(judged, history)
+    assert error_ratio(judged, "sales", "forecast", "naive") <= 0.85
 
 
-def test_tree_search_stores_its_winner(spark, sample_dir, output):
-    trials = trees.gbt_tune(spark, sample_dir, output.path, Settings(tree_trials=2))
-    assert column(trials, "is_best", "mae") == [True, False]
-    stored = output.read("best_settings").first().asDict()
-    assert stored.items() <= trials.where("is_best").first().asDict().items()
+def week_earlier(rows, history):
+    known = {key: days.set_index("sale_date")["sales"] for key, days in history.groupby(KEYS)}
+    return [
+        known[row.store, row.item_nbr].loc[: row.date - timedelta(days=7)].iloc[-1]
+        for row in rows.itertuples()
+    ]
 
 
 def test_recursive_forecast(run, series, sales):

@@ -5,20 +5,22 @@ import pytest
 
 from shelfcast import cli
 from shelfcast.errors import IngestionError
+from shelfcast.models.boosted import BoostedTrees, TreeSettings
 from shelfcast.models.seasonal_trend import SeasonalTrend
-from shelfcast.models.trees import TreeSettings
 from shelfcast.operators.evaluation import score
 from shelfcast.operators.folds import WalkForward
 from shelfcast.plans import inputs, quality_sql, reports, sales_sql, training
 from shelfcast.plans.baseline_sql import BEST_SELLER_ACCURACY
 from shelfcast.settings import MODELS, Settings, override
-from tests.support import assert_rows, assert_same_table, column, run_sql
+from shelfcast.sources.datasets import HEADER
+from tests.spreadsheets import workbook
+from tests.support import assert_rows, assert_same_table, column, run_sql, write_tables
 
 FEW_TREES = Settings(trees=TreeSettings(n_estimators=16, learning_rate=0.2))
 
 
 def test_the_main_job(spark, awkward_dir, output):
-    comparison = training.training_run(spark, awkward_dir, output.path)
+    comparison = training.training_run(spark, awkward_dir, output.path, FEW_TREES)
     assert_rows(
         comparison.select("model", "stockcode", "status", "n"),
         [
@@ -64,6 +66,7 @@ def test_a_failing_model_does_not_stop_the_others(spark, awkward_dir, output, mo
     )
 
 
+@pytest.mark.usefixtures("short_trials")
 def test_the_winners_of_the_searches_are_adopted_and_logged(spark, awkward_dir, output):
     settings = Settings(models=MODELS[1:], seasonal_trials=3, tree_trials=3)
     comparison = training.tuned_training_run(spark, awkward_dir, output.path, settings)
@@ -101,6 +104,74 @@ def test_the_leaderboard_scores_all_models_on_the_same_rows(spark, awkward_dir,
     assert_rows(output.folder("naive_seasonal").read("predictions").drop("error"), expected)
 
 
+@pytest.fixture
+def first_fold_fails(monkeypatch):
+    fit = BoostedTrees.fit
+
+    def fit_unless_first(model, train, layout):
+        if train.first().fold == 0:
+            raise RuntimeError("out of memory")
+        return fit(model, train, layout)
+
+    monkeypatch.setattr(BoostedTrees, "fit", fit_unless_first)
+
+
+@pytest.mark.usefixtures("first_fold_fails")
+def test_one_failing_fold_is_stored_and_fails_the_command(spark, awkward_dir, output, tmp_path):
+    settings = tmp_path / "settings.yaml"
+    settings.write_text("models: [boosted_trees]\ntrees: {n_estimators: 2}")
+    places = ["--data", awkward_dir, "--output", output.path, "--settings", str(settings)]
+    assert cli.main(["training_run", *places]) == 1
+    failure = ("boosted_trees", best_seller(awkward_dir), 0, "RuntimeError: out of memory")
+    assert_rows(output.read("failed_folds"), [failure])
+    summary = output.read("comparison").select("status", "n_folds", "n_failed_folds", "n")
+    assert_rows(summary, [("ok", 1, 1, 14)])
+    assert cli.main(["top_skus", *places[:4]]) == 0
+
+
+@pytest.mark.usefixtures("first_fold_fails")
+def test_a_fold_that_fails_for_one_model_counts_for_none(spark, awkward_dir, output):
+    folds = WalkForward(n_folds=2, initial=170, horizon=20, step=30)
+    settings = Settings(trees=TreeSettings(n_estimators=2))
+    board = training.model_leaderboard(spark, awkward_dir, output.path, settings, folds)
+    n_rows = output.folder("naive_seasonal").read("predictions").where("fold = 1").count()
+    assert column(board, "n") == [n_rows] * 3
+    assert set(column(output.read("failed_folds"), "fold")) == {0}
+
+
+def test_the_main_job_from_uploads_a_folder_and_a_dataset(spark, tmp_path, output):
+    lines = [[n, "A1", "mug", 1 + n % 7 + n // 100, 45000 + n, 1.5, 7, "X"] for n in range(140)]
+    content = workbook({"Early": [HEADER, *lines[:80]], "Late": [HEADER, *lines[70:]]})
+    uploads = [(1, "a.xlsx", content), (2, "again.xlsx", content), (3, "cut.xlsx", content[:99])]
+    data_dir = write_tables(tmp_path / "tables", workbooks=uploads)
+    comparison = training.workbook_training_run(spark, data_dir, output.path)
+    assert_rows(
+        comparison.select("model", "stockcode", "status", "n_folds", "n"),
+        [
+            ("naive_seasonal", None, "ok", 2, 28),
+            ("seasonal_trend", "A1", "ok", 2, 28),
+            ("boosted_trees", "A1", "too_short", 0, 0),
+        ],
+    )
+    baseline = comparison.where("model = 'naive_seasonal'")
+    assert baseline.first().mae == pytest.approx(4 / 28)
+    assert column(output.read("damaged_workbooks"), "workbook_id") == [3]
+
+    folder, settings = tmp_path / "branches", tmp_path / "settings.yaml"
+    folder.mkdir()
+    for _, name, data in uploads:
+        (folder / name).write_bytes(data)
+    settings.write_text("models: [naive_seasonal]\ndatasets: {branches: xlsx}")
+    command = ["workbook_training_run", "--output", output.path, "--settings", str(settings)]
+    for source in ([str(folder)], [str(tmp_path), "--dataset", "branches"]):
+        assert cli.main([*command, "--data", *source]) == 0
+        assert_same_table(output.read("result"), baseline)
+    with pytest.raises(IngestionError, match="Unknown dataset 'other'"):
+        training.workbook_training_run(spark, str(tmp_path), dataset="other")
+    with pytest.raises(IngestionError, match="absent"):
+        training.workbook_training_run(spark, str(tmp_path / "absent"))
+
+
 def test_each_execution_adds_its_own_entries_to_the_log(spark, awkward_dir, output):
     first, second = (training.run_log(spark, awkward_dir, output.path).collect() for _ in range(2))
     assert len(first) == len(second) == 20 and output.read("experiment_log").count() == 40
@@ -155,6 +226,12 @@ def test_nested_settings_are_laid_over_the_defaults():
             override(Settings(), wrong)
 
 
+def test_tuning_can_be_switched_on_per_model():
+    assert list(map(Settings(tune=["seasonal_trend"]).tunes, MODELS[1:])) == [True, False]
+    with pytest.raises(ValueError, match="tuned"):
+        Settings(tune=["naive_seasonal"])
+
+
 def test_command_line(spark, awkward_dir, tmp_path, output, capsys):
     settings = tmp_path / "settings.yaml"
     settings.write_text("folds: {n_folds: 1, horizon: 5}")
