@@ -9,31 +9,37 @@ together:
    Equal windows have equal anchors, and consecutive windows with one anchor form a segment.
 2. Anchors are counted over all documents. One that a single document has can hide no repeat.
 3. The other segments are shuffled by anchor. Where an anchor is crowded, its windows travel one by
-   one, by their own hash. Equal segments are merged before and after the shuffle.
-4. Tasks sort the suffixes of their segments, and report the windows that follow an earlier
-   document's in a run of long common prefixes.
+   one, by their own hash.
+4. Tasks sort the suffixes of the segments that meet another document's, and report the windows
+   that share a run of long common prefixes with an earlier document's.
 
-Hashes only decide where bytes are compared, so the result is exact.
+A string enters a collection once: equal documents (by SHA-256) and equal segments are merged on
+the way, and the later ones are repeats as a whole. The other hashes only decide where bytes are
+compared, so the result is exact.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from shelfcast.llm import arrays, collection_bwt, files, rows, tokens
+from shelfcast.operators.frames import union_all
 from shelfcast.sources import storage
 
 SLICE_BYTES = 1 << 16
+COLLECTION_STRINGS = 4096
 
 # An anchor is a bucket in the upper 32 bits and a tag in the lower. Its weight in a group is twice
 # its number of segments, plus one if they are in several documents.
@@ -78,26 +84,36 @@ def remove_repeats(
         raise ValueError(f"min_length must be from 16 to {collection_bwt.MAX_PREFIX} bytes")
     spark = docs.sparkSession
     texts = rows.identified(docs, id_col, text=rows.text_of(text_col).cast("binary"))
-    total = texts.agg(F.sum(F.length("text") + 32)).first()[0] or 1
+    digests = texts.select("id", F.length("text").alias("end"), F.sha2("text", 256).alias("key"))
+    digests = storage.materialize(digests)
+    total = digests.agg(F.sum(F.col("end") + 32)).first()[0] or 1
+    long_enough = digests.where(F.col("end") >= min_length)
+    firsts = long_enough.groupBy("key").agg(F.min("id").alias("first"))
+    copies = digests.join(firsts, "key").where("id > first").selectExpr("id", "0 AS start", "end")
+    copies = storage.materialize(copies)
     scratch = files.qualified(spark, storage.new_folder(spark, "suffixes"))
     steps = _Steps(min_length, math.ceil(total / group_bytes), max_anchor_count, scratch)
+    n_partitions = rows.partition_count(docs)
 
-    def by_group(df: DataFrame):
-        if "group" not in df.columns:
-            df = df.withColumn("group", F.pmod(F.xxhash64("id"), F.lit(steps.n_groups)))
-        # Fresh column ids let the texts meet rows derived from them. Their shuffle is reused.
-        return df.repartition(rows.partition_count(df), "group").toDF(*df.columns).groupBy("group")
+    def with_group(df: DataFrame) -> DataFrame:
+        return df.withColumn("group", F.pmod(F.xxhash64("id"), F.lit(steps.n_groups)))
 
-    counts = by_group(texts).applyInArrow(lambda docs: steps.count_anchors(docs), ANCHOR_COUNTS)
+    def beside_texts(others: DataFrame, step: Callable, schema: StructType | str) -> DataFrame:
+        """Apply a step to each group's texts and `others`. The texts are shuffled only once."""
+        left, right = (
+            side.repartition(n_partitions, "group").toDF(*side.columns).groupBy("group")
+            for side in (with_group(texts), others)
+        )
+        return left.cogroup(right).applyInArrow(lambda docs, rest: step(docs, rest), schema)
+
+    counts = beside_texts(with_group(copies), steps.count_anchors, ANCHOR_COUNTS)
     shared = counts.groupBy("bucket").applyInArrow(
         lambda bucket: steps.find_shared(bucket), SHARED_ANCHORS
     )
-    segments = by_group(texts).cogroup(by_group(shared))
-    segments = segments.applyInArrow(
-        lambda docs, anchors: steps.cut_segments(docs, anchors), from_arrow_schema(SEGMENTS)
-    )
+    known = union_all([shared, with_group(copies)])
+    segments = beside_texts(known, steps.cut_segments, from_arrow_schema(SEGMENTS))
     spans = rows.clustered(segments, "route").mapInArrow(steps.find_repeats, SPANS)
-    cleaned = by_group(texts).cogroup(by_group(spans)).applyInArrow(_remove_spans, RESULTS)
+    cleaned = beside_texts(with_group(spans.union(copies)), _remove_spans, RESULTS)
     return cleaned.withColumnRenamed("id", id_col)
 
 
@@ -119,9 +135,9 @@ class _Steps:
     max_anchor_count: int
     scratch: str
 
-    def count_anchors(self, docs: pa.Table) -> pa.Table:
+    def count_anchors(self, docs: pa.Table, copies: pa.Table) -> pa.Table:
         """A group's distinct anchors and their weights, as one row per bucket."""
-        segments = self._segments(*arrays.unpack_texts(docs["text"]))
+        segments = self._segments(*arrays.unpack_texts(_without(docs, copies)["text"]))
         order = np.argsort(segments.anchors)
         bounds, owners = arrays.run_bounds(segments.anchors[order]), segments.owners[order]
         firsts = bounds[:-1]
@@ -152,11 +168,12 @@ class _Steps:
         }
         return pa.table({"group": bucket["group"], **lists}).take(np.unique(senders[is_shared]))
 
-    def cut_segments(self, docs: pa.Table, anchors: pa.Table) -> pa.Table:
-        """A group's distinct segments with shared anchors."""
+    def cut_segments(self, docs: pa.Table, known: pa.Table) -> pa.Table:
+        """A group's distinct segments with shared anchors, given those and the ids of copies."""
         shared, crowded = (
-            np.sort(pc.list_flatten(anchors[name]).to_numpy()) for name in ("shared", "crowded")
+            np.sort(pc.list_flatten(known[name]).to_numpy()) for name in ("shared", "crowded")
         )
+        docs = _without(docs, known)
         data, offsets = arrays.unpack_texts(docs["text"])
         segments = self._segments(data, offsets)
         is_shared = arrays.find_sorted(shared, segments.anchors) >= 0
@@ -172,16 +189,20 @@ class _Steps:
 
     def find_repeats(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The repeated spans among segments that are sorted by route."""
-        scratch = files.open_folder(self.scratch, create=True)
+        scratch, collection = files.open_folder(self.scratch, create=True), SEGMENTS.empty_table()
         for segments in arrays.whole_groups(batches, "route"):
             is_settled = pc.is_null(segments["string"])
             distinct, copies = _merge_equal(segments.filter(pc.invert(is_settled)))
             yield _whole_spans(pa.concat_tables([segments.filter(is_settled), copies]))
-            if len(distinct):
-                yield _placed(distinct, *self._repeated_parts(distinct, scratch))
-
-    def _repeated_parts(self, segments: pa.Table, scratch) -> tuple[np.ndarray, ...]:
-        """Row, start and end of the parts of these strings that an earlier document has."""
+            collection = pa.concat_tables([collection, _contested(distinct)])
+            if len(collection) >= COLLECTION_STRINGS:
+                yield self._repeated_parts(collection, scratch)
+                collection = SEGMENTS.empty_table()
+        if len(collection):
+            yield self._repeated_parts(collection, scratch)
+
+    def _repeated_parts(self, segments: pa.Table, scratch: fs.FileSystem) -> pa.RecordBatch:
+        """The spans of the parts of these segments that an earlier document's segment has."""
         data, offsets = arrays.unpack_texts(segments["string"])
         transform, prefixes = collection_bwt.build(data, offsets, scratch)
         strings, starts = collection_bwt.suffix_array(transform, np.diff(offsets))
@@ -189,7 +210,8 @@ class _Steps:
         runs = np.flatnonzero(prefixes < self.min_length)
         earliest = np.repeat(np.minimum.reduceat(ids, runs), np.diff(runs, append=len(ids)))
         later = ids > earliest
-        return arrays.merge_spans(strings[later], starts[later], starts[later] + self.min_length)
+        parts = arrays.merge_spans(strings[later], starts[later], starts[later] + self.min_length)
+        return _placed(segments, *parts)
 
     def _segments(self, data: bytes, offsets: np.ndarray) -> _Segments:
         anchor_length = 8 * (self.min_length // 16)
@@ -236,6 +258,17 @@ class _Steps:
         )
 
 
+def _without(docs: pa.Table, others: pa.Table) -> pa.Table:
+    return docs.filter(pc.invert(pc.is_in(docs["id"], others["id"].combine_chunks())))
+
+
+def _contested(segments: pa.Table) -> pa.Table:
+    """The segments on routes that hold those of several documents."""
+    routes = segments.group_by("route", use_threads=False).aggregate([("id", "min"), ("id", "max")])
+    several = routes.filter(pc.not_equal(routes["id_min"], routes["id_max"]))
+    return segments.filter(pc.is_in(segments["route"], several["route"].combine_chunks()))
+
+
 def _substring_hashes(data: bytes, length: int) -> np.ndarray:
     """A hash of the `length` bytes, a multiple of eight, from each position."""
     words = arrays.eight_bytes_at(data) * arrays.GOLDEN
