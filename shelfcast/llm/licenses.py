@@ -10,16 +10,17 @@ from __future__ import annotations
 
 import json
 import math
+import random
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm import rows
 from shelfcast.llm.license_templates import STANDARD_TEMPLATES, Template
-from shelfcast.operators.frames import union_all
 
 # Runs of ASCII letters, digits and letters of other scripts, without typographic punctuation.
 WORD = "[a-z0-9\u00c0-\u1fff\u3040-\ud7ff]+"
@@ -27,7 +28,9 @@ WORD = "[a-z0-9\u00c0-\u1fff\u3040-\ud7ff]+"
 # The bands of all pieces are broadcast, so their number is checked.
 MAX_TEMPLATE_BANDS = 2_000_000
 
-TEMPLATES = "array<struct<license: string, family: string, width: int, words: array<string>>>"
+TEMPLATES = (
+    "array<struct<license: string, family: string, width: int, n_bands: int, words: array<string>>>"
+)
 
 
 @dataclass(frozen=True)
@@ -53,8 +56,8 @@ class Banding:
     def stride(self) -> int:
         return self.window - self.piece + 1
 
-    def n_bands(self, fewest_shingles: int) -> int:
-        similarity = min(self.piece, fewest_shingles) / self.window
+    def n_bands(self, n_shingles: int) -> int:
+        similarity = min(self.piece, n_shingles) / self.window
         miss = math.log1p(-(similarity**self.rows_per_band))
         return math.ceil(math.log1p(-self.probability) / miss)
 
@@ -73,30 +76,32 @@ def find_licenses(
     Containment is the share of a template's distinct shingles that occur in one stretch of the
     text, about three times as long as the template; case and punctuation do not count. Each
     license is listed once, in order of name, at its best containment. One that another of its
-    family outmatches is not listed. Templates of fewer than `shingle_words` words use shingles as
-    long as the shortest of them.
+    family outmatches is not listed. Templates too short for one piece of `shingle_words`-word
+    shingles use shingles no longer than the shortest template.
 
     Null and empty texts match nothing. A column called `name` is replaced, and all others stay.
     """
-    prepared = _prepare(templates, shingle_words)
+    prepared = _prepare(templates, shingle_words, banding)
     catalogue = F.from_json(F.lit(json.dumps(prepared)), TEMPLATES)
     text = rows.text_of(text_col)
     words = F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
     texts = docs.select(rows.content_key(text).alias("key"), words.alias("words"))
     known = docs.sparkSession.range(1).select(F.posexplode(catalogue).alias("key", "template"))
 
-    retrieved = []
-    for width, n_bands in _bands_by_width(prepared, banding).items():
-        own = known.where(F.col("template.width") == width).select("key", "template.words")
-        pieces = _bands(_windows(own, width, banding.piece, 1), n_bands, banding.rows_per_band)
-        pieces = pieces.select(F.col("key").alias("template"), "band").distinct()
-        windows = _windows(texts, width, banding.window, banding.stride)
-        bands = _bands(windows, n_bands, banding.rows_per_band)
-        retrieved.append(bands.join(F.broadcast(pieces), "band"))
+    # A window needs as many bands as the neediest template of its shingle width.
+    needs = {each["width"]: each["n_bands"] for each in sorted(prepared, key=itemgetter("n_bands"))}
+    factors = _factors(max(needs.values()), banding.rows_per_band)
+    own = _shingled(known.select("key", "template.*").withColumnRenamed("width", "own"), needs)
+    pieces = _bands(_windows(own.where("width = own"), banding.piece, 1), factors)
+    pieces = pieces.select(F.col("key").alias("template"), "band").distinct()
+    n_bands = F.create_map(*(F.lit(n) for need in needs.items() for n in need))[F.col("width")]
+    shingled = _shingled(texts, needs).withColumn("n_bands", n_bands)
+    windows = _bands(_windows(shingled, banding.window, banding.stride), factors)
+    retrieved = windows.join(F.broadcast(pieces), "band")
 
     length = F.lit([len(template["words"]) for template in prepared])[F.col("template")]
     place = F.struct("template", (F.col("start") - F.col("start") % length).alias("start"))
-    places = union_all(retrieved).select("key", place.alias("place")).distinct()
+    places = retrieved.select("key", place.alias("place")).distinct()
     places = places.groupBy("key").agg(F.collect_list("place").alias("entries"))
 
     found = rows.unused_name(docs, f"{name}_found")
@@ -109,65 +114,71 @@ def find_licenses(
     return docs.withColumn(name, F.when(F.isnull(found), F.array()).otherwise(matches)).drop(found)
 
 
-def _prepare(templates: Sequence[Template], shingle_words: int) -> list[dict]:
+def _prepare(templates: Sequence[Template], shingle_words: int, banding: Banding) -> list[dict]:
     texts = [re.findall(WORD, template.text.lower()) for template in templates]
-    shortest = min(map(len, texts), default=0)
-    if not shortest or shingle_words < 1:
+    narrow = min(shingle_words, min(map(len, texts), default=0))
+    if narrow < 1:
         raise ValueError("There must be templates, and each template and shingle needs a word")
-    return [
-        {
-            "license": template.license,
-            "family": template.family,
-            "width": shingle_words if len(words) >= shingle_words else shortest,
-            "words": words,
-        }
-        for template, words in zip(templates, texts, strict=True)
-    ]
-
-
-def _bands_by_width(prepared: Sequence[dict], banding: Banding) -> dict[int, int]:
-    counts: dict[int, list[int]] = {}
-    for template in prepared:
-        width = template["width"]
-        counts.setdefault(width, []).append(len(template["words"]) - width + 1)
-    n_bands = {width: banding.n_bands(min(shingles)) for width, shingles in counts.items()}
-    if sum(n_bands[width] * sum(counts[width]) for width in counts) > MAX_TEMPLATE_BANDS:
+    prepared = []
+    for (name, family, _), words in zip(templates, texts, strict=True):
+        width = shingle_words if len(words) - shingle_words + 1 >= banding.piece else narrow
+        sizes = {"width": width, "n_bands": banding.n_bands(len(words) - width + 1)}
+        prepared.append({"license": name, "family": family, "words": words, **sizes})
+    if sum(each["n_bands"] * len(each["words"]) for each in prepared) > MAX_TEMPLATE_BANDS:
         raise ValueError("These templates are too long to broadcast; scan for fewer at a time")
-    return n_bands
+    return prepared
 
 
 def _each_shingle(words: Column, width: Column | int, describe) -> Column:
     """`describe(position)` for the position of each shingle's first word."""
-    return F.transform(F.array_repeat(F.lit(0), F.size(words) - width + 1), lambda _, n: describe(n))
+    slots = F.array_repeat(F.lit(0), F.size(words) - width + 1)
+    return F.transform(slots, lambda _, position: describe(position))
 
 
-def _windows(texts: DataFrame, width: int, window: int, stride: int) -> DataFrame:
-    """Per window of the `words`: their `key`, its `start`, and a column for each shingle's hash."""
-    words, shingles = F.col("words"), F.col("shingles")
-    hashes = _each_shingle(words, width, lambda n: F.xxhash64(*(words[n + k] for k in range(width))))
-    hashed = texts.select("key", hashes.alias("shingles"))
+def _shingled(texts: DataFrame, widths: Iterable[int]) -> DataFrame:
+    """For each `width`, the 32-bit hashes of the `shingles` of the `words`."""
+    words = F.col("words")
 
-    n_shingles = F.size(shingles)
+    def of_width(width: int) -> Column:
+        skips = range(width)
+        hashes = _each_shingle(words, width, lambda n: F.hash(*(words[n + k] for k in skips)))
+        return F.struct(F.lit(width).alias("width"), hashes.alias("shingles"))
+
+    return texts.select("*", F.inline(F.array(*map(of_width, widths)))).drop("words")
+
+
+def _windows(shingled: DataFrame, window: int, stride: int) -> DataFrame:
+    """Per window: the `key`, `n_bands`, its `start`, and a column for each shingle's hash."""
+    shingles, n_shingles = F.col("shingles"), F.size("shingles")
     n_windows = F.greatest(F.ceil((n_shingles - window) / stride), F.lit(0)) + F.sign(n_shingles)
     copies = F.array_repeat("key", n_windows.cast("int"))
-    windows = hashed.select("shingles", F.posexplode(copies).alias("number", "key"))
+    windows = shingled.select("shingles", "n_bands", F.posexplode(copies).alias("number", "key"))
     start = F.col("number") * stride
-    members = {f"member_{k}": shingles[F.least(start + k, n_shingles - 1)] for k in range(window)}
-    return windows.withColumns({"start": start, **members}).drop("shingles", "number")
+    members = (shingles[F.least(start + k, n_shingles - 1)] for k in range(window))
+    # Through a generator the members are read once per window, not again for every band.
+    named = F.struct(*(member.alias(f"member_{k}") for k, member in enumerate(members)))
+    return windows.select("key", "n_bands", start.alias("start"), F.inline(F.array(named)))
 
 
-def _bands(windows: DataFrame, n_bands: int, rows_per_band: int) -> DataFrame:
-    """A row per `band` of each window. As rows, the minima run in generated code."""
-    members = [column for column in windows.columns if column.startswith("member_")]
+def _factors(n_bands: int, rows_per_band: int) -> Column:
+    """For each row of each band an odd number, which permutes 32-bit hashes by multiplication."""
+    draw = random.Random(0)
 
-    def minimum(row: int) -> Column:
-        salt = F.xxhash64(F.col("number") * rows_per_band + row)
-        permuted = [F.xxhash64(salt.bitwiseXOR(F.col(member))) for member in members]
-        return F.least(*permuted) if len(permuted) > 1 else permuted[0]
+    def factor(row: int) -> Column:
+        return F.lit(draw.getrandbits(31) | 1).cast("long").alias(f"factor_{row}")
 
-    numbered = windows.withColumn("number", F.explode(F.lit(list(range(n_bands)))))
-    band = F.xxhash64(*map(minimum, range(rows_per_band)))
-    return numbered.select("key", "start", band.alias("band"))
+    return F.array(*(F.struct(*map(factor, range(rows_per_band))) for _ in range(n_bands)))
+
+
+def _bands(windows: DataFrame, factors: Column) -> DataFrame:
+    """A row per `band` of each window. As rows, the minima run in generated code."""
+    banded = windows.select("*", F.inline(F.slice(factors, 1, F.col("n_bands"))))
+    members = [F.col(name) for name in banded.columns if name.startswith("member_")]
+    band = F.shiftleft("factor_0", 32)
+    for factor in (F.col(name) for name in banded.columns if name.startswith("factor_")):
+        permuted = [(factor * member).bitwiseAND(0xFFFFFFFF) for member in members]
+        band = band.bitwiseXOR(F.least(*permuted) if len(permuted) > 1 else permuted[0])
+    return banded.select("key", "start", band.alias("band"))
 
 
 def _verify(words: Column, place: Column, catalogue: Column, window: int) -> Column:
