@@ -130,7 +130,8 @@ def mix_sources(
     sizes = materialize(texts.select("id", "source", size.alias("size")))
     sources = materialize(_quotas(_targets(sizes, weights, budget, max_epochs), block_tokens))
     packed = materialize(_pack(sizes, sources, seed))
-    slots = _draw_slots(sources, block_tokens, shard_blocks, seed)
+    # Unless stored, the slots look as small as the sources they come from, and would be broadcast.
+    slots = materialize(_draw_slots(sources, block_tokens, shard_blocks, seed))
     return Mixture(texts, sources, packed, slots, block_tokens, id_col)
 
 
@@ -251,7 +252,8 @@ def _draw_slots(sources: DataFrame, block_tokens: int, shard_blocks: int, seed:
         _quotient(part * n_draws, n_parts).alias("first_draw"),
         _quotient((part + 1) * n_draws, n_parts).alias("end_draw"),
     )
-    return shares.groupBy("task").applyInArrow(
+    dealt = shares.repartition(min(n_tasks, rows.partition_count(shares)), "task")
+    return dealt.groupBy("task").applyInArrow(
         lambda share: _fill_shards(share, shards_per_task, block_tokens, seed), SLOTS
     )
 
