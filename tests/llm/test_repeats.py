@@ -37,7 +37,7 @@ def collected(result):
     return {key: (n, list(map(tuple, runs)), bytes(kept)) for key, n, runs, kept in rows}
 
 
-@settings(max_examples=60, deadline=None)
+@settings(max_examples=60)
 @given(st.lists(SHORT_TEXTS, min_size=1, max_size=8), st.integers(1, 40))
 def test_the_transform_equals_a_plain_sort_of_all_suffixes(tmp_path_factory, texts, chunk_entries):
     strings, folder = [text.encode() for text in texts], tmp_path_factory.mktemp("steps")
