@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import batched
 
@@ -15,7 +16,8 @@ from shelfcast.sources.storage import materialize
 # A link leads from a node to a smaller one.
 LINKS = "node long, parent long"
 
-# So many Arrow batches of links are contracted together in a task.
+# The more links a task contracts together, the fewer passes are needed.
+LINKS_PER_TASK = 500_000
 BATCHES_PER_CONTRACTION = 100
 
 
@@ -37,12 +39,14 @@ def contract(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def connected_components(links: DataFrame) -> DataFrame:
     """Each `node` with its `component`, the smallest node it reaches. Those have no row.
 
-    Every pass hooks each node to its smallest neighbour and halves the paths, so the passes grow
-    with the logarithm of a component's diameter. Hubs meet only in minima, which tasks combine
-    before the shuffle, and in joins, which Spark splits when they are skewed.
+    Every pass contracts each task's share of the links, hooks each node to its smallest neighbour
+    and halves the paths. Hubs meet only in minima, which tasks combine before the shuffle, and in
+    joins, which Spark splits when they are skewed.
     """
+    links = materialize(links)
+    n_tasks = max(1, math.ceil(links.count() / LINKS_PER_TASK))
     while True:
-        links = materialize(links.distinct().mapInArrow(_contract_batches, LINKS))
+        links = materialize(links.distinct().coalesce(n_tasks).mapInArrow(_contract_batches, LINKS))
         if _are_stars(links):
             return links.withColumnRenamed("parent", "component")
         links = _hook_and_jump(links)
@@ -85,7 +89,7 @@ def _are_stars(links: DataFrame) -> bool:
 
 
 def _hook_and_jump(links: DataFrame) -> DataFrame:
-    hooks = links.groupBy("node").agg(F.min("parent").alias("hook"))
+    hooks = materialize(links.groupBy("node").agg(F.min("parent").alias("hook")))
     joined = links.join(hooks, "node").join(hooks.toDF("parent", "above"), "parent", "left")
     # A node keeps the link to its smallest parent, and hands its other links to that parent.
     near = F.when(F.col("parent") == F.col("hook"), F.col("node")).otherwise(F.col("hook"))

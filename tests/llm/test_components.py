@@ -38,7 +38,8 @@ def test_groups_are_never_split_between_batches(keys, size):
     assert groups == [[key] * keys.count(key) for key in sorted(set(keys))]
 
 
-def test_a_long_chain_and_a_hub_across_partitions(spark, table):
+def test_a_long_chain_and_a_hub_across_partitions(spark, table, monkeypatch):
+    monkeypatch.setattr(components, "LINKS_PER_TASK", 20)
     chain = random.Random(1).sample(range(-20, 100), 120)
     pairs = [*pairwise(chain), *((900, leaf) for leaf in range(200, 260))]
     links = table([(max(pair), min(pair)) for pair in pairs], components.LINKS)
