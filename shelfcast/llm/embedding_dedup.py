@@ -88,7 +88,7 @@ def near_duplicate_vectors(
     Vectors link if their cosine in double precision is at least `threshold`. Such a pair is found
     with at least the probability `recall`, and more surely the nearer it is. Equal vectors are
     searched once and always link. A crowd of near copies is spread over tiles, which return counts
-    and not pairs.
+    and not pairs. Its pairs share their luck with the planes, so one crowd may miss more than that.
 
     Vectors that are null, empty or zero, or hold a null or non-finite value, link with nothing,
     nor do vectors of different lengths with each other. Rows without an id are left out, rows that

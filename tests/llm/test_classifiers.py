@@ -108,6 +108,7 @@ def test_quality_is_learned_across_shards(table):
 @pytest.fixture(scope="module")
 def toxicity(spark):
     examples = [(n, prose(80, n), 0) if n % 4 else (n, insulting(n), 1) for n in range(300)]
+    examples += [(-n, f"{prose(20_000, n)} {text}", label) for n, text, label in examples[1:41]]
     settings = ToxicitySettings(n_trees=5)
     return ToxicityClassifier.fit(literal_table(spark, examples, EXAMPLES), settings)
 

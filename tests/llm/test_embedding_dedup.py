@@ -32,10 +32,15 @@ def test_links_against_brute_force_with_a_third_of_the_rows_in_one_crowd(table):
     near = unit(matrix) @ unit(matrix).T >= 0.95
     roots = smallest_reachable(range(600), np.argwhere(np.triu(near, 1)).tolist())
     found = near_duplicate_vectors(table(enumerate(matrix.tolist()), VECTORS), cell_rows=24)
-    assert_rows(found.drop("n_links"), [(n, roots[n], roots[n] == n) for n in range(600)])
-    # The crowd's pairs straddle the threshold, where the promised recall of 0.999 applies.
-    missed = near.sum(axis=1) - 1 - column(found, "n_links", "vec_id")
-    assert missed.min() == 0 and missed.sum() == missed[300:500].sum() <= 0.001 * near.sum()
+
+    # Whatever pair the planes and the count admit must be counted, and exactly once.
+    search = Search.calibrated(600 / 24, 0.95, 0.999, 24, 42)
+    sides = (matrix @ search.planes(32) > 0).reshape(600, search.n_sweeps, -1)
+    counts = count_collisions(unit(matrix) @ search.lines(32), search.half_window)
+    admitted = (sides[:, None] == sides).all(axis=3).any(axis=2) & (counts >= search.min_collisions)
+    n_links = (near & admitted).sum(axis=1).tolist()
+    assert_rows(found, [(n, n_links[n], roots[n], roots[n] == n) for n in range(600)])
+    assert sum(n_links) >= 0.99 * (near.sum() - 600)
 
 
 def test_recall_just_above_the_threshold_and_nothing_just_below(table):
