@@ -39,7 +39,7 @@ from shelfcast.operators.frames import union_all
 from shelfcast.sources import storage
 
 SLICE_BYTES = 1 << 16
-COLLECTION_STRINGS = 4096
+COLLECTION_STRINGS = 16_384
 
 # An anchor is a bucket in the upper 32 bits and a tag in the lower. Its weight in a group is twice
 # its number of segments, plus one if they are in several documents.
@@ -88,7 +88,7 @@ def remove_repeats(
     digests = storage.materialize(digests)
     total = digests.agg(F.sum(F.col("end") + 32)).first()[0] or 1
     long_enough = digests.where(F.col("end") >= min_length)
-    firsts = long_enough.groupBy("key").agg(F.min("id").alias("first"))
+    firsts = rows.repeated_keys(long_enough, "key", F.min("id").alias("first"))
     copies = digests.join(firsts, "key").where("id > first").selectExpr("id", "0 AS start", "end")
     copies = storage.materialize(copies)
     scratch = files.qualified(spark, storage.new_folder(spark, "suffixes"))

@@ -43,6 +43,15 @@ def broadcast_if_small(stored: DataFrame, entries: Column | None = None) -> Data
     return F.broadcast(stored) if total <= MAX_BROADCAST_ENTRIES else stored
 
 
+def repeated_keys(df: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """The values of `key` that several rows have, with their aggregates, to be joined back.
+
+    They are stored first, since Spark splits a skewed join only if no aggregate feeds it directly.
+    """
+    counted = df.groupBy(key).agg(F.count("*").alias("n_rows"), *aggregates)
+    return broadcast_if_small(materialize(counted.where("n_rows > 1").drop("n_rows")))
+
+
 def attach_by_text(docs: DataFrame, text_col: str, found: DataFrame, name: str) -> DataFrame:
     """Add, as column `name`, the array `entries` that `found` has for each row's content `key`.
 
@@ -61,10 +70,10 @@ def one_per_id(df: DataFrame, id_col: str, *content: str) -> DataFrame:
     """
     other = unused_name(df, "repeated_id")
     ids = df.select(named(id_col).alias(other)).dropna()
-    repeated = materialize(ids.groupBy(other).count().where("count > 1").select(other))
+    repeated = repeated_keys(ids, other)
     if repeated.isEmpty():
         return df
-    repeated, same_id = broadcast_if_small(repeated), named(id_col) == F.col(other)
+    same_id = named(id_col) == F.col(other)
     last = F.max_by(F.struct(*map(named, df.columns)), F.struct(*map(named, content)))
     chosen = df.join(repeated, same_id).groupBy(other).agg(last.alias("row")).select("row.*")
     return df.join(repeated, same_id, "left_anti").union(chosen)
