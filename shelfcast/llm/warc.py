@@ -97,15 +97,15 @@ class WebArchive:
         )
         large = entries.drop("payload").where(F.col("size") >= min_revisit_bytes)
         large = storage.materialize(large.dropna(subset="page_id"))
-        newest = large.groupBy("digest").agg(F.max("page_id").alias("newest"))
+        newest = rows.repeated_keys(large, "digest", F.max("page_id").alias("newest"))
         revisits = storage.materialize(large.join(newest, "digest").where("page_id < newest"))
         skipped = rows.broadcast_if_small(revisits.select(*identity))
         responses = written(entries.join(skipped, identity, "left_anti"))
 
         original = F.min(F.struct("page_id", "uri", "record_id", "file", "offset", "length"))
-        originals = responses.groupBy(F.col("page_id").alias("newest"), "digest")
-        originals = originals.agg(original.alias("original"))
-        captures = responses.union(written(revisits.join(originals, ["newest", "digest"])))
+        referred = responses.join(newest, "digest").where("page_id = newest")
+        originals = storage.materialize(referred.groupBy("digest").agg(original.alias("original")))
+        captures = responses.union(written(revisits.join(originals, "digest")))
 
         line = F.concat(_prefix(F.col("uri"), F.col("page_id")), F.to_json(F.struct(*LOCATION)))
         lines = storage.materialize(captures.select(line.alias("line")))
