@@ -80,8 +80,8 @@ class Mixture:
 
         def cut(words: Column) -> Column:
             def with_text(use: Column) -> Column:
-                first, length = (use["first"] + 1).cast("int"), use["length"].cast("int")
-                return use.withField("text", F.array_join(F.slice(words, first, length), " "))
+                taken = rows.part_of(words, use["first"], use["length"])
+                return use.withField("text", F.array_join(taken, " "))
 
             return F.transform("uses", with_text)
 

@@ -29,6 +29,15 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def part_of(values: Column, first: Column, length: Column) -> Column:
+    """Up to `length` of the bound `values`, from the position `first` on, counted from 0.
+
+    Inside a loop over an array, Spark's `slice` copies all the values on every call.
+    """
+    slots = F.array_repeat(first.cast("int"), F.least(length, F.size(values) - first).cast("int"))
+    return F.transform(slots, lambda start, n: values[start + n])
+
+
 def unused_name(df: DataFrame, name: str) -> str:
     """A name for a working column that `df` does not have."""
     taken = {column.lower() for column in df.columns}
