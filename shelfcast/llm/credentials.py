@@ -81,6 +81,9 @@ COMPLEMENTS = {
 }
 KINDS = [*BASE_KINDS, *COMPLEMENTS]
 
+# Spark finds a position by walking a text from its start, so texts are cut into chunks first.
+CHUNK_LENGTH = 256
+
 
 def find_secrets(
     docs: DataFrame, text_col: str = "text", reach: int = 200, name: str = "secrets"
@@ -209,8 +212,13 @@ def _between(text: Column, spans: Column) -> Column:
     lows = F.array_prepend(F.sort_array(spans["end"]), -1)
     highs = F.array_append(F.sort_array(spans["start"]), F.length(text) + 1)
 
-    def stretch(low: Column, high: Column) -> Column:
-        first = F.greatest(low, F.lit(0))
-        return F.when(high > low, F.substring(text, first + 1, high - first))
+    def stretches(chunks: Column) -> Column:
+        def stretch(low: Column, high: Column) -> Column:
+            start = F.greatest(low, F.lit(0))
+            first, last = F.floor(start / CHUNK_LENGTH), F.floor(high / CHUNK_LENGTH)
+            around = F.array_join(rows.part_of(chunks, first, last - first + 1), "")
+            return F.when(high > low, F.substring(around, start % CHUNK_LENGTH + 1, high - start))
+
+        return F.array_compact(F.zip_with(lows, highs, stretch))
 
-    return F.array_compact(F.zip_with(lows, highs, stretch))
+    return rows.bind(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CHUNK_LENGTH}}}"), 0), stretches)
