@@ -187,10 +187,10 @@ def _verify(words: Column, place: Column, catalogue: Column, window: int) -> Col
     width, length = template["width"], F.size(template["words"])
 
     def shingles_of(some: Column) -> Column:
-        return _each_shingle(some, width, lambda n: F.array_join(F.slice(some, n + 1, width), " "))
+        return _each_shingle(some, width, lambda n: F.concat_ws(" ", rows.part_of(some, n, width)))
 
     first = F.greatest(place["start"] - length, F.lit(0))
-    around = rows.bind(F.slice(words, first + 1, 3 * length + window), shingles_of)
+    around = rows.bind(rows.part_of(words, first, 3 * length + window), shingles_of)
     share = rows.bind(
         F.array_distinct(shingles_of(template["words"])),
         lambda wanted: F.size(F.array_intersect(wanted, around)) / F.size(wanted),

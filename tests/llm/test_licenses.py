@@ -72,6 +72,14 @@ def test_odd_rows(table):
         find_licenses(docs, templates=[Template("none", "none", "...")])
 
 
+def test_a_very_long_text_full_of_notices_and_a_long_template(table):
+    short, long = Template("S", "S", prose(12, 1)), Template("L", "L", prose(6000, 2))
+    docs = table([(1, f"{short.text} and " * 20_000), (2, f"{prose(999, 3)} {long.text}")], DOCS)
+    found = find_licenses(docs, templates=[short, long])
+    expected = [(1, "S", 1.0), (2, "L", 1.0)]
+    assert_rows(found.selectExpr("doc_id", "inline(license_matches)"), expected)
+
+
 def test_the_query_finds_the_notices_of_the_sample(spark, sample_dir):
     noticed = "regexp_matches(text, 'License|CC BY|All rights reserved')"
     expected = run_sql(f"SELECT doc_id, {noticed} FROM documents", sample_dir).to_pydict().values()
