@@ -168,7 +168,8 @@ def _sweep(distinct: DataFrame, search: Search, block_rows: int) -> DataFrame:
     crowded = rows.broadcast_if_small(components.crowded_cells(dealt, block_rows))
     tiled = components.tiles(dealt.join(crowded, "cell", "left"), block_rows)
     link = partial(_link_tiles, search=search)
-    return rows.clustered(tiled, "tile", "id").mapInArrow(link, TILE_RESULTS)
+    n_bytes = 8 * search.n_sweeps * (distinct.agg(F.sum(F.size("vector"))).first()[0] or 0)
+    return rows.clustered(tiled, "tile", "id", n_bytes=n_bytes).mapInArrow(link, TILE_RESULTS)
 
 
 def _link_tiles(batches: Iterator[pa.RecordBatch], search: Search) -> Iterator[pa.RecordBatch]:

@@ -93,7 +93,7 @@ def remove_repeats(
     copies = storage.materialize(copies)
     scratch = files.qualified(spark, storage.new_folder(spark, "suffixes"))
     steps = _Steps(min_length, math.ceil(total / group_bytes), max_anchor_count, scratch)
-    n_partitions = rows.partition_count(docs)
+    n_partitions = rows.partition_count(docs, total)
 
     def with_group(df: DataFrame) -> DataFrame:
         return df.withColumn("group", F.pmod(F.xxhash64("id"), F.lit(steps.n_groups)))
@@ -112,7 +112,7 @@ def remove_repeats(
     )
     known = union_all([shared, with_group(copies)])
     segments = beside_texts(known, steps.cut_segments, from_arrow_schema(SEGMENTS))
-    spans = rows.clustered(segments, "route").mapInArrow(steps.find_repeats, SPANS)
+    spans = rows.clustered(segments, "route", n_bytes=total).mapInArrow(steps.find_repeats, SPANS)
     cleaned = beside_texts(with_group(spans.union(copies)), _remove_spans, RESULTS)
     return cleaned.withColumnRenamed("id", id_col)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,8 @@ from shelfcast.sources.storage import materialize
 # Sides of up to this many short entries, some tens of MB, are sent to every executor.
 MAX_BROADCAST_ENTRIES = 250_000
 
+BYTES_PER_TASK = 128 << 20
+
 
 def text_of(column: str) -> Column:
     """The text in a column: null is empty, and bytes that are not UTF-8 become U+FFFD."""
@@ -95,13 +98,16 @@ def identified(df: DataFrame, id_col: str, **content: Column) -> DataFrame:
     return one_per_id(rows.where(F.isnotnull("id")), "id", *content)
 
 
-def partition_count(df: DataFrame) -> int:
-    """The tasks for a step that costs more than the size of its rows suggests."""
-    spark = df.sparkSession
+def partition_count(df: DataFrame, n_bytes: int = 0) -> int:
+    """The tasks for a step that costs more than the size of its rows suggests.
+
+    Their number grows with the `n_bytes` to be dealt, even if the session's settings do not.
+    """
+    spark, needed = df.sparkSession, math.ceil(n_bytes / BYTES_PER_TASK)
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions, needed)
 
 
-def clustered(df: DataFrame, key: str, *order: str | Column) -> DataFrame:
+def clustered(df: DataFrame, key: str, *order: str | Column, n_bytes: int = 0) -> DataFrame:
     """Rows with the same `key` next to each other in one partition, sorted by `order`."""
-    return df.repartition(partition_count(df), key).sortWithinPartitions(key, *order)
+    return df.repartition(partition_count(df, n_bytes), key).sortWithinPartitions(key, *order)

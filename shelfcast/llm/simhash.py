@@ -41,6 +41,9 @@ PIVOTS = np.concatenate([RANDOM_PIVOTS, STRIP_PIVOTS]).view(np.int64)
 # Four divisions fix about 30 bits' worth of a row. What is crowded after that is cut into tiles.
 MAX_DIVISIONS = 4
 
+# About what a row of the pivot table takes in a shuffle.
+ROW_BYTES = 128
+
 
 def fingerprint(text: Column, shingle_words: int = 3) -> Column:
     """The SimHash of a text that is not null, as a signed 64-bit number.
@@ -119,7 +122,9 @@ def near_links(table: DataFrame, max_distance: int = 3, cell_rows: int = 2048) -
         raise ValueError(f"The distance must be from 0 to {len(STRIP_PIVOTS) - 1} bits")
     strips = F.sequence(F.lit(len(RANDOM_PIVOTS)), F.lit(len(PIVOTS) - 1))
     pending, settled = table.withColumns({"cell": F.lit(0), "strips": strips}), []
+    n_bytes = 0
     for _ in range(MAX_DIVISIONS):
+        n_bytes += pending.count() * (max_distance + 1) * ROW_BYTES
         divided = _divide(pending, max_distance + 1)
         crowded = components.crowded_cells(divided, cell_rows)
         if crowded.isEmpty():
@@ -129,7 +134,7 @@ def near_links(table: DataFrame, max_distance: int = 3, cell_rows: int = 2048) -
         settled.append(divided.join(crowded, "cell", "left_anti"))
         pending = materialize(divided.join(crowded, "cell"))
     tiled = components.tiles(union_all([*settled, pending]).drop("strips"), cell_rows)
-    ordered = rows.clustered(tiled.drop("side"), "tile", F.col("distances")[0])
+    ordered = rows.clustered(tiled.drop("side"), "tile", F.col("distances")[0], n_bytes=n_bytes)
     return ordered.mapInArrow(partial(_link_tiles, max_distance=max_distance), components.LINKS)
 
 
