@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
+from string import ascii_letters, digits
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,35 +23,48 @@ from shelfcast.sources.storage import materialize
 
 @dataclass(frozen=True)
 class Rule:
-    """A span is the `group` of a match, which must end the match."""
+    """A span is the `group` of a match, which must end the match.
+
+    If there are `cues`, every match holds one once lower-cased, and other texts are not searched.
+    A cue has no letter i, whose lower case depends on the locale.
+    """
 
     kind: str
     pattern: str
     group: int = 0
+    cues: tuple[str, ...] = ()
 
 
 ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
 
+# Java finds listed characters by one table lookup, but tries ranges one after another.
+HEX_DIGITS = f"{digits}abcdef"
+BASE64_DIGITS = f"{ascii_letters}{digits}+/"
+
 # An assigned value that is shorter than this is only a weak secret.
 MIN_ASSIGNED_LENGTH = 12
 MIN_WEAK_LENGTH = 4
 
 BASE_RULES = (
     Rule(
-        "assign", rf"(?i)(password|passwd|secret|token|api_?key){ASSIGNED}([A-Za-z0-9+/_.=-]+)", 2
+        "assign",
+        rf"(?i)(?=[psta])(password|passwd|secret|token|api_?key){ASSIGNED}([A-Za-z0-9+/_.=-]+)",
+        2,
+        ("passw", "secret", "token", "key"),
     ),
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
-    Rule("hex", r"[0-9a-f]{16,}"),
+    Rule("hex", f"[{HEX_DIGITS}]{{16,}}"),
 )
 WEAK_SECRET_RULES = (
     Rule(
         "weak_secret",
-        rf"(?i)(?<![a-z])(?:pwd|pass|passphrase|secret_?(?:access_?)?key){ASSIGNED}"
+        rf"(?i)(?=[ps])(?<![a-z])(?:pwd|pass|passphrase|secret_?(?:access_?)?key){ASSIGNED}"
         rf"""([^\s"',;]{{{MIN_WEAK_LENGTH},}})""",
         1,
+        ("pwd", "pass", "secret"),
     ),
-    Rule("weak_secret", r"://[^\s:/@]*+:([^\s/@]++)(?=@)", 1),
-    Rule("weak_secret", r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"),
+    Rule("weak_secret", r"://[^\s:/@]*+:([^\s/@]++)(?=@)", 1, ("://",)),
+    Rule("weak_secret", f"(?<![{BASE64_DIGITS}])[{BASE64_DIGITS}]{{40}}(?![{BASE64_DIGITS}=])"),
 )
 CONTEXT_RULES = (
     Rule(
@@ -59,13 +73,14 @@ CONTEXT_RULES = (
         rf"{ASSIGNED}([\w.@-]*\w)",
         1,
     ),
-    Rule("identifier", r"://([^\s:/@]++)(?=:[^\s/@]++@)", 1),
-    Rule("endpoint", r"://(?:[^\s/@]*+@)?([\w.-]*\w(?::\d+)?)", 1),
+    Rule("identifier", r"://([^\s:/@]++)(?=:[^\s/@]++@)", 1, ("://",)),
+    Rule("endpoint", r"://(?:[^\s/@]*+@)?([\w.-]*\w(?::\d+)?)", 1, ("://",)),
     Rule(
         "endpoint",
         rf"(?i)(?<![a-z])(?:host(?:name)?|server|endpoint){ASSIGNED}(?![a-z]++://)"
         r"([\w.-]*\w(?::\d+)?)",
         1,
+        ("host", "server", "endpo"),
     ),
     Rule("paragraph_break", r"\n[\x20\t\r]*+\n"),
 )
@@ -140,38 +155,43 @@ def redact_secrets(
     return found.drop(name)
 
 
-def _matches(text: Column, number: int) -> Column:
+def _matches(text: Column, lowered: Column, number: int) -> Column:
     """Per match of a rule: how far it ends beyond the previous one, and its span's length."""
     rule = RULES[number]
     pattern = F.lit(rule.pattern)
     pieces = F.arrays_zip(
         F.split(text, rule.pattern, -1).alias("gap"),
-        F.regexp_extract_all(text, pattern, 0).alias("match"),
-        F.regexp_extract_all(text, pattern, rule.group).alias("value"),
+        *(F.regexp_extract_all(text, pattern, n).alias(f"group_{n}") for n in {0, rule.group}),
     )
 
     def measure(piece: Column, ordinal: Column) -> Column:
         return F.struct(
             F.lit(number).alias("rule"),
             ordinal.alias("ordinal"),
-            (F.length(piece["gap"]) + F.length(piece["match"])).alias("advance"),
-            F.length(piece["value"]).alias("length"),
+            (F.length(piece["gap"]) + F.length(piece["group_0"])).alias("advance"),
+            F.length(piece[f"group_{rule.group}"]).alias("length"),
         )
 
-    return F.when(text.rlike(rule.pattern), F.transform(pieces, measure)).otherwise(F.array())
+    occurs = text.rlike(rule.pattern)
+    if rule.cues:
+        occurs = reduce(or_, map(lowered.contains, rule.cues)) & occurs
+    return F.when(occurs, F.transform(pieces, measure)).otherwise(F.array())
 
 
 def _candidates(texts: DataFrame) -> DataFrame:
     """For each distinct text's `key`: every candidate's `kind`, `start`, `end` and `paragraph`."""
     text = F.col("text")
-    matches = [_matches(text, number) for number in range(len(RULES))]
-    secrets, context = matches[: -len(CONTEXT_RULES)], matches[-len(CONTEXT_RULES) :]
-    # Every link has a secret or a key at one end, so other texts need no search for context.
-    everything = rows.bind(
-        F.concat(*secrets), lambda found: F.when(F.size(found) > 0, F.concat(found, *context))
-    )
+
+    def everything(lowered: Column) -> Column:
+        matches = [_matches(text, lowered, number) for number in range(len(RULES))]
+        secrets, context = matches[: -len(CONTEXT_RULES)], matches[-len(CONTEXT_RULES) :]
+        # Every link has a secret or a key at one end, so other texts need no search for context.
+        return rows.bind(
+            F.concat(*secrets), lambda found: F.when(F.size(found) > 0, F.concat(found, *context))
+        )
+
     found = texts.select(rows.content_key(text).alias("key"), "text")
-    found = found.select("key", F.inline(everything)).dropna().distinct()
+    found = found.select("key", F.inline(rows.bind(F.lower(text), everything))).dropna().distinct()
 
     end = F.sum("advance").over(Window.partitionBy("key", "rule").orderBy("ordinal")).cast("int")
     kind, length = F.lit([rule.kind for rule in RULES])[F.col("rule")], F.col("length")
