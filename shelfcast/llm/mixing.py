@@ -23,7 +23,6 @@ from shelfcast.functions.values import named
 from shelfcast.llm import arrays, rows
 from shelfcast.sources.storage import materialize
 
-TOKEN = r"[^\x20\x09-\x0D]+"
 SLOTS = "shard long, slot long, rank long, epoch long, block long, n_tokens long"
 SHARDS_PER_TASK = 16
 FEISTEL_STEPS = 6
@@ -77,16 +76,10 @@ class Mixture:
         """
         piece = F.struct("shard", "slot", "position", "first", "length")
         uses = self.pieces().groupBy("id").agg(F.collect_list(piece).alias("uses"))
-
-        def cut(words: Column) -> Column:
-            def with_text(use: Column) -> Column:
-                taken = rows.part_of(words, use["first"], use["length"])
-                return use.withField("text", F.array_join(taken, " "))
-
-            return F.transform("uses", with_text)
-
-        filled = rows.bind(F.regexp_extract_all("text", F.lit(TOKEN), 0), cut)
-        parts = self.texts.join(uses, "id").select("id", "source", F.inline(filled))
+        cuts = _cut_tokens(F.col("text"), F.col("uses.first"), F.col("uses.length"))
+        parts = self.texts.join(uses, "id").select("id", "source", "uses", cuts.alias("cuts"))
+        filled = F.zip_with("uses", "cuts", lambda use, text: use.withField("text", text))
+        parts = parts.select("id", "source", F.inline(filled))
         ordered = F.sort_array(F.collect_list(F.struct("position", "id", "text"))).alias("parts")
         blocks = parts.repartition("shard", "slot").groupBy("shard", "slot", "source")
         return blocks.agg(F.sum("length").alias("n_tokens"), ordered).select(
@@ -126,8 +119,7 @@ def mix_sources(
         raise ValueError("Epochs, blocks and shards must be positive, and the budget not negative")
     source = named(source_col).cast("string")
     texts = rows.identified(docs, id_col, text=rows.text_of(text_col), source=source)
-    size = F.regexp_count("text", F.lit(TOKEN)).cast("long")
-    sizes = materialize(texts.select("id", "source", size.alias("size")))
+    sizes = materialize(texts.select("id", "source", _count_tokens(F.col("text")).alias("size")))
     sources = materialize(_quotas(_targets(sizes, weights, budget, max_epochs), block_tokens))
     packed = materialize(_pack(sizes, sources, seed))
     # Unless stored, the slots look as small as the sources they come from, and would be broadcast.
@@ -169,6 +161,29 @@ def draw_counts(quotas: np.ndarray, n_shards: int, random: np.random.Generator)
     return counts
 
 
+def _count_tokens(text: Column) -> Column:
+    """Bytes split at ASCII white space alone, and much faster than a regular expression does."""
+
+    def of_batch(texts: pa.Array) -> pa.Array:
+        return pa.array([len(text.as_py().split()) for text in texts], pa.int64())
+
+    return F.arrow_udf(of_batch, "long")(text.cast("binary"))
+
+
+def _cut_tokens(text: Column, firsts: Column, lengths: Column) -> Column:
+    """For each first token and length, those tokens of the text joined by spaces."""
+
+    def cut(text: pa.Scalar, firsts: list[int], lengths: list[int]) -> list[bytes]:
+        tokens, ranges = text.as_py().split(), zip(firsts, lengths, strict=True)
+        return [b" ".join(tokens[first : first + length]) for first, length in ranges]
+
+    def of_batch(texts: pa.Array, firsts: pa.Array, lengths: pa.Array) -> pa.Array:
+        cuts = map(cut, texts, firsts.to_pylist(), lengths.to_pylist())
+        return pa.array(cuts, pa.list_(pa.string()))
+
+    return F.arrow_udf(of_batch, "array<string>")(text.cast("binary"), firsts, lengths)
+
+
 def _quotient(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
 
