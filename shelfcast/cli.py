@@ -28,7 +28,7 @@ from shelfcast.plans import (
     validation,
 )
 from shelfcast.session import build_session
-from shelfcast.settings import Settings, override
+from shelfcast.settings import override
 from shelfcast.sources.stored import TableFolder
 
 JOB_MODULES = (
@@ -73,7 +73,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         if "settings" not in accepted:
             parser.error(f"{arguments.job} takes no settings file")
         values = yaml.safe_load(arguments.settings.read_text()) or {}
-        options["settings"] = override(Settings(), values)
+        options["settings"] = override(accepted["settings"].default, values)
     if arguments.dataset:
         if "dataset" not in accepted:
             parser.error(f"{arguments.job} takes no dataset")

@@ -1,37 +1,34 @@
-"""One boosted-tree model pooled over all series, trained and applied by MLlib.
+"""One boosted-tree model pooled over all series, grown in stages and applied in the JVM.
 
-Every level of every tree is a Spark aggregation over the training rows, and predictions are made
-in the JVM. MLlib fits its first tree to the target itself, and each later one to what is left.
+A prediction is the mean training target plus the value of the leaf that each tree leads to. The
+model is stored as a table of those trees, from which other tools can score as well.
 """
 
 from __future__ import annotations
 
 import math
-import uuid
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from itertools import chain
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.errors import NotFittedError, describe
 from shelfcast.functions.values import all_present, named, nan_to_null
 from shelfcast.layout import Layout
 from shelfcast.models import search
+from shelfcast.models.boosting import Boosting, TreeSettings, feature_vector, prepare
+from shelfcast.models.tree_nodes import Node, Scorer, Tree
 from shelfcast.operators.backtest import outcome_columns
-from shelfcast.operators.evaluation import score
-from shelfcast.operators.features import complete_rows
 from shelfcast.operators.frames import union_all
 from shelfcast.session import run_concurrently
-from shelfcast.sources.storage import checkpoint
 from shelfcast.sources.stored import StoredTable
 from shelfcast.sources.tables import literal_table
 
-# A trial costs as much as it has trees, so every doubling of their number gets the same time.
 SEARCH_SPACE = {
-    "n_estimators": search.harmonic(100, 2000),
+    "n_estimators": search.whole(search.logarithmic(100, 2000)),
     "max_depth": search.one_of(*range(3, 13)),
     "learning_rate": search.logarithmic(0.001, 0.1),
     "subsample": search.uniform(0.5, 1.0),
@@ -46,63 +43,11 @@ TRIALS = (
     "n_train bigint, n_validation bigint, mae double, is_best boolean"
 )
 
-MAX_DEPTH = 16
-
-# A split that gains less than this per row follows nothing but rounding errors.
-ROUNDING_GAIN = 1e-10
-
-# MLlib draws its samples per partition, so their number follows the rows and not the cluster:
-# small ones until there are a few, and large ones from then on.
-SMALL_PARTITION_ROWS = 10_000
-LARGE_PARTITION_ROWS = 500_000
-FEW_PARTITIONS = 8
-
-
-@dataclass(frozen=True)
-class TreeSettings:
-    """`subsample` is the share of rows that a tree sees, and `colsample` of features a split does.
-
-    A leaf holds at least `min_child_weight` rows. A split of all rows must remove `gamma` of
-    squared error, and a split of fewer rows their share of that. A feature is cut at up to
-    `max_bins` quantiles. The learner has no leaf penalties, so to ask for one is an error.
-    """
-
-    n_estimators: int = 1000
-    max_depth: int = 6
-    learning_rate: float = 0.01
-    subsample: float = 0.8
-    colsample: float = 0.8
-    min_child_weight: int = 1
-    gamma: float = 0.0
-    reg_alpha: float | None = None
-    reg_lambda: float | None = None
-    max_bins: int = 32
-    seed: int = 42
-
-    def __post_init__(self):
-        if self.n_estimators < 1 or not 1 <= self.max_depth <= MAX_DEPTH:
-            raise ValueError(f"There must be at least one tree, of depth 1 to {MAX_DEPTH}")
-        if not all(0 < rate <= 1 for rate in (self.learning_rate, self.subsample, self.colsample)):
-            raise ValueError("learning_rate, subsample and colsample must be above 0 and at most 1")
-        if self.min_child_weight < 1 or self.max_bins < 2 or min(self.gamma, self.seed) < 0:
-            raise ValueError("A leaf needs a row and a feature two bins; nothing may be negative")
-        if self.reg_alpha or self.reg_lambda:
-            raise ValueError("The learner cannot honour reg_alpha or reg_lambda")
-
-    def estimator(self, n_rows: int) -> GBTRegressor:
-        """MLlib's trees fit twice the residual, which halves the step and quadruples the gains."""
-        return GBTRegressor(
-            featuresCol="_features",
-            maxIter=self.n_estimators,
-            maxDepth=self.max_depth,
-            stepSize=self.learning_rate / 2,
-            subsamplingRate=self.subsample,
-            featureSubsetStrategy=str(float(self.colsample)),
-            minInstancesPerNode=self.min_child_weight,
-            minInfoGain=max(4 * self.gamma / (n_rows * self.subsample), ROUNDING_GAIN),
-            maxBins=self.max_bins,
-            seed=self.seed,
-        )
+# One row per tree. The lists hold the fields of its nodes; see `Node`.
+TREES = (
+    "tree int, base double, node array<int>, feature array<string>, threshold array<double>, "
+    "n array<bigint>, gain array<double>, value array<double>"
+)
 
 
 @dataclass(frozen=True)
@@ -118,6 +63,15 @@ class Stopping:
     validation_curve: list[float]
 
 
+@dataclass
+class Ensemble:
+    """A fitted model: the `base` that every prediction starts from, and the `trees`."""
+
+    base: float
+    trees: list[Tree]
+    scorer: Scorer | None = None
+
+
 class BoostedTrees:
     """Gradient-boosted regression trees that predict a series' value from the named features.
 
@@ -132,7 +86,7 @@ class BoostedTrees:
         self.features = list(features)
         self.settings = settings
         self.stopping: Stopping | None = None
-        self._ensemble: GBTRegressionModel | None = None
+        self._ensemble: Ensemble | None = None
 
     def params(self) -> dict:
         return asdict(self.settings)
@@ -142,7 +96,7 @@ class BoostedTrees:
         return self._ensemble is not None
 
     @property
-    def ensemble(self) -> GBTRegressionModel:
+    def ensemble(self) -> Ensemble:
         if self._ensemble is None:
             raise NotFittedError("Fit or load the boosted trees first")
         return self._ensemble
@@ -157,50 +111,68 @@ class BoostedTrees:
         """Train on `train`.
 
         With `validation`, boosting ends once `patience` trees bring no lower error on it, the model
-        is the one of the best round, and `stopping` tells how it went. MLlib has no patience and
-        cannot resume, so it grows all trees first; no tree depends on those after it.
+        is the one of the best round, and `stopping` tells how it went. No tree is grown beyond
+        that end: a stage is interrupted where patience would run out, and resumed after a new low.
         """
-        examples, n_train = self._examples(train, layout)
-        self._ensemble, self.stopping = self.settings.estimator(n_train).fit(examples), None
+        boosting = Boosting(prepare(train, validation, layout, self.features), self.settings)
         if validation is None:
-            return self
-
-        watched, n_validation = self._examples(validation, layout)
-        curve = list(map(math.sqrt, self.ensemble.evaluateEachIteration(watched, "squared")))
-        best = best_size(curve, patience)
-        curve = curve[: best + patience]
-        self._ensemble = _first_trees(train.sparkSession, self.ensemble, best)
-        self.stopping = Stopping(
-            n_train=n_train,
-            n_validation=n_validation,
-            max_rounds=self.settings.n_estimators,
-            rounds_run=len(curve),
-            best_round=best,
-            best_rmse=curve[best - 1],
-            validation_curve=curve,
-        )
+            size, self.stopping = self.settings.n_estimators, None
+            boosting.grow_to(size)
+        else:
+            self.stopping = _grow_while_improving(boosting, patience)
+            size = self.stopping.best_round
+        self._ensemble = Ensemble(boosting.base, boosting.trees[:size])
+        return self
+
+    def extend(self, train: DataFrame, layout: Layout, n_estimators: int) -> BoostedTrees:
+        """Go on boosting a fitted or loaded model, on old or new rows, up to `n_estimators` trees.
+
+        On the same rows, the result is the model that a single longer fit gives.
+        """
+        if n_estimators < len(self.ensemble.trees):
+            raise ValueError(f"The model already has {len(self.ensemble.trees)} trees")
+        settings = replace(self.settings, n_estimators=n_estimators)
+        examples = prepare(train, None, layout, self.features)
+        boosting = Boosting(examples, settings, self.ensemble.base, self.ensemble.trees)
+        boosting.grow_to(n_estimators)
+        self.settings, self.stopping = settings, None
+        self._ensemble = Ensemble(boosting.base, boosting.trees)
         return self
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the `prediction` for each row. Nothing is shuffled."""
-        assembled = rows.drop("prediction").withColumn("_features", self._vector())
+        fitted = self.ensemble
+        if fitted.scorer is None:
+            fitted.scorer = Scorer(rows.sparkSession, fitted.trees, len(self.features))
+        assembled = rows.drop("prediction").withColumn("_features", feature_vector(self.features))
+        summed = fitted.scorer.transform(assembled).drop("_features")
         is_complete = all_present(nan_to_null(named(name).cast("double")) for name in self.features)
-        predicted = self.ensemble.transform(assembled).drop("_features")
-        return predicted.withColumn("prediction", F.when(is_complete, F.col("prediction")))
+        prediction = F.when(is_complete, fitted.base + F.col("prediction"))
+        return summed.withColumn("prediction", prediction)
 
     def importance(self, spark: SparkSession) -> DataFrame:
         """Each feature's share of the squared error that all splits remove, and its `rank`."""
-        shares = zip(self.features, self.ensemble.featureImportances.toArray(), strict=True)
-        rank = F.row_number().over(Window.orderBy(F.desc("importance"), "feature"))
-        table = literal_table(spark, shares, "feature string, importance double")
-        return table.withColumn("rank", rank)
+        gains = dict.fromkeys(self.features, 0.0)
+        for node in chain.from_iterable(self.ensemble.trees):
+            if node.feature is not None:
+                gains[self.features[node.feature]] += node.gain
+        total = math.fsum(gains.values()) or 1.0
+        ranked = sorted(gains, key=lambda name: (-gains[name] / total, name))
+        rows = [(name, gains[name] / total, rank) for rank, name in enumerate(ranked, 1)]
+        return literal_table(spark, rows, "feature string, importance double, rank int")
+
+    def export(self, spark: SparkSession) -> DataFrame:
+        """The model as a table of `TREES`, with features by name."""
+        names, rows = dict(enumerate(self.features)), []
+        for number, tree in enumerate(self.ensemble.trees):
+            nodes, features, *others = zip(*tree, strict=True)
+            rows.append((number, self.ensemble.base, nodes, [*map(names.get, features)], *others))
+        return literal_table(spark, rows, TREES)
 
     def save(self, table: StoredTable) -> None:
-        """Store the model with its feature names and settings. The table's rows rank the former."""
-        folder = f"_trees-{uuid.uuid4().hex[:12]}"
-        self.ensemble.write().session(table.spark).save(f"{table.path}/{folder}")
-        about = {"trees": folder, "features": self.features, "settings": self.params()}
-        table.replace(self.importance(table.spark), about)
+        """Store the exported model, with its feature names and settings as properties."""
+        about = {"features": self.features, "settings": self.params()}
+        table.replace(self.export(table.spark), about)
 
     @classmethod
     def load(cls, table: StoredTable) -> BoostedTrees:
@@ -208,12 +180,19 @@ class BoostedTrees:
             raise NotFittedError(f"No model is stored at {table.path}")
         about = table.properties()
         model = cls(about["features"], TreeSettings(**about["settings"]))
-        reader = GBTRegressionModel.read().session(table.spark)
-        model._ensemble = reader.load(f"{table.path}/{about['trees']}")
+        positions = {name: position for position, name in enumerate(model.features)}
+
+        def nodes(row: dict) -> Tree:
+            others = (row[field] for field in Node._fields[2:])
+            return [*map(Node, row["node"], map(positions.get, row["feature"]), *others)]
+
+        # The settings bound this table, however many rows the model has learned from.
+        rows = table.read().toArrow().sort_by("tree").to_pylist()
+        model._ensemble = Ensemble(rows[0]["base"], [*map(nodes, rows)])
         return model
 
     def predict_folds(self, split: DataFrame, layout: Layout) -> DataFrame:
-        """One pooled model per fold. This model becomes the last fit that succeeded.
+        """One pooled model per fold, side by side. This model becomes the last that succeeded.
 
         Several series must follow a shared calendar, or the future of one would inform the
         forecast of another.
@@ -237,62 +216,52 @@ class BoostedTrees:
         return union_all(outcomes or [tests.select(*outcome_columns(layout, F.lit(None)))])
 
     def tune(
-        self, train: DataFrame, validation: DataFrame, layout: Layout, n_trials: int = 30
+        self,
+        train: DataFrame,
+        validation: DataFrame,
+        layout: Layout,
+        n_trials: int = 30,
+        trials_per_fit: int = 3,
     ) -> DataFrame:
         """Train with `n_trials` settings, and mark the lowest validation `mae` as `is_best`.
 
-        Trials run side by side, the longest first.
+        Each `trials_per_fit` trials differ only in their number of trees, so the shorter ones are
+        scored on the way to the longest; with 1, every trial differs in all settings. A trial has
+        exactly the error of a fit of its own. All fits start from the same prepared rows and run
+        side by side, the largest first.
         """
-        examples, n_train = self._examples(train, layout)
-        watched, n_validation = self._examples(validation, layout)
-        trials = search.draw_trials(SEARCH_SPACE, n_trials, self.settings.seed)
+        examples = prepare(train, validation, layout, self.features)
+        trials = search.draw_trials(SEARCH_SPACE, n_trials, self.settings.seed, trials_per_fit)
         runs = [replace(self.settings, **trial) for trial in trials]
-
-        def error_of(settings: TreeSettings) -> tuple[TreeSettings, float]:
-            predicted = settings.estimator(n_train).fit(examples).transform(watched)
-            return settings, score(predicted, "label").first()["mae"]
-
-        longest_first = sorted(runs, key=lambda run: -run.n_estimators * run.max_depth)
-        errors = dict(run_concurrently(train.sparkSession, error_of, longest_first))
-        best = min(runs, key=errors.get)
+        fits = defaultdict(list)
+        for run in sorted(runs, key=lambda run: -run.n_estimators * 2**run.max_depth):
+            fits[replace(run, n_estimators=1)].insert(0, run)
+
+        def errors_of(fit: list[TreeSettings]) -> list[tuple[TreeSettings, float]]:
+            boosting, found = Boosting(examples, fit[-1]), []
+            for run in fit:
+                boosting.grow_to(run.n_estimators)
+                found.append((run, boosting.stage_errors("absolute")[-1]))
+            return found
+
+        errors = dict(chain(*run_concurrently(train.sparkSession, errors_of, fits.values())))
+        best, sizes = min(runs, key=errors.get), (examples.n_train, examples.n_validation)
         rows = [
-            (number, *trial.values(), None, None, n_train, n_validation, errors[run], run is best)
+            (number, *trial.values(), None, None, *sizes, errors[run], run is best)
             for number, (trial, run) in enumerate(zip(trials, runs, strict=True))
         ]
         return literal_table(train.sparkSession, rows, TRIALS)
 
-    def _vector(self) -> Column:
-        values = (F.coalesce(named(name).cast("double"), F.lit(math.nan)) for name in self.features)
-        return array_to_vector(F.array(*values))
-
-    def _examples(self, rows: DataFrame, layout: Layout) -> tuple[DataFrame, int]:
-        """The complete rows and their number, in partitions and an order that their keys fix."""
-        complete = complete_rows(rows, layout, self.features)
-        label = named(layout.target).cast("double").alias("label")
-        examples = complete.select(*layout.row_key, label, self._vector().alias("_features"))
-        if not (n_rows := examples.count()):
-            raise ValueError("There are no rows in which the target and all features are present")
-        n_small = min(math.ceil(n_rows / SMALL_PARTITION_ROWS), FEW_PARTITIONS)
-        n_partitions = max(n_small, math.ceil(n_rows / LARGE_PARTITION_ROWS))
-        dealt = examples.repartition(n_partitions, *layout.row_key)
-        ordered = dealt.sortWithinPartitions(*layout.row_key).select("label", "_features")
-        return checkpoint(ordered), n_rows
-
-
-def best_size(curve: Sequence[float], patience: int) -> int:
-    """The number of trees with the lowest error, giving up `patience` trees after each low."""
-    best = 1
-    for size, error in enumerate(curve, 1):
-        if size > best + patience:
-            break
-        if error < curve[best - 1]:
-            best = size
-    return best
-
-
-def _first_trees(spark: SparkSession, model: GBTRegressionModel, size: int) -> GBTRegressionModel:
-    """The model as it was at `size` trees. Only the Java class has a constructor for this."""
-    whole, kind = model._java_obj, spark._jvm.org.apache.spark.ml.regression.GBTRegressionModel
-    parts = whole.trees()[:size], whole.treeWeights()[:size]
-    shortened = GBTRegressionModel(kind(whole.uid(), *parts, whole.numFeatures()))
-    return shortened.setFeaturesCol(model.getFeaturesCol())
+
+def _grow_while_improving(boosting: Boosting, patience: int) -> Stopping:
+    """Grow trees up to the limit, or until `patience` of them bring no strictly lower error."""
+    if patience < 1:
+        raise ValueError("The patience must be at least 1")
+    limit, curve, best = boosting.settings.n_estimators, [], 1
+    while len(curve) < (end := min(limit, best + patience)):
+        boosting.grow(end)
+        n_new = len(boosting.trees) - len(curve)
+        curve += map(math.sqrt, boosting.stage_errors("squared")[-n_new:])
+        best = curve.index(min(curve)) + 1
+    sizes = boosting.examples.n_train, boosting.examples.n_validation
+    return Stopping(*sizes, limit, len(curve), best, curve[best - 1], curve)

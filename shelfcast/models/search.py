@@ -7,6 +7,7 @@ tried once.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
@@ -27,23 +28,31 @@ def logarithmic(low: float, high: float) -> Range:
     return lambda position: low * (high / low) ** position
 
 
-def harmonic(low: int, high: int) -> Range:
-    """Whole numbers whose reciprocals are evenly spread, so that a doubling halves the trials."""
-    return lambda position: round(1 / uniform(1 / low, 1 / high)(position))
+def whole(numbers: Range) -> Range:
+    return lambda position: round(numbers(position))
 
 
 def one_of(*options) -> Range:
     return lambda position: options[int(position * len(options))]
 
 
-def draw_trials(space: Mapping[str, Range], n_trials: int, seed: int = 42) -> list[dict]:
-    """`n_trials` combinations of settings, the same for the same seed."""
-    if n_trials < 1:
+def draw_trials(
+    space: Mapping[str, Range], n_trials: int, seed: int = 42, group_size: int = 1
+) -> list[dict]:
+    """`n_trials` combinations of settings, the same for the same seed.
+
+    With a `group_size`, the groups form the hypercube. The trials of one divide its part of the
+    first setting's range among them, and agree on the other settings.
+    """
+    if min(n_trials, group_size) < 1:
         raise ValueError("A search needs at least one trial")
-    random = np.random.default_rng(seed)
-    positions = {
-        name: (random.permutation(n_trials) + random.random(n_trials)) / n_trials for name in space
-    }
+    random, n_groups = np.random.default_rng(seed), math.ceil(n_trials / group_size)
+    positions = {}
+    for name in space:
+        n_parts = 1 if positions else group_size
+        parts = random.permutation(n_groups)[:, None] * n_parts + np.arange(n_parts)
+        drawn = (parts + random.random(parts.shape)) / parts.size
+        positions[name] = np.broadcast_to(drawn, (n_groups, group_size)).ravel()
     return [
         {name: value_at(float(positions[name][trial])) for name, value_at in space.items()}
         for trial in range(n_trials)

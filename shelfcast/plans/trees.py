@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.metrics import mae
 from shelfcast.layout import PRODUCT_DEMAND, STORE_SALES
-from shelfcast.models.boosted import SEARCH_SPACE, TRIALS, BoostedTrees
+from shelfcast.models.boosted import SEARCH_SPACE, TREES, TRIALS, BoostedTrees
+from shelfcast.models.boosting import TreeSettings
 from shelfcast.models.recursive import forecast_recursively
 from shelfcast.models.search import winners
 from shelfcast.operators.backtest import Backtest, backtest
@@ -88,6 +89,21 @@ def gbt_importance(
     return model.importance(spark).withColumn("in_top_20", F.col("rank") <= 20)
 
 
+def gbt_model_export(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = Settings(trees=TreeSettings(gamma=5.0, min_child_weight=10)),
+) -> DataFrame:
+    """Train the pooled model under limits on its splits, and store it as a table of its trees."""
+    matrix = model_matrix(spark, data_dir, settings.features)
+    if _lacks(matrix, "train"):
+        return literal_table(spark, [], TREES)
+    output = TableFolder(spark, output_dir)
+    _train_and_store(_part(matrix, "train"), settings, output)
+    return output.read("tree_model")
+
+
 def gbt_early_stopping(
     spark: SparkSession,
     data_dir: str,
@@ -118,7 +134,8 @@ def gbt_tune(
         return literal_table(spark, [], TRIALS)
     train, validation = _part(matrix, "train"), _part(matrix, "validation")
     model = BoostedTrees(settings.features.names, settings.trees)
-    trials = model.tune(train, validation, STORE_SALES, settings.tree_trials)
+    sizes = settings.tree_trials, settings.tree_trials_per_fit
+    trials = model.tune(train, validation, STORE_SALES, *sizes)
     tables = {"tree_trials": trials, "best_tree_settings": winners(trials, SEARCH_SPACE)}
     return TableFolder(spark, output_dir).write_all(tables)["tree_trials"]
 

@@ -19,6 +19,8 @@ SESSION_OPTIONS = {
     "spark.sql.adaptive.enabled": "true",
     # Split the partition of a best seller even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Boosting stores its residuals after every stage, and needs only the latest.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams remember every key they have seen, which is more than the heap should hold.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

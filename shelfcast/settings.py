@@ -7,7 +7,7 @@ from dataclasses import dataclass, field, fields, is_dataclass, replace
 from typing import TypeVar
 
 from shelfcast.functions.metrics import STANDARD_METRICS
-from shelfcast.models.boosted import TreeSettings
+from shelfcast.models.boosting import TreeSettings
 from shelfcast.models.seasonal_solver import SeasonalSettings
 from shelfcast.operators.features import FeatureSpec
 from shelfcast.operators.folds import WalkForward
@@ -40,10 +40,11 @@ class Settings:
     min_tree_test: int = 10
 
     # Whether to search the settings of both learned models first, or of those named, and how many
-    # combinations to try.
+    # combinations to try. Tree trials that differ only in their number of trees share a fit.
     tune: bool | Sequence[str] = False
     seasonal_trials: int = 20
     tree_trials: int = 30
+    tree_trials_per_fit: int = 3
 
     def __post_init__(self):
         if not self.models or set(self.models) - set(MODELS):

@@ -3,7 +3,6 @@ from functools import partial
 
 import pytest
 
-from shelfcast.models import boosted
 from shelfcast.session import build_session
 from shelfcast.sources.stored import TableFolder
 from shelfcast.sources.tables import SCHEMAS, literal_table
@@ -60,9 +59,3 @@ def table(spark):
 @pytest.fixture
 def output(spark, tmp_path):
     return TableFolder(spark, str(tmp_path / "output"))
-
-
-@pytest.fixture
-def short_trials(monkeypatch):
-    """Makes the trials of a tree search grow one or two trees instead of hundreds."""
-    monkeypatch.setitem(boosted.SEARCH_SPACE, "n_estimators", lambda position: 1 + round(position))

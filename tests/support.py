@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -87,6 +88,22 @@ def assert_rows(actual, expected):
         assert len(got) == len(wanted) and all(map(_close, got, wanted)), f"{got} != {wanted}"
 
 
+def walk_trees(exported, rows):
+    """The predictions of an exported tree model for pandas rows, by the rules of its table."""
+    predictions = np.full(len(rows), exported["base"].iloc[0])
+    for tree in exported.itertuples():
+        reached = {1: np.arange(len(rows))}
+        for node, name, limit, value in zip(tree.node, tree.feature, tree.threshold, tree.value):
+            here = reached.pop(node)
+            if name is None:
+                predictions[here] += value
+            else:
+                is_left = rows[name].to_numpy()[here] <= limit
+                reached |= {2 * node: here[is_left], 2 * node + 1: here[~is_left]}
+        assert not reached
+    return predictions
+
+
 def executed_plan(df):
     """Run `df` and return its final physical plan as text."""
     df.collect()

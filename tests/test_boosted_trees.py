@@ -7,18 +7,20 @@ from pyspark.sql import functions as F
 
 from shelfcast.errors import NotFittedError
 from shelfcast.layout import Layout
-from shelfcast.models.boosted import SEARCH_SPACE, BoostedTrees, TreeSettings, best_size
+from shelfcast.models import boosting
+from shelfcast.models.boosted import SEARCH_SPACE, BoostedTrees
+from shelfcast.models.boosting import Boosting, TreeSettings
 from shelfcast.models.recursive import forecast_recursively
 from shelfcast.models.search import draw_trials, winners
 from shelfcast.operators.backtest import backtest
 from shelfcast.operators.evaluation import score
 from shelfcast.operators.features import FeatureSpec, add_calendar, add_features
 from shelfcast.operators.folds import WalkForward
-from tests.support import SERIES, assert_rows, column, executed_plan, series_table
+from tests.support import SERIES, assert_rows, column, executed_plan, series_table, walk_trees
 
 ROWS = Layout((), "id", "y")
 FEATURES = ["strong", "weak", "noise", "constant"]
-QUICK = TreeSettings(n_estimators=16, max_depth=3, learning_rate=0.4)
+QUICK = TreeSettings(n_estimators=120, max_depth=3, learning_rate=0.05)
 TINY = TreeSettings(n_estimators=4, max_depth=3, learning_rate=0.8, colsample=1)
 
 
@@ -29,36 +31,61 @@ def planted(n, seed):
     return frame.assign(id=np.arange(n), y=signal + random.normal(0, 0.5, n))
 
 
-def by_brute_force(x, residual, settings, depth):
-    """Each row's leaf value, found by trying every split at every node."""
+def by_brute_force(x, residual, settings, depth, gains):
+    """Each row's leaf value, found by trying every split at every node. Adds to `gains`."""
 
     def removed(left):
         sides = (residual[left], residual[~left])
         return residual.var() * len(residual) - sum(side.var() * len(side) for side in sides)
 
-    splits = [values <= cut for values in x for cut in np.unique(values)]
+    splits = [(n, values <= cut) for n, values in enumerate(x) for cut in np.unique(values)]
     smallest = settings.min_child_weight
-    splits = [left for left in splits if smallest <= left.sum() <= len(left) - smallest]
+    splits = [(n, left) for n, left in splits if smallest <= left.sum() <= len(left) - smallest]
     values = np.full(len(residual), residual.mean())
     if depth and splits:
-        best = max(splits, key=removed)
-        for side in (best, ~best):
-            values[side] = by_brute_force(x[:, side], residual[side], settings, depth - 1)
+        feature, best = max(splits, key=lambda split: removed(split[1]))
+        if removed(best) >= settings.gamma:
+            gains[feature] += removed(best)
+            for side in (best, ~best):
+                below = x[:, side], residual[side]
+                values[side] = by_brute_force(*below, settings, depth - 1, gains)
     return values
 
 
-@pytest.mark.parametrize("min_child_weight", [1, 4000])
-def test_trees_equal_a_brute_force_search_over_all_rows(spark, min_child_weight):
+@pytest.mark.parametrize(
+    ("limits", "stages"),
+    [
+        ({"trees_per_stage": 1}, [1, 1, 1]),
+        ({}, [3, 3, 2]),
+        ({"min_child_weight": 4000}, [3, 3, 2]),
+        ({"gamma": 1500}, [3, 3, 2]),
+    ],
+)
+def test_trees_and_importance_equal_a_brute_force_search_over_all_rows(spark, limits, stages):
     random = np.random.default_rng(0)
     x = random.integers(0, 8, (4, 25_000))
     y = x[0] * (x[1] > 3) + random.normal(size=25_000)
-    settings = replace(TINY, learning_rate=0.3, subsample=1, min_child_weight=min_child_weight)
-    expected = by_brute_force(x, y, settings, settings.max_depth)
-    for _ in range(settings.n_estimators - 1):
-        expected += 0.3 * by_brute_force(x, y - expected, settings, settings.max_depth)
+    settings = replace(TINY, n_estimators=sum(stages), learning_rate=0.15, subsample=1, **limits)
+    expected, gains = np.full(len(y), y.mean()), np.zeros(4)
+    for n_trees in stages:
+        residual = y - expected
+        for _ in range(n_trees):
+            expected += 0.15 * by_brute_force(x, residual, settings, settings.max_depth, gains)
     rows = spark.createDataFrame(pd.DataFrame(x.T, columns=FEATURES).assign(id=range(len(y)), y=y))
-    predicted = BoostedTrees(FEATURES, settings).fit(rows, ROWS).predict(rows)
-    np.testing.assert_allclose(column(predicted, "prediction", "id"), expected, atol=1e-9)
+    model = BoostedTrees(FEATURES, settings).fit(rows, ROWS)
+    np.testing.assert_allclose(column(model.predict(rows), "prediction", "id"), expected, atol=1e-9)
+    shares = zip(FEATURES, (gains / gains.sum()).tolist(), strict=True)
+    assert_rows(model.importance(spark).drop("rank"), list(shares))
+
+
+def test_gamma_bounds_the_summed_gain_of_a_small_node_too(spark):
+    rows = spark.range(1000).selectExpr(
+        "id", "int(id < 20) AS rare", "id % 2 AS odd", "if(id < 20, 50 + id % 2 * 0.4d, 0) AS y"
+    )
+    settings = replace(TINY, n_estimators=1, learning_rate=1, subsample=1)
+    for gamma, expected in [(0.79, [50, 50.4]), (0.81, [50.2, 50.2])]:
+        model = BoostedTrees(["rare", "odd"], replace(settings, gamma=gamma)).fit(rows, ROWS)
+        assert column(model.predict(rows.where("id < 2")), "prediction") == pytest.approx(expected)
 
 
 @pytest.mark.parametrize(
@@ -96,7 +123,7 @@ def model(train):
 
 
 def test_a_planted_signal_is_learned_and_predicted_without_python(model, held_out):
-    assert model.ensemble.getNumTrees == QUICK.n_estimators
+    assert len(model.ensemble.trees) == QUICK.n_estimators
     assert score(model.predict(held_out), "y").first().rmse < 0.65
     assert "Python" not in executed_plan(model.predict(held_out))
 
@@ -124,42 +151,99 @@ def test_a_constant_target_needs_no_split(spark, train):
     assert column(model.predict(gappy), "prediction", "id") == [pytest.approx(0.1), None]
 
 
+def test_the_exported_table_predicts_what_the_model_does(spark, model, held_out):
+    exported = model.export(spark).toArrow().to_pandas()
+    assert list(exported["tree"]) == list(range(QUICK.n_estimators))
+    rows = model.predict(held_out).toArrow().to_pandas()
+    np.testing.assert_allclose(walk_trees(exported, rows), rows["prediction"], atol=1e-9)
+    sampled = exported["n"].str[0] / 6000
+    assert sampled.between(0.77, 0.83).all() and sampled.nunique() > 20
+
+
+def test_a_default_fit_takes_a_few_hundred_jobs(spark, train):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "default-fit")
+    model = BoostedTrees(FEATURES).fit(train.where("id < 200"), ROWS)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(model.ensemble.trees) == 1000
+    assert 120 <= len(context.statusTracker().getJobIdsForGroup("default-fit")) <= 250
+
+
+@pytest.fixture
+def grown(monkeypatch):
+    """The number of trees in each forest that MLlib is asked for."""
+    sizes, grow_trees = [], boosting.grow_trees
+
+    def counted(forest, *others):
+        sizes.append(forest.getNumTrees())
+        return grow_trees(forest, *others)
+
+    monkeypatch.setattr(boosting, "grow_trees", counted)
+    return sizes
+
+
+def test_a_stored_model_resumes_as_if_it_had_never_stopped(model, train, output, grown):
+    BoostedTrees(FEATURES, replace(QUICK, n_estimators=25)).fit(train, ROWS).save(output.table("m"))
+    resumed = BoostedTrees.load(output.table("m")).extend(train, ROWS, 40)
+    assert resumed.ensemble.trees == model.ensemble.trees[:40]
+    assert grown == [10, 10, 5, 10, 10] and resumed.settings.n_estimators == 40
+    with pytest.raises(ValueError, match="already has 40"):
+        resumed.extend(train, ROWS, 39)
+
+
 @pytest.mark.parametrize(
-    ("curve", "best"), [([3, 2, 2, 2, 1], 2), ([3, 2, 2, 1], 4), ([1, 1, 1], 1), ([3, 2, 1], 3)]
+    ("curve", "best", "forests"),
+    [([3, 2, 2, 2, 1], 2, [3, 1]), ([3, 2, 2, 1, 1], 4, [3, 1, 1]), ([1, 1, 1, 0, 0], 1, [3])],
 )
-def test_patience(curve, best):
-    assert best_size(curve, patience=2) == best
+def test_patience(train, monkeypatch, grown, curve, best, forests):
+    monkeypatch.setattr(Boosting, "stage_errors", lambda fit, loss: curve[: len(fit.trees)])
+    model, rows = BoostedTrees(FEATURES, replace(QUICK, n_estimators=5)), train.where("id < 9")
+    stopping = model.fit(rows, ROWS, rows, patience=2).stopping
+    assert (stopping.best_round, stopping.rounds_run, grown) == (best, sum(forests), forests)
 
 
-def test_early_stopping_keeps_the_best_trees(train, held_out, output):
-    early = BoostedTrees(FEATURES, replace(QUICK, n_estimators=5)).fit(train, ROWS)
+def test_early_stopping_keeps_the_best_trees_and_grows_none_too_many(
+    train, held_out, output, grown
+):
+    early = BoostedTrees(FEATURES, replace(QUICK, n_estimators=20)).fit(train, ROWS)
     watched = early.predict(held_out).withColumn("y", F.col("prediction"))
-    stopped = BoostedTrees(FEATURES, QUICK).fit(train, ROWS, watched, patience=4)
+    grown.clear()
+    stopped = BoostedTrees(FEATURES, QUICK).fit(train, ROWS, watched, patience=14)
     stopping = stopped.stopping
-    assert (stopping.best_round, stopping.rounds_run, len(stopping.validation_curve)) == (5, 9, 9)
+    assert (stopping.best_round, stopping.rounds_run, grown) == (20, 34, [10, 10, 10, 4])
     assert stopping.best_rmse == min(stopping.validation_curve) == pytest.approx(0)
     stopped.save(output.table("m"))
-    loaded = BoostedTrees.load(output.table("m"))
-    assert score(loaded.predict(watched), "y").first().rmse == pytest.approx(0)
+    assert BoostedTrees.load(output.table("m")).ensemble.trees == early.ensemble.trees
+
+    exported, rows = (df.toArrow().to_pandas() for df in (output.read("m"), watched))
+    for size in (1, 7, 13):
+        errors = walk_trees(exported[exported["tree"] < size], rows) - rows["y"]
+        assert stopping.validation_curve[size - 1] == pytest.approx(np.sqrt((errors**2).mean()))
 
 
-def test_trials_cover_the_whole_ranges():
-    trials = pd.DataFrame(draw_trials(SEARCH_SPACE, 30))
-    assert set(trials["max_depth"]) == set(range(3, 13))
-    assert 100 <= trials["n_estimators"].min() < 115 and 1200 < trials["n_estimators"].max() <= 2000
-    assert trials["learning_rate"].between(0.001, 0.1).all() and not trials.duplicated().any()
+@pytest.mark.parametrize("trials_per_fit", [1, 3])
+def test_trials_cover_the_whole_ranges(trials_per_fit):
+    trials = pd.DataFrame(draw_trials(SEARCH_SPACE, 30, group_size=trials_per_fit))
+    bounds = np.geomspace(100, 2000, 31).round()
+    assert trials["n_estimators"].sort_values().between(bounds[:-1], bounds[1:]).all()
+    assert sorted(trials["max_depth"]) == sorted(3 * [*range(3, 13)])
+    assert sorted(trials["min_child_weight"]) == sorted(3 * [*range(1, 11)])
+    tenths = np.digitize(trials["learning_rate"], np.geomspace(0.001, 0.1, 11))
+    assert sorted(tenths) == sorted(3 * [*range(1, 11)]) and not trials.duplicated().any()
+    assert len(trials.drop(columns="n_estimators").drop_duplicates()) == 30 / trials_per_fit
 
 
 def test_a_trial_scores_what_a_fit_with_its_settings_scores(train, held_out, monkeypatch):
-    monkeypatch.setitem(SEARCH_SPACE, "n_estimators", lambda position: 2 + int(3 * position))
-    monkeypatch.setitem(SEARCH_SPACE, "max_depth", lambda position: 3)
-    trials = BoostedTrees(FEATURES).tune(train, held_out, ROWS, n_trials=3)
+    monkeypatch.setitem(SEARCH_SPACE, "n_estimators", lambda position: 1 + 3 * int(4 * position))
+    monkeypatch.setitem(SEARCH_SPACE, "max_depth", lambda position: 2)
+    settings = TreeSettings(trees_per_stage=4)
+    trials = BoostedTrees(FEATURES, settings).tune(train, held_out, ROWS, 4, trials_per_fit=2)
     sizes = trials.select("trial", "n_train", "n_validation")
-    assert_rows(sizes, [(n, 6000, 1000) for n in range(3)])
-    (best,) = winners(trials, SEARCH_SPACE).collect()
-    refitted = BoostedTrees(FEATURES, TreeSettings(**best.asDict())).fit(train, ROWS)
-    error = score(refitted.predict(held_out), "y").first().mae
-    assert error == pytest.approx(min(column(trials, "mae")))
+    assert_rows(sizes, [(n, 6000, 1000) for n in range(4)])
+    for error, tried in trials.select("mae", F.struct(*SEARCH_SPACE)).collect():
+        refitted = BoostedTrees(FEATURES, replace(settings, **tried.asDict())).fit(train, ROWS)
+        assert score(refitted.predict(held_out), "y").first().mae == pytest.approx(error, 1e-12)
+    assert winners(trials, SEARCH_SPACE).first() == trials.sort("mae").select(*SEARCH_SPACE).first()
 
 
 def test_each_recursive_step_sees_the_features_of_the_extended_series(spark):
@@ -200,5 +284,7 @@ def test_misuse(train, output):
         BoostedTrees.load(output.table("absent"))
     with pytest.raises(ValueError, match="subsample"):
         TreeSettings(subsample=0)
+    with pytest.raises(ValueError, match="no rows"):
+        BoostedTrees(FEATURES).fit(train, ROWS, validation=train.where("id < 0"))
     with pytest.raises(ValueError, match="cannot honour"):
         TreeSettings(reg_lambda=1)

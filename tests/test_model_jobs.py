@@ -1,8 +1,4 @@
-"""The jobs with learned models, judged on days they never saw.
-
-They run at their default settings, except that a thousand trees take minutes per fit. Fewer trees
-with larger steps stand in for them, under the same bounds, unless TEST_ALL_TREES is set.
-"""
+"""The jobs with learned models at their default settings, judged on days they never saw."""
 
 import os
 from concurrent.futures import ThreadPoolExecutor
@@ -13,17 +9,18 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from shelfcast.models.boosted import BoostedTrees, TreeSettings
+from shelfcast.models.boosted import BoostedTrees
 from shelfcast.plans import features, planning, seasonal, training, trees
 from shelfcast.plans.inputs_sql import DAILY_DEMAND
 from shelfcast.plans.maintenance_sql import MERGED_HISTORY
 from shelfcast.settings import MODELS, Settings
 from shelfcast.sources.stored import TableFolder
-from tests.support import column, run_sql
+from tests.support import column, run_sql, walk_trees
 
 KEYS = ["store", "item_nbr"]
-ALL_TREES = "TEST_ALL_TREES" in os.environ
-SETTINGS = Settings() if ALL_TREES else Settings(trees=TreeSettings(25, learning_rate=0.2))
+
+# The thirty tree trials take minutes, so by default a search of six over the same ranges stands in.
+TREE_TRIALS = Settings.tree_trials if "TEST_ALL_TRIALS" in os.environ else 6
 
 JOBS = [
     planning.best_model_forecast,
@@ -31,6 +28,7 @@ JOBS = [
     trees.gbt_fit,
     trees.gbt_score,
     trees.gbt_importance,
+    trees.gbt_model_export,
     trees.gbt_early_stopping,
     trees.gbt_recursive_forecast,
     trees.gbt_backtest,
@@ -82,7 +80,7 @@ def run(spark, larger_sample_dir, outputs):
     def to_pandas(job):
         folder = outputs.folder(job.__name__).path
         options = {"output_dir": folder} if "output_dir" in signature(job).parameters else {}
-        return job(spark, larger_sample_dir, settings=SETTINGS, **options).toArrow().to_pandas()
+        return job(spark, larger_sample_dir, **options).toArrow().to_pandas()
 
     with ThreadPoolExecutor(4) as pool:
         started = {job: pool.submit(to_pandas, job) for job in JOBS}
@@ -207,6 +205,26 @@ def test_tree_importance(run):
     assert ranked["rank"]["day_of_week"] < ranked["rank"].filter(like="is_month").min()
 
 
+def test_exported_trees_keep_their_limits_and_predict_well(spark, larger_sample_dir, run):
+    exported = run(trees.gbt_model_export).sort_values("tree")
+    matrix = features.model_matrix(spark, larger_sample_dir).toArrow().to_pandas()
+    sold = matrix.query("split == 'train'")["sales"]
+    assert list(exported["tree"]) == list(range(1000))
+    np.testing.assert_allclose(exported["base"], sold.mean())
+
+    nodes = exported.explode(list(exported.columns[2:])).infer_objects()
+    assert nodes["n"].min() >= 10 and nodes["gain"].min() >= 5
+    assert nodes["value"].isna().equals(nodes["feature"].notna())
+    sides = nodes.assign(node=nodes["node"] // 2).dropna(subset="value").groupby(["tree", "node"])
+    between_leaves = sides["n"].prod() / sides["n"].sum() * 2 * sides["value"].var() / 0.01**2
+    implied = between_leaves.dropna()
+    gains = nodes.set_index(["tree", "node"])["gain"][implied.index]
+    np.testing.assert_allclose(gains, implied, rtol=1e-6)
+
+    for _, rows in matrix.assign(prediction=walk_trees(exported, matrix)).groupby("split"):
+        assert error_ratio(rows, "sales", "prediction", "lag_7") <= 0.85
+
+
 def test_tree_early_stopping(spark, larger_sample_dir, run, outputs):
     output = outputs.folder("gbt_early_stopping")
     (row,) = run(trees.gbt_early_stopping).itertuples()
@@ -215,15 +233,14 @@ def test_tree_early_stopping(spark, larger_sample_dir, run, outputs):
     sold = features.model_matrix(spark, larger_sample_dir).toArrow().to_pandas().groupby("split")
     gaps = sold.get_group("validation")["sales"] - sold.get_group("train")["sales"].mean()
     assert row.best_rmse <= 0.7 * np.sqrt((gaps**2).mean())
-    assert BoostedTrees.load(output.table("tree_model")).ensemble.getNumTrees == row.best_round
+    assert len(BoostedTrees.load(output.table("tree_model")).ensemble.trees) == row.best_round
 
 
-def test_a_later_fit_adopts_the_winning_trees(spark, larger_sample_dir, output, request):
-    if not ALL_TREES:
-        request.getfixturevalue("short_trials")
-    trials = trees.gbt_tune(spark, larger_sample_dir, output.path)
-    assert column(trials, "trial") == list(range(30))
-    assert column(trials, "is_best", "mae", "trial") == [True] + [False] * 29
+def test_a_later_fit_adopts_the_winning_trees(spark, larger_sample_dir, output):
+    settings = Settings(tree_trials=TREE_TRIALS)
+    trials = trees.gbt_tune(spark, larger_sample_dir, output.path, settings)
+    assert column(trials, "trial") == list(range(TREE_TRIALS))
+    assert column(trials, "is_best", "mae", "trial") == [True] + [False] * (TREE_TRIALS - 1)
     refitted = trees.gbt_fit(spark, larger_sample_dir, output.path)
     errors = refitted.where("split = 'validation'").first()
     assert errors.mae == pytest.approx(min(column(trials, "mae")))

@@ -5,7 +5,8 @@ import pytest
 
 from shelfcast import cli
 from shelfcast.errors import IngestionError
-from shelfcast.models.boosted import BoostedTrees, TreeSettings
+from shelfcast.models.boosted import BoostedTrees
+from shelfcast.models.boosting import TreeSettings
 from shelfcast.models.seasonal_trend import SeasonalTrend
 from shelfcast.operators.evaluation import score
 from shelfcast.operators.folds import WalkForward
@@ -16,11 +17,11 @@ from shelfcast.sources.datasets import HEADER
 from tests.spreadsheets import workbook
 from tests.support import assert_rows, assert_same_table, column, run_sql, write_tables
 
-FEW_TREES = Settings(trees=TreeSettings(n_estimators=16, learning_rate=0.2))
+FEW_TREES = Settings(trees=TreeSettings(n_estimators=100))
 
 
 def test_the_main_job(spark, awkward_dir, output):
-    comparison = training.training_run(spark, awkward_dir, output.path, FEW_TREES)
+    comparison = training.training_run(spark, awkward_dir, output.path)
     assert_rows(
         comparison.select("model", "stockcode", "status", "n"),
         [
@@ -66,7 +67,6 @@ def test_a_failing_model_does_not_stop_the_others(spark, awkward_dir, output, mo
     )
 
 
-@pytest.mark.usefixtures("short_trials")
 def test_the_winners_of_the_searches_are_adopted_and_logged(spark, awkward_dir, output):
     settings = Settings(models=MODELS[1:], seasonal_trials=3, tree_trials=3)
     comparison = training.tuned_training_run(spark, awkward_dir, output.path, settings)
