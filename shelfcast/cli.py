@@ -16,6 +16,7 @@ from shelfcast.plans import (
     evaluation,
     features,
     ingestion,
+    inventory,
     maintenance,
     planning,
     quality,
@@ -34,6 +35,7 @@ from shelfcast.sources.stored import TableFolder
 JOB_MODULES = (
     training,
     planning,
+    inventory,
     reports,
     ingestion,
     cleaning,

@@ -51,6 +51,16 @@ def day_number(time: Column) -> Column:
     return elapsed.cast("long") / SECONDS_PER_DAY
 
 
+def hour_number(time: Column) -> Column:
+    """The clock hour of a local time, counted from the start of 1970."""
+    return F.unix_date(time.cast("date")) * 24 + F.hour(time)
+
+
+def hour_start(number: Column) -> Column:
+    """The local time at which the hour with this `hour_number` begins."""
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(hours=number)
+
+
 def week_start(date: Column) -> Column:
     """The Monday on or before a date."""
     return F.date_sub(date, F.weekday(date))

@@ -48,4 +48,5 @@ class Layout:
 
 PRODUCT_DEMAND = Layout(("stockcode",), "date", "daily_demand")
 TOTAL_DEMAND = Layout((), "date", "total_demand")
+COUNTRY_HOURS = Layout(("country",), "hour_start", "units")
 STORE_SALES = Layout(("store", "item_nbr"), "sale_date", "sales")

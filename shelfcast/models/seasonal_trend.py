@@ -97,9 +97,12 @@ class SeasonalTrend:
 
     def save(self, table: StoredTable) -> None:
         """Store the models, replacing those stored there before."""
-        models, layout, regressors = self._require_fit()
-        about = {"layout": asdict(layout), "regressors": regressors}
-        table.replace(models, about | {"needs_holidays": self.holidays is not None})
+        table.replace(self.models, self._properties())
+
+    def update(self, table: StoredTable, label: str = "", **extra: Column) -> None:
+        """Store the models with `extra` columns. Stored models of other series stay."""
+        keys = self._require_fit().layout.keys
+        table.upsert(self.models.withColumns(extra), keys, label, self._properties())
 
     @classmethod
     def load(cls, table: StoredTable, holidays: DataFrame | None = None) -> SeasonalTrend:
@@ -146,8 +149,13 @@ class SeasonalTrend:
         frequencies: Sequence[str],
         coverage: float = 0.8,
         weekday: str = "sunday",
+        components: Sequence[str] = (),
     ) -> DataFrame:
-        """Like `forecast`, per `frequency` and `step`, from one fit. Values are for single days."""
+        """Like `forecast`, per `frequency` and `step`, from one fit.
+
+        Values are for single rows like those of the history, not for whole steps. `components`
+        names the columns of `predict` to add.
+        """
         models, layout, regressors = self._require_fit()
         if regressors:
             raise ValueError(f"Future values of {regressors} are needed; pass them to predict")
@@ -169,6 +177,7 @@ class SeasonalTrend:
             F.col("prediction").alias("forecast"),
             (F.col("prediction") - reach).alias("forecast_lower"),
             (F.col("prediction") + reach).alias("forecast_upper"),
+            *components,
         )
 
     def predict_folds(self, split: DataFrame, layout: Layout) -> DataFrame:
@@ -201,6 +210,11 @@ class SeasonalTrend:
         errors = scores.select(*tried, F.col("n").alias("n_validation"), "mae")
         return search.mark_best(errors, layout.keys)
 
+    def _properties(self) -> dict:
+        _, layout, regressors = self._require_fit()
+        about = {"layout": asdict(layout), "regressors": regressors}
+        return about | {"needs_holidays": self.holidays is not None}
+
     def _regressors_in(self, history: DataFrame) -> list[str]:
         return [name for name in self.regressors if name in history.columns]
 

@@ -1,4 +1,4 @@
-"""Rolling clean invoice lines up to daily series."""
+"""Rolling clean invoice lines up to daily and hourly series."""
 
 from __future__ import annotations
 
@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.fields import field_columns
+from shelfcast.functions.dates import hour_number, hour_start
 from shelfcast.functions.values import clamp, named
 from shelfcast.layout import PRODUCT_DEMAND, Layout
 from shelfcast.operators.cleaning import parse_dates
 from shelfcast.operators.frames import attach, union_all, with_values
 from shelfcast.operators.outliers import iqr_fences
+from shelfcast.operators.periods import fill_gaps
 from shelfcast.operators.quantiles import exact_quantiles
 from shelfcast.sources.storage import materialize
 
@@ -39,6 +41,21 @@ def daily_demand(lines: DataFrame, **columns: str) -> DataFrame:
     return sales(lines, **columns).groupBy("date", "stockcode").agg(*_demand_measures())
 
 
+def hourly_demand(lines: DataFrame, layout: Layout, min_hours: int = 1) -> DataFrame:
+    """Units per clock hour, for each value of the layout's keys with lines in `min_hours` or more.
+
+    A series has every hour from its first to the latest of all series, with 0 where nothing sold.
+    Lines are summed before any shuffle, so the calendar bounds even the largest market.
+    """
+    hour = hour_number(F.col("invoicedate")).alias(layout.date)
+    sums = with_values(lines, *layout.keys, "invoicedate").groupBy(*layout.keys, hour)
+    sums = materialize(sums.agg(F.sum("quantity").alias(layout.target)))
+    counted = sums.withColumn("_n_hours", F.count("*").over(layout.whole_series()))
+    last = sums.agg(F.max(layout.date)).first()[0]
+    hours = fill_gaps(counted.where(F.col("_n_hours") >= min_hours), layout, last)
+    return hours.withColumn(layout.date, hour_start(F.col(layout.date)))
+
+
 def roll_up(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """`daily_demand`, `daily_totals` and the `quantity` per `country`, from one pass over lines.
 

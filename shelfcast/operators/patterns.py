@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.layout import Layout
 from shelfcast.operators.evaluation import TIE_DECIMALS
+from shelfcast.operators.periods import with_age
 
 # The cut-offs of Syntetos, Boylan and Croston (2005).
 SPORADIC_INTERVAL = 1.32
@@ -21,19 +22,16 @@ def classify_demand(daily: DataFrame, layout: Layout) -> DataFrame:
     Frequent demand is 'smooth' or, if it varies, 'erratic'; sporadic demand is 'intermittent' or
     'lumpy'. A series without demand is 'none'.
     """
-    # One row per date, so the calendar bounds this table.
-    later = F.row_number().over(Window.orderBy(F.desc(layout.date))).cast("long") - 1
-    calendar = daily.select(layout.date).distinct().withColumn("_days_later", later)
     has_demand = F.col(layout.target) > 0
     size = F.when(has_demand, F.col(layout.target).cast("double"))
-    n_days, demand_days = F.max("_days_later") + 1, F.count(size)
+    n_days, demand_days = F.max("age") + 1, F.count(size)
     cv2 = F.when(F.min(size) == F.max(size), 0.0).otherwise(F.var_pop(size) / F.avg(size) ** 2)
-    figures = daily.join(F.broadcast(calendar), layout.date).groupBy(*layout.keys)
+    figures = with_age(daily, layout.date).groupBy(*layout.keys)
     figures = figures.agg(
         n_days.alias("n_days"),
         demand_days.alias("demand_days"),
         (n_days - demand_days).alias("zero_days"),
-        F.min(F.when(has_demand, F.col("_days_later"))).alias("idle_days"),
+        F.min(F.when(has_demand, F.col("age"))).alias("idle_days"),
         F.try_divide(n_days, demand_days).alias("mean_interval"),
         cv2.alias("cv2"),
     )

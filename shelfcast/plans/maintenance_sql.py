@@ -43,3 +43,22 @@ SELECT store, item_nbr, future.sale_date + 7 AS date, coalesce(sales, mean) AS f
 FROM future ASOF LEFT JOIN seen USING (store, item_nbr, issue, sale_date)
 QUALIFY issue = max(issue) OVER (PARTITION BY store, item_nbr, future.sale_date)
 """
+
+DELIVERY_BASELINE_ERRORS = f"""
+WITH known AS (SELECT * FROM ({MERGED_HISTORY}) WHERE sales IS NOT NULL), earlier AS (
+    SELECT store, item_nbr, delivery AS batch_no, sale_date, sales AS looked_up
+    FROM known JOIN (SELECT DISTINCT store, item_nbr, batch_no AS delivery FROM known)
+    USING (store, item_nbr)
+    WHERE known.batch_no < delivery
+), levels AS (
+    SELECT store, item_nbr, batch_no, count(*) AS n_earlier, avg(looked_up) AS mean
+    FROM earlier
+    GROUP BY ALL
+)
+SELECT store, item_nbr, batch_no, count(*) AS n_new, n_new + coalesce(max(n_earlier), 0) AS n_rows,
+       avg(abs(sales - coalesce(looked_up, mean))) FILTER (n_earlier >= 100) AS naive_mae
+FROM (SELECT * REPLACE (sale_date - 7 AS sale_date) FROM known)
+ASOF LEFT JOIN earlier USING (store, item_nbr, batch_no, sale_date)
+LEFT JOIN levels USING (store, item_nbr, batch_no)
+GROUP BY store, item_nbr, batch_no
+"""

@@ -1,4 +1,4 @@
-"""Trend-and-seasonality models for every store series and every product."""
+"""Trend-and-seasonality models for every store series, product and country."""
 
 from __future__ import annotations
 
@@ -8,10 +8,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.layout import PRODUCT_DEMAND, STORE_SALES
+from shelfcast.layout import COUNTRY_HOURS, PRODUCT_DEMAND, STORE_SALES
 from shelfcast.models.search import winners
+from shelfcast.models.seasonal_solver import SeasonalSettings
 from shelfcast.models.seasonal_trend import SEARCH_SPACE, SeasonalTrend
 from shelfcast.operators.backtest import backtest
+from shelfcast.operators.demand import hourly_demand
 from shelfcast.operators.diagnostics import check_intervals
 from shelfcast.operators.folds import hold_out
 from shelfcast.operators.incremental import earliest_wins
@@ -179,6 +181,27 @@ def seasonal_trend_backtest(
     return result.predictions
 
 
+def hourly_demand_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    horizon: int = 168,
+    frequency: str = "hour",
+    settings: Settings = Settings(seasonal=SeasonalSettings(daily_seasonality=True)),
+) -> DataFrame:
+    """Store next week's demand per country and hour, with the time of day as a learned season."""
+    output = TableFolder(spark, output_dir)
+    hours = hourly_demand(inputs.clean(spark, data_dir), COUNTRY_HOURS, settings.min_history)
+    _new_model(settings).fit(hours, COUNTRY_HOURS).save(output.table("hourly_models"))
+    model = SeasonalTrend.load(output.table("hourly_models"))
+    band = "forecast", "forecast_lower", "forecast_upper"
+    parts = "trend", "daily", "weekly", "yearly"
+    rows = model.forecast_calendars(horizon, [frequency], components=parts)
+    rows = rows.join(model.models.selectExpr("country", "n_rows AS n_hours"), "country")
+    columns = "country", F.col("date").alias("hour_start"), "n_hours", *band, *parts
+    return output.write("hourly_forecasts", rows.select(*columns))
+
+
 def _new_model(settings: Settings, **options) -> SeasonalTrend:
     return SeasonalTrend(settings.seasonal, min_history=settings.min_history, **options)
 

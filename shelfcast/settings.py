@@ -1,4 +1,4 @@
-"""The settings of the main job."""
+"""The settings of the jobs."""
 
 from __future__ import annotations
 
@@ -8,9 +8,11 @@ from typing import TypeVar
 
 from shelfcast.functions.metrics import STANDARD_METRICS
 from shelfcast.models.boosting import TreeSettings
+from shelfcast.models.intermittent import IntermittentRates
 from shelfcast.models.seasonal_solver import SeasonalSettings
 from shelfcast.operators.features import FeatureSpec
 from shelfcast.operators.folds import WalkForward
+from shelfcast.operators.inventory import StockPolicy
 
 Section = TypeVar("Section")
 
@@ -46,6 +48,10 @@ class Settings:
     tree_trials: int = 30
     tree_trials_per_fit: int = 3
 
+    # The stock plans.
+    stock: StockPolicy = StockPolicy()
+    intermittent: IntermittentRates = IntermittentRates()
+
     def __post_init__(self):
         if not self.models or set(self.models) - set(MODELS):
             raise ValueError(f"Enable one or more of {MODELS}, not {list(self.models)}")

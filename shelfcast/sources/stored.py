@@ -91,14 +91,20 @@ class StoredTable:
         if not self.has(label):
             self._commit(rows, "append", label)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], label: str = "") -> None:
+    def upsert(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        label: str = "",
+        properties: Mapping | None = None,
+    ) -> None:
         """Insert rows, replacing stored ones with the same keys.
 
         Keys are unique and not null, and a key always lies in the same partition.
         """
         if not keys:
             raise ValueError("An upsert needs key columns")
-        self._commit(rows, "upsert", label, keys=keys)
+        self._commit(rows, "upsert", label, keys, properties)
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""

@@ -10,9 +10,9 @@ import pandas as pd
 import pytest
 
 from shelfcast.models.boosted import BoostedTrees
-from shelfcast.plans import features, planning, seasonal, training, trees
-from shelfcast.plans.inputs_sql import DAILY_DEMAND
-from shelfcast.plans.maintenance_sql import MERGED_HISTORY
+from shelfcast.plans import features, maintenance, planning, seasonal, training, trees
+from shelfcast.plans.inputs_sql import CLEAN_LINES, DAILY_DEMAND
+from shelfcast.plans.maintenance_sql import DELIVERY_BASELINE_ERRORS, MERGED_HISTORY
 from shelfcast.settings import MODELS, Settings
 from shelfcast.sources.stored import TableFolder
 from tests.support import column, run_sql, walk_trees
@@ -42,6 +42,8 @@ JOBS = [
     seasonal.seasonal_trend_tune,
     seasonal.seasonal_trend_tuned_forecast,
     seasonal.seasonal_trend_backtest,
+    seasonal.hourly_demand_forecast,
+    maintenance.monitored_retraining,
 ]
 
 
@@ -190,6 +192,39 @@ def test_seasonal_backtest(run, daily, outputs):
     assert output.read("failed_folds").isEmpty()
 
 
+def test_hourly_forecasts_follow_the_time_of_day(run, larger_sample_dir):
+    lines = run_sql(CLEAN_LINES, larger_sample_dir).to_pandas()
+    sums = lines.groupby(["country", lines["invoicedate"].dt.floor("h")])["quantity"].sum()
+    last, n_hours = sums.index.get_level_values(1).max(), sums.groupby("country").size()
+    rows = run(seasonal.hourly_demand_forecast).sort_values("hour_start")
+    assert set(rows["country"]) == set(n_hours[n_hours >= 100].index)
+    assert rows.eval("forecast_lower <= forecast <= forecast_upper").all()
+    composed = rows.eval("trend * (1 + daily + weekly + yearly)")
+    np.testing.assert_allclose(rows["forecast"], composed, atol=1e-9)
+
+    largest = sums.groupby("country").sum().idxmax()
+    history = sums[largest].reindex(pd.date_range(sums[largest].index[0], last, freq="h")).fillna(0)
+    week = rows[rows["country"] == largest].set_index("hour_start")
+    assert list(week.index) == list(pd.date_range(last, periods=169, freq="h")[1:])
+    assert set(week["n_hours"]) == {len(history)}
+    np.testing.assert_allclose(week["daily"][24:], week["daily"][:-24], atol=1e-9)
+    by_hour = week.groupby(week.index.hour)[["forecast", "daily"]].mean()
+    assert (by_hour.corrwith(history.groupby(history.index.hour).mean()) >= 0.9).all()
+
+
+def test_monitored_models_beat_the_baseline_or_are_refitted(run, larger_sample_dir):
+    order = [*KEYS, "batch_no"]
+    rows = run(maintenance.monitored_retraining).sort_values(order, ignore_index=True)
+    expected = run_sql(DELIVERY_BASELINE_ERRORS, larger_sample_dir).to_pandas()
+    expected = expected.sort_values(order, ignore_index=True)
+    pd.testing.assert_frame_equal(rows[expected.columns], expected)
+    cases = rows["n_rows"] < 100, rows["naive_mae"].isna(), rows["mae"] > rows["naive_mae"]
+    assert (rows["action"] == np.select(cases, ["too_short", "fitted", "refitted"], "kept")).all()
+    fits = rows.assign(fit=rows["batch_no"].where(rows["action"].str.endswith("fitted")))
+    assert rows["model_batch"].equals(fits.groupby(KEYS)["fit"].ffill())
+    assert rows.query("n_rows >= 600").eval("n_new * (mae - naive_mae)").sum() < 0
+
+
 def test_trees_beat_last_week_and_score_the_same_from_storage(run):
     errors = run(trees.gbt_fit).set_index("split")
     assert len(errors) == 3 and errors.eval("mae <= 0.85 * baseline_mae").all()
