@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 from shelfcast.llm.credentials import BASE_KINDS, find_secrets
 from shelfcast.llm.decontamination import find_contamination
 from shelfcast.llm.embedding_dedup import near_duplicate_vectors
+from shelfcast.llm.filter_audit import audit_orders, count_failures, heuristic_filters
 from shelfcast.llm.labelled import in_fold, training_examples
 from shelfcast.llm.licenses import find_licenses
 from shelfcast.llm.mixing import mix_sources
+from shelfcast.llm.page_labels import page_outcomes
 from shelfcast.llm.quality import QualityClassifier
 from shelfcast.llm.repeats import remove_repeats
+from shelfcast.llm.reputation import HostReputation
 from shelfcast.llm.simhash import near_duplicate_classes
 from shelfcast.llm.tables import read_table
 from shelfcast.llm.toxicity import ToxicityClassifier
+from shelfcast.llm.url_filter import Rule, judge_urls
 from shelfcast.llm.warc import WebArchive
 from shelfcast.sources.storage import new_folder
 
@@ -26,6 +30,14 @@ SOURCE_WEIGHTS = (5, 2, 1)
 QUALITY_HOLD_OUT = (4, 2)
 TOXICITY_HOLD_OUT = (5, 0)
 
+URL_RULES = (
+    Rule("allow", "com", "/"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+)
+
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the vectors that a cosine of 0.95 links, and keep the first of each group."""
@@ -124,6 +136,22 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page: by the rules, or else by how its host's labelled pages fared."""
+    pages, docs, labels = (read_table(spark, data_dir, t) for t in ("pages", "documents", "labels"))
+    reputation = HostReputation.fit(page_outcomes(pages, docs, labels))
+    return judge_urls(pages, reputation, URL_RULES).select("page_id", "judgement.*")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell per language what four heuristics and exact deduplication remove, in every order."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    marks = labels.selectExpr("doc_id", "quality = 1 AS good", "toxic = 1 AS toxic")
+    filters = heuristic_filters()
+    audit = audit_orders(count_failures(docs, [*filters.values()], marks), [*filters, "E"])
+    return audit.drop("filter")
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityClassifier:
     """The classifier learned from the labelled documents that are not held out."""
     labels = read_table(spark, data_dir, "labels").where(~in_fold("doc_id", *TOXICITY_HOLD_OUT))

@@ -1,4 +1,4 @@
-"""The results of two corpus queries restated in DuckDB SQL, to test them by."""
+"""The results of three corpus queries restated in DuckDB SQL, to test them by."""
 
 CONTAMINATED_WORDS = r"""
 WITH doc_words AS (
@@ -50,3 +50,42 @@ SELECT page_id, payload_bytes, payload_digest,
     CASE WHEN is_revisit THEN newest END AS refers_to
 FROM payloads
 """
+
+FILTER_INTERACTIONS = r"""
+WITH RECURSIVE orders(filter_order) AS (
+    SELECT ''
+    UNION ALL
+    SELECT filter_order || letter FROM orders, unnest(['A', 'B', 'C', 'D', 'E']) AS filters(letter)
+    WHERE NOT contains(filter_order, letter)
+), tested AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+        concat(
+            if(len(words) < 200, 'A', ''),
+            if(100 * len(list_distinct(words)) < 50 * len(words), 'B', ''),
+            if(100 * len(regexp_extract_all(body, '[A-Z]')) > 3 * length(body), 'C', ''),
+            if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+            if(doc_id > min(doc_id) OVER (PARTITION BY coalesce(text, '')), 'E', '')
+        ) AS failed
+    FROM documents
+), fates AS (
+    SELECT part, filter_order, step::INT AS step, filter_order[step] AS letter, failed, good, toxic,
+        coalesce(list_min([n FOR n IN range(1, 6) IF contains(failed, filter_order[n])]), 6) AS ends
+    FROM tested
+    LEFT JOIN (
+        SELECT doc_id, bool_or(quality = 1) AS good, bool_or(toxic = 1) AS toxic
+        FROM labels GROUP BY doc_id
+    ) USING (doc_id), orders, range(1, 6) AS steps(step)
+    WHERE length(filter_order) = 5
+)
+SELECT part, filter_order, step,
+    count(*) FILTER (ends > step) AS kept,
+    count(*) FILTER (ends = step) AS removed,
+    count(*) FILTER (ends < step AND contains(failed, letter)) AS redundant,
+    count(*) FILTER (failed = letter) AS unique_fails,
+    count(*) FILTER (ends = step AND good) AS good_lost,
+    count(*) FILTER (ends = step AND toxic) AS toxic_lost,
+    sum(count(*) FILTER (ends = step)) OVER (PARTITION BY part, letter)::BIGINT AS shapley
+FROM fates
+GROUP BY part, filter_order, step, letter
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import string
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,10 @@ from shelfcast.sources.storage import materialize
 # Sides of up to this many short entries, some tens of MB, are sent to every executor.
 MAX_BROADCAST_ENTRIES = 250_000
 
+# A join looks this many of its most frequent keys up by broadcast, which leaves no other key more
+# than a ten-thousandth of the rows.
+N_HOT_KEYS = 10_000
+
 BYTES_PER_TASK = 128 << 20
 
 
@@ -22,6 +27,12 @@ def text_of(column: str) -> Column:
     return F.make_valid_utf8(F.coalesce(named(column), F.lit("")))
 
 
+def lower_ascii(text: Column) -> Column:
+    """The text with A to Z lowered, and all other letters as they are."""
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(text.rlike("[A-Z]"), lowered).otherwise(text)
+
+
 def content_key(text: Column) -> Column:
     """Identifies a text, so that findings reach all its copies whatever their ids."""
     return F.sha2(text, 256)
@@ -55,6 +66,23 @@ def broadcast_if_small(stored: DataFrame, entries: Column | None = None) -> Data
     return F.broadcast(stored) if total <= MAX_BROADCAST_ENTRIES else stored
 
 
+def look_up(df: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Add the columns of the one short row that `stored` has for each row's `key`, or nulls.
+
+    A small table is broadcast. Of a large one only the rows of the most frequent keys are, and the
+    rest is shuffled evenly, even if one key or null fills most of `df`. That reads `df` thrice.
+    """
+    if stored.count() <= MAX_BROADCAST_ENTRIES:
+        return df.join(F.broadcast(stored), key, "left")
+    counted = df.groupBy(key).agg(F.count("*").alias("_n_rows"))
+    frequent = counted.orderBy(F.desc("_n_rows"), key).limit(N_HOT_KEYS).select(key)
+    other = unused_name(df, "hot_key")
+    hot = F.broadcast(materialize(frequent.join(stored, key, "left")).withColumnRenamed(key, other))
+    is_hot = F.col(key).eqNullSafe(F.col(other))
+    shuffled = df.join(hot, is_hot, "left_anti").join(stored, key, "left")
+    return shuffled.unionByName(df.join(hot, is_hot).drop(other))
+
+
 def repeated_keys(df: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     """The values of `key` that several rows have, with their aggregates, to be joined back.
 

@@ -1,6 +1,7 @@
 import pytest
 from hypothesis import HealthCheck, settings
 
+from shelfcast.llm import rows
 from shelfcast.llm.tables import SCHEMAS
 
 # Spark jobs share the machine with these tests, so the time that an example takes says nothing.
@@ -13,8 +14,16 @@ def corpus(table, tmp_path):
     """Writes rows as corpus tables, and returns their folder."""
 
     def write(**tables):
-        for name, rows in tables.items():
-            table(rows, SCHEMAS[name]).coalesce(2).write.parquet(f"{tmp_path}/in/{name}.parquet")
+        for name, data in tables.items():
+            table(data, SCHEMAS[name]).coalesce(2).write.parquet(f"{tmp_path}/in/{name}.parquet")
         return f"{tmp_path}/in"
 
     return write
+
+
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request, monkeypatch):
+    """Runs a test as it is, and as if every side were too large to broadcast whole."""
+    if request.param == "shuffled":
+        monkeypatch.setattr(rows, "MAX_BROADCAST_ENTRIES", 1)
+        monkeypatch.setattr(rows, "N_HOT_KEYS", 2)
