@@ -48,11 +48,10 @@ class IntermittentRates:
                 "_actuals": F.filter("_sales", lambda sale: sale["age"] < self.held_out)["units"],
             }
         )
-        final, trial = self._rates(F.col("_sales"), 0), self._rates(F.col("_earlier"), self.held_out)
-        can_try = F.size("_earlier") > 0
+        trial, can_try = self._rates(F.col("_earlier"), self.held_out), F.size("_earlier") > 0
         rates = {
             model: rate.withField("_tried", F.when(can_try, trial[model]["forecast"]))
-            for model, rate in final.items()
+            for model, rate in self._rates(F.col("_sales"), 0).items()
         }
         rows = series.select(*layout.keys, "_actuals", stack(rates, "model", "_rate"))
         errors = {"mae": self._mean_error(1), "rmse": F.sqrt(self._mean_error(2))}

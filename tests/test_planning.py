@@ -1,6 +1,7 @@
 """Stock plans, slow-mover rates, hourly series and model upkeep, on cases worked out by hand."""
 
 from datetime import datetime
+from functools import partial
 
 import numpy as np
 import pytest
@@ -13,7 +14,15 @@ from shelfcast.operators.demand import hourly_demand
 from shelfcast.operators.inventory import StockPolicy, plan_stock
 from shelfcast.plans import maintenance
 from shelfcast.settings import Settings
-from tests.support import SERIES, assert_rows, column, day, executed_plan, series_table, write_tables
+from tests.support import (
+    SERIES,
+    assert_rows,
+    column,
+    day,
+    executed_plan,
+    series_table,
+    write_tables,
+)
 from tests.test_incremental import despite_stops
 
 
@@ -70,7 +79,8 @@ def test_impossible_policies_are_errors():
 def test_hours_are_clock_hours_even_when_the_session_zone_skips_one(table):
     times = [(1, 59), (2, 0), (2, 30), (4, 10)]
     rows = [("North", datetime(2023, 3, 12, *time), 2) for time in times]
-    rows += [("north", datetime(2023, 3, 12, 5), 1), (None, datetime(2024, 1, 1), 1), ("X", None, 1)]
+    rows += [("north", datetime(2023, 3, 12, 5), 1), (None, datetime(2024, 1, 1), 1)]
+    rows += [("South", None, 1)]
     lines = table(rows, "country string, invoicedate timestamp_ntz, quantity bigint")
     units = {1: 2, 2: 4, 3: 0, 4: 2, 5: 0}
     assert_rows(
@@ -93,9 +103,8 @@ def test_only_beaten_models_are_refitted_however_often_the_job_stops(
         store_day_updates=[(batch, 1, item, day(n), sold) for batch, item, n, sold in updates],
     )
     settings = Settings(min_history=20, seasonal=SeasonalSettings(yearly_seasonality=False))
-    result = despite_stops(
-        lambda: maintenance.monitored_retraining(spark, data_dir, output.path, settings), monkeypatch
-    )
+    job = partial(maintenance.monitored_retraining, spark, data_dir, output.path, settings)
+    result = despite_stops(job, monkeypatch)
     assert_rows(
         result.drop("store"),
         [
