@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
-from itertools import islice, pairwise
+from itertools import chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -63,16 +63,18 @@ def range_boundaries(sample: DataFrame, stride: int) -> list[bytes]:
     """After every `stride` of the sorted sample's keys, the shortest prefix that sets off the next.
 
     Between equal keys that is the key itself, so a frequent one is a boundary many times over.
+    Each partition of the sorted sample starts a range, so none is longer than the stride.
     """
 
     def separators(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = (key for batch in batches for key in batch["key"].to_pylist())
-        neighbours = islice(pairwise(keys), stride - 1, None, stride)
+        first = list(islice(keys, 1))
+        neighbours = islice(pairwise(chain(first, keys)), stride - 1, None, stride)
         prefixes = [after[: shared_length(before, after) + 1] for before, after in neighbours]
-        yield pa.record_batch({"key": pa.array(prefixes, pa.binary())})
+        yield pa.record_batch({"key": pa.array(first + prefixes, pa.binary())})
 
     chosen = sample.orderBy("key").mapInArrow(separators, "key binary")
-    return sorted(chosen.toArrow()["key"].to_pylist())
+    return sorted(chosen.toArrow()["key"].to_pylist())[1:]
 
 
 def _deal(texts: DataFrame, trie_bytes: int) -> DataFrame:

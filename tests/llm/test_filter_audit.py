@@ -1,4 +1,6 @@
 import os
+from bisect import bisect
+from collections import Counter
 
 import pytest
 from hypothesis import given
@@ -37,6 +39,14 @@ def test_boundaries_reach_as_deep_as_the_texts_are_crowded(table):
     assert range_boundaries(sample, 1) == expected and range_boundaries(sample, 3) == expected[2::3]
 
 
+def test_no_range_outgrows_the_stride_however_the_sample_is_partitioned(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    sample = session.range(100, 140).selectExpr("binary(string(id)) AS key")
+    boundaries = range_boundaries(sample, 7)
+    assert max(Counter(bisect(boundaries, b"%d" % n) for n in range(100, 140)).values()) <= 7
+
+
 def test_copies_and_a_long_common_beginning_are_spread_over_tries(table, monkeypatch):
     def text(n):
         return [prose(60, 0), prose(60, 1) + str(n % 1500), prose(60, n % 2400)][n % 3]
