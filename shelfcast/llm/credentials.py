@@ -84,7 +84,8 @@ CONTEXT_RULES = (
     ),
     Rule("paragraph_break", r"\n[\x20\t\r]*+\n"),
 )
-RULES = BASE_RULES + WEAK_SECRET_RULES + CONTEXT_RULES
+SECRET_RULES = BASE_RULES + WEAK_SECRET_RULES
+RULES = SECRET_RULES + CONTEXT_RULES
 
 BASE_KINDS = [rule.kind for rule in BASE_RULES]
 
@@ -109,23 +110,11 @@ def find_secrets(
     That of an assignment is its value. Base kinds are always reported. A weak kind is reported if
     one of its `COMPLEMENTS` lies in the same paragraph, at most `reach` characters away.
 
-    Null and empty texts have no spans. A column called `name` is replaced, and all others stay.
+    Null and empty texts have no spans, and an empty table stays empty. A column called `name` is
+    replaced, and all others stay. A text is searched whole, in about ten times its size of memory.
     """
-    if reach < 1:
-        raise ValueError("The reach must be at least one character")
-    parts = materialize(_candidates(docs.select(rows.text_of(text_col).alias("text"))))
-    base = parts.where(F.col("kind").isin(BASE_KINDS))
-    weak = parts.join(base, ["key", "start", "end"], "left_anti")
-    spans = base.unionByName(_linked(weak, parts, reach))
-
-    order = F.array_position(F.lit(KINDS), F.col("kind"))
-    ordered = F.sort_array(F.collect_set(F.struct("start", order, "end", "kind")))
-    entries = F.transform(
-        ordered, lambda span: F.struct(*(span[key].alias(key) for key in ("kind", "start", "end")))
-    )
     found = rows.unused_name(docs, f"{name}_found")
-    per_text = spans.groupBy("key").agg(entries.alias("entries"))
-    docs = rows.attach_by_text(docs, text_col, per_text, found)
+    docs = rows.attach_by_text(docs, text_col, _spans_by_text(docs, text_col, reach), found)
     return docs.withColumn(name, F.coalesce(found, F.array())).drop(found)
 
 
@@ -139,7 +128,8 @@ def redact_secrets(
     """Every row, with each run of touching spans of `find_secrets` replaced by one `marker`.
 
     Texts without secrets stay as they are, null included. `length_col` names a column that is to
-    hold the new number of characters where a text changed.
+    hold the new number of characters where a text changed. No text without a candidate is ever
+    shuffled.
     """
     name = rows.unused_name(docs, "secrets")
     spans, text = F.col(name), rows.text_of(text_col)
@@ -148,13 +138,40 @@ def redact_secrets(
     def where_found(changed: Column, column: str) -> Column:
         return F.when(F.size(spans) > 0, changed).otherwise(named(column))
 
-    found = find_secrets(docs, text_col, reach, name)
+    def has_candidate(lowered: Column) -> Column:
+        return reduce(or_, (_occurs(rule, text, lowered) for rule in SECRET_RULES))
+
+    per_text = _spans_by_text(docs, text_col, reach)
+    may_match = rows.bind(F.lower(text), has_candidate)
+    found = rows.attach_by_text(docs, text_col, per_text, name, may_match)
     found = found.withColumn(text_col, where_found(redacted, text_col))
     if length_col:
         found = found.withColumn(length_col, where_found(F.length(named(text_col)), length_col))
     return found.drop(name)
 
 
+def _spans_by_text(docs: DataFrame, text_col: str, reach: int) -> DataFrame:
+    """The `key` of each text with spans, and those as its sorted `entries`."""
+    if reach < 1:
+        raise ValueError("The reach must be at least one character")
+    parts = materialize(_candidates(docs.select(rows.text_of(text_col).alias("text"))))
+    base = parts.where(F.col("kind").isin(BASE_KINDS))
+    weak = parts.join(base, ["key", "start", "end"], "left_anti")
+    spans = base.unionByName(_linked(weak, parts, reach))
+
+    order = F.array_position(F.lit(KINDS), F.col("kind"))
+    ordered = F.sort_array(F.collect_set(F.struct("start", order, "end", "kind")))
+    entries = F.transform(
+        ordered, lambda span: F.struct(*(span[key].alias(key) for key in ("kind", "start", "end")))
+    )
+    return spans.groupBy("key").agg(entries.alias("entries"))
+
+
+def _occurs(rule: Rule, text: Column, lowered: Column) -> Column:
+    is_cued = reduce(or_, map(lowered.contains, rule.cues), F.lit(not rule.cues))
+    return is_cued & text.rlike(rule.pattern)
+
+
 def _matches(text: Column, lowered: Column, number: int) -> Column:
     """Per match of a rule: how far it ends beyond the previous one, and its span's length."""
     rule = RULES[number]
@@ -172,10 +189,7 @@ def _matches(text: Column, lowered: Column, number: int) -> Column:
             F.length(piece[f"group_{rule.group}"]).alias("length"),
         )
 
-    occurs = text.rlike(rule.pattern)
-    if rule.cues:
-        occurs = reduce(or_, map(lowered.contains, rule.cues)) & occurs
-    return F.when(occurs, F.transform(pieces, measure)).otherwise(F.array())
+    return F.when(_occurs(rule, text, lowered), F.transform(pieces, measure)).otherwise(F.array())
 
 
 def _candidates(texts: DataFrame) -> DataFrame:

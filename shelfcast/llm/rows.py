@@ -60,25 +60,30 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def broadcast_if_small(stored: DataFrame, entries: Column | None = None) -> DataFrame:
-    """Hint a broadcast if the rows, or the sum of their `entries`, are few; else Spark shuffles."""
+def is_small(stored: DataFrame, entries: Column | None = None) -> bool:
+    """Whether the rows, or the sum of their `entries`, are few enough to broadcast."""
     total = stored.agg(F.sum(F.lit(1) if entries is None else entries)).first()[0] or 0
-    return F.broadcast(stored) if total <= MAX_BROADCAST_ENTRIES else stored
+    return total <= MAX_BROADCAST_ENTRIES
+
+
+def broadcast_if_small(stored: DataFrame, entries: Column | None = None) -> DataFrame:
+    """Hint a broadcast if the table `is_small`; else Spark shuffles."""
+    return F.broadcast(stored) if is_small(stored, entries) else stored
 
 
-def look_up(df: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """Add the columns of the one short row that `stored` has for each row's `key`, or nulls.
+def look_up(df: DataFrame, stored: DataFrame, key: str, entries: Column | None = None) -> DataFrame:
+    """Add the columns of the one row that `stored` has for each row's `key`, or nulls.
 
     A small table is broadcast. Of a large one only the rows of the most frequent keys are, and the
     rest is shuffled evenly, even if one key or null fills most of `df`. That reads `df` thrice.
     """
-    if stored.count() <= MAX_BROADCAST_ENTRIES:
+    if is_small(stored, entries):
         return df.join(F.broadcast(stored), key, "left")
     counted = df.groupBy(key).agg(F.count("*").alias("_n_rows"))
     frequent = counted.orderBy(F.desc("_n_rows"), key).limit(N_HOT_KEYS).select(key)
+    hot = broadcast_if_small(materialize(frequent.join(stored, key, "left")), entries)
     other = unused_name(df, "hot_key")
-    hot = F.broadcast(materialize(frequent.join(stored, key, "left")).withColumnRenamed(key, other))
-    is_hot = F.col(key).eqNullSafe(F.col(other))
+    hot, is_hot = hot.withColumnRenamed(key, other), F.col(key).eqNullSafe(F.col(other))
     shuffled = df.join(hot, is_hot, "left_anti").join(stored, key, "left")
     return shuffled.unionByName(df.join(hot, is_hot).drop(other))
 
@@ -92,15 +97,25 @@ def repeated_keys(df: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     return broadcast_if_small(materialize(counted.where("n_rows > 1").drop("n_rows")))
 
 
-def attach_by_text(docs: DataFrame, text_col: str, found: DataFrame, name: str) -> DataFrame:
+def attach_by_text(
+    docs: DataFrame, text_col: str, found: DataFrame, name: str, may_match: Column | None = None
+) -> DataFrame:
     """Add, as column `name`, the array `entries` that `found` has for each row's content `key`.
 
-    It is null for other texts. Where the findings are few, the texts are not shuffled.
+    It is null for other texts. Few findings are broadcast. With many, rows are shuffled without
+    their texts unless a later step reads those, and only the rows that `may_match` at all.
     """
-    key = unused_name(docs, f"{name}_key")
-    side = broadcast_if_small(materialize(found), F.size("entries"))
-    side = side.select(F.col("key").alias(key), F.col("entries").alias(name))
-    return docs.join(side, content_key(text_of(text_col)) == F.col(key), "left").drop(key)
+    key, found = unused_name(docs, f"{name}_key"), materialize(found)
+    side = found.select(F.col("key").alias(key), F.col("entries").alias(name))
+
+    def attached(some: DataFrame) -> DataFrame:
+        keyed = some.withColumn(key, content_key(text_of(text_col)))
+        return look_up(keyed, side, key, F.size(name)).drop(key)
+
+    if may_match is None or is_small(side, F.size(name)):
+        return attached(docs)
+    concerned = attached(materialize(docs.where(may_match)))
+    return concerned.union(docs.where(~may_match).withColumn(name, F.lit(None)))
 
 
 def one_per_id(df: DataFrame, id_col: str, *content: str) -> DataFrame:
