@@ -8,13 +8,14 @@ from the binomial distribution for the wanted recall.
 A window holds a fixed share of whatever is sorted, so one sort of the whole table would give a
 quadratic number of collisions. The counting is therefore done in cells of a few hundred vectors
 that lie on the same sides of random planes, and repeated in as many sweeps as the recall needs.
+A sweep deals one byte per projection. A vector follows only to where it has a pair to verify.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -25,52 +26,15 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.values import named
 from shelfcast.llm import arrays, components, rows
+from shelfcast.llm.collisions import Search, count_collisions
 from shelfcast.sources.storage import materialize
 
-# A window reaches this many standard deviations of a threshold pair's gap to either side.
-WINDOW_SIGMAS = 1.5
-
+SKETCH = "digest binary, projections binary, cells array<int>"
 TILE_RESULTS = "node long, n_links long, parent long"
 
-
-@dataclass(frozen=True)
-class Search:
-    """The settings of a search, as `calibrated` derives them."""
-
-    threshold: float
-    n_projections: int
-    half_window: float
-    min_collisions: int
-    n_planes: int
-    n_sweeps: int
-    seed: int
-
-    @classmethod
-    def calibrated(
-        cls, n_cells: float, threshold: float, recall: float, n_projections: int, seed: int
-    ) -> Search:
-        """A pair at exactly the threshold is found with at least the probability `recall`."""
-        if not (0 < threshold < 1 and 0 < recall < 1 and 0 < n_projections < 256):
-            raise ValueError("Threshold and recall lie between 0 and 1, with 1 to 255 projections")
-        allowed_loss = (1 - recall) / 2
-        collide = math.erf(WINDOW_SIGMAS / math.sqrt(2))
-        chances = [
-            math.comb(n_projections, k) * collide**k * (1 - collide) ** (n_projections - k)
-            for k in range(n_projections + 1)
-        ]
-        min_collisions = int(np.searchsorted(np.cumsum(chances), allowed_loss, "right"))
-        n_planes = math.ceil(math.log2(max(n_cells, 2)))
-        meet = (1 - math.acos(threshold) / math.pi) ** n_planes
-        n_sweeps = math.ceil(math.log(allowed_loss) / math.log1p(-meet))
-        half_window = WINDOW_SIGMAS * math.sqrt(2 - 2 * threshold)
-        return cls(threshold, n_projections, half_window, min_collisions, n_planes, n_sweeps, seed)
-
-    def lines(self, dimension: int) -> np.ndarray:
-        return np.random.default_rng([self.seed, 0]).normal(size=(dimension, self.n_projections))
-
-    def planes(self, dimension: int) -> np.ndarray:
-        shape = (dimension, self.n_sweeps * self.n_planes)
-        return np.random.default_rng([self.seed, 1]).normal(size=shape)
+# About what a row takes in a sweep, and with its vector.
+SKETCH_BYTES = 256
+VECTOR_BYTES = 4096
 
 
 def near_duplicate_vectors(
@@ -79,56 +43,58 @@ def near_duplicate_vectors(
     vector_col: str = "embedding",
     threshold: float = 0.95,
     recall: float = 0.999,
-    n_projections: int = 24,
-    cell_rows: int = 256,
+    n_projections: int = 64,
+    cell_rows: int = 512,
+    sample_rows: int = 1024,
     seed: int = 42,
 ) -> DataFrame:
     """Per vector its id, `n_links`, `component_id` (the smallest id it reaches) and `kept`.
 
-    Vectors link if their cosine in double precision is at least `threshold`. Such a pair is found
-    with at least the probability `recall`, and more surely the nearer it is. Equal vectors are
-    searched once and always link. A crowd of near copies is spread over tiles, which return counts
-    and not pairs. Its pairs share their luck with the planes, so one crowd may miss more than that.
+    Vectors link if their cosine in double precision is at least `threshold`. Of the pairs right at
+    it, the share `recall` is found, and more of the nearer ones. The planes are fitted to a sample
+    of `sample_rows` vectors, and all vectors are searched. Equal ones are searched once and always
+    link. A crowd of near copies is spread over tiles, which return counts and not pairs. Its pairs
+    share their luck with the planes, so one crowd may miss more than that.
 
     Vectors that are null, empty or zero, or hold a null or non-finite value, link with nothing,
     nor do vectors of different lengths with each other. Rows without an id are left out, rows that
-    share an id count once (see `rows.one_per_id`), and other columns are ignored.
+    share an id count once (see `rows.one_per_id`), and other columns are ignored. An empty table
+    gives no rows.
     """
     vector = named(vector_col)
     members = rows.identified(vectors, id_col, vector=F.when(_has_direction(vector), vector))
-    search = Search.calibrated(members.count() / cell_rows, threshold, recall, n_projections, seed)
-    equal = members.dropna().groupBy("vector")
-    distinct = equal.agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    distinct = materialize(distinct.withColumn("sides", _sides(F.col("vector"), search)))
+    drawn = members.dropna().orderBy(F.xxhash64("id")).limit(sample_rows).toArrow()["vector"]
+    sample = [np.unique(units, axis=0) for _, units in _by_length(drawn.combine_chunks())]
+    n_cells = members.count() / cell_rows
+    search = Search.calibrated(sample, n_cells, threshold, recall, n_projections, seed)
+
+    sketches = members.select("id", _sketch(F.col("vector"), search).alias("sketch"))
+    sketches = materialize(sketches.select("id", "sketch.*"))
+    equal = sketches.dropna().groupBy("digest")
+    equal = equal.agg(F.min("id").alias("node"), F.count("*").alias("copies"))
+    sketches = rows.look_up(sketches, materialize(equal.where("copies > 1")), "digest")
+    sketches = sketches.withColumn("node", F.coalesce("node", "id")).fillna({"copies": 1})
+
+    n_bytes = int(n_cells * cell_rows) * search.n_sweeps * SKETCH_BYTES
+    tiled = _tiled(sketches.where("id = node"), 4 * cell_rows)
+    suspects = rows.clustered(tiled, "tile", n_bytes=n_bytes)
+    suspects = materialize(suspects.mapInArrow(partial(_suspects, search=search), tiled.schema))
+    fetched = members.join(rows.broadcast_if_small(suspects), "id")
+    fetched = rows.clustered(fetched, "tile", "id", n_bytes=suspects.count() * VECTOR_BYTES)
+    found = materialize(fetched.mapInArrow(partial(_link_tiles, search=search), TILE_RESULTS))
 
-    found = materialize(_sweep(distinct, search, 2 * cell_rows))
     counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     roots = components.connected_components(found.select("node", "parent").where("node > parent"))
-    classes = distinct.select("vector", "copies", F.col("id").alias("node"))
-    classes = classes.join(counts, "node", "left").join(roots, "node", "left")
-    component = F.coalesce("component", "node", "id")
-    return members.join(classes, "vector", "left").select(
+    linked = rows.look_up(sketches, materialize(counts.join(roots, "node", "left")), "node")
+    component = F.coalesce("component", "node")
+    return linked.select(
         F.col("id").alias(id_col),
-        (F.zeroifnull("n_links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
+        (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"),
         component.alias("component_id"),
         (component == F.col("id")).alias("kept"),
     )
 
 
-def count_collisions(projections: np.ndarray, half_window: float) -> np.ndarray:
-    """For each two rows, in how many columns they lie within `half_window` of each other."""
-    n = len(projections)
-    counts, following = np.zeros(n * n, np.uint8), np.arange(1, n + 1)
-    for column in projections.T:
-        order = np.argsort(column)
-        ordered = column[order]
-        ends = np.searchsorted(ordered, ordered + half_window, "right")
-        queries, others = arrays.expand(following, ends)
-        counts[(order * n)[queries] + order[others]] += 1
-    # The lower half of a query's window holds the rows that have it in their upper half.
-    return counts.reshape(n, n) + counts.reshape(n, n).T
-
-
 def _has_direction(vector: Column) -> Column:
     # Spark sorts NaN above infinity, so the extremes show any value that is not finite.
     largest = F.greatest(F.array_max(vector), -F.array_min(vector))
@@ -141,71 +107,91 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
-def _sides(vector: Column, search: Search) -> Column:
-    """For each sweep, a bit per plane that tells on which side of it the vector lies."""
+def _by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length: the positions of the vectors that have it, and those as unit vectors."""
+    lengths = pc.list_value_length(vectors).fill_null(0).to_numpy()
+    for length in np.unique(lengths[lengths > 0]):
+        chosen = np.flatnonzero(lengths == length)
+        matrix = _matrix(vectors.take(chosen))
+        yield chosen, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
-    def of_batch(vectors: pa.Array) -> pa.Array:
-        sides = np.zeros((len(vectors), search.n_sweeps), np.int64)
-        lengths = pc.list_value_length(vectors).to_numpy()
-        for length in np.unique(lengths):
-            above = _matrix(vectors.filter(lengths == length)) @ search.planes(length) > 0
-            above = above.reshape(-1, search.n_sweeps, search.n_planes)
-            sides[lengths == length] = above @ (1 << np.arange(search.n_planes))
-        owners = np.arange(sides.size) // search.n_sweeps
-        return arrays.nest(owners, len(vectors), sides.ravel())
-
-    return F.arrow_udf(of_batch, "array<long>")(vector)
 
+def _sketch(vector: Column, search: Search) -> Column:
+    """All that the sweeps need to know of a vector. The fields are null where it is."""
 
-def _sweep(distinct: DataFrame, search: Search, block_rows: int) -> DataFrame:
-    dealt = distinct.select("*", F.posexplode("sides").alias("sweep", "bits")).select(
-        F.xxhash64("sweep", "bits", F.size("vector")).alias("cell"),
+    def of_batch(vectors: pa.Array) -> pa.Array:
+        sketches = [(None, None, None)] * len(vectors)
+        for chosen, units in _by_length(vectors):
+            digests = (hashlib.sha256(unit).digest()[:16] for unit in units)
+            fields = digests, map(bytes, search.projections(units)), search.cells(units)
+            for position, *sketch in zip(chosen, *fields, strict=True):
+                sketches[position] = tuple(sketch)
+        types = {"digest": pa.binary(), "projections": pa.binary(), "cells": pa.list_(pa.int32())}
+        return pa.array(sketches, pa.struct(types))
+
+    return F.arrow_udf(of_batch, SKETCH)(vector)
+
+
+def _tiled(distinct: DataFrame, crowd_rows: int) -> DataFrame:
+    """Each sketch in the `tile`s of every sweep, with its cells in the `earlier` ones."""
+    dealt = distinct.select("*", F.posexplode("cells").alias("sweep", "bits")).select(
+        F.xxhash64("sweep", "bits").alias("cell"),
         "id",
         "copies",
-        "vector",
-        F.slice("sides", 1, F.col("sweep")).alias("earlier"),
+        "projections",
+        F.slice("cells", 1, F.col("sweep")).alias("earlier"),
     )
-    crowded = rows.broadcast_if_small(components.crowded_cells(dealt, block_rows))
-    tiled = components.tiles(dealt.join(crowded, "cell", "left"), block_rows)
-    link = partial(_link_tiles, search=search)
-    n_bytes = 8 * search.n_sweeps * (distinct.agg(F.sum(F.size("vector"))).first()[0] or 0)
-    return rows.clustered(tiled, "tile", "id", n_bytes=n_bytes).mapInArrow(link, TILE_RESULTS)
+    crowded = rows.broadcast_if_small(components.crowded_cells(dealt, crowd_rows))
+    return components.tiles(dealt.join(crowded, "cell", "left"), crowd_rows // 4)
 
 
-def _link_tiles(batches: Iterator[pa.RecordBatch], search: Search) -> Iterator[pa.RecordBatch]:
+def _suspects(batches: Iterator[pa.RecordBatch], search: Search) -> Iterator[pa.RecordBatch]:
+    """The rows of each tile that have a pair to verify there."""
     for tile in arrays.each_group(batches, "tile"):
-        left, right = _new_pairs(tile, search)
-        if not len(left):
-            continue
-        ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
-        n_links = np.zeros(len(tile), np.int64)
-        np.add.at(n_links, np.r_[left, right], copies[np.r_[right, left]])
-        parents = ids.copy()
-        children, roots = components.contract(left, right)
-        parents[children] = ids[roots]
-        linked = pa.record_batch({"node": ids, "n_links": n_links, "parent": parents})
-        yield linked.filter(n_links > 0)
-
-
-def _new_pairs(tile: pa.Table, search: Search) -> tuple[np.ndarray, np.ndarray]:
-    """The linked rows of a tile, without those that another tile or an earlier sweep reports."""
+        if len(involved := np.unique(_frequent_pairs(tile, search))):
+            yield from tile.take(involved).to_batches()
+
+
+def _link_tiles(batches: Iterator[pa.RecordBatch], search: Search) -> Iterator[pa.RecordBatch]:
+    for whole in arrays.each_group(batches, "tile"):
+        lengths = pc.list_value_length(whole["vector"]).to_numpy()
+        for tile in (whole.filter(lengths == length) for length in np.unique(lengths)):
+            left, right = _verified(tile, *_frequent_pairs(tile, search), search.threshold)
+            if not len(left):
+                continue
+            ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
+            n_links = np.zeros(len(tile), np.int64)
+            np.add.at(n_links, np.r_[left, right], copies[np.r_[right, left]])
+            parents = ids.copy()
+            children, roots = components.contract(left, right)
+            parents[children] = ids[roots]
+            linked = pa.record_batch({"node": ids, "n_links": n_links, "parent": parents})
+            yield linked.filter(n_links > 0)
+
+
+def _frequent_pairs(tile: pa.Table, search: Search) -> tuple[np.ndarray, np.ndarray]:
+    """The rows that collide often enough, unless another tile or an earlier sweep has them."""
     earlier = tile["earlier"].chunk(0).flatten().to_numpy().reshape(len(tile), -1)
     if (earlier == earlier[0]).all(axis=0).any():
         return np.empty(0, int), np.empty(0, int)
-    matrix = _matrix(tile["vector"].chunk(0))
-    norms = np.linalg.norm(matrix, axis=1)
-    projections = matrix @ search.lines(matrix.shape[1]) / norms[:, None]
-    frequent = count_collisions(projections, search.half_window) >= search.min_collisions
-    left, right = np.nonzero(np.triu(frequent, 1))
+    projections = np.frombuffer(arrays.unpack_texts(tile["projections"])[0], np.uint8)
+    counts = count_collisions(projections.reshape(len(tile), -1), search.half_window)
+    left, right = np.divmod(np.flatnonzero(counts >= search.min_collisions), len(tile))
 
     side = tile["side"].to_numpy()
-    is_new = side[left] == -side[right]
+    is_new = (left < right) & (side[left] == -side[right])
     for cells in earlier.T:
-        is_new &= cells[left] != cells[right]
-    left, right = left[is_new], right[is_new]
+        left, right = left[is_new], right[is_new]
+        is_new = cells[left] != cells[right]
+    return left[is_new], right[is_new]
+
 
-    products = np.empty(len(left))
+def _verified(
+    tile: pa.Table, left: np.ndarray, right: np.ndarray, threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
+    matrix = _matrix(tile["vector"].chunk(0))
+    norms, products = np.linalg.norm(matrix, axis=1), np.empty(len(left))
     for part in arrays.portions(np.full(len(left), matrix.shape[1]), 1 << 18):
         products[part] = np.vecdot(matrix[left[part]], matrix[right[part]])
-    near = products / (norms[left] * norms[right]) >= search.threshold
+    near = products / (norms[left] * norms[right]) >= threshold
     return left[near], right[near]

@@ -1,7 +1,8 @@
 import numpy as np
 import pytest
 
-from shelfcast.llm.embedding_dedup import Search, count_collisions, near_duplicate_vectors
+from shelfcast.llm.collisions import Search, count_collisions
+from shelfcast.llm.embedding_dedup import near_duplicate_vectors
 from tests.llm.support import smallest_reachable, with_clashing_columns
 from tests.support import NAN, assert_rows, column
 
@@ -18,10 +19,15 @@ def partners_at(vectors, cosine, random):
     return cosine * vectors + np.sqrt(1 - cosine**2) * across
 
 
+def around_one_direction(n, cosine, random):
+    """Unit vectors of which any two have about this cosine."""
+    return partners_at(np.tile(np.eye(64)[0], (n, 1)), np.sqrt(cosine), random)
+
+
 def test_collisions_are_counted_in_windows_centred_on_each_row():
-    projections = np.random.default_rng(0).integers(0, 12, (40, 9)).astype(float)
-    expected = (np.abs(projections[:, None] - projections) <= 2).sum(axis=2) * (1 - np.eye(40))
-    np.testing.assert_array_equal(count_collisions(projections, 2.0), expected)
+    projections = np.random.default_rng(0).choice([*range(6), 100, *range(250, 256)], (130, 9))
+    expected = (np.abs(projections[:, None] - projections) <= 2).sum(axis=2)
+    np.testing.assert_array_equal(count_collisions(projections.astype(np.uint8), 2), expected)
 
 
 def test_links_against_brute_force_with_a_third_of_the_rows_in_one_crowd(table):
@@ -34,18 +40,19 @@ def test_links_against_brute_force_with_a_third_of_the_rows_in_one_crowd(table):
     found = near_duplicate_vectors(table(enumerate(matrix.tolist()), VECTORS), cell_rows=24)
 
     # Whatever pair the planes and the count admit must be counted, and exactly once.
-    search = Search.calibrated(600 / 24, 0.95, 0.999, 24, 42)
-    sides = (matrix @ search.planes(32) > 0).reshape(600, search.n_sweeps, -1)
-    counts = count_collisions(unit(matrix) @ search.lines(32), search.half_window)
-    admitted = (sides[:, None] == sides).all(axis=3).any(axis=2) & (counts >= search.min_collisions)
-    n_links = (near & admitted).sum(axis=1).tolist()
+    search = Search.calibrated([unit(matrix[:580])], 600 / 24, 0.95, 0.999, 64, 42)
+    cells = search.cells(unit(matrix))
+    counts = count_collisions(search.projections(unit(matrix)), search.half_window)
+    admitted = (cells[:, None] == cells).any(axis=2) & (counts >= search.min_collisions)
+    n_links = ((near & admitted).sum(axis=1) - 1).tolist()
     assert_rows(found, [(n, n_links[n], roots[n], roots[n] == n) for n in range(600)])
     assert sum(n_links) >= 0.99 * (near.sum() - 600)
 
 
-def test_recall_just_above_the_threshold_and_nothing_just_below(table):
+@pytest.mark.parametrize("unrelated_cosine", [0, 0.75])
+def test_recall_just_above_the_threshold_and_nothing_just_below(table, unrelated_cosine):
     random = np.random.default_rng(2)
-    originals = unit(random.normal(size=(2000, 64)))
+    originals = around_one_direction(2000, unrelated_cosine, random)
     above = partners_at(originals[:1000], 0.950001, random)
     matrix = np.vstack([originals, above, partners_at(originals[1000:], 0.949999, random)])
     found = near_duplicate_vectors(table(enumerate(matrix.tolist()), VECTORS), cell_rows=32)
@@ -53,14 +60,17 @@ def test_recall_just_above_the_threshold_and_nothing_just_below(table):
     assert sum(n_links[:1000]) >= 995 and max(n_links) == 1 and sum(n_links[1000:2000]) == 0
 
 
-def test_the_count_rejects_nearly_all_unrelated_pairs():
-    search = Search.calibrated(1e8, 0.95, 0.999, 24, 42)
-    projections = unit(np.random.default_rng(3).normal(size=(400, 64))) @ search.lines(64)
-    counts = count_collisions(projections, search.half_window)
-    assert (counts >= search.min_collisions).mean() < 0.01
+@pytest.mark.parametrize("unrelated_cosine", [0, 0.75])
+def test_cells_stay_small_and_the_count_rejects_nearly_all_unrelated_pairs(unrelated_cosine):
+    vectors = around_one_direction(40_000, unrelated_cosine, np.random.default_rng(3))
+    search = Search.calibrated([vectors[:1024]], 40_000 / 512, 0.95, 0.999, 64, 42)
+    sizes = np.concatenate([np.bincount(cells) for cells in search.cells(vectors).T])
+    assert (sizes**2).sum() / sizes.sum() < 1.5 * 512
+    counts = count_collisions(search.projections(vectors[:400]), search.half_window)
+    assert (counts[np.triu_indices(400, 1)] >= search.min_collisions).mean() < 0.01
 
 
-def test_odd_vectors(table):
+def test_odd_vectors(table, either_join):
     unusable = [None, None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, NAN], [1.0, -np.inf]]
     rows = [*enumerate(unusable * 2), (20, [1e300, 1e300]), (21, [1e-300, 1e-300])]
     rows += [(22, [1.0, 1.0]), (22, [1.0, 1.0]), (23, [1.0, 1.0, 0.0]), (None, [1.0, 1.0])]
@@ -72,4 +82,4 @@ def test_odd_vectors(table):
 def test_an_empty_table_and_a_wrong_threshold(table):
     assert_rows(near_duplicate_vectors(table([], VECTORS)), [])
     with pytest.raises(ValueError, match="Threshold"):
-        Search.calibrated(1, 1.5, 0.9, 24, 0)
+        Search.calibrated([], 1, 1.5, 0.9, 24, 0)
