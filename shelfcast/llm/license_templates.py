@@ -2,17 +2,29 @@
 
 from __future__ import annotations
 
+import re
+from itertools import product
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """Licenses of one `family` are worded so alike that each partly matches the others."""
+    """Wording of a license. A text may depart from it a little, but not in what is `essential`."""
 
     license: str
-    family: str
     text: str
+    essential: str = ""
 
 
+# The conditions that the BSD licenses share.
+BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are "
+    "permitted provided that the following conditions are met: 1. Redistributions of source code "
+    "must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of "
+    "conditions and the following disclaimer in the documentation and/or other materials provided "
+    "with the distribution."
+)
+
 # Each license's SPDX identifier, with short notices and passages of its standard header or text.
 NOTICES = {
     "Apache-2.0": [
@@ -26,29 +38,47 @@ NOTICES = {
         'software and associated documentation files (the "Software"), to deal in the Software '
         "without restriction, including without limitation the rights to use, copy, modify, merge",
     ],
-    "BSD-2-Clause": [
-        "Redistribution and use in source and binary forms, with or without modification, are "
-        "permitted provided that the following conditions are met",
-    ],
-    "BSD-3-Clause": [
-        "nor the names of its contributors may be used to endorse or promote products derived "
-        "from this software without specific prior written permission",
-    ],
+    "BSD-2-Clause": [BSD_CONDITIONS, "BSD 2-Clause License"],
+    "BSD-3-Clause": ["BSD 3-Clause License"],
     "ISC": [
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
         "without fee is hereby granted, provided that the above copyright notice and this "
         "permission notice appear in all copies",
     ],
-    "MPL-2.0": [
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-    ],
+    "MPL-2.0": ["Mozilla Public License Version 2.0"],
     "Unlicense": ["This is free and unencumbered software released into the public domain"],
     "CC0-1.0": ["CC0 1.0 Universal"],
     "LicenseRef-All-Rights-Reserved": ["All rights reserved"],
 }
 
+# Passages that other licenses resemble, each with the phrase that sets it apart.
+DISTINGUISHED = (
+    Template(
+        "BSD-3-Clause",
+        f"{BSD_CONDITIONS} 3. Neither the name of the copyright holder nor the names of its "
+        "contributors may be used to endorse or promote products derived from this software "
+        "without specific prior written permission.",
+        "be used to endorse or promote",
+    ),
+    Template(
+        "MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+        "v. 2.0",
+    ),
+)
+
+# Passages of the Mozilla and Lesser GNU licenses that name others without granting them. Their
+# templates cover those names and are not listed themselves.
+NO_LICENSE = ""
+MENTIONS = (
+    '"Secondary License" means either the GNU General Public License, Version 2.0, the GNU Lesser '
+    "General Public License, Version 2.1, the GNU Affero General Public License, Version 3.0",
+    "refer to the ordinary GNU General Public License, version 2, instead of to this License",
+)
+
 # The GNU licenses by identifier, and the Creative Commons elements by abbreviation.
 GNU_LICENSES = {
+    "GPL-1.0": ("General", "1"),
     "GPL-2.0": ("General", "2"),
     "GPL-3.0": ("General", "3"),
     "LGPL-2.1": ("Lesser General", "2.1"),
@@ -64,17 +94,29 @@ CREATIVE_COMMONS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
-STANDARD_TEMPLATES = (
-    *(Template(name, name, text) for name, texts in NOTICES.items() for text in texts),
-    *(
-        Template(name, "GNU", f"GNU {kind} Public License{source} version {version}")
-        for name, (kind, version) in GNU_LICENSES.items()
-        for source in (",", " as published by the Free Software Foundation, either")
-    ),
-    *(
-        Template(f"CC-{short}-{version}", "CC", f"{title} {version}")
-        for short, long in CREATIVE_COMMONS.items()
-        for version in ("3.0", "4.0")
-        for title in (f"CC {short}", f"Creative Commons {long}")
-    ),
+# What stands between the name of a GNU license and its version.
+GNU_SOURCES = (
+    ",",
+    " as published by the Free Software Foundation,",
+    " as published by the Free Software Foundation, either",
 )
+
+
+def _standard_templates() -> tuple[Template, ...]:
+    templates = [Template(name, text) for name, texts in NOTICES.items() for text in texts]
+    templates += DISTINGUISHED
+    # Conditions are listed with bullets as often as with numbers.
+    templates += [each._replace(text=re.sub(r" \d\. ", " ", each.text)) for each in templates]
+    for (name, (kind, version)), source in product(GNU_LICENSES.items(), GNU_SOURCES):
+        notice = f"GNU {kind} Public License{source} version {version}"
+        templates.append(Template(name, notice, essential=notice))
+    for (short, long), version in product(CREATIVE_COMMONS.items(), ("3.0", "4.0")):
+        for title in (f"CC {short}", f"Creative Commons {long}"):
+            templates.append(Template(f"CC-{short}-{version}", f"{title} {version}"))
+    for name, *_ in templates.copy():
+        templates.append(Template(name, f"SPDX-License-Identifier: {name}", essential=name))
+    templates += [Template(NO_LICENSE, text) for text in MENTIONS]
+    return tuple(dict.fromkeys(templates))
+
+
+STANDARD_TEMPLATES = _standard_templates()

@@ -2,7 +2,7 @@
 
 A template is cut into pieces of a few shingles, and a document into windows that overlap by
 enough for every piece to fit into one. Windows and pieces get the same MinHash bands. A band in
-common retrieves the template, whose exact shingles are then counted in the text around the window.
+common retrieves the template and tells where it would lie, and exact shingles are counted there.
 Everything here is a Spark SQL function.
 """
 
@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm import rows
-from shelfcast.llm.license_templates import STANDARD_TEMPLATES, Template
+from shelfcast.llm.license_templates import NO_LICENSE, STANDARD_TEMPLATES, Template
+from shelfcast.sources.storage import materialize
 
 # Runs of ASCII letters, digits and letters of other scripts, without typographic punctuation.
 WORD = "[a-z0-9\u00c0-\u1fff\u3040-\ud7ff]+"
@@ -28,9 +29,18 @@ WORD = "[a-z0-9\u00c0-\u1fff\u3040-\ud7ff]+"
 # The bands of all pieces are broadcast, so their number is checked.
 MAX_TEMPLATE_BANDS = 2_000_000
 
+# A template too short for a piece of full shingles is retrieved by shingles of this many words.
+SHORT_SHINGLE_WORDS = 3
+
+# A notice may have one inserted word, such as a name, for so many words of its template.
+WORDS_PER_INSERTION = 8
+
 TEMPLATES = (
-    "array<struct<license: string, family: string, width: int, n_bands: int, words: array<string>>>"
+    "array<struct<license: string, words: array<string>, essential: string, width: int, "
+    "verified_width: int, n_bands: int, slack: int>>"
 )
+MATCH = "struct<first: int, minus_end: int, minus_share: double, license: string>"
+LISTED = "array<struct<license: string, containment: double>>"
 
 
 @dataclass(frozen=True)
@@ -74,12 +84,13 @@ def find_licenses(
     """Add to every row, repeated or not, the array `name` of `license` and `containment`.
 
     Containment is the share of a template's distinct shingles that occur in one stretch of the
-    text, about three times as long as the template; case and punctuation do not count. Each
-    license is listed once, in order of name, at its best containment. One that another of its
-    family outmatches is not listed. Templates too short for one piece of `shingle_words`-word
-    shingles use shingles no longer than the shortest template.
+    text, a little longer than the template; case and punctuation do not count. A template too short
+    for one piece of `shingle_words`-word shingles must occur whole. A match inside that of another
+    license is only a part of it and does not count; of two on the same words the better one does,
+    or else the first by name. Each license is listed once, by name, at its best containment.
 
-    Null and empty texts match nothing. A column called `name` is replaced, and all others stay.
+    Null and empty texts match nothing, and an empty table stays empty. A column called `name` is
+    replaced, and all others stay. A text is held whole, in about ten times its size of memory.
     """
     prepared = _prepare(templates, shingle_words, banding)
     catalogue = F.from_json(F.lit(json.dumps(prepared)), TEMPLATES)
@@ -93,37 +104,37 @@ def find_licenses(
     factors = _factors(max(needs.values()), banding.rows_per_band)
     own = _shingled(known.select("key", "template.*").withColumnRenamed("width", "own"), needs)
     pieces = _bands(_windows(own.where("width = own"), banding.piece, 1), factors)
-    pieces = pieces.select(F.col("key").alias("template"), "band").distinct()
     n_bands = F.create_map(*(F.lit(n) for need in needs.items() for n in need))[F.col("width")]
     shingled = _shingled(texts, needs).withColumn("n_bands", n_bands)
     windows = _bands(_windows(shingled, banding.window, banding.stride), factors)
-    retrieved = windows.join(F.broadcast(pieces), "band")
-
-    length = F.lit([len(template["words"]) for template in prepared])[F.col("template")]
-    place = F.struct("template", (F.col("start") - F.col("start") % length).alias("start"))
-    places = retrieved.select("key", place.alias("place")).distinct()
-    places = places.groupBy("key").agg(F.collect_list("place").alias("entries"))
 
+    stretches = materialize(_stretches(windows, pieces, catalogue, banding.window))
+    matches = stretches.select("key", _verify(catalogue, min_containment).alias("match"))
+    per_text = matches.groupBy("key").agg(_best(F.collect_set("match")).alias("entries"))
     found = rows.unused_name(docs, f"{name}_found")
-    matches = rows.bind(
-        words,
-        lambda words: F.transform(found, lambda at: _verify(words, at, catalogue, banding.window)),
-    )
-    matches = rows.bind(F.filter(matches, lambda match: match["share"] >= min_containment), _best)
-    docs = rows.attach_by_text(docs, text_col, places, found)
-    return docs.withColumn(name, F.when(F.isnull(found), F.array()).otherwise(matches)).drop(found)
+    docs = rows.attach_by_text(docs, text_col, per_text, found)
+    return docs.withColumn(name, F.coalesce(found, F.array())).drop(found)
 
 
 def _prepare(templates: Sequence[Template], shingle_words: int, banding: Banding) -> list[dict]:
     texts = [re.findall(WORD, template.text.lower()) for template in templates]
-    narrow = min(shingle_words, min(map(len, texts), default=0))
-    if narrow < 1:
+    if not texts or not all(texts) or shingle_words < 1:
         raise ValueError("There must be templates, and each template and shingle needs a word")
     prepared = []
-    for (name, family, _), words in zip(templates, texts, strict=True):
-        width = shingle_words if len(words) - shingle_words + 1 >= banding.piece else narrow
-        sizes = {"width": width, "n_bands": banding.n_bands(len(words) - width + 1)}
-        prepared.append({"license": name, "family": family, "words": words, **sizes})
+    for template, words in zip(templates, texts, strict=True):
+        is_short = len(words) - shingle_words + 1 < banding.piece
+        width = min(SHORT_SHINGLE_WORDS, len(words)) if is_short else shingle_words
+        prepared.append(
+            {
+                "license": template.license,
+                "words": words,
+                "essential": " ".join(["", *re.findall(WORD, template.essential.lower()), ""]),
+                "width": width,
+                "verified_width": len(words) if is_short else width,
+                "n_bands": banding.n_bands(len(words) - width + 1),
+                "slack": len(words) // WORDS_PER_INSERTION,
+            }
+        )
     if sum(each["n_bands"] * len(each["words"]) for each in prepared) > MAX_TEMPLATE_BANDS:
         raise ValueError("These templates are too long to broadcast; scan for fewer at a time")
     return prepared
@@ -144,20 +155,21 @@ def _shingled(texts: DataFrame, widths: Iterable[int]) -> DataFrame:
         hashes = _each_shingle(words, width, lambda n: F.hash(*(words[n + k] for k in skips)))
         return F.struct(F.lit(width).alias("width"), hashes.alias("shingles"))
 
-    return texts.select("*", F.inline(F.array(*map(of_width, widths)))).drop("words")
+    return texts.select("*", F.inline(F.array(*map(of_width, widths))))
 
 
 def _windows(shingled: DataFrame, window: int, stride: int) -> DataFrame:
-    """Per window: the `key`, `n_bands`, its `start`, and a column for each shingle's hash."""
+    """Per window: the `key`, `words`, `n_bands`, its `start`, and each shingle's hash."""
     shingles, n_shingles = F.col("shingles"), F.size("shingles")
     n_windows = F.greatest(F.ceil((n_shingles - window) / stride), F.lit(0)) + F.sign(n_shingles)
     copies = F.array_repeat("key", n_windows.cast("int"))
-    windows = shingled.select("shingles", "n_bands", F.posexplode(copies).alias("number", "key"))
+    numbered = F.posexplode(copies).alias("number", "key")
+    windows = shingled.select("shingles", "words", "n_bands", numbered)
     start = F.col("number") * stride
     members = (shingles[F.least(start + k, n_shingles - 1)] for k in range(window))
     # Through a generator the members are read once per window, not again for every band.
     named = F.struct(*(member.alias(f"member_{k}") for k, member in enumerate(members)))
-    return windows.select("key", "n_bands", start.alias("start"), F.inline(F.array(named)))
+    return windows.select("key", "words", "n_bands", start.alias("start"), F.inline(F.array(named)))
 
 
 def _factors(n_bands: int, rows_per_band: int) -> Column:
@@ -178,38 +190,71 @@ def _bands(windows: DataFrame, factors: Column) -> DataFrame:
     for factor in (F.col(name) for name in banded.columns if name.startswith("factor_")):
         permuted = [(factor * member).bitwiseAND(0xFFFFFFFF) for member in members]
         band = band.bitwiseXOR(F.least(*permuted) if len(permuted) > 1 else permuted[0])
-    return banded.select("key", "start", band.alias("band"))
+    return banded.select("key", "words", "start", band.alias("band"))
+
+
+def _stretches(windows: DataFrame, pieces: DataFrame, catalogue: Column, window: int) -> DataFrame:
+    """For each retrieved `template`, the `words` from `first` on that it may cover.
+
+    Places are rounded to a grid, so that the many collisions of one notice give a few stretches.
+    Only these are shuffled.
+    """
+    template, grid = catalogue[F.col("key")], F.col("grid")
+    pieces = pieces.withColumn("grid", template["slack"] + window).select(
+        "band",
+        F.col("key").alias("template"),
+        "grid",
+        (F.col("start") - F.col("start") % grid + grid + template["slack"]).alias("back"),
+        (F.size("words") + 3 * grid + template["slack"] + window).alias("length"),
+    )
+    earliest = F.greatest(F.col("start") - F.col("back") - window, F.lit(0))
+    retrieved = windows.join(F.broadcast(pieces.distinct()), "band")
+    retrieved = retrieved.withColumn("first", earliest - earliest % grid)
+    stretch = F.slice("words", F.col("first") + 1, F.col("length")).alias("words")
+    return retrieved.select("key", "template", "first", stretch).distinct()
 
 
-def _verify(words: Column, place: Column, catalogue: Column, window: int) -> Column:
-    """The share of a retrieved template's shingles in the words around its place."""
-    template = catalogue[place["template"]]
-    width, length = template["width"], F.size(template["words"])
+def _verify(catalogue: Column, min_containment: float) -> Column:
+    """The `MATCH` of the `template` in the `words`, or null. It sorts before those inside it."""
+    template, words = catalogue[F.col("template")], F.col("words")
+    width = template["verified_width"]
 
     def shingles_of(some: Column) -> Column:
         return _each_shingle(some, width, lambda n: F.concat_ws(" ", rows.part_of(some, n, width)))
 
-    first = F.greatest(place["start"] - length, F.lit(0))
-    around = rows.bind(rows.part_of(words, first, 3 * length + window), shingles_of)
-    share = rows.bind(
-        F.array_distinct(shingles_of(template["words"])),
-        lambda wanted: F.size(F.array_intersect(wanted, around)) / F.size(wanted),
-    )
-    names = (template[field].alias(field) for field in ("license", "family"))
-    return F.struct(*names, share.alias("share"))
+    def match(around: Column, wanted: Column) -> Column:
+        shared = F.array_intersect(around, wanted)
+        share = F.size(shared) / F.size(wanted)
+        ends = (F.try_element_at(shared, F.lit(position)) for position in (1, -1))
+        first, last = (F.array_position(around, shingle) for shingle in ends)
+        span = F.col("first") + first, -(F.col("first") + last + width)
+        return F.when(share >= min_containment, F.struct(*span, -share, template["license"]))
 
+    both = F.array(shingles_of(words), F.array_distinct(shingles_of(template["words"])))
+    has_essential = F.concat_ws(" ", F.lit(""), words, F.lit("")).contains(template["essential"])
+    return F.when(has_essential, rows.bind(both, lambda it: match(it[0], it[1]))).cast(MATCH)
 
-def _best(matches: Column) -> Column:
-    def is_best(match: Column, others: Column) -> Column:
-        rivals = F.filter(others, lambda other: other["family"] == match["family"])
-        return match["share"] == F.array_max(rivals["share"])
 
-    best = rows.bind(
-        F.array_distinct(matches), lambda some: F.filter(some, lambda match: is_best(match, some))
-    )
-    return F.transform(
-        F.sort_array(best),
-        lambda match: F.struct(
-            match["license"].alias("license"), match["share"].alias("containment")
-        ),
-    )
+def _best(matches: Column) -> Column:
+    """Go through the matches from left to right, and list those that no other license covers."""
+
+    def step(state: Column, match: Column) -> Column:
+        cover, listed = state["cover"], state["listed"]
+        is_inside = F.coalesce(match["minus_end"] >= cover["minus_end"], F.lit(False))
+        is_own = ~is_inside | (match["license"] == cover["license"])
+        counts = is_own & (match["license"] != NO_LICENSE)
+        entry = F.array(F.struct(match["license"], -match["minus_share"])).cast(LISTED)
+        return F.struct(
+            F.when(is_inside, cover).otherwise(match).alias("cover"),
+            F.when(counts, F.array_union(listed, entry)).otherwise(listed).alias("listed"),
+        )
+
+    def last_of_each(listed: Column) -> Column:
+        def is_last(entry: Column, position: Column) -> Column:
+            return ~entry["license"].eqNullSafe(F.get(listed, position + 1)["license"])
+
+        return F.filter(listed, is_last)
+
+    start = F.struct(F.lit(None).cast(MATCH).alias("cover"), F.array().cast(LISTED).alias("listed"))
+    listed = F.aggregate(F.sort_array(matches), start, step)["listed"]
+    return rows.bind(F.sort_array(listed), last_of_each)

@@ -1,14 +1,17 @@
 import random
 import re
+from pathlib import Path
 
 import pytest
 
 from shelfcast.llm import queries
-from shelfcast.llm.license_templates import STANDARD_TEMPLATES, Template
+from shelfcast.llm.license_templates import BSD_CONDITIONS, STANDARD_TEMPLATES, Template
 from shelfcast.llm.licenses import Banding, find_licenses
 from tests.llm.support import DOCS, prose, run_sql, with_clashing_columns, words
 from tests.support import assert_rows
 
+FULL_TEXTS = Path("/usr/share/common-licenses")
+
 
 def shingles(text, width=5):
     found = re.findall(r"\w+", text.lower())
@@ -22,7 +25,7 @@ def names(row):
 @pytest.mark.parametrize("banding", [Banding(), Banding(rows_per_band=2)])
 def test_matches_equal_brute_force_containment(table, banding):
     draw, texts = random.Random(1), []
-    templates = [Template(f"L{n}", f"L{n}", prose(n, 1000 + n)) for n in (9, 30, 70)]
+    templates = [Template(f"L{n}", prose(n, 1000 + n)) for n in (9, 30, 70)]
     for seed in range(150):
         edited = draw.choice(templates).text.split()
         for _ in range(seed % 4):
@@ -33,7 +36,7 @@ def test_matches_equal_brute_force_containment(table, banding):
     shares = [
         (n, name, len(shingles(wording) & shingles(text)) / len(shingles(wording)))
         for n, text in enumerate(texts)
-        for name, _, wording in templates
+        for name, wording, _ in templates
     ]
     expected = [row for row in shares if row[2] >= 0.8]
     assert 60 < len(expected) < 140
@@ -44,7 +47,63 @@ def test_every_standard_template_finds_its_own_license_alone(table):
     notices = enumerate(template.text for template in STANDARD_TEMPLATES)
     texts = [f"{prose(n, n)}\n{notice}. {prose(9, n)}" for n, notice in notices]
     for row in find_licenses(table(enumerate(texts), DOCS)).collect():
-        assert names(row) == [STANDARD_TEMPLATES[row.doc_id].license]
+        assert ",".join(names(row)) == STANDARD_TEMPLATES[row.doc_id].license
+
+
+def test_notices_get_exactly_their_licenses(table):
+    gnu = "under the GNU {} Public License as published by the Free Software Foundation"
+    endorsement = (
+        " * Neither the name of Example Ltd. nor the names of its contributors may be used to "
+        "endorse or promote products derived from this software without specific prior written "
+        "permission."
+    )
+    bulleted = BSD_CONDITIONS.replace("1.", "*").replace("2.", "*")
+    expected = {
+        gnu.format("General") + "; either version 1, or (at your option) any later": ["GPL-1.0"],
+        gnu.format("General") + "; either version 2 of the License": ["GPL-2.0"],
+        gnu.format("General") + ", version 3.": ["GPL-3.0"],
+        gnu.format("General") + ", either version 4": [],
+        gnu.format("Lesser General") + ", either version 3 of the License": ["LGPL-3.0"],
+        "GNU General Public License version 2 or GNU Lesser General Public License version 3": [
+            "GPL-2.0",
+            "LGPL-3.0",
+        ],
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 1.1": [],
+        bulleted + " THIS SOFTWARE IS PROVIDED AS IS": ["BSD-2-Clause"],
+        bulleted + endorsement: ["BSD-3-Clause"],
+        f"{bulleted}{endorsement} {prose(200, 1)} {bulleted}": ["BSD-2-Clause", "BSD-3-Clause"],
+        "// SPDX-License-Identifier: MIT": ["MIT"],
+        "# SPDX-License-Identifier: Apache-2.0": ["Apache-2.0"],
+        "SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0"],
+        "SPDX-License-Identifier: Apache-1.1": [],
+    }
+    found = find_licenses(table(enumerate(expected), DOCS)).collect()
+    assert {row.text: names(row) for row in found} == expected
+
+
+@pytest.mark.skipif(not FULL_TEXTS.is_dir(), reason="The system has no license texts")
+def test_full_license_texts_get_exactly_their_licenses(table):
+    expected = {
+        "Apache-2.0": ["Apache-2.0"],
+        "BSD": ["BSD-3-Clause", "LicenseRef-All-Rights-Reserved"],
+        "CC0-1.0": ["CC0-1.0"],
+        "GPL-2": ["GPL-2.0"],
+        "GPL-3": ["GPL-3.0"],
+        "LGPL-2.1": ["LGPL-2.1"],
+        "LGPL-3": ["LGPL-3.0"],
+        "MPL-2.0": ["MPL-2.0"],
+    }
+    texts = [(name, (FULL_TEXTS / name).read_text()) for name in expected]
+    found = find_licenses(table(texts, "file string, text string")).collect()
+    assert {row.file: names(row) for row in found} == expected
+
+
+def test_a_tie_goes_to_the_first_name_and_no_template_changes_another(table):
+    wordings = {"B": prose(12, 1), "A": prose(12, 1), "Short": "free for any use", "Word": "gratis"}
+    docs = table([(1, prose(12, 1)), (2, "any use for free gratis"), (3, "Free for any use")], DOCS)
+    found = find_licenses(docs, templates=[Template(*pair) for pair in wordings.items()])
+    expected = [(1, "A", 1.0), (2, "Word", 1.0), (3, "Short", 1.0)]
+    assert_rows(found.selectExpr("doc_id", "inline(license_matches)"), expected)
 
 
 def test_the_bands_meet_their_guarantee():
@@ -54,7 +113,7 @@ def test_the_bands_meet_their_guarantee():
         assert missed <= 1 - banding.probability
 
 
-def test_odd_rows(table):
+def test_odd_rows(table, either_join):
     expected = {
         None: [],
         "": [],
@@ -69,11 +128,11 @@ def test_odd_rows(table):
     assert all(names(row) == expected[row.text] and row.key == "key" for row in found)
     assert_rows(find_licenses(table([], DOCS)), [])
     with pytest.raises(ValueError, match="needs a word"):
-        find_licenses(docs, templates=[Template("none", "none", "...")])
+        find_licenses(docs, templates=[Template("none", "...")])
 
 
 def test_a_very_long_text_full_of_notices_and_a_long_template(table):
-    short, long = Template("S", "S", prose(12, 1)), Template("L", "L", prose(6000, 2))
+    short, long = Template("S", prose(12, 1)), Template("L", prose(6000, 2))
     docs = table([(1, f"{short.text} and " * 20_000), (2, f"{prose(999, 3)} {long.text}")], DOCS)
     found = find_licenses(docs, templates=[short, long])
     expected = [(1, "S", 1.0), (2, "L", 1.0)]
@@ -81,7 +140,15 @@ def test_a_very_long_text_full_of_notices_and_a_long_template(table):
 
 
 def test_the_query_finds_the_notices_of_the_sample(spark, sample_dir):
-    noticed = "regexp_matches(text, 'License|CC BY|All rights reserved')"
-    expected = run_sql(f"SELECT doc_id, {noticed} FROM documents", sample_dir).to_pydict().values()
-    found = queries.license_scan(spark, sample_dir).selectExpr("doc_id", "n_licenses > 0")
-    assert_rows(found, list(zip(*expected, strict=True)))
+    cues = {
+        "Apache-2.0": "Apache License, Version 2.0",
+        "CC-BY-NC-4.0": "CC BY-NC 4.0",
+        "GPL-3.0": "GNU General Public License, version 3",
+        "LicenseRef-All-Rights-Reserved": "All rights reserved",
+        "MIT": "under the MIT License",
+    }
+    expected = [
+        (doc["doc_id"], ",".join(name for name, cue in cues.items() if cue in doc["text"]))
+        for doc in run_sql("FROM documents", sample_dir).to_pylist()
+    ]
+    assert_rows(queries.license_scan(spark, sample_dir).select("doc_id", "licenses"), expected)
