@@ -109,7 +109,11 @@ class QualityClassifier:
         return F.arrow_udf(of_batch, "double")(rows.text_of(text_col))
 
     def score(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
-        """Every row, repeated or not, with its `score`. A column of that name is replaced."""
+        """Every row, repeated or not, with its `score`. A column of that name is replaced.
+
+        An empty table stays empty. A long text is read in pieces, which take some 30 MB beside a
+        few copies of it, and scores exactly as if it were read at once.
+        """
         return docs.withColumn("score", self.probability(text_col))
 
 
@@ -119,24 +123,17 @@ def ngram_features(texts: pa.Array, settings: FtrlSettings) -> SparseRows:
     N-grams are taken of the tokens and of their shapes. A shape tells how a token starts and ends
     and whether it repeats the one before, which carries over to words never seen in training.
     """
-    data, offsets = arrays.unpack_texts(texts)
-    starts, ends, owners = tokens.split_runs(tokens.classify(data, TOKEN_CLASSES), offsets)
-    words, kinds = tokens.hash_spans(data, starts, ends), tokens.classify(data, SHAPE_CLASSES)
-    shapes = 16 * kinds[starts] + 2 * kinds[ends - 1]
-    shapes[1:] += (words[1:] == words[:-1]) & (owners[1:] == owners[:-1])
-
-    intercept = 1 << settings.hash_bits
-    keys = [np.arange(len(texts)) << 32 | intercept]
-    for unigrams in (words, arrays.scramble(shapes)):
-        grams = unigrams
-        for skip in range(settings.max_order):
-            if skip:
-                grams = (grams[:-1] * arrays.GOLDEN + unigrams[skip:]) * arrays.MULTIPLIERS[0]
-            indices = (grams >> (64 - settings.hash_bits)).view(np.int64)
-            keys.append((owners[skip:] << 32 | indices)[owners[skip:] == owners[: len(grams)]])
-    keys, counts = arrays.count_distinct(np.concatenate(keys))
-    owners, indices = keys >> 32, keys & 0xFFFFFFFF
-    shares = counts / np.bincount(owners, counts)[owners]
+    intercept, pieces = 1 << settings.hash_bits, tokens.cut_long_texts(texts, settings.max_order)
+    keys, counts = np.arange(len(texts)) << 32 | intercept, np.ones(len(texts), int)
+    for block in tokens.text_blocks(pieces.texts):
+        more, n = arrays.count_distinct(_ngrams(pieces.texts[block], settings))
+        keys = np.append(keys, pieces.owners[block][more >> 32] << 32 | more & 0xFFFFFFFF)
+        counts = np.append(counts, n * pieces.signs[block][more >> 32])
+        order = np.argsort(keys, kind="stable")
+        firsts = arrays.run_bounds(keys[order])[:-1]
+        keys, counts = keys[order[firsts]], np.add.reduceat(counts[order], firsts)
+    owners, indices = keys[counts > 0] >> 32, keys[counts > 0] & 0xFFFFFFFF
+    shares = counts[counts > 0] / np.bincount(keys >> 32, counts)[owners]
     return SparseRows(owners, indices, np.where(indices == intercept, 1, np.sqrt(shares)))
 
 
@@ -153,6 +150,23 @@ def learn(state: np.ndarray, features: SparseRows, labels, settings: FtrlSetting
         z[active] += gradient - (np.sqrt(after) - np.sqrt(before)) / settings.alpha * weights
 
 
+def _ngrams(texts: pa.Array, settings: FtrlSettings) -> np.ndarray:
+    """Every n-gram's index, with the number of its text in the upper half."""
+    data, offsets = arrays.unpack_texts(texts)
+    starts, ends, owners = tokens.split_runs(tokens.classify(data, TOKEN_CLASSES), offsets)
+    words, kinds = tokens.hash_spans(data, starts, ends), tokens.classify(data, SHAPE_CLASSES)
+    shapes, keys = 16 * kinds[starts] + 2 * kinds[ends - 1], []
+    shapes[1:] += (words[1:] == words[:-1]) & (owners[1:] == owners[:-1])
+    for unigrams in (words, arrays.scramble(shapes)):
+        grams = unigrams
+        for skip in range(settings.max_order):
+            if skip:
+                grams = (grams[:-1] * arrays.GOLDEN + unigrams[skip:]) * arrays.MULTIPLIERS[0]
+            indices = (grams >> (64 - settings.hash_bits)).view(np.int64)
+            keys.append((owners[skip:] << 32 | indices)[owners[skip:] == owners[: len(grams)]])
+    return np.concatenate(keys)
+
+
 def _learn_shards(
     batches: Iterator[pa.RecordBatch], start: Broadcast, settings: FtrlSettings
 ) -> Iterator[pa.RecordBatch]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import string
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -30,11 +31,39 @@ class Tokens(NamedTuple):
     owners: np.ndarray
 
 
+class Pieces(NamedTuple):
+    """Parts of texts, the number of the text that each belongs to, and whether it adds or takes."""
+
+    texts: pa.Array
+    owners: np.ndarray
+    signs: np.ndarray
+
+
 def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
     """Slices of whole texts, small enough for their working arrays to stay in the cache."""
     return arrays.portions(pc.binary_length(texts).to_numpy(), block_bytes)
 
 
+def cut_long_texts(texts: pa.Array, n_words: int) -> Pieces:
+    """Cut texts longer than a block at white space, into pieces that overlap by `n_words` or more.
+
+    Each overlap is a piece too, with the sign -1. Whatever is counted within so many words of each
+    other in the pieces thus adds up, by their signs, to its count in the whole text.
+    """
+    if not (pc.binary_length(texts).to_numpy() > BLOCK_BYTES).any():
+        return Pieces(texts, np.arange(len(texts)), np.ones(len(texts), int))
+    word = rb"[^A-Za-z0-9\x80-\xff]*+\S++"
+    overlaps, pieces = re.compile(rb"(?s)\s(?:(?:%b){%d}|.*)" % (word, n_words)), []
+    for owner, text in enumerate(texts.cast(pa.large_binary())):
+        text, start = text.as_py(), 0
+        while (overlap := overlaps.search(text, start + BLOCK_BYTES)) and overlap.end() < len(text):
+            pieces += (text[start : overlap.end()], owner, 1), (overlap[0], owner, -1)
+            start = overlap.start()
+        pieces.append((text[start:], owner, 1))
+    parts, owners, signs = zip(*pieces, strict=True)
+    return Pieces(pa.array(parts, pa.large_string()), np.array(owners), np.array(signs))
+
+
 def byte_classes(*members: bytes) -> bytes:
     """A table that gives the bytes of the nth argument the class n, and all others 0."""
     classes = {byte: number for number, group in enumerate(members, 1) for byte in group}

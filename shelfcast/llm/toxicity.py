@@ -3,7 +3,8 @@
 The lexicon behind the features is a seed list plus the words and stems that mark toxic examples,
 in whatever language. The examples are dealt into folds by their text. Each fold is described with
 the lexicon of the others, so the trees see the densities that unseen documents will have. The
-trees learn from all folds but one, and that one calibrates their scores.
+trees learn from all folds. They are calibrated on all examples too, by the scores that each half of
+the folds gets from trees that saw only the other half.
 """
 
 from __future__ import annotations
@@ -27,8 +28,10 @@ from shelfcast.llm.toxicity_features import (
     Lexicon,
     dense_features,
     hash_words,
-    read_words,
+    vocabulary_of,
 )
+from shelfcast.operators.frames import union_all
+from shelfcast.session import run_concurrently
 from shelfcast.sources.storage import checkpoint
 from shelfcast.sources.tables import literal_table
 
@@ -39,10 +42,15 @@ SEED_LEXICON = (
 ).split()
 
 N_FOLDS = 5
-CALIBRATION_FOLD = 0
 VOTES_PER_EXAMPLE = 3
 EXAMPLES_PER_PARTITION = 20_000
 
+# The candidates for the lexicon travel to every task. More than this many are an error.
+MAX_CANDIDATES = 2_000_000
+
+# Calibration gives whole ranges of texts one value. This much of the raw score still ranks them.
+RAW_SHARE = 0.01
+
 
 @dataclass(frozen=True)
 class ToxicitySettings:
@@ -55,7 +63,6 @@ class ToxicitySettings:
     seed_support: int = 10
     min_support: int = 3
     min_precision: float = 0.8
-    max_terms: int = 50_000
     n_trees: int = 20
     max_depth: int = 3
     learning_rate: float = 0.3
@@ -85,28 +92,37 @@ class ToxicityClassifier:
         n_partitions = max(1, math.ceil(folded.count() / EXAMPLES_PER_PARTITION))
         described = described.repartition(n_partitions, "key").sortWithinPartitions("key")
         described = checkpoint(described.coalesce(n_partitions))
-        training = described.where(F.col("fold") != CALIBRATION_FOLD)
-        if training.isEmpty():
+        half = F.col("fold") % 2
+        if not (n_halves := described.select(half).distinct().count()):
             return cls(lexicon)
-        trees = GBTClassifier(
-            maxIter=settings.n_trees,
-            maxDepth=settings.max_depth,
-            stepSize=settings.learning_rate,
-            maxBins=256,
-            minInstancesPerNode=3,
-            seed=settings.seed,
-        ).fit(training)
-
-        unseen = trees.transform(described.where(F.col("fold") == CALIBRATION_FOLD))
-        points = unseen.select("label", vector_to_array("probability")[1].alias("features"))
+
+        def trees_on(chosen: Column) -> GBTClassificationModel:
+            return GBTClassifier(
+                maxIter=settings.n_trees,
+                maxDepth=settings.max_depth,
+                stepSize=settings.learning_rate,
+                maxBins=256,
+                minInstancesPerNode=3,
+                seed=settings.seed,
+            ).fit(described.where(chosen))
+
+        halves = [half == 0, half == 1] if n_halves == 2 else []
+        *others, trees = run_concurrently(folded.sparkSession, trees_on, [*halves, F.lit(True)])
+        raw = vector_to_array("probability")[1].alias("features")
+        points = [
+            model.transform(described.where(~seen)).select("label", raw)
+            for seen, model in zip(halves, others, strict=True)
+        ]
         # Two certain points keep the curve defined from 0 to 1, however few the examples.
-        ends = literal_table(points.sparkSession, [(0, 0), (1, 1)], "label double, features double")
-        return cls(lexicon, trees, IsotonicRegression().fit(points.union(ends)))
+        ends = literal_table(folded.sparkSession, [(0, 0), (1, 1)], "label double, features double")
+        return cls(lexicon, trees, IsotonicRegression().fit(union_all([*points, ends])))
 
     def score(self, docs: DataFrame, text_col: str = "text", name: str = "score") -> DataFrame:
         """Every row, repeated or not, with the calibrated chance that its whole text is toxic.
 
-        Null and empty texts score 0. A column called `name` is replaced, and all others stay.
+        Null and empty texts score 0, and an empty table stays empty. A column called `name` is
+        replaced, and all others stay. A long text is read in pieces, which take some 30 MB beside a
+        few copies of it, and scores exactly as if it were read at once.
         """
         if self.trees is None:
             return docs.withColumn(name, F.lit(0.0))
@@ -117,7 +133,8 @@ class ToxicityClassifier:
         curve = self.calibration.copy().setFeaturesCol(raw).setFeatureIndex(1)
         described = docs.withColumn(vector, _features([self.lexicon], text, F.lit(0)))
         scored = curve.setPredictionCol(calibrated).transform(trees.transform(described))
-        score = F.when(text == "", 0.0).otherwise(F.col(calibrated))
+        blend = (1 - RAW_SHARE) * F.col(calibrated) + RAW_SHARE * vector_to_array(F.col(raw))[1]
+        score = F.when(text == "", 0.0).otherwise(blend)
         return scored.withColumn(name, score).drop(*working)
 
     def drop_toxic(
@@ -130,7 +147,9 @@ class ToxicityClassifier:
 
 def _learn_lexicons(folded: DataFrame, settings: ToxicitySettings) -> list[Lexicon]:
     """The lexicon without each fold in turn, and then that of all folds."""
-    learned = _candidate_terms(folded, settings).toArrow().sort_by("term")
+    learned = _candidate_terms(folded, settings).limit(MAX_CANDIDATES + 1).toArrow().sort_by("term")
+    if len(learned) > MAX_CANDIDATES:
+        raise ValueError("Too many terms qualify for the lexicon; raise min_support")
     candidates = Lexicon(learned["term"].to_numpy(), learned["odds"].to_numpy())
     vote = partial(_vote_for_terms, candidates=candidates)
     votes = folded.where("label = 1").mapInArrow(vote, "row long, fold long").distinct().toArrow()
@@ -166,8 +185,7 @@ def _candidate_terms(folded: DataFrame, settings: ToxicitySettings) -> DataFrame
     clean, toxic = examples_without(N_FOLDS)
     supports = F.array(*map(support_without, range(N_FOLDS + 1))).alias("n")
     terms = tallies.select("term", (toxic / (clean + 1)).alias("odds"), supports)
-    strongest_first = terms.where(F.array_max("n") > 0).orderBy(F.desc("odds"), "term")
-    return strongest_first.limit(settings.max_terms)
+    return terms.where(F.array_max("n") > 0)
 
 
 def _vote_for_terms(
@@ -180,7 +198,7 @@ def _vote_for_terms(
     """
     for batch in batches:
         for block in tokens.text_blocks(batch["text"]):
-            words = read_words(batch["text"][block])
+            words = vocabulary_of(batch["text"][block])
             by_stem = candidates.weigh(words.stems) >= candidates.weigh(words.whole)
             terms = np.where(by_stem, words.stems, words.whole)
             found = arrays.find_sorted(candidates.terms, terms)
@@ -196,7 +214,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         cells = 2 * batch["fold"].to_numpy() + batch["label"].to_numpy().astype(np.int64)
         for block in tokens.text_blocks(batch["text"], 4 * tokens.BLOCK_BYTES):
-            words = read_words(batch["text"][block])
+            words = vocabulary_of(batch["text"][block])
             owners = np.tile(words.owners, 2)
             uses = {"term": np.append(words.whole, words.stems), "cell": cells[block][owners]}
             once = pa.table({**uses, "owner": owners}).group_by([*uses, "owner"], False)

@@ -51,6 +51,9 @@ FEATURES = (
     "obfuscated_lexicon_density",
 )
 
+# These are maxima over a text. The others are counts per word.
+PEAKS = ("densest_passage", "strongest_term")
+
 
 class Lexicon(NamedTuple):
     """Sorted hashes of words and stems, and the evidence behind each."""
@@ -96,6 +99,19 @@ def read_words(texts: pa.Array) -> Words:
     return Words(owners, whole.view(np.int64), stems.view(np.int64), is_obfuscated)
 
 
+def vocabulary_of(texts: pa.Array) -> Words:
+    """Like `read_words`, but a long text's repeats of a word may be left out."""
+    pieces, parts = tokens.cut_long_texts(texts, 0), []
+    if len(pieces.texts) == len(texts):
+        return read_words(texts)
+    for block in tokens.text_blocks(pieces.texts):
+        words = read_words(pieces.texts[block])
+        words = words._replace(owners=pieces.owners[block][words.owners])
+        _, firsts = np.unique([words.owners, words.whole], axis=1, return_index=True)
+        parts.append([field[firsts] for field in words])
+    return Words(*map(np.concatenate, zip(*parts, strict=True)))
+
+
 def hash_words(words: Iterable[str]) -> np.ndarray:
     """The sorted, distinct terms of these words."""
     return np.unique(read_words(pa.array(list(words), pa.string())).whole)
@@ -103,11 +119,24 @@ def hash_words(words: Iterable[str]) -> np.ndarray:
 
 def dense_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     """One row of `FEATURES` per text. All are 0 for an empty one."""
+    pieces = tokens.cut_long_texts(texts, PASSAGE_WORDS)
+    totals = {name: np.zeros(len(texts)) for name in ("n_words", *FEATURES)}
+    for block in tokens.text_blocks(pieces.texts):
+        for name, values in _tally(pieces.texts[block], lexicon).items():
+            if name in PEAKS:
+                np.maximum.at(totals[name], pieces.owners[block], values)
+            else:
+                np.add.at(totals[name], pieces.owners[block], values * pieces.signs[block])
+    n_words = np.maximum(totals["n_words"], 1)
+    return np.column_stack([totals[name] / (1 if name in PEAKS else n_words) for name in FEATURES])
+
+
+def _tally(texts: pa.Array, lexicon: Lexicon) -> dict[str, np.ndarray]:
+    """Each text's `n_words`, and its features before they are divided by that."""
     words, n_texts = read_words(texts), len(texts)
-    n_words = np.maximum(np.bincount(words.owners, minlength=n_texts), 1)
 
-    def density(chosen: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
-        return np.bincount(words.owners[chosen], weights, n_texts) / n_words
+    def total(chosen: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
+        return np.bincount(words.owners[chosen], weights, n_texts)
 
     def largest(chosen: np.ndarray, values: np.ndarray) -> np.ndarray:
         result = np.zeros(n_texts)
@@ -132,20 +161,20 @@ def dense_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     data, offsets = arrays.unpack_texts(texts)
     kinds = tokens.classify(data, BYTE_CLASSES)
 
-    def per_word(is_counted: np.ndarray) -> np.ndarray:
-        return np.diff(np.searchsorted(np.flatnonzero(is_counted), offsets)) / n_words
+    def n_bytes(is_counted: np.ndarray) -> np.ndarray:
+        return np.diff(np.searchsorted(np.flatnonzero(is_counted), offsets))
 
-    features = {
-        "lexicon_density": density(hits),
-        "weighted_lexicon_density": density(hits, weights),
+    return {
+        "n_words": np.bincount(words.owners, minlength=n_texts),
+        "lexicon_density": total(hits),
+        "weighted_lexicon_density": total(hits, weights),
         "densest_passage": largest(hits, in_passage),
         "strongest_term": largest(hits, weights),
-        "second_person_density": density(pronouns),
-        "second_person_proximity": density(hits[after > before]),
-        "capital_rate": per_word(kinds == CAPITAL),
-        "exclamation_rate": per_word(np.frombuffer(data, np.uint8) == ord("!")),
-        "punctuation_rate": per_word(kinds >= MASK),
-        "obfuscation_rate": density(words.is_obfuscated),
-        "obfuscated_lexicon_density": density(hits[words.is_obfuscated[hits]]),
+        "second_person_density": total(pronouns),
+        "second_person_proximity": total(hits[after > before]),
+        "capital_rate": n_bytes(kinds == CAPITAL),
+        "exclamation_rate": n_bytes(np.frombuffer(data, np.uint8) == ord("!")),
+        "punctuation_rate": n_bytes(kinds >= MASK),
+        "obfuscation_rate": total(words.is_obfuscated),
+        "obfuscated_lexicon_density": total(hits[words.is_obfuscated[hits]]),
     }
-    return np.column_stack([features[name] for name in FEATURES])

@@ -1,18 +1,32 @@
 """The insults and the junk in this file are made up for the tests."""
 
 import math
+import os
 import random
+import re
 import zlib
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml.linalg import Vectors
 
-from shelfcast.llm import queries
+from shelfcast.llm import queries, tokens
+from shelfcast.llm import toxicity as toxicity_module
 from shelfcast.llm.labelled import training_examples
 from shelfcast.llm.quality import FtrlSettings, QualityClassifier, learn, ngram_features
 from shelfcast.llm.toxicity import ToxicityClassifier, ToxicitySettings
-from shelfcast.llm.toxicity_features import FEATURES, Lexicon, dense_features, hash_words
+from shelfcast.llm.toxicity_features import (
+    FEATURES,
+    SECOND_PERSON,
+    Lexicon,
+    dense_features,
+    hash_words,
+    read_words,
+    vocabulary_of,
+)
 from shelfcast.sources.tables import literal_table
 from tests.llm.support import DOCS, prose, run_sql, with_clashing_columns, words
 from tests.support import assert_rows, column
@@ -92,6 +106,97 @@ def test_toxicity_features_by_hand():
     }
 
 
+def random_texts(n):
+    pieces = ["you", "Tú", "moron", "M0R0N", "$narkl3", "zorblats", "grumpf", "ba", "ba", "Ké", "7"]
+    pieces += ["!", "*", "@", ",", "#|", "\0", *" " * 12, "\n"]
+    draw = random.Random(n)
+    return ["".join(draw.choices(pieces, k=draw.choice([0, 3, 40, 2500]))) for _ in range(n)]
+
+
+@pytest.fixture(params=[tokens.BLOCK_BYTES, 700], ids=["whole", "in_pieces"])
+def any_length(request, monkeypatch):
+    monkeypatch.setattr(tokens, "BLOCK_BYTES", request.param)
+
+
+def restated_ngrams(text, hash_bits):
+    """A text's values by index, token by token and in plain integers."""
+    golden, first, second = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
+
+    def mix(value):
+        value = (value + golden) % 2**64
+        value = (value ^ value >> 30) * first % 2**64
+        value = (value ^ value >> 27) * second % 2**64
+        return value ^ value >> 31
+
+    def kind(byte):
+        groups = [rb"[A-Z]", rb"\d", rb"[.,]", rb"[!?]", rb"[#$%&*+<=>@^_|~]"]
+        return sum(n for n, group in enumerate(groups, 1) if re.match(group, bytes([byte])))
+
+    found = re.findall(rb"[A-Za-z0-9\x80-\xff]+|[!-/:-@\[-`{-~]+", text.encode())
+    words, shapes, counts = [], [], Counter()
+    for before, token in pairwise([b"", *found]):
+        eights = [int.from_bytes(token[n : n + 8], "little") for n in range(0, len(token), 8)]
+        words.append(sum(mix(eight + n * golden) for n, eight in enumerate(eights)))
+        shapes.append(mix(16 * kind(token[0]) + 2 * kind(token[-1]) + (token == before)))
+    for singles in (words, shapes):
+        pairs = [(left * golden + right) * first for left, right in pairwise(singles)]
+        counts.update(gram % 2**64 >> 64 - hash_bits for gram in singles + pairs)
+    values = {index: math.sqrt(n / (counts.total() + 1)) for index, n in counts.items()}
+    return values | {2**hash_bits: 1}
+
+
+def test_quality_features_equal_brute_force(any_length):
+    texts = random_texts(40)
+    owners, indices, values = ngram_features(pa.array(texts), FtrlSettings(hash_bits=10))
+    for number, text in enumerate(texts):
+        own = dict(zip(indices[owners == number], values[owners == number], strict=True))
+        assert own == pytest.approx(restated_ngrams(text, 10))
+
+
+def test_quality_scores_equal_brute_force(table):
+    texts, weights = random_texts(41), np.random.default_rng(0).normal(size=1025)
+    model = QualityClassifier(FtrlSettings(hash_bits=10), weights)
+    scored = model.score(table(enumerate(texts), DOCS))
+    margins = [sum(weights[i] * x for i, x in restated_ngrams(text, 10).items()) for text in texts]
+    assert column(scored, "score", "doc_id") == pytest.approx(1 / (1 + np.exp(-np.array(margins))))
+
+
+def restated_features(text, lexicon):
+    """The `FEATURES` of a text, word by word."""
+    written = re.findall(rb"(?:[@$!*]?[a-z0-9\x80-\xff])+", text.lower().encode())
+    plain = [word.decode().translate(str.maketrans("013457@$!", "oieastasi")) for word in written]
+    terms = read_words(pa.array(plain, pa.string()))
+    known = dict(zip(*lexicon, strict=True))
+    weights = [max(known.get(term, 0) for term in own) for own in zip(terms.whole, terms.stems)]
+    is_you = [word in SECOND_PERSON for word in plain]
+    is_masked = [0 < len(re.findall(rb"[0-9@$!*]", word)) < len(word) for word in written]
+    hits = [n for n, weight in enumerate(weights) if weight]
+    counts = {
+        "weighted_lexicon_density": sum(weights),
+        "lexicon_density": len(hits),
+        "second_person_density": sum(is_you),
+        "second_person_proximity": sum(any(is_you[max(n - 5, 0) : n + 6]) for n in hits),
+        "capital_rate": len(re.findall("[A-Z]", text)),
+        "exclamation_rate": text.count("!"),
+        "punctuation_rate": len(re.findall(r"[!-/:-@\[-`{-~]", text)),
+        "obfuscation_rate": sum(is_masked),
+        "obfuscated_lexicon_density": sum(is_masked[n] for n in hits),
+    }
+    features = {name: count / max(len(written), 1) for name, count in counts.items()}
+    features["densest_passage"] = max((sum(weights[n : n + 200]) for n in hits), default=0)
+    features["strongest_term"] = max(weights, default=0)
+    return [features[name] for name in FEATURES]
+
+
+def test_toxicity_features_equal_brute_force(any_length):
+    texts = random_texts(42)
+    lexicon = Lexicon(hash_words(["moron", "snarkle", "grumpf"]), np.array([1, 2.5, 4]))
+    expected = [restated_features(text, lexicon) for text in texts]
+    np.testing.assert_allclose(dense_features(pa.array(texts), lexicon), expected)
+    some, every = (read(pa.array(texts))[:3] for read in (vocabulary_of, read_words))
+    assert set(zip(*some, strict=True)) == set(zip(*every, strict=True))
+
+
 def test_quality_is_learned_across_shards(table):
     examples = [(n, prose(60, n), 1) if n % 3 else (n, junk(n), 0) for n in range(600)]
     model = QualityClassifier.fit(table(examples, EXAMPLES), FtrlSettings(shard_examples=150))
@@ -122,6 +227,33 @@ def test_toxicity_learns_new_insults_and_sees_through_disguises(toxicity, table)
     assert (np.diff(toxicity.calibration.predictions.toArray()) >= 0).all()
 
 
+def test_toxicity_scores_equal_a_walk_through_the_trees_and_the_curve(toxicity, table):
+    texts = [*filter(None, random_texts(12)), *map(insulting, range(4)), prose(80, 1), "you"]
+    members = list(zip(toxicity.trees.trees, toxicity.trees.treeWeights, strict=True))
+    knots, expected = (toxicity.calibration.boundaries, toxicity.calibration.predictions), []
+    for text in texts:
+        features = Vectors.dense(restated_features(text, toxicity.lexicon))
+        margin = sum(weight * tree.predict(features) for tree, weight in members)
+        raw = 1 / (1 + math.exp(-2 * margin))
+        expected.append(0.99 * np.interp(raw, *map(list, knots)) + 0.01 * raw)
+    scores = column(toxicity.score(table(enumerate(texts), DOCS)), "score", "doc_id")
+    assert scores == pytest.approx(expected) and min(scores) < 0.1 < 0.9 < max(scores)
+
+
+def test_a_lexicon_is_never_cut_short(table, monkeypatch):
+    monkeypatch.setattr(toxicity_module, "MAX_CANDIDATES", 2)
+    with pytest.raises(ValueError, match="Too many terms"):
+        ToxicityClassifier.fit(table([(n, insulting(n), 1) for n in range(9)], EXAMPLES))
+
+
+def test_held_out_toxic_texts_are_found_and_clean_ones_spared(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    scored = queries.toxicity_scores(spark, data_dir).where("held_out").toArrow().to_pandas()
+    judged = scored.merge(run_sql("FROM labels", data_dir).to_pandas())
+    assert judged.query("toxic == 1")["predicted"].mean() >= 0.9
+    assert judged.query("predicted == 1")["toxic"].mean() >= 0.95
+
+
 def test_near_copies_of_a_toxic_text_do_not_taint_its_other_words(table):
     rare = " ".join(f"{word}ish" for word in words(40, 7))
     examples = [(n, prose(80, n), 0) if n % 4 else (n, insulting(n), 1) for n in range(200)]
@@ -162,6 +294,7 @@ def test_held_out_labels_are_predicted_and_never_learned(
     remainders = [zlib.crc32(str(key).encode()) % hold_out[0] for key in judged["doc_id"]]
     assert list(judged["held_out"]) == [remainder == hold_out[1] for remainder in remainders]
     assert judged.query("held_out").eval(f"predicted == {label}").mean() >= 0.95
+    assert judged["score"].nunique() > 20
 
     judged.loc[judged["held_out"], label] ^= 1
     docs = run_sql("SELECT doc_id, text, 'xx', 'other', 0 FROM documents", larger_sample_dir)
