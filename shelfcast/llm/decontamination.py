@@ -26,6 +26,9 @@ from shelfcast.sources.storage import materialize
 WORD_BYTES = tokens.ASCII_WORD_BYTES + tokens.NON_ASCII_BYTES
 NORMAL_FORM = bytes(byte if byte in WORD_BYTES else 0x20 for byte in range(256)).lower()
 
+# Equal windows are merged, and tables built, for about this many windows at a time.
+WINDOWS_PER_TABLE = 900_000
+
 HITS = "struct<n_words: long, spans: array<struct<start: int, end: int>>, items: array<string>>"
 
 
@@ -37,7 +40,7 @@ def find_contamination(
     item_text_col: str = "text",
     window_words: int = 13,
     words_per_hit: int = 20,
-    shard_bytes: int = 4 << 20,
+    shard_bytes: int = 32 << 20,
     name: str = "contamination",
 ) -> DataFrame:
     """Add the struct `name` to every row, repeated or not. A column of that name is replaced.
@@ -47,7 +50,9 @@ def find_contamination(
     `n_words`; the word `spans` where windows occur; `n_hit`, the words inside them; the `item_ids`
     concerned, sorted as strings; and `contaminated`, if one word in `words_per_hit` is hit.
 
-    Null texts have no words. An item without an id hits like any other, but is not listed.
+    Null texts have no words. An item without an id hits like any other, but is not listed. An
+    empty table stays empty. A text is searched whole, in about ten times its size of memory.
+    One scan covers `shard_bytes` of the benchmark, whose tables take about nine times that.
     """
     if not 1 <= window_words < 256:
         raise ValueError("A window must have from 1 to 255 words")
@@ -135,13 +140,14 @@ def _compile(words: np.ndarray, owners: np.ndarray, window_words: int) -> list[_
     bounds = arrays.run_bounds(owners)
     lengths, compiled = np.minimum(np.diff(bounds), window_words), []
     for length in np.unique(lengths).tolist():
-        chosen = lengths == length
-        _, starts = arrays.expand(bounds[:-1][chosen], bounds[1:][chosen] - length + 1)
-        windows = np.lib.stride_tricks.sliding_window_view(words, length)[starts]
-        distinct, numbers = np.unique(windows, axis=0, return_inverse=True)
-        uses, _ = arrays.count_distinct(numbers.ravel() << 32 | owners[starts])
-        tables = tuple(Patterns.compile(distinct))
-        compiled.append(_Windows(tables, arrays.run_bounds(uses >> 32), uses & 0xFFFFFFFF))
+        firsts, ends = bounds[:-1][lengths == length], bounds[1:][lengths == length] - length + 1
+        for _, starts in arrays.expand_in_portions(firsts, ends, WINDOWS_PER_TABLE):
+            windows = np.lib.stride_tricks.sliding_window_view(words, length)[starts]
+            _, kept, numbers = np.unique(windows, axis=0, return_index=True, return_inverse=True)
+            uses, _ = arrays.count_distinct(numbers.ravel() << 32 | owners[starts])
+            tables = tuple(Patterns.compile(words, starts[kept], length))
+            items = arrays.run_bounds(uses >> 32), uses & 0xFFFFFFFF
+            compiled.append(_Windows(tables, *(each.astype(np.int32) for each in items)))
     return compiled
 
 
@@ -152,7 +158,7 @@ def _search(texts: pa.Array, item_ids: pa.Array, vocabulary: pa.Array, windows:
     starts, ends, uses = ([np.zeros(0, np.int64)] for _ in range(3))
     for tables, item_offsets, items in windows:
         patterns = Patterns(*tables)
-        length = patterns.words.shape[1]
+        length = patterns.length
         for places, found in patterns.search(numbers):
             in_one_text = owners[places] == owners[places + length - 1]
             places, found = places[in_one_text], found[in_one_text]

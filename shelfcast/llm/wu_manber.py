@@ -15,48 +15,54 @@ import numpy as np
 from shelfcast.llm import arrays
 
 BLOCK_WORDS = 2
+MIN_TABLE_BITS = 20
 
 # The text is cut into lanes of this many window positions, whose cursors advance together.
 LANE_WORDS = 128
 
 
 class Patterns(NamedTuple):
-    """The shift table, and the patterns as rows of word numbers, sorted by their `buckets`."""
+    """The shift table, and where in the `source` each pattern starts, sorted by its `buckets`."""
 
     shifts: np.ndarray
     buckets: np.ndarray
-    words: np.ndarray
+    source: np.ndarray
+    starts: np.ndarray
+    length: int
     numbers: np.ndarray
 
     @classmethod
-    def compile(cls, words: np.ndarray) -> Patterns:
-        """Build the tables for the rows of `words`. A match reports the row's number."""
-        n_patterns, length = words.shape
-        block, flat = min(BLOCK_WORDS, length), words.ravel()
-        starts = np.arange(n_patterns) * length
-        shifts = np.full(1 << (64 * n_patterns).bit_length(), length - block + 1, np.uint8)
+    def compile(cls, source: np.ndarray, starts: np.ndarray, length: int) -> Patterns:
+        """Build the tables for the `length` words from each start. A match reports its number.
+
+        Patterns that overlap in the source share their words there, and their blocks in the table.
+        """
+        block = min(BLOCK_WORDS, length)
+        n_blocks = int(np.minimum(np.diff(np.sort(starts)), length).sum()) + length
+        n_slots = 1 << max((8 * n_blocks).bit_length(), MIN_TABLE_BITS)
+        shifts = np.full(n_slots, length - block + 1, np.uint8)
         # Later blocks overwrite earlier ones, which leaves the smallest safe shift.
         for skip in range(length - block + 1):
-            shifts[_hash_blocks(flat, starts + skip, block) % len(shifts)] = length - block - skip
-        buckets = _buckets(flat, starts, length)
-        order = np.argsort(buckets)
-        return cls(shifts, buckets[order], words[order], order)
+            shifts[_hash_blocks(source, starts + skip, block) % n_slots] = length - block - skip
+        buckets = _buckets(source, starts, length)
+        order = np.argsort(buckets).astype(np.int32)
+        return cls(shifts, buckets[order], source, starts[order].astype(np.int32), length, order)
 
     def search(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The starts and pattern numbers of all occurrences, overlapping ones included."""
-        length, stops = self.words.shape[1], self.stops(text)
+        length, stops = self.length, self.stops(text)
         wanted = _buckets(text, stops, length)
         low, high = (np.searchsorted(self.buckets, wanted, side) for side in ("left", "right"))
         for stop, rows in arrays.expand_in_portions(low, high):
             starts = stops[stop]
             for skip in range(length):
-                equal = text[starts + skip] == self.words[rows, skip]
+                equal = text[starts + skip] == self.source[self.starts[rows] + skip]
                 starts, rows = starts[equal], rows[equal]
             yield starts, self.numbers[rows]
 
     def stops(self, text: np.ndarray) -> np.ndarray:
         """The starts of the windows that the shift table cannot skip."""
-        length = self.words.shape[1]
+        length = self.length
         block, n_windows = min(BLOCK_WORDS, length), len(text) - length + 1
         cursors = np.arange(0, n_windows, LANE_WORDS)
         limits, stops = np.minimum(cursors + LANE_WORDS, n_windows), [cursors[:0]]

@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from shelfcast.llm import queries
+from shelfcast.llm import decontamination, queries
 from shelfcast.llm.decontamination import drop_contaminated, find_contamination
 from shelfcast.llm.queries_sql import CONTAMINATED_WORDS
 from shelfcast.llm.wu_manber import Patterns
@@ -60,7 +60,8 @@ def by_brute_force(text):
 @given(st.lists(st.integers(-1, 2), max_size=400), st.integers(1, 5), st.integers(0, 99))
 def test_the_search_finds_every_occurrence(text, length, seed):
     patterns = np.random.default_rng(seed).integers(0, 3, (6, length))
-    matches = Patterns.compile(patterns).search(np.array(text, np.int32))
+    compiled = Patterns.compile(patterns.ravel(), np.arange(6) * length, length)
+    matches = compiled.search(np.array(text, np.int32))
     assert sorted(pair for some in matches for pair in zip(*some, strict=True)) == [
         (start, number)
         for start in range(len(text))
@@ -71,13 +72,14 @@ def test_the_search_finds_every_occurrence(text, length, seed):
 
 def test_the_shift_table_skips_most_positions():
     random = np.random.default_rng(0)
-    patterns = Patterns.compile(random.integers(0, 5000, (1000, 13)))
+    patterns = Patterns.compile(random.integers(0, 5000, 13_000), np.arange(1000) * 13, 13)
     assert patterns.shifts.mean() > 10
     assert len(patterns.stops(random.integers(0, 5000, 100_000))) < 300
 
 
-@pytest.mark.parametrize("shard_bytes", [4 << 20, 300])
-def test_hits_equal_brute_force(table, shard_bytes):
+@pytest.mark.parametrize(("shard_bytes", "n_windows"), [(4 << 20, 9999), (4 << 20, 2), (300, 9999)])
+def test_hits_equal_brute_force(table, monkeypatch, shard_bytes, n_windows):
+    monkeypatch.setattr(decontamination, "WINDOWS_PER_TABLE", n_windows)
     texts = [*TEXTS, TEXTS[-2], prose(350_000, 2) + " " + " ".join(LONG[:13])]
     docs = with_clashing_columns(table([(None, text) for text in texts], DOCS), "contamination")
     found = find_contamination(docs, table(BENCHMARK, ITEMS), shard_bytes=shard_bytes).collect()
