@@ -113,7 +113,8 @@ def mix_sources(
 
     A null source is a source, and sorts last. Null and empty texts have size 0 and are never taken.
     Rows without an id are left out, rows that share an id count once (see `rows.one_per_id`), and
-    other columns are ignored.
+    other columns are ignored. An empty table gives an empty mix. A task holds a long text whole,
+    with the positions of all its tokens, so it must be far below 2 GB.
     """
     if budget < 0 or min(max_epochs, block_tokens, shard_blocks) < 1:
         raise ValueError("Epochs, blocks and shards must be positive, and the budget not negative")

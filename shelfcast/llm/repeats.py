@@ -78,7 +78,8 @@ def remove_repeats(
     one anchor may gather; neither changes the result.
 
     A null text is empty. Rows without an id are left out, rows that share an id count once (see
-    `rows.one_per_id`), and other columns are ignored.
+    `rows.one_per_id`), and other columns are ignored. An empty table gives no rows. A task holds a
+    long text whole, with several working arrays of its length, so it must be far below 2 GB.
     """
     if not 16 <= min_length <= collection_bwt.MAX_PREFIX:
         raise ValueError(f"min_length must be from 16 to {collection_bwt.MAX_PREFIX} bytes")

@@ -74,7 +74,8 @@ class WebArchive:
         The payload is the HTML in UTF-8, and empty for null. Of pages with equal payloads of at
         least `min_revisit_bytes`, those with the largest id are responses, and the others revisit
         records without a payload. A page without an id is always a response. A null URL is stored
-        as `about:blank`, and white space in one is percent-encoded. Other columns are ignored.
+        as `about:blank`, and white space in one is percent-encoded. Other columns are ignored. An
+        empty table gives an empty archive. A task holds a few copies of its longest page at once.
         """
         if storage.list_names(self.spark, self.folder):
             raise FileExistsError(f"An archive needs a new folder: {self.folder}")
