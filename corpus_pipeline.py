@@ -2,6 +2,8 @@
 
 Each stage takes what the one before kept. All but the last return the columns that they were
 given, whatever those are called, and an empty table stays empty. Null texts count as empty.
+Long texts are judged whole. The first two stages read them in pieces; the others hold each at
+once, in about ten times its size of memory.
 """
 
 from __future__ import annotations
