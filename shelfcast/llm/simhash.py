@@ -41,7 +41,7 @@ PIVOTS = np.concatenate([RANDOM_PIVOTS, STRIP_PIVOTS]).view(np.int64)
 # Four divisions fix about 30 bits' worth of a row. What is crowded after that is cut into tiles.
 MAX_DIVISIONS = 4
 
-# About what a row of the pivot table takes in a shuffle.
+# About what a row of the pivot table takes in a task.
 ROW_BYTES = 128
 
 
@@ -76,18 +76,22 @@ def near_duplicate_classes(
     the rows compared in one place and does not change the result.
 
     A null text is empty, and all texts without words link. Rows without an id are left out, rows
-    that share an id count once (see `rows.one_per_id`), and other columns are ignored.
+    that share an id count once (see `rows.one_per_id`), and other columns are ignored. An empty
+    table gives no rows. A long text is shingled a megabyte at a time, in some 20 MB beside itself.
     """
     texts = rows.identified(docs, id_col, text=rows.text_of(text_col))
     prints = texts.select("id", fingerprint(F.col("text"), shingle_words).alias("fingerprint"))
     prints = materialize(prints)
-    table = materialize(pivot_table(prints.groupBy("fingerprint").agg(F.min("id").alias("id"))))
-    roots = components.connected_components(near_links(table, max_distance, cell_rows))
-    classes = table.select("fingerprint", F.col("id").alias("node")).join(roots, "node", "left")
-    return prints.join(classes, "fingerprint").select(
+    equal = prints.groupBy("fingerprint").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    equal = materialize(equal)
+    links = near_links(equal.drop("copies"), max_distance, cell_rows)
+    roots = components.connected_components(links)
+    classes = equal.withColumnRenamed("id", "node").join(roots, "node", "left")
+    shared = materialize(classes.where("copies > 1 OR component IS NOT NULL"))
+    return rows.look_up(prints, shared, "fingerprint").select(
         F.col("id").alias(id_col),
         F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
-        F.coalesce("component", "node").alias("component_id"),
+        F.coalesce("component", "node", "id").alias("component_id"),
     )
 
 
@@ -117,7 +121,10 @@ def pivot_table(prints: DataFrame) -> DataFrame:
 
 
 def near_links(table: DataFrame, max_distance: int = 3, cell_rows: int = 2048) -> DataFrame:
-    """Links between the `id`s of a pivot table that connect what all its near pairs would."""
+    """Links between the `id`s of distinct fingerprints that connect what all near pairs would.
+
+    Rows travel without their distances, which are derived again wherever they are needed.
+    """
     if not 0 <= max_distance < len(STRIP_PIVOTS):
         raise ValueError(f"The distance must be from 0 to {len(STRIP_PIVOTS) - 1} bits")
     strips = F.sequence(F.lit(len(RANDOM_PIVOTS)), F.lit(len(PIVOTS) - 1))
@@ -125,7 +132,7 @@ def near_links(table: DataFrame, max_distance: int = 3, cell_rows: int = 2048) -
     n_bytes = 0
     for _ in range(MAX_DIVISIONS):
         n_bytes += pending.count() * (max_distance + 1) * ROW_BYTES
-        divided = _divide(pending, max_distance + 1)
+        divided = _divide(pivot_table(pending), max_distance + 1)
         crowded = components.crowded_cells(divided, cell_rows)
         if crowded.isEmpty():
             pending = divided.withColumn("size", F.lit(None).cast("long"))
@@ -134,7 +141,8 @@ def near_links(table: DataFrame, max_distance: int = 3, cell_rows: int = 2048) -
         settled.append(divided.join(crowded, "cell", "left_anti"))
         pending = materialize(divided.join(crowded, "cell"))
     tiled = components.tiles(union_all([*settled, pending]).drop("strips"), cell_rows)
-    ordered = rows.clustered(tiled.drop("side"), "tile", F.col("distances")[0], n_bytes=n_bytes)
+    to_base = F.bit_count(F.col("fingerprint").bitwiseXOR(int(PIVOTS[0])))
+    ordered = pivot_table(rows.clustered(tiled.drop("side"), "tile", to_base, n_bytes=n_bytes))
     return ordered.mapInArrow(partial(_link_tiles, max_distance=max_distance), components.LINKS)
 
 
@@ -170,7 +178,6 @@ def _divide(table: DataFrame, n_sets: int) -> DataFrame:
         F.xxhash64("cell", number, profile).alias("cell"),
         "id",
         "fingerprint",
-        "distances",
         F.filter("strips", lambda _, position: position % n_sets != number).alias("strips"),
     )
 
