@@ -227,14 +227,14 @@ class BoostedTrees:
 
         Each `trials_per_fit` trials differ only in their number of trees, so the shorter ones are
         scored on the way to the longest; with 1, every trial differs in all settings. A trial has
-        exactly the error of a fit of its own. All fits start from the same prepared rows and run
-        side by side, the largest first.
+        exactly the error of a fit of its own. All fits start from the same prepared rows, the
+        longest first, and just enough run side by side to keep the cores busy.
         """
         examples = prepare(train, validation, layout, self.features)
         trials = search.draw_trials(SEARCH_SPACE, n_trials, self.settings.seed, trials_per_fit)
         runs = [replace(self.settings, **trial) for trial in trials]
         fits = defaultdict(list)
-        for run in sorted(runs, key=lambda run: -run.n_estimators * 2**run.max_depth):
+        for run in sorted(runs, key=lambda run: (-run.n_passes, -run.n_estimators)):
             fits[replace(run, n_estimators=1)].insert(0, run)
 
         def errors_of(fit: list[TreeSettings]) -> list[tuple[TreeSettings, float]]:
@@ -244,13 +244,15 @@ class BoostedTrees:
                 found.append((run, boosting.stage_errors("absolute")[-1]))
             return found
 
-        errors = dict(chain(*run_concurrently(train.sparkSession, errors_of, fits.values())))
+        spark = train.sparkSession
+        at_once = math.ceil(spark.sparkContext.defaultParallelism / examples.n_partitions) + 1
+        errors = dict(chain(*run_concurrently(spark, errors_of, fits.values(), at_once)))
         best, sizes = min(runs, key=errors.get), (examples.n_train, examples.n_validation)
         rows = [
             (number, *trial.values(), None, None, *sizes, errors[run], run is best)
             for number, (trial, run) in enumerate(zip(trials, runs, strict=True))
         ]
-        return literal_table(train.sparkSession, rows, TRIALS)
+        return literal_table(spark, rows, TRIALS)
 
 
 def _grow_while_improving(boosting: Boosting, patience: int) -> Stopping:

@@ -27,14 +27,15 @@ from shelfcast.sources.storage import checkpoint
 
 MAX_DEPTH = 16
 
-# The trees of a stage all chase the same residuals. Together they may take this share of them.
-MAX_STAGE_RATE = 0.5
+# The trees of a stage all chase the same residuals. Their rates add up to this at most, since
+# more would overshoot.
+MAX_STAGE_RATE = 1.0
 
 # A split that gains less than this per row follows nothing but rounding errors.
 ROUNDING_GAIN = 1e-10
 
 # The split statistics that a task gathers in one pass. A level of a default stage needs 38 MB.
-PASS_MEGABYTES = 48
+PASS_MEGABYTES = 64
 
 # MLlib draws its samples per partition, so their number follows the rows and not the cluster:
 # small ones until there are a few, and large ones from then on.
@@ -81,6 +82,11 @@ class TreeSettings:
         """The trees in a full stage: fewer at a high learning rate, whatever the data."""
         return max(min(self.trees_per_stage, int(MAX_STAGE_RATE / self.learning_rate)), 1)
 
+    @property
+    def n_passes(self) -> int:
+        """The passes over the rows that a fit must make one after another."""
+        return math.ceil(self.n_estimators / self.stage_size) * self.max_depth
+
     def forest(self, first: int, n_trees: int, n_rows: int) -> RandomForestRegressor:
         """The learner of `n_trees` trees, of which the first has the number `first`.
 
@@ -106,6 +112,7 @@ class Examples:
     """Stored rows with a `label`, `_features` and `is_train`, from which many fits can start."""
 
     rows: DataFrame
+    n_partitions: int
     n_features: int
     n_train: int
     n_validation: int
@@ -140,7 +147,7 @@ def prepare(
     dealt = rows.repartition(n_partitions, "key").sortWithinPartitions("key")
     stored = checkpoint(dealt.drop("key"))
     mean = stored.where("is_train").agg(F.avg("label")).first()[0]
-    return Examples(stored, len(features), n_train, n_rows - n_train, mean)
+    return Examples(stored, n_partitions, len(features), n_train, n_rows - n_train, mean)
 
 
 class Boosting:

@@ -49,9 +49,12 @@ def is_single_machine(spark: SparkSession) -> bool:
 
 
 def run_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    action: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int = MAX_CONCURRENT_JOBS,
 ) -> list[Result]:
-    """Call `action` on every item at once, so that small Spark jobs share the cluster."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    """Call `action` on several items at once, so that small Spark jobs share the cluster."""
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [job.result() for job in running]

@@ -20,7 +20,7 @@ from tests.support import SERIES, assert_rows, column, executed_plan, series_tab
 
 ROWS = Layout((), "id", "y")
 FEATURES = ["strong", "weak", "noise", "constant"]
-QUICK = TreeSettings(n_estimators=120, max_depth=3, learning_rate=0.05)
+QUICK = TreeSettings(n_estimators=120, max_depth=3, learning_rate=0.05, trees_per_stage=10)
 TINY = TreeSettings(n_estimators=4, max_depth=3, learning_rate=0.8, colsample=1)
 
 
@@ -65,12 +65,12 @@ def test_trees_and_importance_equal_a_brute_force_search_over_all_rows(spark, li
     random = np.random.default_rng(0)
     x = random.integers(0, 8, (4, 25_000))
     y = x[0] * (x[1] > 3) + random.normal(size=25_000)
-    settings = replace(TINY, n_estimators=sum(stages), learning_rate=0.15, subsample=1, **limits)
+    settings = replace(TINY, n_estimators=sum(stages), learning_rate=0.3, subsample=1, **limits)
     expected, gains = np.full(len(y), y.mean()), np.zeros(4)
     for n_trees in stages:
         residual = y - expected
         for _ in range(n_trees):
-            expected += 0.15 * by_brute_force(x, residual, settings, settings.max_depth, gains)
+            expected += 0.3 * by_brute_force(x, residual, settings, settings.max_depth, gains)
     rows = spark.createDataFrame(pd.DataFrame(x.T, columns=FEATURES).assign(id=range(len(y)), y=y))
     model = BoostedTrees(FEATURES, settings).fit(rows, ROWS)
     np.testing.assert_allclose(column(model.predict(rows), "prediction", "id"), expected, atol=1e-9)
