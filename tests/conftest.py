@@ -3,6 +3,7 @@ from functools import partial
 
 import pytest
 
+from shelfcast.models import boosted, search
 from shelfcast.session import build_session
 from shelfcast.sources.stored import TableFolder
 from shelfcast.sources.tables import SCHEMAS, literal_table
@@ -59,3 +60,10 @@ def table(spark):
 @pytest.fixture
 def output(spark, tmp_path):
     return TableFolder(spark, str(tmp_path / "output"))
+
+
+@pytest.fixture
+def short_trials(monkeypatch):
+    """Makes the trials of a tree search grow a twentieth of their trees."""
+    sizes = search.whole(search.logarithmic(5, 100))
+    monkeypatch.setitem(boosted.SEARCH_SPACE, "n_estimators", sizes)

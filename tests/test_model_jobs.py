@@ -1,4 +1,9 @@
-"""The jobs with learned models at their default settings, judged on days they never saw."""
+"""The jobs with learned models, judged on days they never saw.
+
+They run at their default settings, except that a dozen fits of a thousand trees and the search take
+over ten minutes. Unless TEST_ALL_TREES is set, only the export and early stopping keep those
+defaults, and fewer trees with larger steps stand in elsewhere, under the same bounds.
+"""
 
 import os
 from concurrent.futures import ThreadPoolExecutor
@@ -18,18 +23,18 @@ from shelfcast.sources.stored import TableFolder
 from tests.support import column, run_sql, walk_trees
 
 KEYS = ["store", "item_nbr"]
-
-# The thirty tree trials take minutes, so by default a search of six over the same ranges stands in.
-TREE_TRIALS = Settings.tree_trials if "TEST_ALL_TRIALS" in os.environ else 6
+ALL_TREES = "TEST_ALL_TREES" in os.environ
+FEWER_TREES = TreeSettings(100, learning_rate=0.04, trees_per_stage=10)
+SETTINGS = Settings() if ALL_TREES else Settings(trees=FEWER_TREES)
+ALWAYS_IN_FULL = [trees.gbt_model_export, trees.gbt_early_stopping]
 
 JOBS = [
+    *ALWAYS_IN_FULL,
     planning.best_model_forecast,
     training.model_leaderboard,
     trees.gbt_fit,
     trees.gbt_score,
     trees.gbt_importance,
-    trees.gbt_model_export,
-    trees.gbt_early_stopping,
     trees.gbt_recursive_forecast,
     trees.gbt_backtest,
     seasonal.seasonal_trend_fit,
@@ -82,6 +87,7 @@ def run(spark, larger_sample_dir, outputs):
     def to_pandas(job):
         folder = outputs.folder(job.__name__).path
         options = {"output_dir": folder} if "output_dir" in signature(job).parameters else {}
+        options |= {} if job in ALWAYS_IN_FULL else {"settings": SETTINGS}
         return job(spark, larger_sample_dir, **options).toArrow().to_pandas()
 
     with ThreadPoolExecutor(4) as pool:
@@ -271,11 +277,12 @@ def test_tree_early_stopping(spark, larger_sample_dir, run, outputs):
     assert len(BoostedTrees.load(output.table("tree_model")).ensemble.trees) == row.best_round
 
 
-def test_a_later_fit_adopts_the_winning_trees(spark, larger_sample_dir, output):
-    settings = Settings(tree_trials=TREE_TRIALS)
-    trials = trees.gbt_tune(spark, larger_sample_dir, output.path, settings)
-    assert column(trials, "trial") == list(range(TREE_TRIALS))
-    assert column(trials, "is_best", "mae", "trial") == [True] + [False] * (TREE_TRIALS - 1)
+def test_a_later_fit_adopts_the_winning_trees(spark, larger_sample_dir, output, request):
+    if not ALL_TREES:
+        request.getfixturevalue("short_trials")
+    trials = trees.gbt_tune(spark, larger_sample_dir, output.path)
+    assert column(trials, "trial") == list(range(30))
+    assert column(trials, "is_best", "mae", "trial") == [True] + [False] * 29
     refitted = trees.gbt_fit(spark, larger_sample_dir, output.path)
     errors = refitted.where("split = 'validation'").first()
     assert errors.mae == pytest.approx(min(column(trials, "mae")))
