@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from shelfcast.layout import COUNTRY_HOURS, PRODUCT_DEMAND, STORE_SALES
 from shelfcast.models.search import winners
-from shelfcast.models.seasonal_solver import SeasonalSettings
 from shelfcast.models.seasonal_trend import SEARCH_SPACE, SeasonalTrend
 from shelfcast.operators.backtest import backtest
 from shelfcast.operators.demand import hourly_demand
@@ -187,12 +186,14 @@ def hourly_demand_forecast(
     output_dir: str | None = None,
     horizon: int = 168,
     frequency: str = "hour",
-    settings: Settings = Settings(seasonal=SeasonalSettings(daily_seasonality=True)),
+    daily_seasonality: bool = True,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Store next week's demand per country and hour, with the time of day as a learned season."""
     output = TableFolder(spark, output_dir)
     hours = hourly_demand(inputs.clean(spark, data_dir), COUNTRY_HOURS, settings.min_history)
-    _new_model(settings).fit(hours, COUNTRY_HOURS).save(output.table("hourly_models"))
+    fresh = SeasonalTrend(replace(settings.seasonal, daily_seasonality=daily_seasonality))
+    fresh.fit(hours, COUNTRY_HOURS).save(output.table("hourly_models"))
     model = SeasonalTrend.load(output.table("hourly_models"))
     band = "forecast", "forecast_lower", "forecast_upper"
     parts = "trend", "daily", "weekly", "yearly"
