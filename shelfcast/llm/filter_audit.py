@@ -128,6 +128,21 @@ def audit_orders(counts: DataFrame, names: Sequence[str], separator: str = "") -
     return audit.withColumn("shapley", F.sum("removed").over(Window.partitionBy("part", "filter")))
 
 
+def order_costs(audit: DataFrame, costs: Mapping[str, float]) -> DataFrame:
+    """From `audit_orders` and each filter's cost per document: the `cost` per part and order.
+
+    Every order keeps the same documents, but a filter is paid only for those that reach it.
+    `is_cheapest` marks one order of each part, the first by code points on a tie.
+    """
+    if unknown := set(audit.agg(F.collect_set("filter")).first()[0]) - set(costs):
+        raise ValueError(f"There is no cost for the filters {sorted(unknown)}")
+    prices = F.map_from_arrays(F.lit(list(costs)), F.lit([*map(float, costs.values())]))
+    paid = (F.col("kept") + F.col("removed")) * prices[F.col("filter")]
+    orders = audit.groupBy("part", "filter_order").agg(F.sum(paid).alias("cost"))
+    place = F.row_number().over(Window.partitionBy("part").orderBy("cost", "filter_order"))
+    return orders.withColumn("is_cheapest", place == 1)
+
+
 def _text_statistics(texts: pa.Array) -> pa.Array:
     table = np.zeros((len(STATISTICS), len(texts)), np.int64)
     for row, value in enumerate(texts):

@@ -8,6 +8,7 @@ vocabulary never has to fit on one machine.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -15,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.values import named
 from shelfcast.llm import arrays, components, rows
 from shelfcast.llm.frequency_trie import one_edit_apart
 from shelfcast.operators.frames import union_all
@@ -73,6 +75,37 @@ def group_variants(words: DataFrame, dominance: float = 5, cell_words: int = 819
     return rooted.select("word", "form", root, "n", "n_near", "form_n")
 
 
+def respell(
+    docs: DataFrame, variants: DataFrame, text_col: str = "text", pattern: str = LETTER_RUNS
+) -> DataFrame:
+    """Replace each word of the texts by its root in `variants`, a result of `group_variants`.
+
+    A word in capitals, or with one in front, stays so. A rare word need not be a misspelt one, so
+    filter the variants first where that matters. Java and Python must read the `pattern` alike.
+
+    Every row stays, repeated or not, with all its columns. A text that has no variant, such as a
+    null or empty one, is untouched, and an empty table stays empty. A task gets only the variants
+    that a text holds, however many there are in all, and holds the words of that text at once.
+    """
+    roots = materialize(variants.where("root != word").select("word", "root"))
+    text, name = rows.text_of(text_col), rows.unused_name(docs, "respellings")
+    runs = F.array_distinct(F.regexp_extract_all("text", F.lit(pattern), 0))
+    keyed = docs.select(text.alias("text"), rows.content_key(text).alias("key"))
+    words = keyed.select("key", F.explode(runs).alias("word"))
+    shortest = roots.agg(F.min(F.length("word"))).first()[0]
+    words = words.where(F.length("word") >= shortest)
+    found = rows.look_up(words.withColumn("word", rows.lower_ascii(F.col("word"))), roots, "word")
+    entries = F.collect_set(F.array("word", "root")).alias("entries")
+    attached = rows.attach_by_text(docs, text_col, found.dropna().groupBy("key").agg(entries), name)
+
+    def of_batch(texts: pa.Array, entries: pa.Array) -> pa.Array:
+        pairs = ((one.as_py(), own.as_py()) for one, own in zip(texts, entries, strict=True))
+        return pa.array((own and _respelled(one, dict(own), pattern) for one, own in pairs), "str")
+
+    respelled = F.arrow_udf(of_batch, "string")(F.when(F.isnotnull(name), text), name)
+    return attached.withColumn(text_col, F.coalesce(respelled, named(text_col))).drop(name)
+
+
 def near_pairs(words: DataFrame, cell_words: int = 8192) -> DataFrame:
     """Each two distinct words that are one edit apart, once, with their counts."""
     # A cell holds words whose `rest` has `width` code points or one more.
@@ -92,6 +125,18 @@ def near_pairs(words: DataFrame, cell_words: int = 8192) -> DataFrame:
     return found.where(F.levenshtein("word", "other", 1) == 1)
 
 
+def _respelled(text: str, roots: dict[str, str], pattern: str) -> str:
+    def replacement(run: re.Match) -> str:
+        word = run[0]
+        if (root := roots.get(word.encode().lower().decode())) is None:
+            return word
+        if word.isupper():
+            return root.upper()
+        return root[0].upper() + root[1:] if word[0].isupper() else root
+
+    return re.sub(pattern, replacement, text)
+
+
 def _halved(cells: DataFrame) -> DataFrame:
     """Each word twice: among those with its front half, and among those with its back half."""
     n_front = F.shiftright("width", 1)

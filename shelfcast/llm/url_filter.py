@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from shelfcast.functions.values import named
 from shelfcast.llm import rows, urls
 from shelfcast.llm.reputation import HostReputation
+from shelfcast.llm.rule_tables import VERDICTS, deciding_rules
 from shelfcast.sources.storage import materialize
 
-VERDICTS = ("block", "allow")
-
 
 class Rule(NamedTuple):
     """Fits the lower-case `host` and its subdomains, wherever the path starts with `path`."""
@@ -28,7 +27,7 @@ class Rule(NamedTuple):
 def judge_urls(
     pages: DataFrame,
     reputation: HostReputation,
-    rules: Iterable[Rule] = (),
+    rules: Iterable[Rule] | DataFrame = (),
     url_col: str = "url",
     max_bad_rate: float = 0.5,
     confidence: float = 0.95,
@@ -39,17 +38,21 @@ def judge_urls(
     the one that blocks. Without a rule, a page is blocked if its host's share of bad pages exceeds
     `max_bad_rate` with the probability `confidence`, so one unlucky page blocks no host.
 
+    Up to some hundreds of rules are best given as a list, and a block list of any length as a
+    DataFrame with the same fields; see `rule_tables`.
+
     A URL that is null or lacks `://` has an empty host and path, and is allowed. URLs of any length
     are read whole. Every row stays, repeated or not, with all its columns but an earlier
-    `judgement`; an empty table stays empty. Pages are shuffled only if their hosts are too many to
-    broadcast, and even then not those of the largest hosts.
+    `judgement`; an empty table stays empty. Pages are shuffled only if their hosts, or the URLs
+    that a table of rules fits, are too many to broadcast, and even then not the most frequent.
     """
     key, name = (rows.unused_name(pages, name) for name in ("bare_host", "rating"))
     rates = F.struct("bad_rate", "bad_rate_bound").alias(name)
     hosts = reputation.rate(pages, url_col, confidence).select(F.col("host").alias(key), rates)
     host, path, rating = urls.host_of(named(url_col)), urls.path_of(named(url_col)), F.col(name)
     is_bad = (F.col(key) != "") & (rating["bad_rate_bound"] > max_bad_rate)
-    rule = _deciding_rule(host, path, list(rules))
+    rule_name = rows.unused_name(pages, "rule")
+    ruled, rule = _with_rule(pages, rule_name, host, path, rules), F.col(rule_name)
     judgement = F.struct(
         host.alias("host"),
         path.alias("path"),
@@ -57,8 +60,8 @@ def judge_urls(
         F.coalesce(rule["verdict"], F.when(is_bad, "block"), F.lit("allow")).alias("verdict"),
         *(rating[field].alias(field) for field in ("bad_rate", "bad_rate_bound")),
     )
-    rated = rows.look_up(pages.withColumn(key, urls.bare_host(host)), materialize(hosts), key)
-    return rated.withColumn("judgement", judgement).drop(key, name)
+    rated = rows.look_up(ruled.withColumn(key, urls.bare_host(host)), materialize(hosts), key)
+    return rated.withColumn("judgement", judgement).drop(key, name, rule_name)
 
 
 def drop_blocked(pages: DataFrame, reputation: HostReputation, **options) -> DataFrame:
@@ -69,6 +72,19 @@ def drop_blocked(pages: DataFrame, reputation: HostReputation, **options) -> Dat
     return judged.where(F.col("judgement.verdict") == "allow").select("page.*")
 
 
+def _with_rule(
+    pages: DataFrame, name: str, host: Column, path: Column, rules: Iterable[Rule] | DataFrame
+) -> DataFrame:
+    if not isinstance(rules, DataFrame):
+        return pages.withColumn(name, _deciding_rule(host, path, list(rules)))
+    key = rows.unused_name(pages, "address")
+    address = F.struct(host.alias("host"), path.alias("path"))
+    decided = deciding_rules(pages.select(address.alias("address")), rules).toDF(key, name)
+    # An address counts as one entry for every hundred characters, so long ones are not broadcast.
+    size = 1 + F.length(F.concat(f"{key}.host", f"{key}.path")) / 100
+    return rows.look_up(pages.withColumn(key, address), materialize(decided), key, size).drop(key)
+
+
 def _deciding_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     """The first rule by precedence that fits, or null. Each URL is held against all of them."""
     if wrong := [rule for rule in rules if rule.verdict not in VERDICTS or not rule.host]:

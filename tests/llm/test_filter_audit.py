@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import exact_duplicates, queries, queries_sql
 from shelfcast.llm.exact_duplicates import flag_duplicates, range_boundaries
-from shelfcast.llm.filter_audit import audit_orders, count_failures
+from shelfcast.llm.filter_audit import audit_orders, count_failures, order_costs
 from shelfcast.llm.radix_trie import RadixTrie, shared_length
 from tests.llm.support import DOCS, prose, run_sql, with_clashing_columns
 from tests.support import assert_rows, assert_same_table, column
@@ -107,3 +107,14 @@ def test_the_sample_and_empty_tables_equal_the_sql(spark, sample_dir, corpus):
     for data_dir in (sample_dir, corpus(documents=[], labels=[])):
         expected = run_sql(queries_sql.FILTER_INTERACTIONS, data_dir)
         assert_same_table(queries.filter_interactions(spark, data_dir), expected)
+
+
+def test_the_cheapest_order_depends_on_what_a_part_fails(table):
+    masks = [("en", 0, 10), ("en", 1, 80), ("en", 3, 10), ("fr", 0, 10), ("fr", 2, 90), ("", 0, 1)]
+    audit = audit_orders(table(masks, "part string, mask int, n long"), "AB")
+    expected = [("en", "AB", 120.0, True), ("en", "BA", 290.0, False), ("", "AB", 3.0, True)]
+    expected += [("fr", "AB", 300.0, False), ("fr", "BA", 210.0, True), ("", "BA", 3.0, False)]
+    assert_rows(order_costs(audit, {"A": 1, "B": 2}), expected)
+    assert_rows(order_costs(audit.limit(0), {"A": 1}), [])
+    with pytest.raises(ValueError, match="no cost"):
+        order_costs(audit, {"A": 1})

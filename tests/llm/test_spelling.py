@@ -7,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from shelfcast.llm.frequency_trie import FrequencyTrie, one_edit_apart
-from shelfcast.llm.spelling import count_words, group_variants
+from shelfcast.llm.spelling import count_words, group_variants, respell
 from tests.llm.support import DOCS, with_clashing_columns
 from tests.support import assert_rows
 
@@ -107,3 +107,18 @@ def test_an_empty_table_and_a_form_that_could_loop(table):
     assert_rows(group_variants(count_words(table([], DOCS))), [])
     with pytest.raises(ValueError, match="more frequent"):
         group_variants(table([], WORDS), dominance=1)
+
+
+def test_texts_take_the_roots_of_their_words(table, either_join):
+    # The misspellings are made up for the test.
+    roots = [("colour", "colour"), ("color", "colour"), ("coluor", "colour"), ("éclar", "éclair")]
+    variants = table(roots, "word string, root string")
+    cases = [("Color,  COLUOR\ncolors éclar2color", "Colour,  COLOUR\ncolors éclair2colour")] * 2
+    cases += [(None, None), ("", ""), ("cOlour", "cOlour"), ("color " * 99_999, "colour " * 99_999)]
+    docs = table(cases, "text string, expected string")
+    docs = with_clashing_columns(docs, "word", "root", "key", "respellings")
+    respelled = respell(docs, variants)
+    assert respelled.columns == docs.columns
+    assert_rows(respelled.selectExpr("text <=> expected"), [(True,)] * len(cases))
+    assert_rows(respell(docs, variants.limit(0)).select("text", "expected"), cases)
+    assert_rows(respell(docs.limit(0), variants), [])

@@ -12,12 +12,14 @@ from shelfcast.llm import queries, urls
 from shelfcast.llm.beta import beta_quantile
 from shelfcast.llm.page_labels import page_outcomes
 from shelfcast.llm.reputation import DEFAULT_STRENGTH, HostReputation
+from shelfcast.llm.rule_tables import deciding_rules
 from shelfcast.llm.tables import SCHEMAS
 from shelfcast.llm.url_filter import Rule, drop_blocked, judge_urls
 from tests.llm.support import with_clashing_columns
 from tests.support import assert_rows, column
 
 OUTCOMES = "url string, is_bad boolean"
+RULES = "verdict string, host string, path string"
 
 
 def outcomes_of(counts):
@@ -171,6 +173,44 @@ def test_ties_empty_tables_and_wrong_rules(table):
         judge_urls(pages, reputation, [Rule("deny", "org")])
 
 
+def test_a_table_of_rules_decides_as_trying_every_rule_does(table, either_join):
+    random = np.random.default_rng(2)
+
+    def place():
+        labels = random.choice(["a", "ab", "b"], random.integers(1, 4))
+        path = "".join(random.choice(["/", "/é", "/x"], random.integers(0, 5)))
+        return "a.b" if random.random() < 0.33 else ".".join(labels), path
+
+    def restated(host, path):
+        fitting = [
+            (len(rule.host + rule.path), len(rule.host), rule.verdict, rule.host + rule.path)
+            for rule in rules
+            if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)
+        ]
+        return host, path, *max(fitting, default=(0, 0, "allow", None))[2:]
+
+    rules = [Rule(str(random.choice(["allow", "block"])), *place()) for _ in range(60)]
+    listed = table([*rules, *rules[:9], ("block", "NET", None)], RULES)
+    rules.append(Rule("block", "net"))
+    places = [place() for _ in range(400)] + [("a." * 9999 + "net", "/x" * 99_999), ("org", "")]
+    pages = table([(f"x://{host}{path}",) for host, path in places] + [(None,)], "url string")
+    pages = with_clashing_columns(pages, "address", "rule", "host", "place")
+    reputation = HostReputation.fit(table([], OUTCOMES))
+    judged = judge_urls(pages, reputation, with_clashing_columns(listed, "place"))
+    assert judged.columns == [*pages.columns, "judgement"]
+    found = judged.select("judgement.*").select("host", "path", "verdict", "rule")
+    assert_rows(found, [restated(*place) for place in [*places, ("", "")]])
+
+
+def test_empty_and_wrong_tables_of_rules(table):
+    addresses = table([(("org", "/"),)], "address struct<host: string, path: string>")
+    assert_rows(deciding_rules(addresses, table([], RULES)), [])
+    assert_rows(deciding_rules(addresses.limit(0), table([("block", "org", "")], RULES)), [])
+    for rule in [("deny", "org", ""), (None, "org", ""), ("block", None, ""), ("block", "", "")]:
+        with pytest.raises(ValueError, match="verdicts"):
+            deciding_rules(addresses, table([rule], RULES))
+
+
 def test_pages_take_the_labels_of_their_articles(table):
     texts = ["Fish & chips", "Buy now!", "", "x"]
     articles = ["<h1>Menu</h1><p><b>Fish</b> &amp;\nchips</p>", "Buy now", "", "x", "other"]
