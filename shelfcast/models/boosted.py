@@ -10,7 +10,9 @@ import math
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from hashlib import sha256
 from itertools import chain
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from shelfcast.errors import NotFittedError, describe
 from shelfcast.functions.values import all_present, named, nan_to_null
 from shelfcast.layout import Layout
 from shelfcast.models import search
-from shelfcast.models.boosting import Boosting, TreeSettings, feature_vector, prepare
+from shelfcast.models.boosting import Boosting, Examples, TreeSettings, feature_vector, prepare
 from shelfcast.models.tree_nodes import Node, Scorer, Tree
 from shelfcast.operators.backtest import outcome_columns
 from shelfcast.operators.frames import union_all
@@ -43,6 +45,8 @@ TRIALS = (
     "n_train bigint, n_validation bigint, mae double, is_best boolean"
 )
 
+JOURNAL = "n_estimators int, mae double"
+
 # One row per tree. The lists hold the fields of its nodes; see `Node`.
 TREES = (
     "tree int, base double, node array<int>, feature array<string>, threshold array<double>, "
@@ -52,7 +56,10 @@ TREES = (
 
 @dataclass(frozen=True)
 class Stopping:
-    """Where the validation error ended the boosting. Rounds count from 1; each adds one tree."""
+    """Where the validation error ended the boosting. Rounds count from 1; each adds one tree.
+
+    The trees that a model had before it was extended count as rounds, but are not in the curve.
+    """
 
     n_train: int
     n_validation: int
@@ -115,29 +122,27 @@ class BoostedTrees:
         that end: a stage is interrupted where patience would run out, and resumed after a new low.
         """
         boosting = Boosting(prepare(train, validation, layout, self.features), self.settings)
-        if validation is None:
-            size, self.stopping = self.settings.n_estimators, None
-            boosting.grow_to(size)
-        else:
-            self.stopping = _grow_while_improving(boosting, patience)
-            size = self.stopping.best_round
-        self._ensemble = Ensemble(boosting.base, boosting.trees[:size])
-        return self
+        return self._finish(boosting, patience)
 
-    def extend(self, train: DataFrame, layout: Layout, n_estimators: int) -> BoostedTrees:
+    def extend(
+        self,
+        train: DataFrame,
+        layout: Layout,
+        n_estimators: int,
+        validation: DataFrame | None = None,
+        patience: int = 50,
+    ) -> BoostedTrees:
         """Go on boosting a fitted or loaded model, on old or new rows, up to `n_estimators` trees.
 
-        On the same rows, the result is the model that a single longer fit gives.
+        On the same rows, the result is the model that a single longer fit gives. With `validation`
+        it stops as `fit` does, and the trees stay as they were unless more of them do better.
         """
         if n_estimators < len(self.ensemble.trees):
             raise ValueError(f"The model already has {len(self.ensemble.trees)} trees")
         settings = replace(self.settings, n_estimators=n_estimators)
-        examples = prepare(train, None, layout, self.features)
+        examples = prepare(train, validation, layout, self.features)
         boosting = Boosting(examples, settings, self.ensemble.base, self.ensemble.trees)
-        boosting.grow_to(n_estimators)
-        self.settings, self.stopping = settings, None
-        self._ensemble = Ensemble(boosting.base, boosting.trees)
-        return self
+        return self._finish(boosting, patience)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the `prediction` for each row. Nothing is shuffled."""
@@ -222,6 +227,7 @@ class BoostedTrees:
         layout: Layout,
         n_trials: int = 30,
         trials_per_fit: int = 3,
+        journal: StoredTable | None = None,
     ) -> DataFrame:
         """Train with `n_trials` settings, and mark the lowest validation `mae` as `is_best`.
 
@@ -229,6 +235,9 @@ class BoostedTrees:
         scored on the way to the longest; with 1, every trial differs in all settings. A trial has
         exactly the error of a fit of its own. All fits start from the same prepared rows, the
         longest first, and just enough run side by side to keep the cores busy.
+
+        Each finished fit is entered in the `journal`, if there is one. A search that was stopped
+        then redoes only the others, unless its rows or settings have changed.
         """
         examples = prepare(train, validation, layout, self.features)
         trials = search.draw_trials(SEARCH_SPACE, n_trials, self.settings.seed, trials_per_fit)
@@ -237,12 +246,19 @@ class BoostedTrees:
         for run in sorted(runs, key=lambda run: (-run.n_passes, -run.n_estimators)):
             fits[replace(run, n_estimators=1)].insert(0, run)
 
+        fingerprint, one_writer = journal and examples.fingerprint(), Lock()
+
         def errors_of(fit: list[TreeSettings]) -> list[tuple[TreeSettings, float]]:
-            boosting, found = Boosting(examples, fit[-1]), []
-            for run in fit:
-                boosting.grow_to(run.n_estimators)
-                found.append((run, boosting.stage_errors("absolute")[-1]))
-            return found
+            label = sha256(repr((fingerprint, fit)).encode()).hexdigest()
+            if journal and journal.has(label):
+                found = dict(journal.written_by(label).collect())
+            else:
+                found = _errors_by_size(examples, fit)
+                if journal:
+                    entry = literal_table(journal.spark, found.items(), JOURNAL)
+                    with one_writer:
+                        journal.append(entry, label)
+            return [(run, found[run.n_estimators]) for run in fit]
 
         spark = train.sparkSession
         at_once = math.ceil(spark.sparkContext.defaultParallelism / examples.n_partitions) + 1
@@ -254,16 +270,37 @@ class BoostedTrees:
         ]
         return literal_table(spark, rows, TRIALS)
 
+    def _finish(self, boosting: Boosting, patience: int) -> BoostedTrees:
+        size, stopping = boosting.settings.n_estimators, None
+        if boosting.examples.n_validation:
+            stopping = _grow_while_improving(boosting, patience)
+            size = stopping.best_round
+        else:
+            boosting.grow_to(size)
+        self.settings, self.stopping = boosting.settings, stopping
+        self._ensemble = Ensemble(boosting.base, boosting.trees[:size])
+        return self
+
+
+def _errors_by_size(examples: Examples, runs: Sequence[TreeSettings]) -> dict[int, float]:
+    """The mean absolute validation error of runs that differ only in their rising tree counts."""
+    boosting, errors = Boosting(examples, runs[-1]), {}
+    for run in runs:
+        boosting.grow_to(run.n_estimators)
+        errors[run.n_estimators] = boosting.stage_errors("absolute")[-1]
+    return errors
+
 
 def _grow_while_improving(boosting: Boosting, patience: int) -> Stopping:
     """Grow trees up to the limit, or until `patience` of them bring no strictly lower error."""
     if patience < 1:
         raise ValueError("The patience must be at least 1")
-    limit, curve, best = boosting.settings.n_estimators, [], 1
-    while len(curve) < (end := min(limit, best + patience)):
+    limit, start = boosting.settings.n_estimators, len(boosting.trees)
+    errors = [math.sqrt(boosting.stage_errors("squared")[-1]) if start else math.inf]
+    best = max(start, 1)
+    while (n_before := len(boosting.trees)) < (end := min(limit, best + patience)):
         boosting.grow(end)
-        n_new = len(boosting.trees) - len(curve)
-        curve += map(math.sqrt, boosting.stage_errors("squared")[-n_new:])
-        best = curve.index(min(curve)) + 1
+        errors += map(math.sqrt, boosting.stage_errors("squared")[n_before - len(boosting.trees) :])
+        best = start + errors.index(min(errors))
     sizes = boosting.examples.n_train, boosting.examples.n_validation
-    return Stopping(*sizes, limit, len(curve), best, curve[best - 1], curve)
+    return Stopping(*sizes, limit, len(boosting.trees), best, min(errors), errors[1:])

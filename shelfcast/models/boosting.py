@@ -118,6 +118,11 @@ class Examples:
     n_validation: int
     mean: float
 
+    def fingerprint(self) -> int:
+        """A number that changes with any row, and with their order."""
+        placed = self.rows.withColumn("place", F.monotonically_increasing_id())
+        return placed.agg(F.bit_xor(F.xxhash64(*placed.columns))).first()[0]
+
 
 def feature_vector(features: Sequence[str]) -> Column:
     """The named columns as the vector that MLlib reads, with NaN for a missing value."""
@@ -174,8 +179,7 @@ class Boosting:
     def grow(self, limit: int) -> None:
         """Add trees until there are `limit` in all or their stage is full, in the same passes."""
         settings, first = self.settings, len(self.trees)
-        while first >= self._stage_start + settings.stage_size:
-            self._close_stage()
+        self._enter_stage_of(first)
         n_trees = min(limit, self._stage_start + settings.stage_size) - first
         forest = settings.forest(first, n_trees, self.examples.n_train)
         rows = self._residuals.where("is_train")
@@ -190,14 +194,19 @@ class Boosting:
 
     def stage_errors(self, loss: str) -> list[float]:
         """The mean 'squared' or 'absolute' validation error after each tree of the latest stage."""
+        self._enter_stage_of(len(self.trees) - 1)
         return self._stage_scorer().errors(self._residuals.where("NOT is_train"), loss)
 
     def _stage_scorer(self) -> Scorer:
         trees = self.trees[self._stage_start : self._stage_start + self.settings.stage_size]
         return Scorer(self._residuals.sparkSession, trees, self.examples.n_features)
 
-    def _close_stage(self) -> None:
-        scored = self._stage_scorer().transform(self._residuals)
-        left = scored.selectExpr("label - prediction AS label", "_features", "is_train")
-        self._residuals = checkpoint(left)
-        self._stage_start += self.settings.stage_size
+    def _enter_stage_of(self, number: int) -> None:
+        """Store the residuals that this tree is fitted to, in one pass from however far back."""
+        rows = self._residuals
+        while number >= self._stage_start + self.settings.stage_size:
+            scored = self._stage_scorer().transform(rows)
+            rows = scored.selectExpr("label - prediction AS label", "_features", "is_train")
+            self._stage_start += self.settings.stage_size
+        if rows is not self._residuals:
+            self._residuals = checkpoint(rows)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.errors import NotFittedError
 from shelfcast.layout import Layout
-from shelfcast.models import boosting
+from shelfcast.models import boosted, boosting
 from shelfcast.models.boosted import SEARCH_SPACE, BoostedTrees
 from shelfcast.models.boosting import Boosting, TreeSettings
 from shelfcast.models.recursive import forecast_recursively
@@ -191,6 +191,30 @@ def test_a_stored_model_resumes_as_if_it_had_never_stopped(model, train, output,
         resumed.extend(train, ROWS, 39)
 
 
+def test_resuming_stores_the_residuals_once_for_all_earlier_stages(model, train, monkeypatch):
+    examples, stored = boosting.prepare(train, None, ROWS, FEATURES), []
+    monkeypatch.setattr(boosting, "checkpoint", lambda rows: stored.append(rows) or rows)
+    resumed = Boosting(examples, QUICK, model.ensemble.base, model.ensemble.trees[:110])
+    resumed.grow_to(120)
+    assert len(stored) == 1 and resumed.trees == model.ensemble.trees
+
+
+def test_a_watched_extension_keeps_only_trees_that_help(model, train, held_out, output, grown):
+    model.save(output.table("m"))
+    drifted, watched = (rows.withColumn("y", F.col("y") + 2) for rows in (train, held_out))
+    same = BoostedTrees.load(output.table("m")).extend(drifted, ROWS, 150, held_out, patience=4)
+    assert same.ensemble.trees == model.ensemble.trees and grown == [4]
+    assert (same.stopping.best_round, same.stopping.rounds_run) == (120, 124)
+    own_error = score(model.predict(held_out), "y").first().rmse
+    assert same.stopping.best_rmse == pytest.approx(own_error)
+
+    adapted = same.extend(drifted, ROWS, 150, watched, patience=10)
+    assert adapted.ensemble.trees[:120] == model.ensemble.trees
+    assert adapted.stopping.best_round == 150 and len(adapted.stopping.validation_curve) == 30
+    new_error = score(adapted.predict(watched), "y").first().rmse
+    assert adapted.stopping.best_rmse == pytest.approx(new_error) and new_error < 0.7
+
+
 @pytest.mark.parametrize(
     ("curve", "best", "forests"),
     [([3, 2, 2, 2, 1], 2, [3, 1]), ([3, 2, 2, 1, 1], 4, [3, 1, 1]), ([1, 1, 1, 0, 0], 1, [3])],
@@ -246,6 +270,32 @@ def test_a_trial_scores_what_a_fit_with_its_settings_scores(train, held_out, mon
     assert winners(trials, SEARCH_SPACE).first() == trials.sort("mae").select(*SEARCH_SPACE).first()
 
 
+def test_a_stopped_search_redoes_only_its_unfinished_fits(train, held_out, output, monkeypatch):
+    monkeypatch.setitem(SEARCH_SPACE, "n_estimators", lambda position: 1 + int(3 * position))
+    monkeypatch.setitem(SEARCH_SPACE, "max_depth", lambda position: 2)
+    errors_by_size, started, failing = boosted._errors_by_size, [], {2}
+
+    def watched(examples, runs):
+        started.append(runs[-1].n_estimators)
+        if runs[-1].n_estimators in failing:
+            raise InterruptedError
+        return errors_by_size(examples, runs)
+
+    def searched(validation, journal):
+        started.clear()
+        return BoostedTrees(FEATURES).tune(train, validation, ROWS, 3, 1, journal).collect()
+
+    monkeypatch.setattr(boosted, "_errors_by_size", watched)
+    journal = output.table("journal")
+    with pytest.raises(InterruptedError):
+        searched(held_out, journal)
+    failing.clear()
+    resumed = searched(held_out, journal)
+    assert started == [2] and resumed == searched(held_out, None)
+    searched(held_out.withColumn("weak", F.expr("if(id = 7, 0, weak)")), journal)
+    assert sorted(started) == [1, 2, 3]
+
+
 def test_each_recursive_step_sees_the_features_of_the_extended_series(spark):
     random, spec = np.random.default_rng(4), FeatureSpec(lags=[1, 3], windows=[2, 5])
     series = {"a": random.poisson(20, 60), "b": [3, None, None, *random.poisson(5, 20)]}
