@@ -1,6 +1,7 @@
 """Boosted trees: one model pooled over the store series, and a backtest on the best seller.
 
-A job on the store series whose `output_dir` holds the winner of `gbt_tune` trains with it.
+A job on the store series whose `output_dir` holds the winner of `gbt_tune` trains with it. The jobs
+that only examine a model take the one stored there, and train it first if there is none.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.metrics import mae
 from shelfcast.layout import PRODUCT_DEMAND, STORE_SALES
+from shelfcast.models.attribution import ERROR_INCREASES, explain, permutation_importance
 from shelfcast.models.boosted import SEARCH_SPACE, TREES, TRIALS, BoostedTrees
 from shelfcast.models.boosting import TreeSettings
 from shelfcast.models.recursive import forecast_recursively
@@ -19,6 +21,7 @@ from shelfcast.models.search import winners
 from shelfcast.operators.backtest import Backtest, backtest
 from shelfcast.operators.evaluation import score
 from shelfcast.operators.features import add_features, complete_rows
+from shelfcast.operators.intervals import add_bands, calibrate_bands
 from shelfcast.operators.ranking import top_series
 from shelfcast.plans import inputs
 from shelfcast.plans.features import model_matrix
@@ -31,6 +34,11 @@ from shelfcast.sources.tables import literal_table
 SPLIT_ERRORS = "split string, n bigint, baseline_mae double, mae double, rmse double"
 SCORES = "store bigint, item_nbr bigint, sale_date date, actual bigint, prediction double"
 IMPORTANCE = "feature string, importance double, rank int, in_top_20 boolean"
+EXPLANATIONS = (
+    f"{SCORES}, expected double, main_feature string, "
+    "contributions array<struct<feature: string, contribution: double>>"
+)
+BANDS = f"{SCORES}, prediction_lower double, prediction_upper double, is_covered boolean"
 STOPPING = (
     "n_train bigint, n_validation bigint, max_rounds int, rounds_run int, best_round int, "
     "best_rmse double, validation_curve array<double>"
@@ -89,6 +97,70 @@ def gbt_importance(
     return model.importance(spark).withColumn("in_top_20", F.col("rank") <= 20)
 
 
+def gbt_permutation_importance(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = Settings(),
+) -> DataFrame:
+    """Rank the features by how much the validation error rises when each is scrambled."""
+    matrix = model_matrix(spark, data_dir, settings.features)
+    if _lacks(matrix, "train", "validation"):
+        return literal_table(spark, [], ERROR_INCREASES)
+    model = _stored_model(_part(matrix, "train"), settings, TableFolder(spark, output_dir))
+    return permutation_importance(model, _part(matrix, "validation"), STORE_SALES)
+
+
+def gbt_explanations(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = Settings(),
+) -> DataFrame:
+    """Tell for each test day what every feature adds to its prediction, and which moves it most."""
+    matrix = model_matrix(spark, data_dir, settings.features)
+    if _lacks(matrix, "train"):
+        return literal_table(spark, [], EXPLANATIONS)
+    model = _stored_model(_part(matrix, "train"), settings, TableFolder(spark, output_dir))
+    parts = [
+        F.struct(F.lit(name).alias("feature"), F.col("contributions")[name].alias("contribution"))
+        for name in model.features
+    ]
+    explained = explain(model, _part(matrix, "test")).withColumn("contributions", F.array(*parts))
+    by_size = F.transform(
+        "contributions", lambda part: F.struct(-F.abs(part["contribution"]), part.alias("part"))
+    )
+    return explained.select(
+        *STORE_SALES.row_key,
+        F.col("sales").alias("actual"),
+        "prediction",
+        "expected",
+        F.array_min(by_size)["part"]["feature"].alias("main_feature"),
+        "contributions",
+    )
+
+
+def gbt_prediction_bands(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = Settings(),
+    coverage: float = 0.8,
+) -> DataFrame:
+    """Put a band around each test prediction from the validation errors, and tell if it held."""
+    matrix = model_matrix(spark, data_dir, settings.features)
+    if _lacks(matrix, "train", "validation"):
+        return literal_table(spark, [], BANDS)
+    output = TableFolder(spark, output_dir)
+    model = _stored_model(_part(matrix, "train"), settings, output)
+    held_out = model.predict(matrix.where("split != 'train'")).withColumnRenamed("sales", "actual")
+    scored = materialize(held_out.select(*STORE_SALES.row_key, "actual", "prediction", "split"))
+    output.write("tree_bands", calibrate_bands(_part(scored, "validation"), "actual", coverage))
+    banded = add_bands(_part(scored, "test").drop("split"), output.read("tree_bands"))
+    is_covered = F.col("actual").between(F.col("prediction_lower"), F.col("prediction_upper"))
+    return banded.withColumn("is_covered", is_covered)
+
+
 def gbt_model_export(
     spark: SparkSession,
     data_dir: str,
@@ -128,16 +200,20 @@ def gbt_tune(
     output_dir: str | None = None,
     settings: Settings = Settings(),
 ) -> DataFrame:
-    """Try thirty settings against the validation period, and store the winner for later fits."""
+    """Try thirty settings against the validation period, and store the winner for later fits.
+
+    Run again with the same `output_dir` and data, it skips the fits that it has finished.
+    """
     matrix = model_matrix(spark, data_dir, settings.features)
     if _lacks(matrix, "train", "validation"):
         return literal_table(spark, [], TRIALS)
     train, validation = _part(matrix, "train"), _part(matrix, "validation")
     model = BoostedTrees(settings.features.names, settings.trees)
     sizes = settings.tree_trials, settings.tree_trials_per_fit
-    trials = model.tune(train, validation, STORE_SALES, *sizes)
+    output = TableFolder(spark, output_dir)
+    trials = model.tune(train, validation, STORE_SALES, *sizes, output.table("finished_fits"))
     tables = {"tree_trials": trials, "best_tree_settings": winners(trials, SEARCH_SPACE)}
-    return TableFolder(spark, output_dir).write_all(tables)["tree_trials"]
+    return output.write_all(tables)["tree_trials"]
 
 
 def gbt_recursive_forecast(
@@ -219,3 +295,8 @@ def _train_and_store(train: DataFrame, settings: Settings, output: TableFolder)
     model = pooled_model(settings, output).fit(train, STORE_SALES)
     model.save(output.table("tree_model"))
     return model
+
+
+def _stored_model(train: DataFrame, settings: Settings, output: TableFolder) -> BoostedTrees:
+    table = output.table("tree_model")
+    return BoostedTrees.load(table) if table.exists() else _train_and_store(train, settings, output)

@@ -61,9 +61,11 @@ def write_tables(data_dir, **tables):
     return str(data_dir)
 
 
-def run_sql(statement, data_dir):
-    """The result of DuckDB SQL over the input tables in a folder."""
+def run_sql(statement, data_dir, **others):
+    """The result of DuckDB SQL over the input tables in a folder, and `others` given in Arrow."""
     with duckdb.connect() as connection:
+        for name, rows in others.items():
+            connection.from_arrow(rows).create(name)
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
