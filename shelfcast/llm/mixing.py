@@ -200,21 +200,32 @@ def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
 
 
 def _targets(sizes: DataFrame, weights, budget: float, max_epochs: int) -> DataFrame:
-    """One row per source. Its windows run over those rows, not over the documents."""
+    """One row per source. No task sees them all, so they may be as many as the web's domains."""
     figures = F.sum("size").alias("source_size"), F.count("*").alias("n")
     totals = sizes.groupBy("source").agg(*figures)
-    rank = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))).cast("long") - 1
-    weighed = totals.withColumn("rank", rank).withColumn("weight", _weight(weights))
-    weight, cap = F.col("weight"), F.col("source_size") * max_epochs
-    # Sources fill up in this order. The tokens per unit of weight rise as long as one is full.
-    filling = Window.orderBy(F.try_divide(cap, weight).asc_nulls_last(), "rank")
-    everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    earlier = filling.rowsBetween(Window.unboundedPreceding, -1)
-    left = budget * F.sum("source_size").over(everything) - F.zeroifnull(F.sum(cap).over(earlier))
-    sharing = F.sum(weight).over(everything) - F.zeroifnull(F.sum(weight).over(earlier))
-    levels = weighed.withColumn("level", F.when(weight > 0, F.try_divide(left, sharing)))
-    target = F.least(cap.cast("double"), weight * F.zeroifnull(F.max("level").over(everything)))
-    return levels.select("source", "rank", "n", "source_size", target.alias("target"))
+    ranked = rows.numbered(totals, "rank", F.asc_nulls_last("source"))
+    weighed = materialize(ranked.withColumn("weight", _weight(weights)))
+    cap = F.col("source_size") * max_epochs
+    target = F.least(cap.cast("double"), F.col("weight") * _tokens_per_weight(weighed, budget, cap))
+    return weighed.select("source", "rank", "n", "source_size", target.alias("target"))
+
+
+def _tokens_per_weight(sources: DataFrame, budget: float, cap: Column) -> float:
+    """Share what the full sources leave among the others, until no further one fills up.
+
+    Each step halves either the tokens in excess or the weight that shares them, so there are few.
+    """
+    weight, n_full, level = F.col("weight"), -1, 0.0
+    while True:
+        is_full = weight * level > cap
+        found = sources.agg(
+            F.count_if(is_full).alias("n_full"),
+            (budget * F.sum("source_size") - F.sum(cap * is_full.cast("long"))).alias("left"),
+            F.sum(F.when(~is_full, weight)).alias("sharing"),
+        ).first()
+        if found.n_full <= n_full or not found.sharing:
+            return level
+        n_full, level = found.n_full, found.left / found.sharing
 
 
 def _quotas(sources: DataFrame, block_tokens: int) -> DataFrame:

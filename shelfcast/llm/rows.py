@@ -6,7 +6,7 @@ import math
 import string
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.values import named
@@ -151,6 +151,21 @@ def partition_count(df: DataFrame, n_bytes: int = 0) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions, needed)
 
 
+def numbered(df: DataFrame, name: str, *order: Column) -> DataFrame:
+    """Add as `name` each row's place in a total `order`, from 0, without a sort in one task.
+
+    Rows are numbered within ranges, and only the ranges' sizes, one per task, meet in one place.
+    """
+    part, before = (unused_name(df, working) for working in ("part", "before"))
+    ranges = df.repartitionByRange(*order).withColumn(part, F.spark_partition_id())
+    ranges = materialize(ranges)
+    sizes = ranges.groupBy(part).agg(F.count("*").alias(before))
+    starts = sizes.withColumn(before, F.sum(before).over(Window.orderBy(part)) - F.col(before))
+    within = F.row_number().over(Window.partitionBy(part).orderBy(*order)) - 1
+    placed = ranges.join(F.broadcast(starts), part).withColumn(name, F.col(before) + within)
+    return placed.drop(part, before)
+
+
 def clustered(df: DataFrame, key: str, *order: str | Column, n_bytes: int = 0) -> DataFrame:
     """Rows with the same `key` next to each other in one partition, sorted by `order`."""
     return df.repartition(partition_count(df, n_bytes), key).sortWithinPartitions(key, *order)
