@@ -234,7 +234,7 @@ class BoostedTrees:
         Each `trials_per_fit` trials differ only in their number of trees, so the shorter ones are
         scored on the way to the longest; with 1, every trial differs in all settings. A trial has
         exactly the error of a fit of its own. All fits start from the same prepared rows, the
-        longest first, and just enough run side by side to keep the cores busy.
+        largest first, and just enough run side by side to keep the cores busy.
 
         Each finished fit is entered in the `journal`, if there is one. A search that was stopped
         then redoes only the others, unless its rows or settings have changed.
@@ -243,7 +243,7 @@ class BoostedTrees:
         trials = search.draw_trials(SEARCH_SPACE, n_trials, self.settings.seed, trials_per_fit)
         runs = [replace(self.settings, **trial) for trial in trials]
         fits = defaultdict(list)
-        for run in sorted(runs, key=lambda run: (-run.n_passes, -run.n_estimators)):
+        for run in sorted(runs, key=lambda run: -run.max_leaves):
             fits[replace(run, n_estimators=1)].insert(0, run)
 
         fingerprint, one_writer = journal and examples.fingerprint(), Lock()

@@ -4,6 +4,10 @@ Boosting tree by tree takes a pass over all rows for every level of every tree:
 Spark jobs at the default settings. But at a low learning rate the residuals hardly change from one
 tree to the next. The trees of a stage therefore share them, each with its own sample of rows and
 features, and one pass grows a level of them all.
+
+Every task of a pass sends statistics for every open node, however few rows it holds. For deep trees
+that outweighs the rows, so their stages are divided into a few forests that grow side by side, each
+on correspondingly fewer and larger partitions of all rows.
 """
 
 from __future__ import annotations
@@ -11,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
@@ -23,6 +28,7 @@ from shelfcast.layout import Layout
 from shelfcast.models.tree_nodes import Scorer, Tree, grow_trees
 from shelfcast.operators.features import complete_rows
 from shelfcast.operators.frames import union_all
+from shelfcast.session import run_concurrently
 from shelfcast.sources.storage import checkpoint
 
 MAX_DEPTH = 16
@@ -37,6 +43,11 @@ ROUNDING_GAIN = 1e-10
 # The split statistics that a task gathers in one pass. A level of a default stage needs 38 MB.
 PASS_MEGABYTES = 64
 
+# A forest with room for this many leaves fills a pass. Each forest caches the rows for itself, so a
+# stage is divided into a few at most.
+FOREST_LEAVES = 4096
+MAX_FORESTS = 4
+
 # MLlib draws its samples per partition, so their number follows the rows and not the cluster:
 # small ones until there are a few, and large ones from then on.
 SMALL_PARTITION_ROWS = 10_000
@@ -83,9 +94,14 @@ class TreeSettings:
         return max(min(self.trees_per_stage, int(MAX_STAGE_RATE / self.learning_rate)), 1)
 
     @property
-    def n_passes(self) -> int:
-        """The passes over the rows that a fit must make one after another."""
-        return math.ceil(self.n_estimators / self.stage_size) * self.max_depth
+    def max_leaves(self) -> int:
+        """The leaves that all trees together have room for."""
+        return self.n_estimators * 2**self.max_depth
+
+    def n_forests(self, n_partitions: int) -> int:
+        """The forests that a full stage is divided into. More than partitions save nothing."""
+        filled = self.stage_size * 2**self.max_depth // FOREST_LEAVES
+        return max(min(filled, MAX_FORESTS, self.stage_size, n_partitions), 1)
 
     def forest(self, first: int, n_trees: int, n_rows: int) -> RandomForestRegressor:
         """The learner of `n_trees` trees, of which the first has the number `first`.
@@ -123,6 +139,18 @@ class Examples:
         placed = self.rows.withColumn("place", F.monotonically_increasing_id())
         return placed.agg(F.bit_xor(F.xxhash64(*placed.columns))).first()[0]
 
+    def merged(self, factor: int) -> DataFrame:
+        """The rows, with each `factor` neighbouring partitions laid end to end.
+
+        `coalesce` would choose them by where they are stored, and so change the trees' samples.
+        """
+        if min(factor, self.n_partitions) == 1:
+            return self.rows
+        target = (F.spark_partition_id() / factor).cast("int")
+        placed = self.rows.withColumns({"place": F.monotonically_increasing_id(), "target": target})
+        dealt = placed.repartitionById(math.ceil(self.n_partitions / factor), "target")
+        return checkpoint(dealt.sortWithinPartitions("place").drop("place", "target"))
+
 
 def feature_vector(features: Sequence[str]) -> Column:
     """The named columns as the vector that MLlib reads, with NaN for a missing value."""
@@ -173,22 +201,29 @@ class Boosting:
         self.settings = settings
         self.base = examples.mean if base is None else base
         self.trees = list(trees)
-        self._residuals = examples.rows.withColumn("label", F.col("label") - self.base)
+        n_forests = settings.n_forests(examples.n_partitions)
+        self._forest_size = math.ceil(settings.stage_size / n_forests)
+        self._residuals = examples.merged(n_forests).withColumn("label", F.col("label") - self.base)
         self._stage_start = 0
 
     def grow(self, limit: int) -> None:
         """Add trees until there are `limit` in all or their stage is full, in the same passes."""
         settings, first = self.settings, len(self.trees)
         self._enter_stage_of(first)
-        n_trees = min(limit, self._stage_start + settings.stage_size) - first
-        forest = settings.forest(first, n_trees, self.examples.n_train)
+        end, size = min(limit, self._stage_start + settings.stage_size), self._forest_size
         rows = self._residuals.where("is_train")
-        self.trees += grow_trees(forest, rows, settings.learning_rate, settings.gamma)
+
+        def forest_from(start: int) -> list[Tree]:
+            forest = settings.forest(start, min(size, end - start), self.examples.n_train)
+            return grow_trees(forest, rows, settings.learning_rate, settings.gamma)
+
+        forests = run_concurrently(rows.sparkSession, forest_from, range(first, end, size))
+        self.trees += chain.from_iterable(forests)
 
     def grow_to(self, size: int) -> None:
-        """Reach the trees that a fresh fit of `size` has, redoing at most an unfinished stage."""
-        if size > len(self.trees):
-            del self.trees[len(self.trees) - len(self.trees) % self.settings.stage_size :]
+        """Reach the trees that a fresh fit of `size` has, redoing at most an unfinished forest."""
+        if size > (n_trees := len(self.trees)):
+            del self.trees[n_trees - n_trees % self.settings.stage_size % self._forest_size :]
         while len(self.trees) < size:
             self.grow(size)
 

@@ -199,6 +199,29 @@ def test_resuming_stores_the_residuals_once_for_all_earlier_stages(model, train,
     assert len(stored) == 1 and resumed.trees == model.ensemble.trees
 
 
+def test_deep_stages_are_divided_into_no_more_forests_than_partitions():
+    deep = TreeSettings(max_depth=10)
+    assert [deep.n_forests(n_partitions) for n_partitions in (1, 3, 1000)] == [1, 3, 4]
+    assert TreeSettings().n_forests(1000) == replace(deep, trees_per_stage=1).n_forests(1000) == 1
+
+
+def test_forests_side_by_side_see_all_rows_and_resume_alike(train, monkeypatch, grown):
+    monkeypatch.setattr(boosting, "SMALL_PARTITION_ROWS", 1200)
+    monkeypatch.setattr(boosting, "FOREST_LEAVES", 25)
+    examples = boosting.prepare(train, None, ROWS, FEATURES)
+    merged = examples.merged(3)
+    assert (examples.n_partitions, merged.rdd.getNumPartitions()) == (5, 2)
+    assert merged.collect() == examples.rows.collect()
+
+    fresh, resumed = (Boosting(examples, replace(QUICK, subsample=1)) for _ in range(2))
+    fresh.grow_to(15)
+    assert sorted(grown) == [1, 2, 4, 4, 4] and {tree[0].n for tree in fresh.trees} == {6000}
+    grown.clear()
+    for size in (6, 15):
+        resumed.grow_to(size)
+    assert resumed.trees == fresh.trees and sum(grown) == 17
+
+
 def test_a_watched_extension_keeps_only_trees_that_help(model, train, held_out, output, grown):
     model.save(output.table("m"))
     drifted, watched = (rows.withColumn("y", F.col("y") + 2) for rows in (train, held_out))
