@@ -102,19 +102,25 @@ CHUNK_LENGTH = 256
 
 
 def find_secrets(
-    docs: DataFrame, text_col: str = "text", reach: int = 200, name: str = "secrets"
+    docs: DataFrame,
+    text_col: str = "text",
+    reach: int = 200,
+    name: str = "secrets",
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add to every row, repeated or not, the array `name` of spans: `kind`, `start` and `end`.
 
     Spans count code points, exclude their end, and are sorted by start and then as in `KINDS`.
-    That of an assignment is its value. Base kinds are always reported. A weak kind is reported if
-    one of its `COMPLEMENTS` lies in the same paragraph, at most `reach` characters away.
+    That of an assignment is its value; with `whole_matches` it starts at the keyword instead. Base
+    kinds are always reported. A weak kind is reported if the value of one of its `COMPLEMENTS` lies
+    in the same paragraph, at most `reach` characters away.
 
     Null and empty texts have no spans, and an empty table stays empty. A column called `name` is
     replaced, and all others stay. A text is searched whole, in about ten times its size of memory.
     """
     found = rows.unused_name(docs, f"{name}_found")
-    docs = rows.attach_by_text(docs, text_col, _spans_by_text(docs, text_col, reach), found)
+    per_text = _spans_by_text(docs, text_col, reach, whole_matches)
+    docs = rows.attach_by_text(docs, text_col, per_text, found)
     return docs.withColumn(name, F.coalesce(found, F.array())).drop(found)
 
 
@@ -150,13 +156,17 @@ def redact_secrets(
     return found.drop(name)
 
 
-def _spans_by_text(docs: DataFrame, text_col: str, reach: int) -> DataFrame:
+def _spans_by_text(
+    docs: DataFrame, text_col: str, reach: int, whole_matches: bool = False
+) -> DataFrame:
     """The `key` of each text with spans, and those as its sorted `entries`."""
     if reach < 1:
         raise ValueError("The reach must be at least one character")
     parts = materialize(_candidates(docs.select(rows.text_of(text_col).alias("text"))))
     base = parts.where(F.col("kind").isin(BASE_KINDS))
     weak = parts.join(base, ["key", "start", "end"], "left_anti")
+    if whole_matches:
+        base = base.withColumn("start", F.col("match_start"))
     spans = base.unionByName(_linked(weak, parts, reach))
 
     order = F.array_position(F.lit(KINDS), F.col("kind"))
@@ -173,7 +183,7 @@ def _occurs(rule: Rule, text: Column, lowered: Column) -> Column:
 
 
 def _matches(text: Column, lowered: Column, number: int) -> Column:
-    """Per match of a rule: how far it ends beyond the previous one, and its span's length."""
+    """Per match of a rule: how far it ends beyond the previous one, its length and its span's."""
     rule = RULES[number]
     pattern = F.lit(rule.pattern)
     pieces = F.arrays_zip(
@@ -186,6 +196,7 @@ def _matches(text: Column, lowered: Column, number: int) -> Column:
             F.lit(number).alias("rule"),
             ordinal.alias("ordinal"),
             (F.length(piece["gap"]) + F.length(piece["group_0"])).alias("advance"),
+            F.length(piece["group_0"]).alias("match_length"),
             F.length(piece[f"group_{rule.group}"]).alias("length"),
         )
 
@@ -193,7 +204,10 @@ def _matches(text: Column, lowered: Column, number: int) -> Column:
 
 
 def _candidates(texts: DataFrame) -> DataFrame:
-    """For each distinct text's `key`: every candidate's `kind`, `start`, `end` and `paragraph`."""
+    """For each distinct text's `key`: every candidate's `kind`, `start`, `end` and `paragraph`.
+
+    `match_start` is where the match around the candidate begins.
+    """
     text = F.col("text")
 
     def everything(lowered: Column) -> Column:
@@ -214,7 +228,8 @@ def _candidates(texts: DataFrame) -> DataFrame:
         .when(length >= MIN_WEAK_LENGTH, "weak_secret")
         .alias("kind")
     )
-    placed = found.select("key", kind, (end - length).alias("start"), end.alias("end")).dropna()
+    starts = (end - length).alias("start"), (end - F.col("match_length")).alias("match_start")
+    placed = found.select("key", kind, *starts, end.alias("end")).dropna()
     is_break = F.col("kind") == "paragraph_break"
     paragraph = F.count_if(is_break).over(Window.partitionBy("key").orderBy("start"))
     return placed.withColumn("paragraph", paragraph).where(~is_break)
