@@ -7,7 +7,7 @@ coefficients, and predicting is a join with that table.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from statistics import NormalDist
 from typing import NamedTuple
 
@@ -19,10 +19,14 @@ from shelfcast.functions.dates import day_number, nth_after, steps_ahead
 from shelfcast.functions.values import all_present, literal_struct
 from shelfcast.layout import Layout
 from shelfcast.models import search
-from shelfcast.models.seasonal_curve import add_components, fit_curves, forecast_deviation
+from shelfcast.models.seasonal_curve import (
+    add_components,
+    fit_curves,
+    forecast_deviation,
+    score_trials,
+)
 from shelfcast.models.seasonal_solver import MODES, SeasonalSettings
 from shelfcast.operators.backtest import outcome_columns
-from shelfcast.operators.evaluation import score
 from shelfcast.operators.folds import hold_out
 from shelfcast.operators.frames import attach, nulls_for_nans, spread, stack, with_values
 from shelfcast.sources.stored import StoredTable
@@ -191,23 +195,26 @@ class SeasonalTrend:
         """Score `n_trials` settings per series on its last fifth, having fitted on the rest.
 
         Returns one row per series and `trial`; `is_best` marks the one with the lowest `mae`.
+        A series goes to its task once, and all its trials are fitted and scored there.
         """
         regressors = self._regressors_in(history)
         usable = with_values(history, layout.date, layout.target, *regressors)
         split = hold_out(usable, layout, min_history=max(self.min_history, 2))
 
-        trials = F.posexplode(search.trial_array(SEARCH_SPACE, n_trials)).alias("trial", "_own")
-        attempts = self._gather(split.where(F.col("is_train")), layout).select("*", trials)
-        models = fit_curves(spread(_adopt_own_settings(attempts), [*layout.keys, "trial"]), 1)
-
-        searched = [F.col(f"settings.{name}").alias(name) for name in SEARCH_SPACE]
-        fit = F.struct("trial", *searched, F.col("n_rows").alias("n_train"), _model())
-        fits = models.groupBy(*layout.keys).agg(F.collect_list(fit).alias("_fits"))
-        held_out = attach(split.where(~F.col("is_train")), fits, layout.keys)
-        rows = held_out.select(*split.columns, F.inline("_fits"))
-        tried = [*layout.keys, "trial", *SEARCH_SPACE, "n_train"]
-        scores = score(self._evaluate(rows, layout, regressors), layout.target, by=tried)
-        errors = scores.select(*tried, F.col("n").alias("n_validation"), "mae")
+        drawn = search.draw_trials(SEARCH_SPACE, n_trials)
+        series = self._gather(split, layout, F.count_if("is_train").alias("n_train"))
+        series = series.where("n_train > 0").select(*layout.keys, "n_train", "_rows")
+        scored = score_trials(series, [replace(self.settings, **trial) for trial in drawn])
+
+        tried = search.trial_array(SEARCH_SPACE, n_trials)[F.col("trial")]
+        errors = scored.select("*", F.posexplode("_scores").alias("trial", "_score")).select(
+            *layout.keys,
+            "trial",
+            *(tried[name].alias(name) for name in SEARCH_SPACE),
+            "n_train",
+            F.col("_score.n").alias("n_validation"),
+            "_score.mae",
+        )
         return search.mark_best(errors, layout.keys)
 
     def _properties(self) -> dict:
@@ -236,8 +243,8 @@ class SeasonalTrend:
         marked = rows.join(calendar, F.col(date).cast("date") == F.col("_listed"), "left")
         return marked.withColumn("_holidays", F.coalesce("_holidays", none)).drop("_listed")
 
-    def _gather(self, history: DataFrame, layout: Layout) -> DataFrame:
-        """One row per series, with its usable rows as the sorted array `_rows`."""
+    def _gather(self, history: DataFrame, layout: Layout, *extra: Column) -> DataFrame:
+        """One row per series: its usable rows as the sorted array `_rows`, and `extra` totals."""
         regressors = self._regressors_in(history)
         usable = all_present(map(F.col, (layout.date, layout.target, *regressors)))
         row = F.struct(
@@ -252,6 +259,7 @@ class SeasonalTrend:
             F.max(F.when(usable, F.col(layout.date))).alias("last_date"),
             literal_struct(self.params()).alias("settings"),
             F.sort_array(F.collect_list(F.when(usable, row))).alias("_rows"),
+            *extra,
         )
 
     def _with_models(self, days: DataFrame) -> DataFrame:
