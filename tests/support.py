@@ -112,6 +112,22 @@ def executed_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(df):
+    """Run `df` and return how many rows each of its shuffles moved."""
+    df.collect()
+    counts, pending = [], [df._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if (name := node.nodeName()) == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        elif name == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            pending.append(node.plan())
+        pending += map(node.children().apply, range(node.children().size()))
+    return counts
+
+
 def _tuples(table: pa.Table):
     return list(zip(*(values.to_pylist() for values in table.columns), strict=True))
 
