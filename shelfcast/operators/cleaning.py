@@ -107,13 +107,15 @@ def fill_missing(lines: DataFrame) -> DataFrame:
     return lines.fillna(fills) if (fills := _fills(lines)) else lines
 
 
-def clean_lines(raw: DataFrame) -> DataFrame:
+def clean_lines(raw: DataFrame, copies: str | None = None) -> DataFrame:
     """Remove repeats, cancellations, returns and invalid amounts, then fill the gaps.
 
     Repeats are judged on the lines as delivered. Lines that only become equal through typing or
-    filling were different sales, and all stay.
+    filling were different sales, and all stay. If the lines come from `count_copies`, name its
+    column as `copies`, and they are not shuffled again.
     """
-    return fill_missing(type_lines(drop_invalid(standardize(raw)).distinct()))
+    valid = drop_invalid(standardize(raw.drop(copies) if copies else raw))
+    return fill_missing(type_lines(valid if copies else valid.distinct()))
 
 
 def _judged(raw: DataFrame) -> DataFrame:

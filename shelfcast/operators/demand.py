@@ -76,7 +76,8 @@ def roll_up(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     date, has_product = F.col("invoicedate").cast("date").alias("date"), F.isnotnull("stockcode")
     # Under a fresh name the key leaves both plans of the lines alike, so they share one shuffle.
     product, n_lines = F.col("stockcode").alias("stockcode"), F.count("*").alias("n_lines")
-    by_day = lines.groupBy(date, product).agg(*_demand_measures(), n_lines)
+    sold = by_product_day(lines.select(date, product, "invoice", "quantity", "price"))
+    by_day = sold.groupBy("date", "stockcode").agg(*_demand_measures(), n_lines)
     by_country = lines.groupBy("country").agg(F.sum("quantity").alias("quantity"))
     sums = materialize(union_all([by_day, by_country]))
     days = with_values(sums, "date").select(*by_day.columns)

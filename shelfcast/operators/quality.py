@@ -16,7 +16,7 @@ from shelfcast.functions.dates import whole_days_between
 from shelfcast.functions.sketches import distinct_sketch
 from shelfcast.functions.values import named
 from shelfcast.operators.cleaning import broken_rules, parse_dates
-from shelfcast.operators.frames import attach, nulls_for_nans, stack
+from shelfcast.operators.frames import attach, count_copies, nulls_for_nans, stack
 from shelfcast.operators.quantiles import exact_quantiles
 from shelfcast.sources.storage import materialize
 
@@ -77,15 +77,16 @@ def check_rules(lines: DataFrame) -> DataFrame:
     return lines.agg(F.count("*").alias("_rows"), *checks).drop("_rows")
 
 
-def report(df: DataFrame) -> DataFrame:
+def report(df: DataFrame, copies: str | None = None) -> DataFrame:
     """Shape, columns, gaps, repeats and quantity statistics, as `section`, `item` and `value`.
 
-    The table is read once: equal rows are counted, and the counts are summed per quantity.
+    The table is read once: equal rows are counted, and the counts are summed per quantity. If it
+    comes from `count_copies`, name its column as `copies`.
     """
-    df = nulls_for_nans(df)
+    equal_rows = df.withColumnRenamed(copies, "_copies") if copies else count_copies(df, "_copies")
+    df = equal_rows.drop("_copies")
     quantity = field_columns(df.columns).get("quantity")
     value, weight = F.col("value"), F.col("weight")
-    equal_rows = df.groupBy(*map(named, df.columns)).agg(F.count("*").alias("_copies"))
     missing = [F.when(named(name).isNull(), F.col("_copies")) for name in df.columns]
     by_value = (named(quantity) if quantity else F.lit(None)).cast("double").alias("value")
     counts = materialize(

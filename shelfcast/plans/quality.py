@@ -20,10 +20,15 @@ DUPLICATE_SUBSETS = {
 
 def quality_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the shape, gaps, repeats and quantities of the raw lines, as figures and as text."""
-    output = TableFolder(spark, output_dir)
-    figures = output.write("quality_report", quality.report(inputs.raw_lines(spark, data_dir)))
+    figures = quality.report(inputs.raw_lines(spark, data_dir))
+    return store_quality_report(figures, TableFolder(spark, output_dir))
+
+
+def store_quality_report(figures: DataFrame, output: TableFolder) -> DataFrame:
+    """Store the figures of the raw lines, also as text, and return them as stored."""
+    figures = output.write("quality_report", figures)
     text = quality.report_text(figures, "the raw invoice lines")
-    output.write("quality_report_text", literal_table(spark, [(text,)], "text string"))
+    output.write("quality_report_text", literal_table(output.spark, [(text,)], "text string"))
     return figures
 
 

@@ -12,16 +12,18 @@ from pyspark.sql import functions as F
 from shelfcast.layout import TOTAL_DEMAND
 from shelfcast.operators import distributions, profiles, quality
 from shelfcast.operators.backtest import Backtest
+from shelfcast.operators.cleaning import clean_lines
 from shelfcast.operators.correlation import correlations
 from shelfcast.operators.diagnostics import error_histogram, residuals
-from shelfcast.operators.frames import attach, stack, union_all
+from shelfcast.operators.frames import attach, count_copies, stack, union_all
 from shelfcast.operators.quantiles import value_counts
 from shelfcast.plans import inputs
 from shelfcast.plans.baseline import best_sellers_baseline
-from shelfcast.plans.quality import quality_report
+from shelfcast.plans.quality import store_quality_report
 from shelfcast.plans.sales import SalesTables, boxes, histograms
 from shelfcast.session import run_concurrently
 from shelfcast.settings import Settings
+from shelfcast.sources.storage import materialize
 from shelfcast.sources.stored import TableFolder
 
 # Per table of the standard report, the columns that its chart puts on the two axes.
@@ -86,11 +88,13 @@ def exploratory_report(
 ) -> DataFrame:
     """Store every table of the exploratory analysis, and return its headline figures."""
     output, raw = TableFolder(spark, output_dir), inputs.raw_lines(spark, data_dir)
-    clean = output.write("clean_lines", inputs.clean(spark, data_dir))
+    # Cleaning and the quality report both look for repeats, so they share that shuffle.
+    counted = materialize(count_copies(raw, "copies"))
+    clean = output.write("clean_lines", clean_lines(counted, "copies"))
     tables = replace(SalesTables.stored(clean, output), clean=clean)
 
     def check_quality() -> None:
-        quality_report(spark, data_dir, output.path)
+        store_quality_report(quality.report(counted, "copies"), output)
 
     def describe_distributions() -> None:
         counts = tables.value_counts("price", "total_demand", "daily_demand")

@@ -62,6 +62,15 @@ def output(spark, tmp_path):
     return TableFolder(spark, str(tmp_path / "output"))
 
 
+@pytest.fixture
+def writes(monkeypatch, spark):
+    """The DataFrames that are written, in order."""
+    frames, kind = [], type(spark.range(0))
+    writer = kind.write.fget
+    monkeypatch.setattr(kind, "write", property(lambda df: frames.append(df) or writer(df)))
+    return frames
+
+
 @pytest.fixture
 def short_trials(monkeypatch):
     """Makes the trials of a tree search grow a twentieth of their trees."""

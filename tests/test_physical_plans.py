@@ -9,6 +9,7 @@ from shelfcast.operators import cleaning, demand, outliers
 from shelfcast.operators import quality as profiling
 from shelfcast.plans import baseline, evaluation, features, ingestion, quality, sales, validation
 from shelfcast.plans import cleaning as cleaning_jobs
+from shelfcast.plans.reports import exploratory_report
 from shelfcast.sources.tables import read_table
 from tests.support import executed_plan
 
@@ -90,6 +91,12 @@ def test_reports_read_the_lines_once(spark, sample_dir, monkeypatch, module, run
     assert [sum(name.startswith("Scan") for name in operators(df)) for df in staged] == [1]
 
 
+def test_the_exploration_shuffles_whole_lines_once(spark, sample_dir, writes):
+    exploratory_report(spark, sample_dir)
+    plans = (df._jdf.queryExecution().executedPlan().toString() for df in writes)
+    assert sum(bool(re.search(r"hashpartitioning\(.*description", plan)) for plan in plans) == 1
+
+
 def test_rules_and_column_choices_reach_the_scan(spark, sample_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": 2000})
     pushed = executed_plan(sales.top_skus(spark, sample_dir)).partition("PushedFilters")[2]
