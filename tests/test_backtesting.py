@@ -10,7 +10,15 @@ from shelfcast.operators.backtest import backtest
 from shelfcast.operators.features import add_lags
 from shelfcast.operators.folds import WalkForward
 from shelfcast.plans.validation import GroupMean, StraightLine, previous_value
-from tests.support import SERIES, assert_rows, assert_same_table, column, day, series_table
+from tests.support import (
+    SERIES,
+    assert_rows,
+    assert_same_table,
+    column,
+    day,
+    executed_plan,
+    series_table,
+)
 
 TWO_FOLDS = WalkForward(n_folds=2, initial=4, horizon=3, step=2)
 
@@ -124,3 +132,17 @@ def test_a_feature_step_feeds_the_model_and_no_value_crosses_the_cut(spark):
     expected = [(day(4), None, None), (day(5), 100.0, 200.0), (day(6), 7.0, 14.0)]
     assert_rows(outcome([1, 2, 4, 8, 100, 7, 50]), expected)
     assert_rows(outcome([3, 6, 12, 24, 100, 7, -9]), expected)
+
+
+def test_sides_travel_by_series_but_keep_their_own_types(spark):
+    days = series_table(spark, a=[1, 2, None, 4], b=[1, 2, 3, 4])
+    days = days.withColumn("y", days["y"].cast("long") + 2**60)
+    split = folds.WalkForward(1, 2, 2, 2).split(days, SERIES)
+    seen = folds.apply_to_sides(
+        split, SERIES, lambda side, _: side.assign(first=str(side["y"][0])), "first string"
+    )
+    expected = [(sku, True, str(2**60 + 1)) for sku in "ab"]
+    expected += [("a", False, "nan"), ("b", False, str(2**60 + 3))]
+    assert_rows(seen.select("sku", "is_train", "first"), 2 * expected)
+    grouping = executed_plan(seen).partition("FlatMapGroupsInPandas [")[2].partition("]")[0]
+    assert "sku" in grouping and "fold" not in grouping
