@@ -115,3 +115,16 @@ def test_a_large_model_scores_batches_as_it_would_single_rows(train, monkeypatch
     by_batch = column(model.predict(rows), "prediction", "id")
     assert "ArrowEvalPython" in executed_plan(model.predict(rows))
     assert by_batch[0] is None and by_batch[1:] == pytest.approx(by_row[1:], abs=1e-12)
+
+
+def test_the_passes_of_a_stage_share_one_reading_of_the_blocks(train, monkeypatch):
+    stages = []
+
+    def watched(blocks, *others):
+        stages.append((blocks, executed_plan(blocks.select("block"))))
+        return binned_trees.grow_stage(blocks, *others)
+
+    monkeypatch.setattr(boosting, "grow_stage", watched)
+    BoostedTrees(FEATURES, STAGED).fit(train, ROWS)
+    assert ["InMemoryTableScan" in plan for _, plan in stages] == [True, True]
+    assert not any(blocks.storageLevel.useMemory for blocks, _ in stages)
