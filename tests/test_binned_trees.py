@@ -128,3 +128,18 @@ def test_the_passes_of_a_stage_share_one_reading_of_the_blocks(train, monkeypatc
     BoostedTrees(FEATURES, STAGED).fit(train, ROWS)
     assert ["InMemoryTableScan" in plan for _, plan in stages] == [True, True]
     assert not any(blocks.storageLevel.useMemory for blocks, _ in stages)
+
+
+def test_few_histograms_need_no_shuffle_and_many_sum_to_the_same(spark, train, monkeypatch):
+    rows = boosting.prepare(train, None, ROWS, FEATURES).rows
+    bins = Bins.of(rows, 3000, 32, 0)
+    blocks = bins.pack(rows, 3000, 1, 0).repartition(3).checkpoint()
+    nodes = [(((0, cut, True), (1, 29, is_left)), 0.5) for cut in range(20) for is_left in (0, 1)]
+    unit, fetched, to_arrow = exact_unit(blocks), [], type(blocks).toArrow
+    monkeypatch.setattr(type(blocks), "toArrow", lambda df: fetched.append(df) or to_arrow(df))
+    directly = bins.histograms(blocks, nodes, 0.75, unit)
+    monkeypatch.setattr(binned_rows, "MAX_FETCHED_BYTES", 0)
+    np.testing.assert_array_equal(bins.histograms(blocks, nodes, 0.75, unit), directly)
+    assert ["Exchange" in executed_plan(df) for df in fetched] == [False, True]
+    n_bytes = fetched[1].agg(F.sum(F.length("totals"))).first()[0]
+    assert n_bytes == 16 * np.count_nonzero(directly[..., 0]) < directly.nbytes
