@@ -143,3 +143,12 @@ def test_few_histograms_need_no_shuffle_and_many_sum_to_the_same(spark, train, m
     assert ["Exchange" in executed_plan(df) for df in fetched] == [False, True]
     n_bytes = fetched[1].agg(F.sum(F.length("totals"))).first()[0]
     assert n_bytes == 16 * np.count_nonzero(directly[..., 0]) < directly.nbytes
+
+
+def test_nodes_are_split_together_as_they_would_be_alone(train, monkeypatch):
+    settings, sizes, gains = replace(STAGED, n_estimators=4, max_depth=4), [], binned_trees._gains
+    monkeypatch.setattr(binned_trees, "_gains", lambda *on: sizes.append(len(on[0])) or gains(*on))
+    together = BoostedTrees(FEATURES, settings).fit(train, ROWS).ensemble.trees
+    assert sizes == [4, 8, 16, 16, 16]
+    monkeypatch.setattr(binned_trees, "NODES_AT_ONCE", 1)
+    assert BoostedTrees(FEATURES, settings).fit(train, ROWS).ensemble.trees == together
