@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.layout import STORE_SALES
@@ -11,7 +11,7 @@ from shelfcast.models.naive import SeasonalNaive
 from shelfcast.models.seasonal_trend import SeasonalTrend
 from shelfcast.operators.frames import union_all, with_values
 from shelfcast.plans import inputs
-from shelfcast.plans.trees import recursive_forecast
+from shelfcast.plans.trees import recursive_forecast, store_inputs
 from shelfcast.session import run_concurrently
 from shelfcast.settings import Settings
 from shelfcast.sources.storage import materialize
@@ -42,10 +42,12 @@ def best_model_forecast(
     output = TableFolder(spark, output_dir)
     sales, date = materialize(inputs.store_sales(spark, data_dir)), F.col(STORE_SALES.date)
     is_earlier = date <= F.date_sub(sales.agg(F.max(date)).scalar(), horizon)
+    # No feature depends on a later day, so the trial shares those of the whole table.
+    matrix = store_inputs(sales, settings) if BoostedTrees.name in settings.models else None
     trial, final = run_concurrently(
         spark,
-        lambda history: _forecast_all(history, horizon, settings, output),
-        [sales.where(is_earlier), sales],
+        lambda is_known: _forecast_all(sales, matrix, is_known, horizon, settings, output),
+        [is_earlier, F.lit(True)],
     )
     held_out = with_values(sales.where(~is_earlier), STORE_SALES.target)
     actuals = held_out.toDF(*SERIES, "date", "actual")
@@ -72,17 +74,24 @@ def choose_models(judged: DataFrame, final: DataFrame) -> DataFrame:
 
 
 def _forecast_all(
-    history: DataFrame, horizon: int, settings: Settings, output: TableFolder
+    sales: DataFrame,
+    matrix: DataFrame | None,
+    is_known: Column,
+    horizon: int,
+    settings: Settings,
+    output: TableFolder,
 ) -> DataFrame:
-    """Each candidate's forecasts for the series that it accepts."""
+    """Each candidate's forecasts from the known days, for the series that it accepts."""
+    history = sales.where(is_known)
     observed = with_values(history, STORE_SALES.target)
     baseline = SeasonalNaive(settings.naive_period).fit(observed, STORE_SALES)
     forecasts = {baseline.name: baseline.forecast(horizon)}
     if SeasonalTrend.name in settings.models:
         curves = SeasonalTrend(settings.seasonal, min_history=settings.min_history)
         forecasts[curves.name] = curves.fit(observed, STORE_SALES).forecast(horizon)
-    if BoostedTrees.name in settings.models:
-        forecasts[BoostedTrees.name] = recursive_forecast(history, horizon, settings, output)
+    if matrix is not None:
+        known = matrix.where(is_known)
+        forecasts[BoostedTrees.name] = recursive_forecast(history, known, horizon, settings, output)
     return materialize(
         union_all(
             rows.select(*SERIES, "date", F.lit(name).alias("model"), "forecast")

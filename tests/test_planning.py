@@ -7,12 +7,14 @@ import numpy as np
 import pytest
 
 from shelfcast.layout import COUNTRY_HOURS, STORE_SALES
+from shelfcast.models.boosting import TreeSettings
 from shelfcast.models.intermittent import IntermittentRates
 from shelfcast.models.seasonal_solver import SeasonalSettings
 from shelfcast.models.seasonal_trend import SeasonalTrend
 from shelfcast.operators.demand import hourly_demand
+from shelfcast.operators.features import FeatureSpec
 from shelfcast.operators.inventory import StockPolicy, plan_stock
-from shelfcast.plans import maintenance
+from shelfcast.plans import maintenance, planning, trees
 from shelfcast.settings import Settings
 from tests.support import (
     SERIES,
@@ -123,3 +125,18 @@ def test_only_beaten_models_are_refitted_however_often_the_job_stops(
     fresh = SeasonalTrend(settings.seasonal).fit(output.read("history"), STORE_SALES).models
     stored = SeasonalTrend.load(models).models
     assert column(stored, "curve", "item_nbr")[1] == column(fresh, "curve", "item_nbr")[1]
+
+
+def test_the_trial_shares_the_features_but_sees_no_held_out_day(spark, tmp_path, output, writes):
+    spec = FeatureSpec(lags=(1,), windows=(3,), ema_spans=(3,), calendar=False)
+    settings = Settings(models=["boosted_trees"], features=spec, trees=TreeSettings(2, 2, 0.5))
+    days = [(1, 1, day(n), n + n % 3, 1.0, 0, 0, "tea") for n in range(30)]
+    whole = write_tables(tmp_path / "whole", store_days=days)
+    planning.best_model_forecast(spark, whole, output.path, 2, settings)
+    assert sum("lag_1" in df.columns for df in writes) == 1
+
+    earlier = write_tables(tmp_path / "earlier", store_days=days[:-2])
+    alone = trees.gbt_recursive_forecast(spark, earlier, horizon=2, settings=settings)
+    trial = output.read("held_out_forecasts").where("model = 'boosted_trees'")
+    expected = column(alone, "forecast", "date")
+    assert len(expected) == 2 and column(trial, "forecast", "date") == expected
