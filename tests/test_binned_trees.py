@@ -12,7 +12,7 @@ from shelfcast.models.binned_rows import Bins, exact_unit
 from shelfcast.models.boosted import BoostedTrees
 from shelfcast.models.tree_nodes import Node
 from shelfcast.operators.evaluation import score
-from tests.support import assert_rows, column, executed_plan
+from tests.support import assert_rows, column, executed_plan, walk_trees
 from tests.test_boosted_trees import FEATURES, ROWS, TINY, by_brute_force, planted
 
 STAGED = replace(TINY, n_estimators=8, max_depth=2, learning_rate=0.25, colsample=0.75)
@@ -152,3 +152,17 @@ def test_nodes_are_split_together_as_they_would_be_alone(train, monkeypatch):
     assert sizes == [4, 8, 16, 16, 16]
     monkeypatch.setattr(binned_trees, "NODES_AT_ONCE", 1)
     assert BoostedTrees(FEATURES, settings).fit(train, ROWS).ensemble.trees == together
+
+
+def test_the_validation_curve_comes_from_cached_blocks(spark, train, monkeypatch):
+    settings, held_out = replace(STAGED, n_estimators=11, trees_per_stage=2), planted(1500, 2)
+    held_out.loc[0, "strong"] = np.inf
+    stored, checkpoint = [], boosting.checkpoint
+    monkeypatch.setattr(boosting, "checkpoint", lambda df: stored.append(df) or checkpoint(df))
+    monkeypatch.delattr(boosting, "Scorer")
+    model = BoostedTrees(FEATURES, settings).fit(train, ROWS, spark.createDataFrame(held_out))
+    exported = model.export(spark).toArrow().to_pandas()
+    misses = [walk_trees(exported[:n], held_out) - held_out["y"] for n in range(1, 12)]
+    expected = np.sqrt(np.square(misses).mean(axis=1))
+    np.testing.assert_allclose(model.stopping.validation_curve, expected, rtol=1e-12)
+    assert sum("bins" in df.columns for df in stored) == 4
