@@ -5,13 +5,29 @@ from pyspark.sql import functions as F
 from shelfcast.layout import Layout
 from shelfcast.models import attribution
 from shelfcast.models.attribution import explain, permutation_importance
+from shelfcast.models.batch_scoring import Forest
 from shelfcast.models.boosted import BoostedTrees
 from shelfcast.models.boosting import TreeSettings
+from shelfcast.models.tree_nodes import Node
 from tests.support import assert_rows, column, executed_plan, walk_trees
 
 ROWS = Layout((), "id", "y")
 FEATURES = ["a", "b", "unused"]
 
+# A tree that asks twice about one feature and has leaves at three depths, and a bare leaf.
+UNEVEN = [
+    [
+        Node(1, 0, 0.5, 8, 1.0, None),
+        Node(2, None, None, 4, None, 0.0),
+        Node(3, 1, 0.5, 4, 1.0, None),
+        Node(6, 0, 1.5, 2, 1.0, None),
+        Node(7, None, None, 2, None, 12.0),
+        Node(12, None, None, 1, None, 2.0),
+        Node(13, None, None, 1, None, 6.0),
+    ],
+    [Node(1, None, None, 8, None, 0.25)],
+]
+
 
 @pytest.fixture(scope="module")
 def rows(spark):
@@ -63,3 +79,12 @@ def test_only_complete_rows_are_exchanged(model, rows):
     assert_rows(permutation_importance(model, rows.where("id < 0"), ROWS), [])
     with pytest.raises(ValueError, match="no features named"):
         permutation_importance(model, rows, ROWS, {"price": ["price"]})
+
+
+def test_rows_take_the_contributions_of_their_leaf_at_any_depth():
+    owed = {(0, 1): (-4, 0), (1, 0): (2, -4), (2, 0): (6, -4), (2, 1): (4, 4)}
+    values = np.tile([*owed], (attribution.ROWS_AT_ONCE // 3, 1))
+    moves = [attribution._moves(tree, 2) for tree in UNEVEN]
+    found = attribution._contributions(Forest(UNEVEN), moves, values.T)
+    assert [tree.mean for tree in moves] == [4, 0.25]
+    np.testing.assert_array_equal(found, [owed[tuple(row)] for row in values])
