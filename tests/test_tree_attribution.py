@@ -88,3 +88,10 @@ def test_rows_take_the_contributions_of_their_leaf_at_any_depth():
     found = attribution._contributions(Forest(UNEVEN), moves, values.T)
     assert [tree.mean for tree in moves] == [4, 0.25]
     np.testing.assert_array_equal(found, [owed[tuple(row)] for row in values])
+
+
+def test_walking_part_of_a_tree_again_equals_scoring_the_exchanged_rows():
+    own, other = np.random.default_rng(0).integers(0, 3, (2, 3, 203))
+    groups, forest = np.indices((2, 2, 2)).reshape(3, -1).T > 0, Forest(UNEVEN)
+    expected = [sum(forest.leaf_values(np.where(group[:, None], other, own))) for group in groups]
+    np.testing.assert_array_equal(forest.exchanged_sums(own, other, groups), expected)
