@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfcast.errors import describe
-from shelfcast.models.seasonal_solver import SEASONS, SeasonalSettings, fit_curve, predict_trials
+from shelfcast.models.seasonal_solver import (
+    SEASONS,
+    Problem,
+    SeasonalSettings,
+    curve_problem,
+    solve_each,
+    trials_problem,
+)
 
 _NUMBERS = pa.list_(pa.float64())
 CURVE = pa.struct(
@@ -37,17 +45,17 @@ def fit_curves(series: DataFrame, min_history: int) -> DataFrame:
     `_rows` is a sorted array of `day`, `value`, `regressors` and `holidays`.
     """
 
-    def fit(rows: pa.ListScalar, settings: dict) -> dict:
-        if len(rows) < max(min_history, 1):
-            return {"status": "too_short"}
-        try:
-            return {"status": "ok", "curve": _fit_series(rows.values, SeasonalSettings(**settings))}
-        except (ArithmeticError, ValueError) as error:
-            return {"status": "failed", "error": describe(error)}
+    def outcome(curve: dict | Exception) -> dict:
+        if isinstance(curve, Exception):
+            return {"status": "failed", "error": describe(curve)}
+        return {"status": "ok", "curve": curve}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            fits = list(map(fit, batch["_rows"], batch["settings"].to_pylist()))
+            suffices = [len(rows) >= max(min_history, 1) for rows in batch["_rows"]]
+            columns = batch["_rows"], batch["settings"].to_pylist()
+            curves = iter(solve_each(_series_problem, *(compress(of, suffices) for of in columns)))
+            fits = [outcome(next(curves)) if ok else {"status": "too_short"} for ok in suffices]
             kept, added = batch.drop_columns(["_rows"]), pa.RecordBatch.from_pylist(fits, FIT)
             yield pa.record_batch(kept.columns + added.columns, kept.column_names + FIT.names)
 
@@ -61,19 +69,23 @@ def score_trials(series: DataFrame, trials: Sequence[SeasonalSettings]) -> DataF
     The first `n_train` rows are fitted. A fit that fails has no predictions to score.
     """
 
-    def score(rows: pa.ListScalar, n_train: int) -> list[dict]:
+    def pose(rows: pa.ListScalar, n_train: int) -> Problem:
         days, values = (column.to_numpy() for column in rows.values.flatten()[:2])
-        try:
-            effects, *_ = _effects(rows.values, n_train)
-            predictions = predict_trials(days, values[:n_train], effects, trials)
-        except (ArithmeticError, ValueError):
-            return [{"n": 0}] * len(trials)
-        errors = (own[~np.isnan(own)] for own in np.abs(values[n_train:] - predictions))
-        return [{"n": len(own), "mae": own.mean() if len(own) else None} for own in errors]
+        effects, *_ = _effects(rows.values, n_train)
+        problem = trials_problem(days, values[:n_train], effects, trials)
+
+        def finish(*solution: np.ndarray) -> list[dict]:
+            misses = np.abs(values[n_train:] - problem.finish(*solution))
+            errors = (own[~np.isnan(own)] for own in misses)
+            return [{"n": len(own), "mae": own.mean() if len(own) else None} for own in errors]
+
+        return problem._replace(finish=finish)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unscored = [{"n": 0}] * len(trials)
         for batch in batches:
-            scores = list(map(score, batch["_rows"], batch["n_train"].to_pylist()))
+            found = solve_each(pose, batch["_rows"], batch["n_train"].to_pylist())
+            scores = [unscored if isinstance(own, Exception) else own for own in found]
             kept, added = batch.drop_columns(["_rows"]), pa.array(scores, SCORES.types[0])
             yield pa.record_batch([*kept.columns, added], kept.column_names + SCORES.names)
 
@@ -167,15 +179,21 @@ def _effects(rows: pa.StructArray, n_train: int) -> tuple[np.ndarray, ...]:
     return effects, types[is_seen], means, deviations
 
 
-def _fit_series(rows: pa.StructArray, settings: SeasonalSettings) -> dict:
-    """Turn a series' holidays and regressors into effect columns, and fit its curve."""
-    days, values, _, _ = rows.flatten()
-    effects, types, means, deviations = _effects(rows, len(rows))
-    curve = fit_curve(days.to_numpy(), values.to_numpy(), effects, settings)
-    holiday_weights, regressor_weights = np.split(curve.pop("effects"), [len(types)])
-    return curve | {
-        "holiday_types": list(types),
-        "holiday_weights": holiday_weights,
-        "regressor_means": means,
-        "regressor_weights": regressor_weights / deviations,
-    }
+def _series_problem(rows: pa.ListScalar, settings: dict) -> Problem:
+    """The fit of a series' curve, with its holidays and regressors as effect columns."""
+    days, values, _, _ = rows.values.flatten()
+    chosen = SeasonalSettings(**settings)
+    effects, types, means, deviations = _effects(rows.values, len(rows))
+    problem = curve_problem(days.to_numpy(), values.to_numpy(), effects, chosen)
+
+    def finish(*solution: np.ndarray) -> dict:
+        curve = problem.finish(*solution)
+        holiday_weights, regressor_weights = np.split(curve.pop("effects"), [len(types)])
+        return curve | {
+            "holiday_types": list(types),
+            "holiday_weights": holiday_weights,
+            "regressor_means": means,
+            "regressor_weights": regressor_weights / deviations,
+        }
+
+    return problem._replace(finish=finish)

@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.models.seasonal_solver import SeasonalSettings
+from shelfcast.models import seasonal_solver
+from shelfcast.models.seasonal_solver import MODES, SeasonalSettings, fit_curve
+from shelfcast.models.seasonal_sums import FORMS
 from shelfcast.models.seasonal_trend import SEARCH_SPACE, SeasonalTrend
 from shelfcast.operators.evaluation import score
 from tests.support import SERIES, assert_rows, day, executed_plan, series_table
@@ -32,3 +34,37 @@ def test_a_series_is_neither_copied_nor_joined_for_its_trials(spark):
     assert "Join" not in plan and "Generate" not in plan.partition("MapInArrow")[2]
     expected = [("flat", 8, 2, 0.0), ("broken", 8, 0, None)]
     assert_rows(trials.select("sku", "n_train", "n_validation", "mae"), 2 * expected)
+
+
+@pytest.mark.parametrize("n_waves", [0, 3])
+@pytest.mark.parametrize("mode", MODES)
+def test_the_sums_of_a_series_give_what_its_days_do(mode, n_waves):
+    random = np.random.default_rng(1)
+    time, values = np.sort(random.random(50)), random.random(50)
+    ramps = np.column_stack([np.ones(50), np.maximum(time[:, None] - time[[0, 9, 30]], 0)])
+    waves, at = random.normal(size=(50, n_waves)), random.normal(size=4 + n_waves)
+    trend, effect = ramps @ at[:4], waves @ at[4:]
+    if mode == "additive":
+        left, slopes = values - trend - effect, np.vstack([ramps.T, waves.T])
+    else:
+        left = values - trend * (1 + effect)
+        slopes = np.vstack([ramps.T * (1 + effect), waves.T * trend])
+    sums = [of[None] for of in FORMS[mode].sums(ramps, waves, values)]
+    [curvature], [pull] = FORMS[mode].equations(at[None], *sums)
+    np.testing.assert_allclose(curvature, slopes @ slopes.T, atol=1e-10)
+    np.testing.assert_allclose(pull, slopes @ left, atol=1e-10)
+    explained = FORMS[mode].explained(at[None, None], *sums)
+    np.testing.assert_allclose(explained, [[values @ values - left @ left]])
+
+
+@pytest.mark.parametrize("mode", MODES)
+def test_series_share_their_steps_but_not_their_results_or_failures(mode, monkeypatch):
+    random, settings = np.random.default_rng(2), SeasonalSettings(seasonality_mode=mode)
+    series = [random.poisson(20, n) * 1.0 for n in (100, 333, 5, 150)]
+    series += [np.full(99, 3.0), np.full(99, math.inf)]
+    asked = [(np.arange(len(own)) * 1.0, own, np.empty((len(own), 0)), settings) for own in series]
+    alone, stacks, solve = [fit_curve(*own) for own in asked[:-1]], [], np.linalg.solve
+    monkeypatch.setattr(np.linalg, "solve", lambda a, b: stacks.append(len(a)) or solve(a, b))
+    *together, failure = seasonal_solver.solve_each(seasonal_solver.curve_problem, *zip(*asked))
+    np.testing.assert_equal(together, alone)
+    assert max(stacks) == 3 and "infinite" in str(failure)
