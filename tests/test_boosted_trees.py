@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.errors import NotFittedError
+from shelfcast.functions.smoothing import SORTED_ARRAY_STATISTICS
 from shelfcast.layout import Layout
 from shelfcast.models import boosted, boosting
 from shelfcast.models.boosted import SEARCH_SPACE, BoostedTrees
@@ -334,6 +335,15 @@ def test_each_recursive_step_sees_the_features_of_the_extended_series(spark):
     assert_rows(steps.drop("horizon"), [(*row[:2], *map(float, row[2:])) for row in rows])
 
 
+def test_recursive_steps_share_their_feature_expressions(spark, monkeypatch):
+    spec, history = FeatureSpec(lags=[1], windows=[2]), series_table(spark, a=range(9))
+    model = BoostedTrees(spec.names, TINY).fit(add_features(history, SERIES, spec), SERIES)
+    built, mean = [], SORTED_ARRAY_STATISTICS["mean"]
+    monkeypatch.setitem(SORTED_ARRAY_STATISTICS, "mean", lambda of: built.append(of) or mean(of))
+    assert column(forecast_recursively(model, history, SERIES, 3, spec), "horizon") == [1, 2, 3]
+    assert len(built) == 1
+
+
 def test_a_failed_pooled_fold_does_not_stop_the_other(spark):
     df = add_calendar(series_table(spark, a=[None, None, 4, 4, 4, 4], b=[None] * 5), "date")
     split = WalkForward(2, 2, 1, 2).split_shared(df, "date")
